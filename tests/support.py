@@ -3,12 +3,14 @@
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -182,3 +184,22 @@ def exported(folder: Path | str) -> list[dict]:
         with path.open(newline="", encoding="utf-8") as text:
             rows += csv.DictReader(text)
     return rows
+
+
+class Crash(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def crash_in(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
+    """Make the block die when it calls ``owner.name`` once more than ``after_calls`` times."""
+    original, calls = getattr(owner, name), count()
+
+    def failing(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Crash
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(owner, name, failing)
+        yield

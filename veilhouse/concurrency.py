@@ -1,16 +1,30 @@
-"""Running independent Spark actions side by side."""
+"""Keeping the cluster's cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run ``actions`` in the caller's job group and return their results in order."""
+    """Run ``actions`` in the caller's job group and scratch scope, and list their results."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Even out a small scan, ahead of work that costs far more per row than reading it did.
+
+    Most of a small input may lie in one row group, which only one task can read. A scan with more
+    tasks than there are cores is left alone, so this never shuffles a large table.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

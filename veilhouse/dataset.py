@@ -20,6 +20,10 @@ from pyspark.sql.types import (
 LOADED_AT = "last_updated"
 DAY = "ingestion_date"
 
+# True in stored rows whose personal data has been masked for good. Living in the same file as the
+# row, it cannot disagree with it. Only jobs that mask or rewrite rows read it.
+MASKED_AT_REST = "masked_at_rest"
+
 
 @dataclass(frozen=True)
 class Field:

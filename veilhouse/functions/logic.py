@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,14 @@ def one_row_each(alternatives: Iterable[Mapping[str, object]]) -> Column:
         for values in alternatives
     ]
     return F.inline(F.array(*structs))
+
+
+def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly columns that the rows are filtered on next.
+
+    Spark would copy their expressions into the filter, where no common part is shared. It does
+    not move a filter through a generator, so the columns are passed through one.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    unchanged = one_row_each([{name: F.col(name) for name in columns}])
+    return rows.withColumns(dict(columns)).select(*others, unchanged)

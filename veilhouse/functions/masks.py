@@ -23,6 +23,11 @@ def hashed(value: Column) -> Column:
     return F.sha2(value, 256)
 
 
+def is_hash(value: Column) -> Column:
+    """Whether ``value`` has the form that `hashed` gives."""
+    return matches(value, "[0-9a-f]{64}")
+
+
 def last_digits_hidden(value: Column) -> Column:
     """Hide up to three final digits. A value that does not end in a digit stays visible."""
     return F.regexp_replace(value, r"[0-9]{1,3}\z", HIDDEN_NUMBER)

@@ -36,11 +36,14 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
+def is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
-    all_ascii = F.octet_length(text) == F.length(text)
     letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(all_ascii, F.lower(text)).otherwise(letter_by_letter)
+    return F.when(is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def canonical_email(address: Column) -> Column:

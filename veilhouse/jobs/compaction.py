@@ -12,4 +12,4 @@ def compact(store: Store) -> Written:
     """
     store.require_table()
     table = store.table
-    return table.replace_days(drop_copies(table.read_for_rewrite(), store.dataset), table.days())
+    return table.replace_days(drop_copies(table.read_flagged(), store.dataset), table.days())

@@ -3,20 +3,26 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from veilhouse.jobs.retention import masked_days
-from veilhouse.operators.subjects import (
-    erasure_terms,
-    rows_per_erasure,
-    rows_per_term,
-    without_subjects,
-)
-from veilhouse.sources import parquet
+from veilhouse.dataset import DAY
+from veilhouse.operators.subjects import ErasureList, erasure_terms, rows_per_erasure, rows_per_term
+from veilhouse.sources import files, parquet
 from veilhouse.sources.day_table import days_of
-from veilhouse.sources.scratch import cached
+from veilhouse.sources.scratch import materialize_measuring, scratch_scope
 from veilhouse.store import Store
 
 
+def _without_receipt(receipts: DataFrame, *paths: str) -> DataFrame:
+    spark = receipts.sparkSession
+    for path in paths:
+        if files.exists(spark, path):
+            earlier = spark.read.schema(receipts.schema).parquet(path)
+            receipts = receipts.join(earlier, "erasure_id", "left_anti")
+    return receipts
+
+
+@scratch_scope()
 def erase(store: Store, erasures: DataFrame, receipts_path: str) -> list[date]:
     """Remove every row of the people in ``erasures`` from the table and from its quarantine.
 
@@ -28,20 +34,17 @@ def erase(store: Store, erasures: DataFrame, receipts_path: str) -> list[date]:
     store.require_outside(receipts_path)
     spark, table, quarantine = store.spark, store.table, store.quarantine
     drafts_path = f"{receipts_path}/_pending/receipts"
-    terms = erasure_terms(erasures, hashes_too=bool(masked_days(store)))
-
-    with cached(rows_per_term(table.read_for_rewrite(), terms)) as found:
-        days = days_of(found)
-        receipts = rows_per_erasure(erasures, terms, found)
-        for path in (receipts_path, drafts_path):
-            earlier = parquet.read_or_empty(spark, path, receipts.schema)
-            receipts = receipts.join(earlier, "erasure_id", "left_anti")
-        receipts.write.mode("append").parquet(drafts_path)
-
-    if days:
-        table.replace_days(without_subjects(table.read_for_rewrite(days), erasures), days)
-    if quarantine.exists():
-        tainted = days_of(rows_per_term(quarantine.read(), terms))
-        quarantine.replace_days(without_subjects(quarantine.read(tainted), erasures), tainted)
+    terms, listed = erasure_terms(erasures, hashes_too=True), ErasureList(erasures, hashes_too=True)
+
+    matches = rows_per_term(table.read_flagged(), terms)
+    found, days = materialize_measuring(matches, F.sort_array(F.collect_set(DAY)))
+    receipts = rows_per_erasure(erasures, terms, found)
+    _without_receipt(receipts, receipts_path, drafts_path).write.mode("append").parquet(drafts_path)
+
+    tainted = days_of(rows_per_term(quarantine.read(), terms)) if quarantine.exists() else []
+    for target, affected in ((table, days), (quarantine, tainted)):
+        if affected:
+            remaining = listed.remove_from(target.read_flagged(affected))
+            target.replace_days(remaining, affected, regroup=not listed.is_short)
     parquet.publish(spark, drafts_path, receipts_path)
     return days

@@ -8,11 +8,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from veilhouse.concurrency import over_all_cores
 from veilhouse.jobs.ingest import ingest
 from veilhouse.operators.lookups import where_filters
 from veilhouse.operators.policy import mask_for_role
-from veilhouse.operators.requests import ACCOUNT_COLUMNS
+from veilhouse.operators.requests import account_columns
 from veilhouse.sources.exports import write_csv_file, write_csv_parts
+from veilhouse.sources.scratch import materialize_counting
 from veilhouse.store import Store
 
 
@@ -25,17 +27,22 @@ def _check_request(store: Store, role: str, filters: Mapping[str, str | None]) -
 
 def _matching_rows(store: Store, role: str, filters: Mapping[str, str | None]) -> DataFrame:
     _check_request(store, role, filters)
-    return where_filters(store.rows(), filters)
+    return where_filters(store.rows_to_mask(), filters)
 
 
 def _hand_out(
     store: Store, rows: DataFrame, role: str, export_path: str | None, single_file: bool = True
 ) -> DataFrame:
     answer = mask_for_role(rows, store.policy, role)
-    if export_path:
-        store.require_outside(export_path)
-        write = write_csv_file if single_file else write_csv_parts
-        write(answer, export_path)
+    if not export_path:
+        return answer
+    store.require_outside(export_path)
+    if single_file:
+        # One search of the table serves the count, the file and the caller.
+        answer, n_rows = materialize_counting(answer)
+        write_csv_file(answer, export_path, n_rows)
+    else:
+        write_csv_parts(answer, export_path)
     return answer
 
 
@@ -51,7 +58,10 @@ def extract(
     A filter that is None or empty is not given. With ``export_path`` the answer is also written
     as CSV, replacing an earlier export: as one file, or in parallel without ``single_file``.
     """
-    return _hand_out(store, _matching_rows(store, role, filters), role, export_path, single_file)
+    rows = _matching_rows(store, role, filters)
+    if export_path and not single_file:
+        rows = over_all_cores(rows)
+    return _hand_out(store, rows, role, export_path, single_file)
 
 
 def account_details(
@@ -65,7 +75,7 @@ def account_details(
     if not (reviewer_id or email_address):
         raise ValueError("account details need a reviewer_id or an email_address")
     rows = _matching_rows(store, role, {"reviewer_id": reviewer_id, "email_address": email_address})
-    return _hand_out(store, rows.select(*ACCOUNT_COLUMNS).distinct(), role, export_path)
+    return _hand_out(store, rows.select(*account_columns(rows)).distinct(), role, export_path)
 
 
 def refresh_and_extract(

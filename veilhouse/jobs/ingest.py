@@ -46,8 +46,8 @@ def load_batch(store: Store, raw: DataFrame, deduplicate: bool = True) -> LoadRe
     labelled = label_for_load(store, raw)
     after_reading, after_typing = Observation(), Observation()
     count = F.count("*").alias("rows")
-    typed = apply_types(labelled.observe(after_reading, count), dataset).observe(after_typing, count)
-    batch = typed.where(is_valid()).drop(FAILED_RULES)
+    typed = apply_types(labelled.observe(after_reading, count), dataset)
+    batch = typed.observe(after_typing, count).where(is_valid()).drop(FAILED_RULES)
     if deduplicate:
         batch = keep_latest(batch, dataset, per=[DAY])
 

@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY
+from veilhouse.dataset import DAY, MASKED_AT_REST
 from veilhouse.operators.policy import masked_values
-from veilhouse.sources.day_table import MASKED_AT_REST, days_of
+from veilhouse.sources.day_table import days_of
 from veilhouse.store import Store
 
 _MASKED = "masked"
@@ -41,7 +41,7 @@ def sweep(store: Store, today: date, mask_after: int = 30, drop_after: int = 60)
         return [day for day in days if (today - day).days > age]
 
     is_masked = F.col(MASKED_AT_REST).eqNullSafe(True)
-    old_rows = table.read_for_rewrite(older_than(mask_after, table.days()))
+    old_rows = table.read_flagged(older_than(mask_after, table.days()))
     wholly_masked = dict(old_rows.groupBy(DAY).agg(F.bool_and(is_masked)).collect())
     expired = older_than(drop_after, sorted(wholly_masked))
     aged = sorted(wholly_masked.keys() - expired)
@@ -49,12 +49,13 @@ def sweep(store: Store, today: date, mask_after: int = 30, drop_after: int = 60)
 
     table.clear_days(expired)
     if due:
-        rows = table.read_for_rewrite(due)
+        rows = table.read_flagged(due)
         masked_once = {
             name: F.when(is_masked, F.col(name)).otherwise(mask)
             for name, mask in masked_values(rows, store.policy).items()
         }
-        table.replace_days(rows.withColumns({**masked_once, MASKED_AT_REST: F.lit(True)}))
+        masked = rows.withColumns({**masked_once, MASKED_AT_REST: F.lit(True)})
+        table.replace_days(masked, regroup=False)
     table.mark(_MASKED, aged)
     quarantine.clear_days(days_of(quarantine.read(older_than(mask_after, quarantine.days()))))
     return SweepReport(expired, due)

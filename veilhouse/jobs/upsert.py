@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.dataset import DAY, Dataset
-from veilhouse.operators.joins import lookup_join
+from veilhouse.operators.joins import lookup_join, row_bytes
 from veilhouse.operators.versions import current_records, newest_first
-from veilhouse.sources.day_table import days_of
-from veilhouse.sources.scratch import cached
+from veilhouse.sources.scratch import materialize_measuring, scratch_scope
 from veilhouse.store import Store
 
 
-def _changes(target: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:
+def _changes(held: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:
     """The winning row of each key that has to change, with the days that hold the key now."""
-    held = lookup_join(target, source.select(*dataset.key), dataset.key, "left_semi")
     contenders = held.withColumn("is_held", F.lit(True)).unionByName(
         source.withColumn("is_held", F.lit(False)), allowMissingColumns=True
     )
@@ -31,6 +29,7 @@ def _changes(target: DataFrame, source: DataFrame, dataset: Dataset) -> DataFram
     return judged.where((F.col("place") == 1) & is_change).drop("place", "is_held")
 
 
+@scratch_scope()
 def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = None) -> None:
     """Merge ``rows``, in the stored schema, so that the table has the latest row of each key.
 
@@ -38,18 +37,23 @@ def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = No
     of times. Only days that gain or lose a row are rewritten. With ``change_log_path``, each
     changed key is appended there with its ``outcome``, inserted or updated.
     """
-    table, dataset = store.table, store.dataset
+    table, key = store.table, store.dataset.key
     table.check(rows.schema)
-    with (
-        cached(current_records(rows, dataset)) as source,
-        cached(_changes(table.read_for_rewrite(), source, dataset)) as changes,
-    ):
-        days = days_of(changes.select(F.explode(F.array_append("held_on", F.col(DAY))).alias(DAY)))
-        if change_log_path:
-            outcome = F.when(F.size("held_on") == 0, "inserted").otherwise("updated")
-            change_log = changes.select(*dataset.key, outcome.alias("outcome"))
-            change_log.write.mode("append").parquet(change_log_path)
-        changed_keys = changes.select(*dataset.key)
-        kept = lookup_join(table.read_for_rewrite(days), changed_keys, dataset.key, "left_anti")
-        merged = kept.unionByName(changes.drop("held_on"), allowMissingColumns=True)
-        table.replace_days(merged, days)
+    key_bytes = F.coalesce(F.sum(row_bytes(rows.select(*key).schema)), F.lit(0))
+
+    source, n_bytes = materialize_measuring(current_records(rows, store.dataset), key_bytes)
+    held = lookup_join(table.read_flagged(), source.select(*key), key, "left_semi", n_bytes)
+    changes, n_bytes, gaining, losing = materialize_measuring(
+        _changes(held, source, store.dataset),
+        key_bytes,
+        F.collect_set(DAY),
+        F.flatten(F.collect_set("held_on")),
+    )
+    if change_log_path:
+        outcome = F.when(F.size("held_on") == 0, "inserted").otherwise("updated")
+        changes.select(*key, outcome.alias("outcome")).write.mode("append").parquet(change_log_path)
+
+    days = {*gaining, *losing}
+    touched = table.read_flagged(days)
+    kept = lookup_join(touched, changes.select(*key), key, "left_anti", n_bytes)
+    table.replace_days(kept.unionByName(changes.drop("held_on"), allowMissingColumns=True), days)

@@ -21,6 +21,8 @@ from veilhouse.sources.scratch import materialize
 # The weight of all callers' habits, as so many requests and so many days of the caller's own.
 _PRIOR_REQUESTS = 5
 _PRIOR_DAYS = 3
+# Every day is credited with this many usual requests, so one odd call weighs less than twenty.
+_GRACE_REQUESTS = 2
 
 
 def _over_other_days(value: Column) -> Column:
@@ -40,8 +42,8 @@ def _surprise(overall_counts: Mapping[str, int]) -> Column:
         usual = (_over_other_days(F.col(name)) + _PRIOR_REQUESTS * (count + 1) / n_overall) / (
             _over_other_days(n_requests) + _PRIOR_REQUESTS
         )
-        share = F.col(name) / n_requests
-        divergence += F.when(share > 0, share * F.log(share / usual)).otherwise(0.0)
+        share = (F.col(name) + _GRACE_REQUESTS * usual) / (n_requests + _GRACE_REQUESTS)
+        divergence += share * F.log(share / usual)
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 

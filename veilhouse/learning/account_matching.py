@@ -13,11 +13,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.functions.logic import all_of, one_row_each
 from veilhouse.functions.masks import subnet_of
-from veilhouse.functions.text import canonical_email, null_if_empty, strip
-from veilhouse.operators.joins import spread_join
+from veilhouse.functions.text import is_ascii, null_if_empty, strip
+from veilhouse.operators.joins import lookup_join, spread_join
 from veilhouse.reports.accounts import address_links
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,13 @@ _PLAIN = "aaaaaacceeeeeiiiinnoooooorsuuuuuyyz"
 
 _HELD_OUT_FOLDS = 5
 
+# A second account is typed in afresh, so it differs more than one account does from itself. These
+# are the shares of cases in which a similarity stays, halves through a slip or is lost altogether.
+_RETYPING = {
+    "name_similarity": {1.0: 0.75, 0.5: 0.25},
+    "mailbox_similarity": {1.0: 0.6, 0.5: 0.2, 0.0: 0.2},
+}
+
 
 class Matching(NamedTuple):
     """The proposed pairs, and how the model did on pairs that it was not trained on.
@@ -44,7 +52,9 @@ class Matching(NamedTuple):
 
 def _sorted_words(text: Column) -> Column:
     """Plain lower-case words in alphabetical order, so "Dóe, Jane" and "jane.doe7" agree."""
-    plain = F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), _ACCENTED, _PLAIN)
+    lowered = F.lower(text)
+    unaccented = F.translate(F.regexp_replace(lowered, r"\p{M}", ""), _ACCENTED, _PLAIN)
+    plain = F.when(is_ascii(text), lowered).otherwise(unaccented)
     words = F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)
     return null_if_empty(F.array_join(F.sort_array(words), " "))
 
@@ -53,38 +63,57 @@ def _sightings(stored: DataFrame) -> DataFrame:
     """Each distinct way in which an account has presented itself, in comparable form."""
     details = ["reviewer_name", "email_address", "review_ip_address", "reviewer_country"]
     seen = stored.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", *details).distinct()
-    mailbox = F.regexp_extract(canonical_email(F.col("email_address")), r"\A([^@+]*+)[^@]*+@", 1)
-    sighting = F.struct(
+    mailbox = F.regexp_extract("email_address", r"\A([^@+]*+)[^@]*+@", 1)
+    return seen.select(
+        F.xxhash64("*").alias("sighting"),
         F.col("reviewer_id").alias("account"),
-        F.xxhash64(*details).alias("number"),
         _sorted_words(F.col("reviewer_name")).alias("name"),
         _sorted_words(mailbox).alias("mailbox"),
+        F.regexp_extract(mailbox, "[0-9]+", 0).alias("mailbox_number"),
         subnet_of(strip(F.col("review_ip_address"))).alias("subnet"),
         null_if_empty(F.lower(strip(F.col("reviewer_country")))).alias("country"),
     )
-    return seen.select(sighting.alias("b"))
-
-
-def _block_keys(sighting: Column) -> Column:
-    """Hashes of the combinations of details that make two sightings worth comparing."""
-    name, mailbox, subnet, country = (sighting[f] for f in ("name", "mailbox", "subnet", "country"))
-    first, last = F.substring_index(name, " ", 1), F.substring_index(name, " ", -1)
-    blocks = [
-        [sighting["account"]],
-        [name, subnet],
-        [name, country],
-        [name, mailbox],
-        [mailbox, subnet],
-        [mailbox, country],
-        # A slip in one part of the name leaves the other part to find the pair by.
-        [first, subnet],
-        [last, subnet],
+
+
+def _block_members(sightings: DataFrame) -> DataFrame:
+    """A ``block`` for each combination of details that makes two sightings worth comparing."""
+    first, last = F.substring_index("name", " ", 1), F.substring_index("name", " ", -1)
+    combinations = [
+        ["name", "country"],
+        # Namesakes tend to have the same mailbox but for its number.
+        ["name", "mailbox", "mailbox_number"],
+        ["mailbox", "subnet"],
+        ["mailbox", "country"],
+        [first, "subnet"],
+        [last, "subnet"],
     ]
     keys = [
-        F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(number), *parts))
-        for number, parts in enumerate(blocks)
+        F.when(all_of(map(F.isnotnull, parts)), F.xxhash64(F.lit(number), *parts))
+        for number, parts in enumerate(combinations)
     ]
-    return F.array_compact(F.array(*keys))
+    member = ["sighting", F.hash("account").alias("account_hash")]
+    agreeing = sightings.select(*member, F.explode(F.array(*keys)).alias("block")).dropna()
+
+    # Names that are one slip apart are equal once a letter, or none, is left out of each.
+    gaps = F.explode(F.sequence(F.lit(1), F.length("name") + 1))
+    gapped = sightings.dropna(subset=["name", "subnet"]).withColumn("gap", gaps)
+    near_name = F.xxhash64(F.overlay("name", F.lit(""), "gap", 1), "subnet")
+    return agreeing.unionByName(gapped.select(*member, near_name.alias("block")))
+
+
+def _candidate_pairs(sightings: DataFrame) -> DataFrame:
+    """Pair each ``sighting`` with one ``hub`` in each of its blocks, and with one of its account.
+
+    Such a star connects all members of a block, and the work stays linear however large it is.
+    """
+    hub = F.min("sighting").alias("hub")
+    members = _block_members(sightings)
+    is_mixed = (F.min("account_hash") < F.max("account_hash")).alias("is_mixed")
+    block_hubs = materialize(members.groupBy("block").agg(hub, is_mixed).where("is_mixed"))
+    across = lookup_join(members, block_hubs, ["block"])
+    within = spread_join(sightings, sightings.groupBy("account").agg(hub), ["account"])
+    pairs = across.select("hub", "sighting").union(within.select("hub", "sighting"))
+    return pairs.where(F.col("hub") != F.col("sighting")).distinct()
 
 
 def _similarity(a: Column, b: Column) -> Column:
@@ -94,40 +123,51 @@ def _similarity(a: Column, b: Column) -> Column:
 
 
 def _compared_pairs(stored: DataFrame) -> DataFrame:
-    """Compare each sighting with the least one of each of its blocks.
-
-    The members of a block agree in the block's details, so this star ties them together just as
-    all their pairs would, while the work stays linear however large a block is.
-    """
-    members = materialize(_sightings(stored)).withColumn("block", F.explode(_block_keys(F.col("b"))))
-    hubs = members.groupBy("block").agg(F.min("b").alias("a"), F.count("*").alias("size"))
+    """The accounts, ``src`` and ``dst`` in order, and the `FEATURES` of each candidate pair."""
+    sightings = materialize(_sightings(stored))
+    details = sightings.select("sighting", F.struct("*"))
+    pairs = materialize(_candidate_pairs(sightings))
+    pairs = spread_join(pairs, details.toDF("hub", "a"), ["hub"])
+    pairs = pairs.join(details.toDF("sighting", "b"), "sighting")
     a, b = F.col("a"), F.col("b")
-    pairs = spread_join(members, hubs.where(F.col("size") > 1), ["block"]).where(a != b)
-    comparisons = (
+    return pairs.select(
+        F.least(a["account"], b["account"]),
+        F.greatest(a["account"], b["account"]),
         _similarity(a["name"], b["name"]),
         _similarity(a["mailbox"], b["mailbox"]),
         (a["subnet"] == b["subnet"]).cast("double"),
         (a["country"] == b["country"]).cast("double"),
-    )
-    return (
-        pairs.select(a, b)
-        .distinct()
-        .select(a["account"], b["account"], *comparisons)
-        .toDF("src", "dst", *FEATURES)
-    )
+    ).toDF("src", "dst", *FEATURES)
+
+
+def _as_if_retyped(patterns: DataFrame) -> DataFrame:
+    """Share the ``weight`` of each pattern among the patterns that `_RETYPING` turns it into."""
+    for feature, outcomes in _RETYPING.items():
+        retyped = one_row_each(
+            {feature: F.col(feature) * kept, "weight": F.col("weight") * share}
+            for kept, share in outcomes.items()
+        )
+        patterns = patterns.select(*patterns.drop(feature, "weight").columns, retyped)
+    return patterns
 
 
 def _fit_probability(examples: DataFrame) -> Column:
     """The fitted probability of "same person" as an expression; null if nothing can be learned."""
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return F.lit(None).cast("double")
     # A detail that one side lacks counts as halfway between agreeing and differing.
     features = {name: F.coalesce(name, F.lit(0.5)) for name in FEATURES}
-    balance = F.when(F.col("label") == 1, sizes[0] / sizes[1]).otherwise(1.0)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        examples.withColumns({**features, "weight": balance})
+    # The features take few values, so any number of examples makes only a few hundred patterns.
+    label, count = F.col("label"), F.col("count")
+    patterns, n_same, n_different = materialize_measuring(
+        examples.withColumns(features).groupBy("label", *FEATURES).count(),
+        F.sum(label * count),
+        F.sum((1 - label) * count),
     )
+    if not (n_same and n_different):
+        return F.lit(None).cast("double")
+    same = patterns.where(label == 1).withColumn("weight", count / n_same)
+    different = patterns.where(label == 0).withColumn("weight", count / n_different)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembled = assembler.transform(_as_if_retyped(same).unionByName(different))
     model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=20).fit(assembled)
     terms = (float(weight) * value for weight, value in zip(model.coefficients, features.values()))
     return 1 / (1 + F.exp(-(model.intercept + sum(terms))))
@@ -138,7 +178,8 @@ def match_accounts(stored: DataFrame, min_probability: float = 0.5) -> Matching:
 
     A pair is proposed if the model finds it probable or if the accounts share a private email
     address. It comes with the evidence of its best-matching sightings. Pairs form stars, so take
-    their `connected_components` to get all accounts of one person.
+    their `connected_components` to get all accounts of one person. ``match_probability`` starts
+    from even odds, so use it to rank pairs and not as a promise.
     """
     same_account = F.col("src") == F.col("dst")
     compared = materialize(_compared_pairs(stored)).withColumn("label", same_account.cast("int"))

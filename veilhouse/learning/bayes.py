@@ -1,4 +1,4 @@
-"""Naive Bayes over hashed tokens: it trains in one pass, and its size does not grow with the data."""
+"""Naive Bayes over hashed tokens: it trains in one pass, and its size is fixed."""
 
 from dataclasses import dataclass
 

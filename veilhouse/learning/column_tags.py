@@ -1,46 +1,69 @@
-"""Recognising from its values what a delivered column holds, whatever its header or position."""
+"""Recognising from its values what a delivered column holds, whatever its header or position.
 
-from collections.abc import Mapping
+This is naive Bayes over a few hashed traits of each value, written as aggregations. Training is a
+grouped count and prediction a join to the model, whose size does not grow with the data.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilhouse.concurrency import over_all_cores
 from veilhouse.dataset import Dataset
 from veilhouse.functions.logic import one_row_each
-from veilhouse.functions.text import EMAIL_SHAPE, IPV4_SHAPE, is_given, matches
-from veilhouse.learning.bayes import TokenClassifier
+from veilhouse.functions.text import is_given
 from veilhouse.sources.csv_text import values_by_position
 
-_N_FEATURES = 2**16
+# Traits are hashed into this many buckets, and the model has at most one row for each.
+_N_BUCKETS = 2**16
+# No trait speaks for a tag more strongly than this many to one, so stray values are outvoted.
+_MAX_ODDS = 100
+# The bucket of a trait that all values have. It gives every learned tag, and no other, a score.
+_ANY_VALUE = -1
+
 
-# Whole-value forms that the model may lean on. Which tag a form speaks for is learned.
-_FORMS = {
-    "number": r"[+-]?[0-9]+([.,][0-9]*)?",
-    "dotted": IPV4_SHAPE,
-    "dated": r"[0-9]{2,4}[-/][0-9]{2}[-/][0-9]{2}[0-9 TZ:+-]*",
-    "code": r"[0-9A-Fa-f-]{16,}",
-    "mailbox": EMAIL_SHAPE,
-    "capitalised": r"(?:\p{Lu}[\p{L}\p{M}'-]*+,? ?)++",
-}
+def _kind_of_start(text: Column) -> Column:
+    """0 to 3 for text that starts with a mark, a digit, a capital or a small letter; else 4."""
+    code = F.ascii(text)
+    return sum((code >= ord(first)).cast("int") for first in "0Aa\x80")
 
 
-def _with_tokens(cells: DataFrame) -> DataFrame:
-    """Describe each ``value`` by its words, its form, its length and its number of words."""
-    value = F.trim("value")
-    form = F.coalesce(*[F.when(matches(value, p), name) for name, p in _FORMS.items()], F.lit(""))
-    described = cells.withColumns(
+def _traits(cells: DataFrame, *carried: str) -> DataFrame:
+    """A ``bucket`` for each trait of ``value``: its punctuation, length, first and last word."""
+    words = cells.withColumns(
         {
-            "words": F.regexp_extract_all("value", F.lit(r"\p{L}{3,}+|[@:/]"), 0),
-            "form": F.concat(F.lit("#"), form),
-            "length": F.floor(2 * F.log2(F.length("value"))),
+            "first_word": F.substring_index("value", " ", 1),
+            "last_word": F.substring_index("value", " ", -1),
         }
     )
-    traits = F.array(
-        "form",
-        F.concat_ws(" length ", "form", "length"),
-        F.concat_ws(" words ", "form", F.least(F.size("words"), F.lit(6))),
-    )
-    return described.withColumn("tokens", F.concat("words", traits))
+    starts = [_kind_of_start(F.col(word)) for word in ("first_word", "last_word")]
+    traits = [
+        [*starts, F.regexp_replace("value", r"[^\p{Punct}\s]++", "")],
+        [*starts, F.floor(2 * F.log2(F.octet_length("value")))],
+        ["first_word"],
+        ["last_word"],
+    ]
+    buckets = [F.pmod(F.hash(F.lit(n), *trait), _N_BUCKETS) for n, trait in enumerate(traits)]
+    return words.select(*carried, F.explode(F.array(F.lit(_ANY_VALUE), *buckets)).alias("bucket"))
+
+
+def _train(raw: DataFrame, tag_numbers: Mapping[str, int], weights: Sequence[str]) -> DataFrame:
+    """Per ``bucket``, its weight for each tag. All tags count alike, however many values they have.
+
+    Weights are whole numbers, so their sums do not depend on the order of rows.
+    """
+    labelled = one_row_each({"tag": n, "value": F.col(name)} for name, n in tag_numbers.items())
+    examples = over_all_cores(raw).select(labelled).where(is_given(F.col("value")))
+    counts = _traits(examples, "tag").groupBy("tag", "bucket").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("tag"))
+
+    def weight(tag: int) -> Column:
+        posterior = F.sum(F.when(F.col("tag") == tag, F.col("share"))) / F.sum("share")
+        return F.ceil(1000 * F.log1p(_MAX_ODDS * posterior))
+
+    per_bucket = counts.withColumn("share", share).groupBy("bucket")
+    return per_bucket.agg(*[weight(tag).alias(name) for tag, name in enumerate(weights)])
 
 
 def predict_tags(
@@ -52,29 +75,23 @@ def predict_tags(
 ) -> DataFrame:
     """Tag each field position of each archived file that has ``min_values`` non-empty values.
 
-    The model learns from the values of the tagged columns of ``raw``. Every value of a field
-    then casts a vote, weighted by the model's confidence, so a few stray values change nothing.
+    The model learns from the values of the tagged columns of ``raw``. ``predicted_tag`` is null
+    if there are none.
     """
-    labelled = [{"label": tags[c], "value": F.col(c)} for c in dataset.columns if c in tags]
-    classifier = None
-    if labelled:
-        examples = raw.select(one_row_each(labelled)).where(is_given(F.col("value")))
-        classifier = TokenClassifier.fit(_with_tokens(examples), _N_FEATURES)
-
-    # Equal values are scored once, and the values of one large file are spread over many tasks.
-    cells = values_by_position(archive).groupBy("file_id", "field_no", "value").count()
+    tagged = [name for name in dataset.columns if name in tags]
+    candidates = sorted({tags[name] for name in tagged})
+    traits = _traits(values_by_position(archive), "file_id", "field_no")
     winner = F.lit(None).cast("string")
-    if classifier is not None:
-        cells = classifier.with_probabilities(_with_tokens(cells))
-        votes = [
-            F.struct(
-                F.sum(F.col("probabilities")[index] * F.col("count")).alias("votes"),
-                F.lit(tag).alias("tag"),
-            )
-            for index, tag in enumerate(classifier.labels)
+    if candidates:
+        weights = [f"weight_{number}" for number in range(len(candidates))]
+        model = _train(raw, {name: candidates.index(tags[name]) for name in tagged}, weights)
+        traits = traits.join(F.broadcast(model), "bucket", "left")
+        scores = [
+            F.when(F.count(weight) > 0, F.struct(F.sum(weight), F.lit(tag).alias("tag")))
+            for weight, tag in zip(weights, candidates)
         ]
-        winner = F.array_max(F.array(*votes))["tag"]
-    fields = cells.groupBy("file_id", "field_no").agg(
-        F.sum("count").alias("n_values"), winner.alias("predicted_tag")
+        winner = F.array_max(F.array(*scores))["tag"]
+    fields = traits.groupBy("file_id", "field_no").agg(
+        F.count_if(F.col("bucket") == _ANY_VALUE).alias("n_values"), winner.alias("predicted_tag")
     )
     return fields.where(F.col("n_values") >= min_values)

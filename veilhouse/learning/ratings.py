@@ -63,7 +63,8 @@ def impute(current: DataFrame) -> Imputation:
         expected = F.least(F.greatest(sum(weighted), F.lit(lowest)), F.lit(highest))
         baseline = training.agg(F.avg(known)).first()[0]
 
-    predictions = materialize(targets.select("review_id", known, expected.alias("predicted_rating")))
+    predicted = expected.alias("predicted_rating")
+    predictions = materialize(targets.select("review_id", known, predicted))
     model_error, baseline_error = predictions.agg(
         F.avg(F.abs(known - F.col("predicted_rating"))), F.avg(F.abs(known - baseline))
     ).first()

@@ -6,19 +6,12 @@ number of steps grows with the logarithm of a chain's length, not with the lengt
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.functions.logic import one_row_each
 from veilhouse.operators.joins import spread_join
-from veilhouse.sources.scratch import materialize
-
-
-def _step(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """Store ``rows`` and, in the same pass, count them or those for which ``counted`` holds."""
-    seen = Observation()
-    count = F.count("*") if counted is None else F.count_if(counted)
-    return materialize(rows.observe(seen, count.alias("n"))), seen.get["n"]
+from veilhouse.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -34,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020): every vertex merges into the neighbour with the least hash, which shrinks
     the graph by a constant factor, until no edge is left.
     """
-    arcs, n_arcs = _step(_both_ways(edges))
+    arcs, n_arcs = materialize_counting(_both_ways(edges))
     join = partial(spread_join, n_rows=n_arcs)
     levels = []
     while n_arcs or not levels:
@@ -50,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             merged = join(merged, leaders.toDF(end, f"{end}_leader"), [end])
         contracted = merged.select("src_leader", "dst_leader").toDF("src", "dst")
-        arcs, n_arcs = _step(_both_ways(contracted))
+        arcs, n_arcs = materialize_counting(_both_ways(contracted))
 
     roots = levels.pop()
     for leaders in reversed(levels):
@@ -69,10 +62,10 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``sources`` has one ``label`` per ``vertex``. Of equally near sources the least label wins.
     Chains are first replaced by shortcuts, so the search takes a step per junction, not per edge.
     """
-    best, n_improved = _step(
+    best, n_improved = materialize_counting(
         sources.select("vertex", F.lit(0).alias("distance"), "label", F.lit(True).alias("improved"))
     )
-    arcs, n_arcs = _step(_both_ways(edges))
+    arcs, n_arcs = materialize_counting(_both_ways(edges))
     shortcuts = _shortcuts(arcs, n_arcs, best.select("vertex"))
     while n_improved:
         frontier = best.where("improved").withColumnRenamed("vertex", "dst")
@@ -85,7 +78,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
         known = best.withColumn("improved", F.lit(False))
         winner = F.min(F.struct("distance", "label", "improved")).alias("winner")
         contest = known.unionByName(offers).groupBy("vertex").agg(winner)
-        best, n_improved = _step(contest.select("vertex", "winner.*"), F.col("improved"))
+        best, n_improved = materialize_measuring(
+            contest.select("vertex", "winner.*"), F.count_if("improved")
+        )
     return best.drop("improved")
 
 
@@ -101,7 +96,7 @@ def _shortcuts(arcs: DataFrame, n_arcs: int, stops: DataFrame) -> DataFrame:
         marked = spread_join(arcs, inner.toDF(end, "degree"), [end], "left", n_arcs)
         arcs = marked.withColumn(f"{end}_inner", F.col("degree").isNotNull()).drop("degree")
     single_hops = {"second": F.col("dst"), "penultimate": F.col("src"), "length": F.lit(1)}
-    paths, n_open = _step(arcs.withColumns(single_hops), F.col("dst_inner"))
+    paths, n_open = materialize_measuring(arcs.withColumns(single_hops), F.count_if("dst_inner"))
 
     while n_open:
         head, tail = paths.where("dst_inner").alias("head"), paths.where("src_inner").alias("tail")
@@ -114,7 +109,9 @@ def _shortcuts(arcs: DataFrame, n_arcs: int, stops: DataFrame) -> DataFrame:
             (F.col("head.length") + F.col("tail.length")).alias("length"),
         )
         n_before = n_open
-        paths, n_open = _step(paths.where("NOT dst_inner").unionByName(longer), F.col("dst_inner"))
+        paths, n_open = materialize_measuring(
+            paths.where("NOT dst_inner").unionByName(longer), F.count_if("dst_inner")
+        )
         if n_open == n_before:
             # Only rings of inner vertices are left, and nothing leads into those.
             break

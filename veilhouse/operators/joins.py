@@ -134,16 +134,24 @@ def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return not turned_off and n_bytes <= BROADCAST_BYTES.of(spark)
 
 
+def measure_bytes(rows: DataFrame) -> int:
+    """The room that ``rows`` would take in a broadcast. This reads them."""
+    return rows.agg(F.sum(row_bytes(rows.schema))).collect()[0][0] or 0
+
+
 def lookup_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Join a large frame to a list that is usually short, keeping the large frame's column order.
 
-    ``other`` is measured first. If it is small it is broadcast, and ``rows`` is not shuffled at
-    all; otherwise this is a `spread_join`.
+    ``other`` is measured first, unless ``n_bytes`` gives a measured bound on its size. If it is
+    small it is broadcast, and ``rows`` is not shuffled at all; otherwise this is a `spread_join`.
     """
-    n_bytes = other.agg(F.sum(row_bytes(other.schema))).collect()[0][0] or 0
-    if may_broadcast(rows.sparkSession, n_bytes):
+    if may_broadcast(rows.sparkSession, measure_bytes(other) if n_bytes is None else n_bytes):
         joined = rows.join(F.broadcast(other), list(on), how)
     else:
         joined = spread_join(rows, other, on, how)

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from veilhouse.functions.masks import MASKS, apply_mask
+from veilhouse.dataset import MASKED_AT_REST
+from veilhouse.functions.masks import MASKS, apply_mask, hashed, is_hash
 from veilhouse.sources.config_tables import config_rows
 
 ROLE = "role_name"
@@ -87,19 +89,28 @@ class Policy:
 
 
 def masked_values(rows: DataFrame, policy: Policy) -> dict[str, Column]:
-    """The masked form of each column of ``rows`` whose tag has a mask."""
-    return {
-        field.name: apply_mask(mask, F.col(field.name), field.dataType)
-        for field in rows.schema
-        if (mask := policy.mask_of(field.name)) is not None
-    }
+    """The masked form of each column of ``rows`` whose tag has a mask.
+
+    A value that was hashed at rest stays as it is, so a person has one hash in old and new rows.
+    """
+    masked = {}
+    for field in rows.schema:
+        mask, value = policy.mask_of(field.name), F.col(field.name)
+        if mask is None:
+            continue
+        masked[field.name] = apply_mask(mask, value, field.dataType)
+        is_hashed = MASKS.get(mask) is hashed and isinstance(field.dataType, StringType)
+        if is_hashed and MASKED_AT_REST in rows.columns:
+            at_rest = F.col(MASKED_AT_REST).eqNullSafe(True) & is_hash(value)
+            masked[field.name] = F.when(at_rest, value).otherwise(masked[field.name])
+    return masked
 
 
 def mask_for_role(rows: DataFrame, policy: Policy, role: str) -> DataFrame:
-    """``rows`` as ``role`` may see them. No row or column is dropped or added."""
+    """``rows`` as ``role`` may see them. All rows stay, and all columns but `MASKED_AT_REST`."""
     hidden = policy.masked_columns(role)
-    masks = masked_values(rows, policy)
-    return rows.withColumns({name: mask for name, mask in masks.items() if name in hidden})
+    masks = {name: mask for name, mask in masked_values(rows, policy).items() if name in hidden}
+    return rows.withColumns(masks).drop(MASKED_AT_REST)
 
 
 def _clear_or_masked(rows: DataFrame, policy: Policy, masks: Mapping[str, Column]) -> DataFrame:
@@ -107,7 +118,7 @@ def _clear_or_masked(rows: DataFrame, policy: Policy, masks: Mapping[str, Column
         allowed = [role for role in policy.roles if policy.allows(role, name)]
         return F.when(F.col(ROLE).isin(allowed), F.col(name)).otherwise(masks[name])
 
-    return rows.withColumns({name: for_role(name) for name in masks})
+    return rows.withColumns({name: for_role(name) for name in masks}).drop(MASKED_AT_REST)
 
 
 def mask_by_row_role(rows: DataFrame, policy: Policy) -> DataFrame:
@@ -121,7 +132,7 @@ def views_of_all_roles(rows: DataFrame, policy: Policy) -> DataFrame:
     prepared = rows.withColumns({f"_masked_{name}": mask for name, mask in masks.items()})
     per_role = prepared.withColumn(ROLE, F.explode(F.lit(policy.roles).cast("array<string>")))
     views = _clear_or_masked(per_role, policy, {name: F.col(f"_masked_{name}") for name in masks})
-    return views.select(ROLE, *rows.columns)
+    return views.select(ROLE, *rows.drop(MASKED_AT_REST).columns)
 
 
 def select_granted(rows: DataFrame, policy: Policy, role: str) -> DataFrame:
@@ -130,6 +141,6 @@ def select_granted(rows: DataFrame, policy: Policy, role: str) -> DataFrame:
 
 
 def withhold_ungranted(rows: DataFrame, policy: Policy, role: str) -> DataFrame:
-    """Like `select_granted`, but the other columns stay, as nulls, for readers of a fixed schema."""
+    """Like `select_granted`, but the other columns stay as nulls, for readers of a fixed schema."""
     withheld = [field for field in rows.schema if not policy.allows(role, field.name)]
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in withheld})

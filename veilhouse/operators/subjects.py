@@ -8,16 +8,16 @@ the `MASKED_AT_REST` flag, the masked ones are recognised by the hash of the add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY
+from veilhouse.dataset import DAY, MASKED_AT_REST
 from veilhouse.functions.logic import one_row_each
 from veilhouse.functions.masks import hashed
 from veilhouse.functions.text import canonical_email, is_given, null_if_empty
-from veilhouse.operators.joins import lookup_join, spread_join
+from veilhouse.operators.joins import lookup_join, may_broadcast, measure_bytes, spread_join
 from veilhouse.operators.lookups import match_requests, wanted
-from veilhouse.sources.day_table import MASKED_AT_REST
 
 _IDENTIFIERS = ("reviewer_id", "address")
-_WANTED = tuple(wanted(name) for name in _IDENTIFIERS)
+# The columns of an exact lookup by account, by address or by both.
+TERM = tuple(wanted(name) for name in _IDENTIFIERS)
 
 
 def _as_hash(digest: Column) -> Column:
@@ -34,24 +34,37 @@ def _with_address(rows: DataFrame) -> DataFrame:
 
 
 def _with_addresses(erasures: DataFrame, hashes_too: bool) -> DataFrame:
-    """A row per request and form of its address; the address is null if there is none."""
+    """A row per request and ``form`` of its address. Both are null if there is no address."""
     email = F.col("email_address")
     canonical = canonical_email(email)
     forms = [canonical]
     if hashes_too:
         forms += [_as_hash(hashed(canonical)), _as_hash(hashed(email))]
     addresses = F.when(canonical != "", F.array_distinct(F.array(*forms)))
-    return erasures.withColumn("address", F.explode_outer(addresses))
+    return erasures.select("*", F.posexplode_outer(addresses).alias("form", "address"))
 
 
-def without_subjects(rows: DataFrame, erasures: DataFrame) -> DataFrame:
-    """The rows that belong to nobody in ``erasures``."""
-    requests = _with_addresses(erasures, MASKED_AT_REST in rows.columns)
-    remaining = _with_address(rows)
-    for name in _IDENTIFIERS:
-        listed = requests.select(name).where(is_given(F.col(name))).distinct()
-        remaining = lookup_join(remaining, listed, [name], "left_anti")
-    return remaining.select(*rows.columns)
+class ErasureList:
+    """The identifiers in ``erasures``, measured once. ``hashes_too`` also finds masked rows."""
+
+    def __init__(self, erasures: DataFrame, hashes_too: bool = False):
+        self._identifiers = _with_addresses(erasures, hashes_too).select(*_IDENTIFIERS)
+        self._n_bytes = measure_bytes(self._identifiers)
+
+    @property
+    def is_short(self) -> bool:
+        """Whether the list is broadcast, so that `remove_from` leaves every row where it is."""
+        return may_broadcast(self._identifiers.sparkSession, self._n_bytes)
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to nobody on the list."""
+        remaining = _with_address(rows)
+        for name in _IDENTIFIERS:
+            listed = self._identifiers.select(name).where(is_given(F.col(name)))
+            if not self.is_short:
+                listed = listed.distinct()
+            remaining = lookup_join(remaining, listed, [name], "left_anti", self._n_bytes)
+        return remaining.select(*rows.columns)
 
 
 def erasure_terms(erasures: DataFrame, hashes_too: bool = False) -> DataFrame:
@@ -60,22 +73,28 @@ def erasure_terms(erasures: DataFrame, hashes_too: bool = False) -> DataFrame:
     Rows by account, plus rows by address, minus rows by both, is the number of matching rows.
     """
     account, address = null_if_empty(F.col("reviewer_id")), F.col("address")
-    terms = [(account, "", 1), ("", address, 1), (account, address, -1)]
-    lookups = one_row_each(dict(zip((*_WANTED, "sign"), term)) for term in terms)
-    return _with_addresses(erasures, hashes_too).select("erasure_id", lookups).dropna()
+    account_once = F.when(F.coalesce("form", F.lit(0)) == 0, account)
+    terms = [(account_once, "", 1), ("", address, 1), (account, address, -1)]
+    lookups = one_row_each(dict(zip((*TERM, "sign"), term)) for term in terms)
+    looked_up = _with_addresses(erasures, hashes_too).select("*", lookups).dropna(subset=list(TERM))
+    return looked_up.drop(*_IDENTIFIERS, "email_address", "form")
+
+
+def rows_by_term(stored: DataFrame, terms: DataFrame, *carried: str) -> DataFrame:
+    """Each row's ``carried`` columns, once per distinct lookup of `erasure_terms` that finds it."""
+    identified = _with_address(stored).select(*_IDENTIFIERS, *carried)
+    return match_requests(identified, terms.select(*TERM).distinct(), _IDENTIFIERS)
 
 
 def rows_per_term(stored: DataFrame, terms: DataFrame) -> DataFrame:
     """``n_rows`` per day for each distinct lookup of `erasure_terms` that finds any."""
-    identified = _with_address(stored).select(*_IDENTIFIERS, DAY)
-    matched = match_requests(identified, terms.select(*_WANTED).distinct(), _IDENTIFIERS)
-    return matched.groupBy(*_WANTED, DAY).agg(F.count("*").alias("n_rows"))
+    return rows_by_term(stored, terms, DAY).groupBy(*TERM, DAY).agg(F.count("*").alias("n_rows"))
 
 
 def rows_per_erasure(erasures: DataFrame, terms: DataFrame, found: DataFrame) -> DataFrame:
     """``erasure_id`` and ``n_rows`` for every request, given what `rows_per_term` found."""
-    totals = found.groupBy(*_WANTED).agg(F.sum("n_rows").alias("n_rows"))
-    signed = spread_join(terms, totals, _WANTED).select(
+    totals = found.groupBy(*TERM).agg(F.sum("n_rows").alias("n_rows"))
+    signed = spread_join(terms, totals, TERM).select(
         "erasure_id", (F.col("sign") * F.col("n_rows")).alias("n_rows")
     )
     nothing = erasures.select("erasure_id", F.lit(0).cast("long").alias("n_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veilhouse.dataset import DAY, LOADED_AT, Dataset
 from veilhouse.operators.groups import first_per_group
-from veilhouse.operators.joins import find_hot_keys
+from veilhouse.operators.joins import HotKeys, find_hot_keys
 from veilhouse.operators.normalize import has_key
 from veilhouse.operators.timeline import Running, with_running
 
@@ -47,8 +47,16 @@ def version_history(rows: DataFrame, dataset: Dataset, shown: Sequence[str]) ->
     """
     keyed = rows.where(has_key(dataset)).select(*dataset.columns, LOADED_AT)
     hot = find_hot_keys(keyed, dataset.key)
-    loads = keep_latest(keyed, dataset, per=[LOADED_AT])
+    # All rows of an ordinary key fit one task, so a single shuffle serves every step.
+    ordinary = keyed.where(~hot.contain_row()).repartition(*dataset.key)
+    history = _history(ordinary, HotKeys(dataset.key, {}), dataset, shown)
+    if hot:
+        history = history.unionByName(_history(keyed.where(hot.contain_row()), hot, dataset, shown))
+    return history
+
 
+def _history(keyed: DataFrame, hot: HotKeys, dataset: Dataset, shown: Sequence[str]) -> DataFrame:
+    loads = keep_latest(keyed, dataset, per=[LOADED_AT])
     # The greatest of the earlier (load time, content) pairs is the row just before.
     before = Running(F.max, F.struct(LOADED_AT, *dataset.attributes), inclusive=False)
     differences = [

@@ -76,6 +76,23 @@ WITH withheld AS (SELECT col_name FROM column_tags t WHERE NOT {sql.holds_tag("'
 SELECT {_UNLESS_WITHHELD} FROM stored_reviews
 """
 
+
+def _scrubbed(text: str) -> str:
+    for shape in (sql.EMAIL, sql.IPV4):
+        text = f"regexp_replace({text}, {shape}, '[REDACTED]', 'g')"
+    for own in map(sql.stripped, ("reviewer_name", "email_address", "review_ip_address")):
+        pattern = f"if(length({own}) >= 5, regexp_escape({own}), '$never')"
+        text = f"regexp_replace({text}, {pattern}, '[REDACTED]', 'gi')"
+    return text
+
+
+_SCRUBBED_REVIEWS = f"""(
+    SELECT * REPLACE ({_scrubbed("review_title")} AS review_title,
+                      {_scrubbed("review_content")} AS review_content)
+    FROM stored_reviews)"""
+
+SCRUBBED_TEXT_EXPORT = f"SELECT * FROM {sql.masked(_SCRUBBED_REVIEWS)}"
+
 _SUBJECT_ROWS = f"""(
     SELECT q.role_name, q.request_id, s.*
     FROM access_requests q JOIN stored_reviews s ON {sql.IS_MATCH}

@@ -23,6 +23,11 @@ def free_text_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.leaks_in_text(read_table(spark, data_dir, "stored_reviews"))
 
 
+def reversible_email_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The email hashes that masked roles can reverse, because a public text names the address."""
+    return exposure.addresses_given_away(read_table(spark, data_dir, "stored_reviews"))
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often country, masked IP and month together narrow a review down to few people."""
     return exposure.crowd_sizes(read_table(spark, data_dir, "stored_reviews"))
@@ -48,6 +53,12 @@ def anonymous_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.k_anonymous_ratings(read_table(spark, data_dir, "stored_reviews"))
 
 
+def erasure_reappearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The erasure requests after which rows of the same person were loaded again."""
+    erasures = read_table(spark, data_dir, "erasure_requests")
+    return compliance.loads_after_erasure(erasures, read_table(spark, data_dir, "stored_reviews"))
+
+
 def request_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged request, whether it is accepted and how many rows it was due then."""
     requests = read_table(spark, data_dir, "access_requests")

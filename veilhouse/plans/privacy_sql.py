@@ -44,6 +44,19 @@ FROM stored_reviews
 WHERE leaks_name OR leaks_email OR leaks_ip
 """
 
+_FOLDED_TEXT = sql.folded("concat_ws(' ', review_title, review_content)")
+
+REVERSIBLE_EMAIL_HASHES = f"""
+WITH mentions AS (
+    SELECT address, count(*) AS n_mentions
+    FROM (SELECT unnest(list_distinct(regexp_extract_all({_FOLDED_TEXT}, {sql.EMAIL}))) AS address
+          FROM stored_reviews)
+    GROUP BY address)
+SELECT sha256(email_address) AS email_hash, n_mentions, count(*) AS n_rows
+FROM stored_reviews JOIN mentions ON address = {sql.canonical("email_address")}
+GROUP BY ALL
+"""
+
 REIDENTIFICATION_RISK = f"""
 WITH crowds AS (
     SELECT count(DISTINCT reviewer_id) AS group_size, count(*) AS n
@@ -105,13 +118,24 @@ WITH left_0 AS (
 {_release(3, "PARTITION BY country")},
 {_release(4, "")}
 SELECT round_no, if(round_no <= 3, country, NULL) AS reviewer_country,
-       if(round_no <= 2, written, NULL) AS review_month, if(round_no = 1, subnet, NULL) AS masked_ip,
+       if(round_no <= 2, written, NULL) AS review_month,
+       if(round_no = 1, subnet, NULL) AS masked_ip,
        count(*) AS n_rows, count(DISTINCT reviewer_id) AS n_reviewers,
        avg(review_rating) FILTER (review_rating BETWEEN 1 AND 5) AS avg_rating
 FROM (FROM released_1 UNION ALL FROM released_2 UNION ALL FROM released_3 UNION ALL FROM released_4)
 GROUP BY ALL
 """
 
+ERASURE_REAPPEARANCES = f"""
+WITH e AS (SELECT *, nullif({sql.canonical("email_address")}, '') AS address FROM erasure_requests),
+s AS MATERIALIZED (SELECT *, {sql.canonical("email_address")} AS address FROM stored_reviews)
+SELECT erasure_id, count(*) AS n_rows,
+       min(last_updated) AS first_loaded_at, max(last_updated) AS last_loaded_at
+FROM e JOIN s ON last_updated > received_at
+    AND (s.reviewer_id = nullif(e.reviewer_id, '') OR s.address = e.address)
+GROUP BY erasure_id
+"""
+
 REQUEST_RESULT_COUNTS = f"""
 SELECT q.request_id, {sql.IS_ACCEPTED} AS accepted,
        CASE WHEN accepted THEN count(s.last_updated) END AS n_rows,

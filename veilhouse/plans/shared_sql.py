@@ -172,7 +172,8 @@ LOADED_BATCH = latest(typed(valid("raw_reviews")), "review_id, ingestion_date")
 
 # Conditions on a request q and a review s.
 IS_ACCEPTED = """coalesce(
-    q.role_name IN ('legal', 'analytics', 'data_science', 'data_engineering', 'marketing'), false)"""
+    q.role_name IN ('legal', 'analytics', 'data_science', 'data_engineering', 'marketing'),
+    false)"""
 IS_ABOUT_PERSON = "(coalesce(q.reviewer_id, '') <> '' OR coalesce(q.email_address, '') <> '')"
 IS_MATCH = " AND ".join(
     f"(coalesce(q.{name}, '') = '' OR q.{name} = s.{name})"

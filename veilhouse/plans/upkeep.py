@@ -12,6 +12,7 @@ from veilhouse.jobs.day_index import days_to_search, write_day_index
 from veilhouse.jobs.erasure import erase
 from veilhouse.jobs.retention import sweep
 from veilhouse.jobs.upsert import merge_latest
+from veilhouse.operators.joins import lookup_join
 from veilhouse.operators.normalize import to_stored
 from veilhouse.operators.validation import keep_valid
 from veilhouse.operators.versions import current_records, keep_latest, version_history
@@ -42,7 +43,7 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = keep_valid(read_table(spark, data_dir, "raw_reviews"), REVIEW_RULES.allowing_versions())
     merge_latest(store, to_stored(valid, REVIEWS), change_log_path=f"{work}/changes")
     changes = spark.read.parquet(f"{work}/changes")
-    return store.rows().join(changes, "review_id", "left").fillna({"outcome": "kept"})
+    return lookup_join(store.rows(), changes, REVIEWS.key, "left").fillna({"outcome": "kept"})
 
 
 def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

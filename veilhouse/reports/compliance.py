@@ -5,13 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY
+from veilhouse.dataset import DAY, LOADED_AT
 from veilhouse.functions.logic import one_row_each
 from veilhouse.functions.masks import hashed, subnet_of
 from veilhouse.functions.text import canonical_email
 from veilhouse.functions.times import utc_month
 from veilhouse.operators.groups import first_per_group, small_groups
 from veilhouse.operators.joins import spread_join
+from veilhouse.operators.subjects import TERM, erasure_terms, rows_by_term
+from veilhouse.operators.timeline import Running, totals_as_of
 from veilhouse.reports.ratings import valid_rating
 from veilhouse.sources.scratch import materialize
 
@@ -22,7 +24,11 @@ def inventory(stored: DataFrame) -> DataFrame:
     Distinct counts do not add up, and a cube would shuffle every value once per subtotal. Here
     the cells of one value are brought together once, and its subtotals are formed in place.
     """
-    counted = {"n_reviewers": "reviewer_id", "n_emails": "email_address", "n_ips": "review_ip_address"}
+    counted = {
+        "n_reviewers": "reviewer_id",
+        "n_emails": "email_address",
+        "n_ips": "review_ip_address",
+    }
     country, month = "reviewer_country", "load_month"
     values = one_row_each({"kind": kind, "value": F.col(name)} for kind, name in counted.items())
     cells = (
@@ -31,7 +37,7 @@ def inventory(stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .repartition("kind", "value")
     )
-    grains = {"country_month": (country, month), "country": (country,), "month": (month,), "all": ()}
+    grains = {"country_month": [country, month], "country": [country], "month": [month], "all": []}
     groups = one_row_each(
         {"grain": grain, **{c: F.when(F.lit(c in used), F.col(c)) for c in (country, month)}}
         for grain, used in grains.items()
@@ -48,6 +54,30 @@ def inventory(stored: DataFrame) -> DataFrame:
     )
 
 
+def loads_after_erasure(erasures: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per erasure request, how many of the person's rows were loaded after it came, and when.
+
+    Erasing once is not enough while senders go on delivering a person's reviews. Requests with no
+    such rows are left out. Requests are never paired with rows, so repeated ones cost nothing.
+    """
+    terms = erasure_terms(erasures)
+    just_after = F.timestamp_micros(F.unix_micros("received_at") + 1)
+    later = totals_as_of(
+        terms.withColumn(LOADED_AT, just_after),
+        rows_by_term(stored, terms, LOADED_AT),
+        TERM,
+        LOADED_AT,
+        n=Running(F.sum, F.lit(1), backwards=True),
+        first=Running(F.min, F.col(LOADED_AT), backwards=True),
+        last=Running(F.max, F.col(LOADED_AT), backwards=True),
+    ).where(F.col("n").isNotNull())
+    return later.groupBy("erasure_id").agg(
+        F.sum(F.col("sign") * F.col("n")).alias("n_rows"),
+        F.min("first").alias("first_loaded_at"),
+        F.max("last").alias("last_loaded_at"),
+    )
+
+
 def daily_sample(stored: DataFrame, size: int = 20) -> DataFrame:
     """A repeatable sample of each day's reviews: the ``size`` ids with the least SHA-256.
 

@@ -20,7 +20,7 @@ _MERGE_GROUPS = 512
 
 
 def rolling_reviewers(stored: DataFrame, days: int = 30) -> DataFrame:
-    """Per country and day: the rows, and about how many people, loaded in the last ``days`` days."""
+    """Per country and day: the rows, and about how many people, loaded in the last ``days``."""
     # The sketch skips empty text, which is an id like any other here, so it is given hashes.
     person = F.when(F.col("reviewer_id").isNotNull(), F.xxhash64("reviewer_id"))
     daily = stored.groupBy("reviewer_country", DAY).agg(

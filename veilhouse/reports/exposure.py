@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from veilhouse.dataset import DAY
-from veilhouse.functions.logic import any_of
-from veilhouse.functions.masks import apply_mask, last_digits_hidden, subnet_of, subnet_or_redacted
-from veilhouse.functions.text import ascii_lower, strip
+from veilhouse.functions.logic import any_of, with_computed_once
+from veilhouse.functions.masks import (
+    apply_mask,
+    hashed,
+    last_digits_hidden,
+    subnet_of,
+    subnet_or_redacted,
+)
+from veilhouse.functions.text import ascii_lower, canonical_email
 from veilhouse.functions.times import utc_month
-from veilhouse.operators.policy import Policy
-
-# A shorter value, such as an initial, turns up in prose by chance.
-_MIN_LEAK_LENGTH = 5
+from veilhouse.operators.free_text import OWN_VALUES, PUBLIC_TEXTS, addresses_in, spells_out
+from veilhouse.operators.joins import lookup_join
+from veilhouse.operators.policy import ROLE, Policy
+from veilhouse.sources.scratch import materialize
 
 
 def _survives_mask(field: StructField, mask: str | None) -> Column:
@@ -36,26 +42,31 @@ def exposure_by_role(stored: DataFrame, policy: Policy) -> DataFrame:
 
     The table is scanned once, whatever the number of roles.
     """
-    tallies = [
-        F.struct(
+
+    def tally(field: StructField) -> Column:
+        treatments = [_treatment(policy, role, field.name) for role in policy.roles]
+        masked = [field.name in policy.masked_columns(role) for role in policy.roles]
+        return F.struct(
             F.lit(field.name).alias("col_name"),
+            F.lit(policy.tags.get(field.name)).cast("string").alias("policy_tag"),
+            F.lit(treatments).cast("array<string>").alias("treatments"),
+            F.lit(masked).cast("array<boolean>").alias("masked"),
             F.count(field.name).alias("n_values"),
             F.count_if(_survives_mask(field, policy.mask_of(field.name))).alias("n_surviving"),
         )
-        for field in stored.schema
-    ]
-    per_column = stored.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
-    treatments = stored.sparkSession.createDataFrame(
-        [
-            (role, name, policy.tags.get(name), _treatment(policy, role, name), name in hidden)
-            for role, hidden in zip(policy.roles, map(policy.masked_columns, policy.roles))
-            for name in stored.columns
-        ],
-        "role_name string, col_name string, policy_tag string, treatment string, masked boolean",
-    )
-    n_clear = F.when(F.col("masked"), F.col("n_surviving")).otherwise(F.col("n_values"))
-    return treatments.join(per_column, "col_name").select(
-        "role_name", "col_name", "policy_tag", "treatment", "n_values", n_clear.alias("n_clear")
+
+    tallies = stored.agg(F.array(*map(tally, stored.schema)).alias("tallies"))
+    roles = F.posexplode(F.lit(policy.roles).cast("array<string>")).alias("role_no", ROLE)
+    per_role = tallies.select(F.inline("tallies")).select("*", roles)
+    role_no = F.col("role_no")
+    n_clear = F.when(F.col("masked")[role_no], F.col("n_surviving")).otherwise(F.col("n_values"))
+    return per_role.select(
+        ROLE,
+        "col_name",
+        "policy_tag",
+        F.col("treatments")[role_no].alias("treatment"),
+        "n_values",
+        n_clear.alias("n_clear"),
     )
 
 
@@ -71,29 +82,42 @@ def ip_mask_comparison(stored: DataFrame) -> DataFrame:
         .when(last_digits_hidden(address) != address, "partial")
         .otherwise("clear")
     )
-    strict = subnet_or_redacted(address)
-    return stored.select("review_id", DAY, strict.alias("masked_ip"), standard.alias("standard_mask"))
+    strict = subnet_or_redacted(address).alias("masked_ip")
+    return stored.select("review_id", DAY, strict, standard.alias("standard_mask"))
 
 
 def leaks_in_text(stored: DataFrame) -> DataFrame:
     """The rows whose public title or content spells out their own name, email or IP address."""
-    personal = {"name": "reviewer_name", "email": "email_address", "ip": "review_ip_address"}
-    folded = stored.select(
-        "review_id",
-        "reviewer_id",
-        DAY,
-        ascii_lower(F.col("review_title")).alias("title"),
-        ascii_lower(F.col("review_content")).alias("content"),
-        *[ascii_lower(strip(F.col(column))).alias(kind) for kind, column in personal.items()],
+    # Upper-casing is fast and misses no leak, so only the rows it finds are folded exactly.
+    rows = stored
+    for fold in (F.upper, ascii_lower):
+        flags = {
+            f"leaks_{kind}": any_of(spells_out(F.col(text), column, fold) for text in PUBLIC_TEXTS)
+            for kind, column in OWN_VALUES.items()
+        }
+        rows = with_computed_once(rows, flags).where(any_of(map(F.col, flags)))
+    return rows.select("review_id", "reviewer_id", DAY, *flags)
+
+
+def addresses_given_away(stored: DataFrame) -> DataFrame:
+    """The email hashes that a masked role can reverse, since some public text has the address.
+
+    Hashes are unsalted, so whoever hashes the addresses in the texts learns whose rows they are.
+    ``n_mentions`` counts the rows that name an address, and ``n_rows`` those that carry its hash.
+    """
+    texts = F.concat_ws(" ", *PUBLIC_TEXTS)
+    named = F.explode(F.array_distinct(F.transform(addresses_in(texts), ascii_lower)))
+    mentions = (
+        stored.where(texts.contains("@"))
+        .select(named.alias("address"))
+        .groupBy("address")
+        .agg(F.count("*").alias("n_mentions"))
     )
-
-    def leaks(value: Column) -> Column:
-        occurs = F.col("title").contains(value) | F.col("content").contains(value)
-        return ((F.length(value) >= _MIN_LEAK_LENGTH) & occurs).eqNullSafe(True)
-
-    flags = {f"leaks_{kind}": leaks(F.col(kind)) for kind in personal}
-    flagged = folded.withColumns(flags).select("review_id", "reviewer_id", DAY, *flags)
-    return flagged.where(any_of(map(F.col, flags)))
+    email = F.col("email_address")
+    uses = stored.select(email, canonical_email(email).alias("address"))
+    exposed = lookup_join(uses, materialize(mentions), ["address"])
+    per_spelling = exposed.groupBy(email, "n_mentions").agg(F.count("*").alias("n_rows"))
+    return per_spelling.select(hashed(email).alias("email_hash"), "n_mentions", "n_rows")
 
 
 def crowd_sizes(stored: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def rating_summary(current: DataFrame) -> DataFrame:
 
 
 def rating_trend(current: DataFrame) -> DataFrame:
-    """Per business and month of writing: the mean rating, last month's, and that of three months."""
+    """Per business and month of writing: the mean rating, last month's and three months'."""
     months = (
         _plausibly_dated(current)
         .where(valid_rating().isNotNull())

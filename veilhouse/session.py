@@ -8,9 +8,14 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python line of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "veilhouse", settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    app_name: str = "veilhouse", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. The master and the cluster's size come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED | settings).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()

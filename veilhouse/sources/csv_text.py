@@ -1,4 +1,4 @@
-"""Records and fields of CSV files that are held whole in a text column.
+"""Records and fields of CSV files that are held whole in a text column, ``csv_text``.
 
 Spark's CSV reader pads short records, drops extra fields and hides each file's header. Audits
 need exactly those facts, so here the text is split by RFC 4180 with built-in expressions.
@@ -7,8 +7,9 @@ need exactly those facts, so here the text is split by RFC 4180 with built-in ex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.concurrency import over_all_cores
 from veilhouse.dataset import Dataset
-from veilhouse.functions.text import null_if_empty
+from veilhouse.functions.text import matches, null_if_empty
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -17,6 +18,8 @@ _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _QUOTED_FIELD = rf'"(?<![^,\n]"){_QUOTED_CONTENT}"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|\r(?!\n)|")++'
 _FIELD = rf',"?+((?<="){_QUOTED_CONTENT}|[^,]*+)'
+_SOUND_FIELD = rf'(?:"{_QUOTED_CONTENT}"|(?!")[^,]*+)'
+_SOUND_RECORD = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+"
 
 
 def split_records(text: Column) -> Column:
@@ -36,28 +39,43 @@ def field_value(field: Column) -> Column:
     return null_if_empty(F.replace(field, F.lit('""'), F.lit('"')))
 
 
+def self_contained(record: Column) -> Column:
+    """The record as it is or, if its quoting is broken, with its quotes made plain text.
+
+    An unclosed quote can then not swallow the records that are written after this one.
+    """
+    quote = F.lit('"')
+    escaped = F.replace(record, quote, F.lit('""'))
+    requoted = F.concat(quote, F.replace(escaped, F.lit(","), F.lit('","')), quote)
+    is_sound = ~record.contains(quote) | matches(record, _SOUND_RECORD)
+    return F.when(is_sound, record).otherwise(requoted)
+
+
+def _with_records(archive: DataFrame) -> DataFrame:
+    return archive.withColumn("records", split_records(F.col("csv_text")))
+
+
 def _explode_records(files: DataFrame, *carried: str) -> DataFrame:
     # The outer form keeps Spark from splitting each file again just to test for no records.
     numbered = files.select(*carried, F.posexplode_outer("records").alias("record_no", "record"))
-    return numbered.where(F.col("record_no") > 0).select(
-        *carried, "record_no", split_fields(F.col("record")).alias("fields")
-    )
+    # A text value has at most 2 GB, so only in a small archive can one file be a large share.
+    records = over_all_cores(numbered.where(F.col("record_no") > 0))
+    return records.select(*carried, F.col("record_no").cast("long"), "record")
 
 
-def _with_records(archive: DataFrame) -> DataFrame:
-    return archive.select("file_id", split_records(F.col("csv_text")).alias("records"))
+def data_records(archive: DataFrame, *carried: str) -> DataFrame:
+    """``record_no``, from 1, and the ``record`` as written, for all but each file's header."""
+    return _explode_records(_with_records(archive), *carried)
 
 
 def values_by_position(archive: DataFrame) -> DataFrame:
-    """``file_id``, ``record_no``, ``field_no`` and ``value`` of every non-empty field.
-
-    Both numbers count from 1, and the header is left out.
-    """
-    records = _explode_records(_with_records(archive), "file_id")
-    fields = records.select("file_id", "record_no", F.posexplode_outer("fields"))
+    """``file_id``, ``record_no``, ``field_no``, from 1, and ``value`` of every non-empty field."""
+    fields = data_records(archive, "file_id").select(
+        "file_id", "record_no", F.posexplode_outer(split_fields(F.col("record")))
+    )
     return fields.where(F.col("col") != "").select(
         "file_id",
-        F.col("record_no").cast("long"),
+        "record_no",
         (F.col("pos") + 1).alias("field_no"),
         field_value(F.col("col")).alias("value"),
     )
@@ -72,9 +90,12 @@ def records_by_header(archive: DataFrame, dataset: Dataset) -> DataFrame:
     files = _with_records(archive).withColumn("header", split_fields(F.get("records", 0)))
     positions = [F.array_position("header", name).cast("int") - 1 for name in dataset.headers]
     located = files.withColumn("positions", F.array(*positions))
-    records = _explode_records(located, "file_id", "positions")
     columns = [
         field_value(F.get("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(dataset.columns)
     ]
-    return records.select("file_id", F.col("record_no").cast("long"), *columns)
+    return (
+        _explode_records(located, "file_id", "positions")
+        .withColumn("fields", split_fields(F.col("record")))
+        .select("file_id", "record_no", *columns)
+    )

@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from veilhouse.concurrency import in_parallel
-from veilhouse.dataset import DAY
+from veilhouse.dataset import DAY, MASKED_AT_REST
 from veilhouse.sources import files, parquet
 
-# True in rows whose personal data has been masked for good. Living in the same file as the row,
-# it cannot disagree with it. Ordinary reads leave it out; jobs that rewrite rows carry it along.
-MASKED_AT_REST = "masked_at_rest"
-
 
 class SchemaMismatch(ValueError):
     """The columns or types of a batch differ from those of the table."""
@@ -43,7 +39,8 @@ class DayTable:
 
     It is ordinary partitioned Parquet, so there must be one writer at a time, and a reader that
     overlaps a write may see it half done; `SnapshotTable` serves such readers. Rows in a file are
-    sorted by ``cluster_by``, which lets lookups on those columns skip row groups.
+    sorted by ``cluster_by`` and have Bloom filters on ``look_up_by``. Both let a search for one
+    value skip nearly every row group.
     """
 
     def __init__(
@@ -53,12 +50,14 @@ class DayTable:
         schema: StructType,
         day: str = DAY,
         cluster_by: Sequence[str] = (),
+        look_up_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.day = day
         self.cluster_by = cluster_by
+        self._write_options = parquet.bloom_filter_options(look_up_by)
         self._files_checked = False
 
     def exists(self) -> bool:
@@ -77,8 +76,8 @@ class DayTable:
         """The rows of ``days``, or all rows. A table that does not exist yet is empty."""
         return self._read(self.schema, days)
 
-    def read_for_rewrite(self, days: Iterable[date] | None = None) -> DataFrame:
-        """Like `read`, with the `MASKED_AT_REST` flag that a rewrite has to preserve."""
+    def read_flagged(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Like `read`, with `MASKED_AT_REST`, which masks heed and rewrites have to preserve."""
         flag = StructField(MASKED_AT_REST, BooleanType())
         return self._read(StructType([*self.schema, flag]), days)
 
@@ -110,19 +109,22 @@ class DayTable:
         if differing:
             raise SchemaMismatch(f"{origin} and the table {self.path} differ in {differing}")
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> Written:
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date] = (), regroup: bool = True
+    ) -> Written:
         """Replace every day that occurs in ``rows``, creating the table if need be.
 
         Those of ``days`` for which there are no rows are cleared; no other day is touched.
-        ``rows`` may be read from this table: Spark swaps the folders once all tasks are done.
+        ``rows`` may be read from this table: Spark swaps the folders once all tasks are done. If
+        they have not been shuffled since, they are still grouped by day and need no ``regroup``.
         """
         self.check(rows.schema)
         seen = Observation()
-        observed = self._balanced(rows).observe(
+        observed = (self._balanced(rows) if regroup else rows).observe(
             seen, F.collect_set(self.day).alias("days"), F.count("*").alias("rows")
         )
         writer = self._sorted(observed).write.partitionBy(self.day).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.options(**self._write_options, partitionOverwriteMode="dynamic").parquet(self.path)
         written = Written(sorted(seen.get["days"]), seen.get["rows"])
         self.clear_days(set(days) - set(written.days))
         return written
@@ -139,7 +141,8 @@ class DayTable:
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows`` to their days, unless a batch with this token was added before."""
         self.check(rows.schema)
-        parquet.append_once(self._sorted(self._balanced(rows)), self.path, token, [self.day])
+        arranged = self._sorted(self._balanced(rows))
+        parquet.append_once(arranged, self.path, token, [self.day], self._write_options)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small day one file and splits a large day over many tasks.

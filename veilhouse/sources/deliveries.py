@@ -3,28 +3,51 @@
 Fields are bound to the declared schema by position: extra ones are dropped, and empty or missing
 ones are null. Each file must end its lines in one way, either CRLF or LF.
 
-A file below a folder named ``arrived_us=<microseconds since the epoch>`` is stamped with that
-time, so loading it again gives the same rows. Any other file gets the time of the load.
+Deliveries are small, and millions of them would cost more to list and open than to read. So an
+archive of deliveries is restored as *bundles*: large CSV files without a header, in which every
+record is led by the time of its arrival. A marker in the folder tells the readers which of the
+two layouts it holds, because mistaking one for the other would shift personal data by a column.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import LongType, StructField, StructType
 
 from veilhouse.dataset import LOADED_AT, Dataset
 from veilhouse.operators.normalize import rename_headers
-from veilhouse.sources.csv_text import split_records
+from veilhouse.sources import files
+from veilhouse.sources.csv_text import data_records, self_contained
 
-_ARRIVAL = "arrived_us"
-_DIALECT = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
+_DIALECT = {"escape": '"', "recursiveFileLookup": "true"}
 
+_BUNDLE_MARKER = "_BUNDLES"
+_ARRIVAL = StructField("arrived_us", LongType())
+# Records may span lines, so a bundle is read by one task. This many make a task of usual size.
+_RECORDS_PER_BUNDLE = 100_000
 
-def _as_raw(delivered: DataFrame, dataset: Dataset, clock: Column) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    stamp = F.substring_index(F.substring_index(path, f"/{_ARRIVAL}=", -1), "/", 1)
-    arrival = F.when(path.contains(f"/{_ARRIVAL}="), F.timestamp_micros(stamp.try_cast("long")))
-    return rename_headers(delivered.withColumn(LOADED_AT, F.coalesce(arrival, clock)), dataset)
+
+def _holds_bundles(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{_BUNDLE_MARKER}")
+
+
+def _scan(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    dataset: Dataset,
+    clock: Column,
+) -> DataFrame:
+    reader = reader.options(**_DIALECT)
+    if _holds_bundles(spark, path):
+        schema = StructType([_ARRIVAL, *dataset.delivered_schema])
+        delivered = reader.csv(path, schema, multiLine=True, lineSep="\n")
+        clock = F.timestamp_micros(_ARRIVAL.name)
+    else:
+        delivered = reader.csv(path, dataset.delivered_schema, header=True)
+    return rename_headers(delivered, dataset).select(*dataset.columns, clock.alias(LOADED_AT))
 
 
 def read_deliveries(
@@ -40,30 +63,36 @@ def read_deliveries(
     ``loaded_at`` defaults to now and is fixed here, so every output of a run agrees on it.
     Without ``multiline`` no field may hold a line break, and Spark can split a large file over
     many tasks. With ``check_header`` a file whose header is not the declared one fails the read.
+    None of the three applies to bundles.
     """
-    reader = spark.read.schema(dataset.delivered_schema).options(**_DIALECT)
-    delivered = reader.csv(path, multiLine=multiline, enforceSchema=not check_header)
-    return _as_raw(delivered, dataset, F.lit(loaded_at or datetime.now(UTC)))
+    reader = spark.read.options(multiLine=multiline, enforceSchema=not check_header)
+    return _scan(spark, reader, path, dataset, F.lit(loaded_at or datetime.now(UTC)))
 
 
 def watch_deliveries(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int = 100_000
 ) -> DataFrame:
     """Read the CSV files that appear below a folder as a stream of raw rows."""
-    reader = spark.readStream.schema(dataset.delivered_schema).options(**_DIALECT)
-    delivered = reader.option("maxFilesPerTrigger", files_per_batch).csv(path, multiLine=True)
+    reader = spark.readStream.options(multiLine=True, maxFilesPerTrigger=files_per_batch)
     # In a stream this is the time of the batch, which stays the same when the batch is repeated.
-    return _as_raw(delivered, dataset, F.current_timestamp())
+    return _scan(spark, reader, path, dataset, F.current_timestamp())
+
+
+def reserve_for_bundles(spark: SparkSession, path: str) -> None:
+    """Mark a new or empty folder as holding bundles. Do this before starting to watch it."""
+    if _holds_bundles(spark, path):
+        return
+    if files.names_in(spark, path):
+        raise FileExistsError(f"{path} holds other files, so it cannot take bundles")
+    files.write_text(spark, f"{path}/{_BUNDLE_MARKER}")
 
 
 def restore_deliveries(archive: DataFrame, path: str) -> None:
-    """Add archived deliveries (``arrived_at``, ``csv_text``) to a folder, as one file each.
+    """Add archived deliveries (``arrived_at``, ``csv_text``) to a folder of bundles.
 
-    Records are written with LF between them, so files with mixed line ends load correctly too.
+    Small deliveries share a bundle and a large one fills several.
     """
-    restored = archive.select(
-        F.unix_micros("arrived_at").alias(_ARRIVAL),
-        F.array_join(split_records(F.col("csv_text")), "\n").alias("csv_text"),
-    )
-    writer = restored.hint("rebalance", _ARRIVAL).write.partitionBy(_ARRIVAL)
-    writer.option("maxRecordsPerFile", 1).mode("append").text(path)
+    reserve_for_bundles(archive.sparkSession, path)
+    line = F.concat_ws(",", F.unix_micros("arrived_at"), self_contained(F.col("record")))
+    lines = data_records(archive, "arrived_at").select(line)
+    lines.write.option("maxRecordsPerFile", _RECORDS_PER_BUNDLE).mode("append").text(path)

@@ -1,6 +1,6 @@
 """Plain Parquet folders: reading one that may be missing, and appending to one exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def append_once(rows: DataFrame, path: str, token: str, partition_by: Sequence[str] = ()) -> None:
+def bloom_filter_options(columns: Sequence[str]) -> dict[str, str]:
+    """Writer options for Bloom filters on ``columns``, each sized to fit its row group."""
+    enabled = {f"parquet.bloom.filter.enabled#{name}": "true" for name in columns}
+    return {"parquet.bloom.filter.adaptive.enabled": "true", **enabled}
+
+
+def append_once(
+    rows: DataFrame,
+    path: str,
+    token: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Append a batch to ``path`` so that repeating the call with the same token adds nothing.
 
     The batch is written to a hidden folder, noted as written and then moved into view. A call
@@ -31,8 +43,8 @@ def append_once(rows: DataFrame, path: str, token: str, partition_by: Sequence[s
     staging = f"{path}/_incoming/{token}"
     note = f"{staging}.written"
     if not files.exists(spark, note):
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(staging)
+        writer = rows.write.options(**options or {}, partitionOverwriteMode="static")
+        writer.partitionBy(*partition_by).mode("overwrite").parquet(staging)
         files.write_text(spark, note)
     publish(spark, staging, path)
 

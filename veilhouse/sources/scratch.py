@@ -1,16 +1,23 @@
-"""Intermediate results that survive the loss of an executor."""
+"""Intermediate results that survive the loss of an executor.
+
+They may hold personal data in the clear, so protect ``spark.checkpoint.dir`` like the table.
+"""
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from veilhouse.sources import files
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list] = ContextVar("scratch_folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,14 +30,32 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It goes when the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It goes when the enclosing `scratch_scope` ends or, outside of one, when the application does.
+    """
     folder = f"{_shared_root(spark)}/veilhouse-{label}-{uuid.uuid4().hex}"
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _made_in_scope.get([]).append((system, location))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes, so that a long run does not pile them up."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for system, location in made:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
@@ -42,6 +67,18 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple:
+    """`materialize` the rows, and return them followed by aggregates taken in the same pass."""
+    seen = Observation()
+    named = [measure.alias(f"measure_{index}") for index, measure in enumerate(measures)]
+    return materialize(rows.observe(seen, *named)), *seen.get.values()
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows, and count them in the same pass."""
+    return materialize_measuring(rows, F.count("*"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost parts are recomputed."""

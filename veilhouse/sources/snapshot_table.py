@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -78,14 +77,20 @@ class SnapshotTable:
         files.move(self.spark, draft, f"{self.path}/_versions/{version}")
         return version
 
-    def retire_before(self, version: int) -> None:
-        """Clear the days that only versions before ``version`` use, once nobody reads those."""
-        in_use = defaultdict(set)
-        for day, holder in self._holders(version).items():
-            in_use[holder].add(day)
-        for older in range(version):
-            part = self._part(older)
-            part.clear_days(set(part.days()) - in_use[older])
+    def superseded_folders(self, version: int) -> list[str]:
+        """The folders that only versions before ``version`` use.
+
+        The table never removes them, since it cannot know who is still reading. They may hold
+        personal data, so let the storage's lifecycle rules or a clean-up task expire them.
+        """
+        holders = self._holders(version)
+        parts = {older: self._part(older) for older in range(version)}
+        return [
+            part.folder(day)
+            for older, part in parts.items()
+            for day in part.days()
+            if holders.get(day) != older
+        ]
 
     def _part(self, version: int) -> DayTable:
         folder = f"{self.path}/version={version}"

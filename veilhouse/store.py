@@ -43,9 +43,9 @@ class Store:
 
     @cached_property
     def table(self) -> DayTable:
-        """The typed, unmasked rows, clustered by the most used filter."""
-        schema = self.dataset.stored_schema
-        return DayTable(self.spark, self.path, schema, cluster_by=self.dataset.filters[:1])
+        """The typed, unmasked rows, laid out so that each filter can skip most of them."""
+        schema, filters = self.dataset.stored_schema, self.dataset.filters
+        return DayTable(self.spark, self.path, schema, DAY, filters[:1], look_up_by=filters[1:])
 
     @cached_property
     def quarantine(self) -> DayTable:
@@ -60,6 +60,11 @@ class Store:
         self.require_table()
         return self.table.read()
 
+    def rows_to_mask(self) -> DataFrame:
+        """Like `rows`, with the flag that keeps masks from hashing what retention has hashed."""
+        self.require_table()
+        return self.table.read_flagged()
+
     def require_table(self) -> None:
         if not self.table.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")

@@ -15,7 +15,7 @@ from veilhouse.operators.groups import first_per_group
 from veilhouse.operators.normalize import apply_types, to_stored
 from veilhouse.operators.policy import Policy, mask_for_role
 from veilhouse.operators.rules import RuleSet
-from veilhouse.operators.subjects import without_subjects
+from veilhouse.operators.subjects import ErasureList
 from veilhouse.operators.validation import is_valid, label_failures, split_valid
 from veilhouse.sources.parquet import append_once, read_or_empty
 from veilhouse.sources.scratch import cached
@@ -84,7 +84,7 @@ def feed_masked(
     policy.require(role)
 
     def feed(batch: DataFrame, token: str) -> None:
-        allowed = apply_types(without_subjects(batch, read_erasures()), dataset)
+        allowed = apply_types(ErasureList(read_erasures()).remove_from(batch), dataset)
         append_once(mask_for_role(allowed, policy, role), path, token)
 
     output = partial(read_or_empty, raw.sparkSession, path, dataset.staged_schema)
@@ -118,7 +118,8 @@ def monitor_quality(
         newest = first_per_group(updates, ["window_start"], [F.desc("n_rows")], 1, "rank")
         return newest.drop("rank")
 
-    def record(updates: DataFrame, token: str) -> None:
-        append_once(updates, path, token)
+    def record(updates: DataFrame, _token: str) -> None:
+        # A repeated batch must be computed again to commit its state. Repeated figures do no harm.
+        updates.write.mode("append").parquet(path)
 
     return for_each_batch(figures, record, newest_figures, output_mode="update")

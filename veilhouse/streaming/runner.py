@@ -1,15 +1,15 @@
-"""Starting streaming jobs, and replaying a table through one."""
+"""Starting, stopping and resuming streaming jobs."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from veilhouse.settings import unless_configured
 from veilhouse.sources import files
+from veilhouse.sources.scratch import scratch_scope
 
 # State that no watermark trims belongs on disk, with only its changes uploaded per batch.
 _STATE_ON_DISK = {
@@ -58,7 +58,8 @@ def for_each_batch(
 
     def with_token(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{batch_id}")
+        with scratch_scope():
+            handle(batch, f"{stream_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(with_token)
     return StreamJob(stream.sparkSession, writer, output)
@@ -67,19 +68,7 @@ def for_each_batch(
 def watch_parquet(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The Parquet files that appear in the folder ``inbox``, as a stream."""
+    """The Parquet files that appear below the folder ``inbox``, as a stream."""
     files.make_folder(spark, inbox)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
-
-
-def waves(rows: DataFrame, position: Column, n_waves: int = 3) -> list[DataFrame]:
-    """Cut ``rows`` into consecutive parts of similar size, by a non-null numeric ``position``.
-
-    Every row is in exactly one part. Delivered one after another, they replay the table.
-    """
-    shares = [wave / n_waves for wave in range(1, n_waves)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
-    after = [F.lit(True), *[position > cut for cut in cuts]]
-    until = [*[position <= cut for cut in cuts], F.lit(True)]
-    return [rows.where(lower & upper) for lower, upper in zip(after, until)]
+    return reader.parquet(inbox, recursiveFileLookup=True)
