@@ -25,8 +25,8 @@ ROLES = [*REVIEW_POLICY.roles, "legal", "legal", "Legal", " legal", "support", "
 
 # Per column, the values that take the place of a usual one in some of the rows.
 ODD_TEXT = {
-    "review_id": [None, "", " ", "R1", "r1 ", "\U0001f600", "～"],
-    "reviewer_name": [None, "", "[REDACTED]", "Zoë Marsh", "ZOË MARSH", "Quill, Ada"],
+    "review_id": [None, "", " ", "R1", "r1 ", "\U0001f600", "\uff5e"],
+    "reviewer_name": [None, "", "[REDACTED]", "Zoe\u0308 Marsh", "ZOË MARSH", "Quill, Ada"],
     "review_title": [None, "", " padded ", '"quoted"', "null", "#1", "by ADA QUILL", "\U0001f600"],
     "review_content": [
         None,
@@ -37,7 +37,7 @@ ODD_TEXT = {
         'a "b", c\\',
         "first\n\nthird\n",
         '\\"',
-        "from 10.1.2.3, zoë marsh",
+        "from 10.1.2.3, zoe\u0308 marsh",
         f"write to {EMAIL_ADDRESS.upper()}.",
         "long, " * 3000,
     ],
@@ -50,7 +50,7 @@ ODD_TEXT = {
         " 10.1.2.3",
         "10.1.2.3:8080",
         "2001:db8::ff",
-        "10.1.2.３",
+        "10.1.2.\uff13",
     ],
     "business_id": [None, "", BUSINESS_ID.upper()],
     "business_name": [None, "", "Quill, Marsh & Co", " quill bakery"],
@@ -71,7 +71,7 @@ ODD_TEXT = {
 ODD_RAW = {
     "review_rating": [
         *[None, "", " 4 ", "+3", "02", "4.5", "4.", "4.0", "-2.9", ".5", "0", "10", "five", "1e1"],
-        *["４", "\t4", "4\n", "2147483647", "2147483648", "-2147483648", "0" * 25 + "5"],
+        *["\uff14", "\t4", "4\n", "2147483647", "2147483648", "-2147483648", "0" * 25 + "5"],
     ],
     "review_date": [
         *[None, "", "2025-03-01", " 2025-03-01T10:00:00Z ", "2025-03-01 10:00:00-05:30"],
@@ -145,10 +145,10 @@ def _deliveries(draw: random.Random) -> list[dict]:
         "",
         "\r\n\n",
         header,
-        "﻿" + header.rstrip(),
+        "\ufeff" + header.rstrip(),
         repeated,
         repeated,
-        "﻿" + csv_text(some(), quoting=csv.QUOTE_ALL).rstrip("\r\n"),
+        "\ufeff" + csv_text(some(), quoting=csv.QUOTE_ALL).rstrip("\r\n"),
         "\n" + csv_text(some(), lineterminator="\n") + "\n\n" + csv_text(some()),
         csv_text(some(), REVIEWS.columns[::-1]),
         csv_text(some(), REVIEWS.columns[1:]),

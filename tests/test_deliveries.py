@@ -24,10 +24,11 @@ from tests.support import (
 from veilhouse.jobs.delivery_audit import audit_deliveries, misplaced_personal_data
 from veilhouse.presets import REVIEW_POLICY, REVIEWS
 from veilhouse.sources.csv_text import field_value, records_by_header, split_fields, split_records
-from veilhouse.sources.deliveries import read_deliveries, restore_deliveries
+from veilhouse.sources.deliveries import is_one_load, read_deliveries, restore_deliveries
 
 LOADED_AT = raw_review()["last_updated"]
 HARD_TEXTS = ['a "b", c', "two\n\nlines", "back\\", '\\"', " padded ", "\U0001f600", "null", "#"]
+HARD_TEXTS += ["a\0b", '""', '","', "\t"]
 HARD_ROWS = [raw_review(text, review_content=text) for text in HARD_TEXTS]
 
 
@@ -48,7 +49,7 @@ def read(spark, tmp_path, request):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_values_arrive_as_they_were_written(read, line_end):
-    text = "﻿" + csv_text(HARD_ROWS, lineterminator=line_end).rstrip()
+    text = "\ufeff" + csv_text(HARD_ROWS, lineterminator=line_end).rstrip()
     assert bag(read(text)) == bag(HARD_ROWS)
 
 
@@ -69,6 +70,7 @@ def test_the_time_of_a_load_is_fixed_when_it_starts(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([raw_review()]))
     raw = read_deliveries(spark, str(tmp_path), REVIEWS)
     assert records(raw) == records(raw)
+    assert is_one_load(raw)
 
 
 def test_a_reordered_header_can_be_refused(spark, tmp_path):

@@ -15,6 +15,7 @@ from veilhouse.sources.exports import read_export, write_csv_file, write_csv_par
 
 # Made-up values that careless CSV settings would change.
 HARD_TEXTS = ['"', 'a "b", c', "\\", '\\"', "a\n\nb\n", "a\r\nb", "a\rb", " ", "null", "#", "\t"]
+HARD_TEXTS += ["\0", "\ufeff", "\u2028", '""', "\\N"]
 
 
 def test_values_survive_an_export(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Single requests, whole request logs and exports per role."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,7 @@ from tests.support import (
     tuples,
     values,
 )
-from veilhouse import Store, UnknownRole, account_details, extract, refresh_and_extract
+from veilhouse import Policy, Store, UnknownRole, account_details, extract, refresh_and_extract
 from veilhouse.jobs import bulk_exports
 from veilhouse.jobs.live_refresh import refresh_while_answering
 from veilhouse.presets import REVIEW_POLICY, REVIEWS
@@ -114,6 +115,13 @@ def test_ungranted_columns_are_not_in_the_file(filled, tmp_path):
     assert [tuple(row) for row in exported(tmp_path)] == [public] * len(ROWS)
 
 
+def test_a_role_that_loses_every_grant_loses_its_export(filled, tmp_path):
+    bulk_exports.export_granted_columns(filled, "marketing", str(tmp_path))
+    closed = Policy(dict.fromkeys(review(), "secret"), {}, {"marketing": []})
+    bulk_exports.export_granted_columns(replace(filled, policy=closed), "marketing", str(tmp_path))
+    assert exported(tmp_path) == []
+
+
 def test_requests_about_people_are_answered_or_listed_as_refused(spark, filled, tmp_path):
     log = request_frame(
         spark,

@@ -19,7 +19,7 @@ def session(spark, request):
 def test_whole_part_cuts_fractions_and_nulls_junk(session):
     expected = {"4": 4, " 4 ": 4, "4.5": 4, "4.": 4, "+3": 3, "02": 2, "-2.9": -2, "-0.5": 0}
     expected |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
-    expected |= dict.fromkeys(["five", "", "1e1", ".5", "2147483648", "４", "\t4", "4\n", None])
+    expected |= dict.fromkeys(["five", "", "1e1", ".5", "2147483648", "\uff14", "\t4", "4\n", None])
     assert evaluate(session, parsing.parse_whole_part, expected) == expected
 
 

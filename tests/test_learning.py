@@ -86,7 +86,7 @@ def test_held_out_ratings_are_predicted_far_better_than_by_the_mean(spark, data_
 def test_columns_of_unseen_files_get_the_tag_that_their_header_implies(spark, data_root, scale):
     sizes, implied = Counter(), {}
     for file in pq.read_table(data_root / scale / "review_files.parquet").to_pylist():
-        text = io.StringIO(file["csv_text"].removeprefix("﻿"), newline="")
+        text = io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")
         header, *rows = [row for row in csv.reader(text) if row] or [[]]
         sizes.update((file["file_id"], n) for row in rows for n, v in enumerate(row, 1) if v)
         for n, name in enumerate(header, 1):
@@ -136,7 +136,7 @@ def test_second_accounts_are_found_and_strangers_are_not(spark):
         mailbox = f"{given}.{family}".lower()
         rows += account(f"a{n}", f"{given} {family}", mailbox, subnet, country)
         if n < 30:
-            name = [f"{family}, {given}".upper(), f"{given}́ {family}", f"{given} {family}x"]
+            name = [f"{family}, {given}".upper(), f"{given}\u0301 {family}", f"{given} {family}x"]
             rows += account(f"b{n}", name[n % 3], f"{mailbox}77", subnet, country)
             planted.add((f"a{n}", f"b{n}"))
         if n % 2:

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark import SparkContext
 
 from tests.support import AS_IF_LARGE, plan_of, session_with
 from veilhouse import extract
-from veilhouse.concurrency import over_all_cores
+from veilhouse.concurrency import evened_out
 from veilhouse.plans import insights, loading, privacy, quality, upkeep
 from veilhouse.plans.tables import source_store
 
@@ -76,7 +77,13 @@ def test_growing_tables_are_joined_by_key_and_without_a_broadcast(spark, data_di
     assert not [step for step in found if step.startswith(("Broadcast", "Cartesian"))]
 
 
-def test_only_a_small_scan_is_evened_out(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert "Exchange" in steps(over_all_cores(spark.range(1000, numPartitions=1)))
-    assert "Exchange" not in steps(over_all_cores(spark.range(1000, numPartitions=cores + 1)))
+def test_only_a_small_and_lopsided_scan_is_evened_out(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+
+    def is_shuffled(n_rows: int, n_tasks: int) -> bool:
+        return "Exchange" in steps(evened_out(spark.range(n_rows, numPartitions=n_tasks)))
+
+    assert is_shuffled(100_000, 1)
+    assert not is_shuffled(100, 1)
+    assert not is_shuffled(1_000_000, 8)
+    assert not is_shuffled(10**12, 9)

@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, restarts and batches that are run a second time."""
 
+import os
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
@@ -74,8 +75,9 @@ def test_files_of_one_day_add_up_exactly_once(spark, store, tmp_path, run_twice)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = review_streams.append_valid(watch_deliveries(spark, str(inbox), REVIEWS), store)
-    for name in ("first.csv", "second.csv"):
+    for name, written in (("first.csv", at("2025-03-10")), ("second.csv", at("2020-01-01"))):
         (inbox / name).write_text(csv_text([raw_review("a"), raw_review(name), raw_review(None)]))
+        os.utime(inbox / name, (written.timestamp(), written.timestamp()))
         run_twice(job)
     assert values(store.rows(), "review_id") == ["a", "a", "first.csv", "second.csv"]
     assert values(store.quarantine.read(), "failed_rules") == ["id_present"] * 2

@@ -14,7 +14,7 @@ LATER = at("2025-03-12")
         ({"review_date": None}, {"review_date": at("2025-03-09")}),
         ({"last_updated": LATER}, {"reviewer_name": "Zed"}),
         ({"reviewer_name": ""}, {"reviewer_name": None, "review_title": "Zed"}),
-        ({"review_title": "\U0001f600"}, {"review_title": "～"}),
+        ({"review_title": "\U0001f600"}, {"review_title": "\uff5e"}),
     ],
     ids=["written later", "undated", "loaded later", "null lowest", "by code point"],
 )

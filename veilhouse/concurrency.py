@@ -5,10 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MAX_CONCURRENT_ACTIONS = 8
 
+# A task with fewer rows is done sooner than a shuffle would be.
+_ROWS_WORTH_SHARING = 10_000
+
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run ``actions`` in the caller's job group and scratch scope, and list their results."""
@@ -20,11 +24,24 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
-def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Even out a small scan, ahead of work that costs far more per row than reading it did.
+def is_lopsided(scan: DataFrame, n_rows: Column | None = None) -> bool:
+    """Whether one task would be left with much of a scan while other cores stand idle.
 
-    Most of a small input may lie in one row group, which only one task can read. A scan with more
-    tasks than there are cores is left alone, so this never shuffles a large table.
+    That happens to small inputs, most of which may lie in one row group. A scan with more tasks
+    than there are cores is not even measured. ``n_rows`` tells how many rows each row stands for.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    if scan.rdd.getNumPartitions() > cores:
+        return False
+    load = F.count("*") if n_rows is None else F.sum(n_rows)
+    loads = [n or 0 for _, n in scan.groupBy(F.spark_partition_id()).agg(load).collect()]
+    return max(loads, default=0) > max(_ROWS_WORTH_SHARING, 2 * sum(loads) / cores)
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def evened_out(scan: DataFrame) -> DataFrame:
+    """Share out a lopsided scan, ahead of work that costs far more per row than reading did."""
+    return over_all_cores(scan) if is_lopsided(scan) else scan

@@ -1,8 +1,10 @@
 """A compact index of the days that may hold a value, so that searches can skip the others.
 
 For each day the index keeps the leading bits of each value's hash, just enough of them that an
-absent value matches by chance once in 256 times. A present value always matches. Unlike a Bloom
+absent value matches by chance once in 4,096 times. A present value always matches. Unlike a Bloom
 filter per day, this is an ordinary table: it is built in parallel and probed by an equi-join.
+
+Loads do not maintain the index. Index a day again after writing to it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from veilhouse.dataset import DAY
 from veilhouse.operators.joins import spread_join
 from veilhouse.sources.day_table import DayTable
 
-_SPARE_BITS = 8
+_SPARE_BITS = 12
 
 
 def _index(spark: SparkSession, path: str) -> DayTable:

@@ -8,7 +8,7 @@ from veilhouse.functions.text import EMAIL_SHAPE, IPV4_SHAPE, matches
 from veilhouse.operators.joins import spread_join
 from veilhouse.operators.policy import Policy
 from veilhouse.sources.csv_text import split_fields, split_records, values_by_position
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize_counting
 
 
 def _header_state(header: Column, dataset: Dataset) -> Column:
@@ -51,7 +51,7 @@ def audit_deliveries(archive: DataFrame, dataset: Dataset, quarantine_path: str)
     Records with fewer or more fields than their file's header are written, with their file and
     position, to a new Parquet folder at ``quarantine_path``.
     """
-    files = materialize(_inspect(archive, dataset))
+    files, n_files = materialize_counting(_inspect(archive, dataset))
     files.select("file_id", F.inline("misfits")).write.parquet(quarantine_path)
 
     n_short = F.size(F.filter("misfits.extra_fields", lambda extra: extra < 0))
@@ -60,7 +60,7 @@ def audit_deliveries(archive: DataFrame, dataset: Dataset, quarantine_path: str)
     ).drop("misfits")
     originals = files.groupBy("digest").agg(F.min("file_id").alias("original"))
     copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
-    return spread_join(counted, originals, ["digest"]).select(
+    return spread_join(counted, originals, ["digest"], n_rows=n_files).select(
         "file_id", "header_state", "n_records", "n_short", "n_long", copy_of.alias("copy_of")
     )
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from veilhouse.concurrency import over_all_cores
+from veilhouse.concurrency import evened_out
 from veilhouse.jobs.ingest import ingest
 from veilhouse.operators.lookups import where_filters
 from veilhouse.operators.policy import mask_for_role
@@ -60,7 +60,7 @@ def extract(
     """
     rows = _matching_rows(store, role, filters)
     if export_path and not single_file:
-        rows = over_all_cores(rows)
+        rows = evened_out(rows)
     return _hand_out(store, rows, role, export_path, single_file)
 
 

@@ -13,7 +13,7 @@ from veilhouse.operators.normalize import apply_types, with_day
 from veilhouse.operators.policy import mask_for_role
 from veilhouse.operators.validation import FAILED_RULES, is_valid, label_failures
 from veilhouse.operators.versions import keep_latest
-from veilhouse.sources.deliveries import read_deliveries
+from veilhouse.sources.deliveries import is_one_load, read_deliveries
 from veilhouse.sources.exports import require_replaceable, write_csv_file
 from veilhouse.store import Store
 
@@ -50,12 +50,14 @@ def load_batch(store: Store, raw: DataFrame, deduplicate: bool = True) -> LoadRe
     batch = typed.observe(after_typing, count).where(is_valid()).drop(FAILED_RULES)
     if deduplicate:
         batch = keep_latest(batch, dataset, per=[DAY])
+    # Within a single day, the shuffle by key has already made tasks of a good size.
+    regroup = not (deduplicate and is_one_load(raw))
 
     store.table.check(batch.schema)
     store.quarantine.check(labelled.schema)
     stored, rejected = in_parallel(
         store.spark,
-        lambda: store.table.replace_days(batch),
+        lambda: store.table.replace_days(batch, regroup=regroup),
         lambda: store.quarantine.replace_days(labelled.where(~is_valid())),
     )
     store.quarantine.clear_days(set(stored.days) - set(rejected.days))

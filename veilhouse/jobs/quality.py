@@ -13,7 +13,7 @@ from veilhouse.jobs.ingest import label_for_load
 from veilhouse.operators.normalize import to_stored, with_day
 from veilhouse.operators.validation import FAILED_RULES, is_valid, label_failures, split_valid
 from veilhouse.sources.day_table import DayTable, days_of
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize, materialize_measuring
 from veilhouse.store import Store
 
 # The reason given in the quarantine for a valid row whose day was not published.
@@ -27,16 +27,16 @@ def validate_batch(store: Store, raw: DataFrame, passed_path: str) -> DataFrame:
     quarantine. Returns all rows with their ``failed_rules``.
     """
     store.require_outside(passed_path)
-    labelled = materialize(label_failures(raw, store.rules))
-    valid, rejected = split_valid(with_day(labelled))
+    checked = label_failures(with_day(raw), store.rules)
+    labelled, days = materialize_measuring(checked, F.collect_set(DAY))
+    valid, rejected = split_valid(labelled)
     passed = DayTable(store.spark, passed_path, valid.schema)
-    days = days_of(with_day(labelled))
     in_parallel(
         store.spark,
         lambda: passed.replace_days(valid, days),
         lambda: store.quarantine.replace_days(rejected, days),
     )
-    return labelled
+    return labelled.drop(DAY)
 
 
 def publish_if_clean(store: Store, raw: DataFrame, max_invalid_share: float = 0.25) -> DataFrame:

@@ -16,7 +16,7 @@ from veilhouse.operators.lookups import gives
 from veilhouse.operators.policy import ROLE, Policy
 from veilhouse.operators.requests import FILTERS
 from veilhouse.reports.access import rows_due
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize_measuring
 
 # The weight of all callers' habits, as so many requests and so many days of the caller's own.
 _PRIOR_REQUESTS = 5
@@ -73,7 +73,7 @@ def score_caller_days(requests: DataFrame, stored: DataFrame, policy: Policy) ->
         for mix, tests in (("roles", roles), ("filters", combinations))
     }
     categories = mixes["roles"] | mixes["filters"]
-    days = materialize(
+    per_day = (
         rows_due(requests.where(F.col("client_ip").isNotNull()), stored, policy)
         .groupBy("client_ip", utc_day("requested_at").alias("request_day"))
         .agg(
@@ -82,8 +82,9 @@ def score_caller_days(requests: DataFrame, stored: DataFrame, policy: Policy) ->
             *[F.count_if(test).alias(name) for name, test in categories.items()],
         )
     )
+    days, *sums = materialize_measuring(per_day, *map(F.sum, categories))
+    totals = {name: total or 0 for name, total in zip(categories, sums)}
 
-    totals = days.agg(*[F.sum(name).alias(name) for name in categories]).fillna(0).first()
     signals = {
         **{mix: _surprise({name: totals[name] for name in names}) for mix, names in mixes.items()},
         "rows": F.log1p("rows_received"),

@@ -18,7 +18,7 @@ from veilhouse.functions.masks import subnet_of
 from veilhouse.functions.text import is_ascii, null_if_empty, strip
 from veilhouse.operators.joins import lookup_join, spread_join
 from veilhouse.reports.accounts import address_links
-from veilhouse.sources.scratch import materialize, materialize_measuring
+from veilhouse.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def _block_members(sightings: DataFrame) -> DataFrame:
     return agreeing.unionByName(gapped.select(*member, near_name.alias("block")))
 
 
-def _candidate_pairs(sightings: DataFrame) -> DataFrame:
+def _candidate_pairs(sightings: DataFrame, n_sightings: int) -> DataFrame:
     """Pair each ``sighting`` with one ``hub`` in each of its blocks, and with one of its account.
 
     Such a star connects all members of a block, and the work stays linear however large it is.
@@ -111,7 +111,8 @@ def _candidate_pairs(sightings: DataFrame) -> DataFrame:
     is_mixed = (F.min("account_hash") < F.max("account_hash")).alias("is_mixed")
     block_hubs = materialize(members.groupBy("block").agg(hub, is_mixed).where("is_mixed"))
     across = lookup_join(members, block_hubs, ["block"])
-    within = spread_join(sightings, sightings.groupBy("account").agg(hub), ["account"])
+    account_hubs = sightings.groupBy("account").agg(hub)
+    within = spread_join(sightings, account_hubs, ["account"], n_rows=n_sightings)
     pairs = across.select("hub", "sighting").union(within.select("hub", "sighting"))
     return pairs.where(F.col("hub") != F.col("sighting")).distinct()
 
@@ -124,10 +125,10 @@ def _similarity(a: Column, b: Column) -> Column:
 
 def _compared_pairs(stored: DataFrame) -> DataFrame:
     """The accounts, ``src`` and ``dst`` in order, and the `FEATURES` of each candidate pair."""
-    sightings = materialize(_sightings(stored))
+    sightings, n_sightings = materialize_counting(_sightings(stored))
     details = sightings.select("sighting", F.struct("*"))
-    pairs = materialize(_candidate_pairs(sightings))
-    pairs = spread_join(pairs, details.toDF("hub", "a"), ["hub"])
+    pairs, n_pairs = materialize_counting(_candidate_pairs(sightings, n_sightings))
+    pairs = spread_join(pairs, details.toDF("hub", "a"), ["hub"], n_rows=n_pairs)
     pairs = pairs.join(details.toDF("sighting", "b"), "sighting")
     a, b = F.col("a"), F.col("b")
     return pairs.select(

@@ -8,8 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LABELS = 1000
-
 
 @dataclass(frozen=True)
 class TokenClassifier:
@@ -20,13 +18,8 @@ class TokenClassifier:
     model: NaiveBayesModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, n_features: int) -> "TokenClassifier | None":
-        """Learn from ``tokens`` and ``label``. Without examples there is no classifier."""
-        labels = sorted(row.label for row in examples.select("label").distinct().take(_MAX_LABELS))
-        if len(labels) == _MAX_LABELS:
-            raise ValueError(f"there must be fewer than {_MAX_LABELS} different labels")
-        if not labels:
-            return None
+    def fit(cls, examples: DataFrame, labels: list, n_features: int) -> "TokenClassifier":
+        """Learn from ``tokens`` and ``label``. Each of ``labels``, and no other, must occur."""
         hashing = HashingTF(numFeatures=n_features, binary=True, inputCol="tokens", outputCol="x")
         index = F.array_position(F.lit(labels), F.col("label")) - 1
         training = hashing.transform(examples).select("x", index.cast("double").alias("label"))

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilhouse.concurrency import over_all_cores
+from veilhouse.concurrency import evened_out
 from veilhouse.dataset import Dataset
 from veilhouse.functions.logic import one_row_each
 from veilhouse.functions.text import is_given
@@ -54,7 +54,7 @@ def _train(raw: DataFrame, tag_numbers: Mapping[str, int], weights: Sequence[str
     Weights are whole numbers, so their sums do not depend on the order of rows.
     """
     labelled = one_row_each({"tag": n, "value": F.col(name)} for name, n in tag_numbers.items())
-    examples = over_all_cores(raw).select(labelled).where(is_given(F.col("value")))
+    examples = evened_out(raw).select(labelled).where(is_given(F.col("value")))
     counts = _traits(examples, "tag").groupBy("tag", "bucket").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("tag"))
 

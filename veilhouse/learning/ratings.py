@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from veilhouse.learning.bayes import TokenClassifier
 from veilhouse.presets import RATING_SCALE
 from veilhouse.reports.ratings import valid_rating
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -43,30 +43,29 @@ def impute(current: DataFrame) -> Imputation:
     """
     lowest, highest = RATING_SCALE
     known = F.col("known_rating")
-    reviews = materialize(
-        current.select(
-            "review_id",
-            valid_rating().alias("known_rating"),
-            F.concat_ws(" ", "review_title", "review_content").alias("text"),
-        )
-    )
     teaches = known.isNotNull() & ~F.right("review_id", F.lit(1)).isin("0", "1")
-    training, targets = reviews.where(teaches), reviews.where(~teaches)
+    texts = current.select(
+        "review_id",
+        valid_rating().alias("known_rating"),
+        F.concat_ws(" ", "review_title", "review_content").alias("text"),
+    )
+    taught = F.when(teaches, known)
+    reviews, labels, mean = materialize_measuring(texts, F.collect_set(taught), F.avg(taught))
+    targets = reviews.where(~teaches)
 
-    middle = (lowest + highest) / 2
-    classifier = TokenClassifier.fit(_with_tokens(training).withColumn("label", known), _N_FEATURES)
-    if classifier is None:
-        expected, baseline = F.lit(middle), middle
-    else:
+    baseline = mean if labels else (lowest + highest) / 2
+    expected = F.lit(baseline)
+    if labels:
+        examples = _with_tokens(reviews.where(teaches)).withColumn("label", known)
+        classifier = TokenClassifier.fit(examples, sorted(labels), _N_FEATURES)
         targets = classifier.with_probabilities(_with_tokens(targets))
         weighted = (F.col("probabilities")[i] * stars for i, stars in enumerate(classifier.labels))
         expected = F.least(F.greatest(sum(weighted), F.lit(lowest)), F.lit(highest))
-        baseline = training.agg(F.avg(known)).first()[0]
 
-    predicted = expected.alias("predicted_rating")
-    predictions = materialize(targets.select("review_id", known, predicted))
-    model_error, baseline_error = predictions.agg(
-        F.avg(F.abs(known - F.col("predicted_rating"))), F.avg(F.abs(known - baseline))
-    ).first()
+    predictions, model_error, baseline_error = materialize_measuring(
+        targets.select("review_id", known, expected.alias("predicted_rating")),
+        F.avg(F.abs(known - F.col("predicted_rating"))),
+        F.avg(F.abs(known - baseline)),
+    )
     log.info("held-out mean absolute error: model %s, baseline %s", model_error, baseline_error)
     return Imputation(predictions, model_error, baseline_error)

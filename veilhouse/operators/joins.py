@@ -46,7 +46,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = Non
     """Find the values of ``keys``, null included, with ``spark.veilhouse.hotKeyRows`` rows or more.
 
     A sample of the key columns is counted. It only steers how work is spread, never what a job
-    returns. Nothing is read if ``n_rows``, an upper bound on the rows, leaves no room for one.
+    returns. Nothing is read if ``n_rows``, a bound on the rows of any key, leaves no room for one.
     """
     spark = rows.sparkSession
     threshold = HOT_KEY_ROWS.of(spark)

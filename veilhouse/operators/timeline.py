@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from veilhouse.functions.times import micros, time_slot
 from veilhouse.operators.joins import HotKeys, find_hot_keys, spread_join
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize_measuring
 
 _SLOT = "_slot"
 _HOT_KEY_SLOT_WIDTH = timedelta(minutes=10)
@@ -75,14 +75,16 @@ def totals_as_of(
     values = events.select(*moments, *[total.value.alias(name) for name, total in totals.items()])
     asked = points.select(*moments, F.lit(True).alias("_asked"))
     per_moment = [total.aggregate(F.col(name)).alias(name) for name, total in totals.items()]
-    timeline = materialize(
+    merged = (
         values.unionByName(asked, allowMissingColumns=True)
         .groupBy(*moments)
-        .agg(F.bool_or("_asked").alias("_asked"), *per_moment)
+        .agg(F.count("_asked").alias("_points"), *per_moment)
     )
+    timeline, n_moments, n_points = materialize_measuring(merged, F.count("*"), F.max("_points"))
     running = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
-    totalled = with_running(timeline, find_hot_keys(timeline, keys), at, **running)
-    return spread_join(points, totalled.where("_asked").drop("_asked"), moments, "left")
+    totalled = with_running(timeline, find_hot_keys(timeline, keys, n_moments), at, **running)
+    answers = totalled.where(F.col("_points") > 0).drop("_points")
+    return spread_join(points, answers, moments, "left", n_points)
 
 
 def with_runs(

@@ -15,7 +15,7 @@ from veilhouse.operators.joins import spread_join
 from veilhouse.operators.subjects import TERM, erasure_terms, rows_by_term
 from veilhouse.operators.timeline import Running, totals_as_of
 from veilhouse.reports.ratings import valid_rating
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize_counting
 
 
 def inventory(stored: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def hash_crosswalk(stored: DataFrame) -> DataFrame:
     person's rows without seeing an address.
     """
     email = F.col("email_address")
-    spellings = materialize(
+    spellings, n_rows = materialize_counting(
         stored.where(email.contains("@"))
         .groupBy(email)
         .count()
@@ -105,7 +105,8 @@ def hash_crosswalk(stored: DataFrame) -> DataFrame:
         .toDF("email_hash", "canonical_hash", "n_rows")
     )
     forms = spellings.groupBy("canonical_hash").agg(F.count("*").alias("n_spellings"))
-    joined = spread_join(spellings, forms.where(F.col("n_spellings") > 1), ["canonical_hash"])
+    several = forms.where(F.col("n_spellings") > 1)
+    joined = spread_join(spellings, several, ["canonical_hash"], n_rows=n_rows)
     return joined.select(*spellings.columns, "n_spellings")
 
 

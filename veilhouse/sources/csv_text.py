@@ -7,11 +7,12 @@ need exactly those facts, so here the text is split by RFC 4180 with built-in ex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.concurrency import over_all_cores
+from veilhouse.concurrency import is_lopsided, over_all_cores
 from veilhouse.dataset import Dataset
 from veilhouse.functions.text import matches, null_if_empty
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_USUAL_RECORD_BYTES = 300
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
@@ -58,8 +59,10 @@ def _with_records(archive: DataFrame) -> DataFrame:
 def _explode_records(files: DataFrame, *carried: str) -> DataFrame:
     # The outer form keeps Spark from splitting each file again just to test for no records.
     numbered = files.select(*carried, F.posexplode_outer("records").alias("record_no", "record"))
+    records = numbered.where(F.col("record_no") > 0)
     # A text value has at most 2 GB, so only in a small archive can one file be a large share.
-    records = over_all_cores(numbered.where(F.col("record_no") > 0))
+    if is_lopsided(files, F.octet_length("csv_text") / _USUAL_RECORD_BYTES):
+        records = over_all_cores(records)
     return records.select(*carried, F.col("record_no").cast("long"), "record")
 
 

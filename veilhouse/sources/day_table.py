@@ -131,12 +131,10 @@ class DayTable:
 
     def clear_days(self, days: Iterable[date]) -> None:
         """Overwrite ``days`` with no rows."""
-        nothing = parquet.no_rows(self.spark, self.schema).drop(self.day)
-        overwrites = [
-            partial(nothing.write.mode("overwrite").parquet, folder)
-            for folder in self._existing_folders(days)
-        ]
-        in_parallel(self.spark, *overwrites)
+        if folders := self._existing_folders(days):
+            nothing = parquet.no_rows(self.spark, self.schema).drop(self.day)
+            overwrites = [partial(nothing.write.mode("overwrite").parquet, f) for f in folders]
+            in_parallel(self.spark, *overwrites)
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows`` to their days, unless a batch with this token was added before."""

@@ -23,6 +23,9 @@ from veilhouse.sources.csv_text import data_records, self_contained
 
 _DIALECT = {"escape": '"', "recursiveFileLookup": "true"}
 
+# Column metadata which says that all rows have the same load time.
+_ONE_LOAD = "one_load"
+
 _BUNDLE_MARKER = "_BUNDLES"
 _ARRIVAL = StructField("arrived_us", LongType())
 # Records may span lines, so a bundle is read by one task. This many make a task of usual size.
@@ -44,10 +47,16 @@ def _scan(
     if _holds_bundles(spark, path):
         schema = StructType([_ARRIVAL, *dataset.delivered_schema])
         delivered = reader.csv(path, schema, multiLine=True, lineSep="\n")
-        clock = F.timestamp_micros(_ARRIVAL.name)
+        loaded_at = F.timestamp_micros(_ARRIVAL.name).alias(LOADED_AT)
     else:
         delivered = reader.csv(path, dataset.delivered_schema, header=True)
-    return rename_headers(delivered, dataset).select(*dataset.columns, clock.alias(LOADED_AT))
+        loaded_at = clock.alias(LOADED_AT, metadata={_ONE_LOAD: True})
+    return rename_headers(delivered, dataset).select(*dataset.columns, loaded_at)
+
+
+def is_one_load(raw: DataFrame) -> bool:
+    """Whether all rows are known, without being read, to share their load time."""
+    return raw.schema[LOADED_AT].metadata.get(_ONE_LOAD, False)
 
 
 def read_deliveries(
@@ -73,7 +82,7 @@ def watch_deliveries(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int = 100_000
 ) -> DataFrame:
     """Read the CSV files that appear below a folder as a stream of raw rows."""
-    reader = spark.readStream.options(multiLine=True, maxFilesPerTrigger=files_per_batch)
+    reader = files.stream_reader(spark, files_per_batch).option("multiLine", True)
     # In a stream this is the time of the batch, which stays the same when the batch is repeated.
     return _scan(spark, reader, path, dataset, F.current_timestamp())
 

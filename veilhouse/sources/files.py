@@ -1,6 +1,7 @@
 """File operations on whatever file system Spark resolves a path to (local, HDFS, object store)."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -72,3 +73,8 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
     for outer, inner in zip(folders, folders[1:]):
         if inner.startswith(outer):
             raise ValueError(f"{inner} must lie outside {outer}")
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it does not skip those that look old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -70,5 +70,5 @@ def watch_parquet(
 ) -> DataFrame:
     """The Parquet files that appear below the folder ``inbox``, as a stream."""
     files.make_folder(spark, inbox)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = files.stream_reader(spark, files_per_batch).schema(schema)
     return reader.parquet(inbox, recursiveFileLookup=True)
