@@ -29,6 +29,7 @@ AS_IF_LARGE = {
 UNUSUAL_SESSION = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
     "spark.sql.ansi.enabled": "false",
+    "spark.sql.parquet.outputTimestampType": "INT96",
 }
 
 

@@ -40,9 +40,8 @@ def _filters(args: Namespace) -> dict[str, str | None]:
 
 
 def _deliveries(store: Store, args: Namespace) -> DataFrame:
-    raw = read_deliveries(
-        store.spark, args.input, store.dataset, args.loaded_at, check_header=args.check_header
-    )
+    options = {"multiline": not args.single_line, "check_header": args.check_header}
+    raw = read_deliveries(store.spark, args.input, store.dataset, args.loaded_at, **options)
     if args.erasures:
         raw = ErasureList(store.spark.read.parquet(args.erasures)).remove_from(raw)
     return raw
@@ -63,7 +62,7 @@ def _refresh(args: Namespace) -> None:
     """Run ingest, and then extract from the refreshed table to extract.csv among the exports."""
     store = _store(args)
     raw = _deliveries(store, args)
-    refresh_and_extract(store, raw, args.role, args.exports, refresh=True, **_filters(args))
+    refresh_and_extract(store, raw, args.role, args.exports, not args.if_missing, **_filters(args))
 
 
 def _account(args: Namespace) -> None:
@@ -131,6 +130,11 @@ def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--role", default="analytics", help="whom the exports are masked for")
     parser.add_argument("--loaded-at", type=_instant, help="the load's time in UTC (default: now)")
     parser.add_argument("--check-header", action="store_true", help="refuse unusual headers")
+    parser.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no field holds a line break, so a large file can be split over many tasks",
+    )
     parser.add_argument("--erasures", help="Parquet erasure requests, whose people are left out")
 
 
@@ -161,7 +165,8 @@ def _parser() -> ArgumentParser:
     options = command("extract", _extract, _table_options, _answer_options, _filter_options)
     options.add_argument("--parts", action="store_true", help="write many files in parallel")
 
-    command("refresh", _refresh, _table_options, _load_options, _filter_options)
+    options = command("refresh", _refresh, _table_options, _load_options, _filter_options)
+    options.add_argument("--if-missing", action="store_true", help="load only if there is no table")
 
     options = command("account", _account, _table_options, _answer_options)
     person = options.add_mutually_exclusive_group(required=True)

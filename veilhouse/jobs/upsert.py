@@ -1,50 +1,49 @@
 """Merging new versions into a table that holds one current row per key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY, Dataset
+from veilhouse.dataset import DAY, MASKED_AT_REST, Dataset
 from veilhouse.operators.joins import lookup_join, row_bytes
-from veilhouse.operators.versions import current_records, newest_first
+from veilhouse.operators.normalize import has_key
+from veilhouse.operators.versions import version_order
 from veilhouse.sources.scratch import materialize_measuring, scratch_scope
 from veilhouse.store import Store
 
 
-def _changes(held: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:
+def _changes(held: DataFrame, offered: DataFrame, dataset: Dataset) -> DataFrame:
     """The winning row of each key that has to change, with the days that hold the key now."""
     contenders = held.withColumn("is_held", F.lit(True)).unionByName(
-        source.withColumn("is_held", F.lit(False)), allowMissingColumns=True
+        offered.withColumn("is_held", F.lit(False)), allowMissingColumns=True
     )
-    # A key has two contenders at most, or three if an interrupted merge left it on two days.
-    order = [*newest_first(dataset.stored_schema.names, dataset), F.desc("is_held")]
-    ranked = Window.partitionBy(*dataset.key).orderBy(*order)
-    whole_key = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = contenders.withColumns(
-        {
-            "place": F.row_number().over(ranked),
-            "held_on": F.collect_list(F.when(F.col("is_held"), F.col(DAY))).over(whole_key),
-        }
+    # Between equal rows, the one that is already held wins.
+    order = [*version_order(dataset.stored_schema.names, dataset), "is_held", MASKED_AT_REST]
+    judged = contenders.groupBy(*dataset.key).agg(
+        F.max(F.struct(*order)).alias("winner"),
+        F.count_if("is_held").alias("n_held"),
+        F.collect_set(F.when(F.col("is_held"), F.col(DAY))).alias("held_on"),
     )
-    is_change = ~F.col("is_held") | (F.size("held_on") > 1)
-    return judged.where((F.col("place") == 1) & is_change).drop("place", "is_held")
+    changed = judged.where(~F.col("winner.is_held") | (F.col("n_held") > 1))
+    return changed.select("*", "winner.*").select(*held.columns, "held_on")
 
 
 @scratch_scope()
 def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = None) -> None:
-    """Merge ``rows``, in the stored schema, so that the table has the latest row of each key.
+    """Merge ``rows``, in the stored schema, so that the table has one row, the latest, per key.
 
     An older version never displaces a newer one, so batches may come in any order and any number
-    of times. Only days that gain or lose a row are rewritten. With ``change_log_path``, each
-    changed key is appended there with its ``outcome``, inserted or updated.
+    of times. Rows without a key are ignored, and only days that gain or lose a row are rewritten.
+    With ``change_log_path``, each changed key is appended there as inserted or updated.
     """
     table, key = store.table, store.dataset.key
     table.check(rows.schema)
-    key_bytes = F.coalesce(F.sum(row_bytes(rows.select(*key).schema)), F.lit(0))
+    offered = rows.where(has_key(store.dataset))
+    key_bytes = F.coalesce(F.sum(row_bytes(offered.select(*key).schema)), F.lit(0))
 
-    source, n_bytes = materialize_measuring(current_records(rows, store.dataset), key_bytes)
-    held = lookup_join(table.read_flagged(), source.select(*key), key, "left_semi", n_bytes)
-    changes, n_bytes, gaining, losing = materialize_measuring(
-        _changes(held, source, store.dataset),
+    keys, n_bytes = materialize_measuring(offered.select(*key).distinct(), key_bytes)
+    held = lookup_join(table.read_flagged(), keys, key, "left_semi", n_bytes)
+    changes, n_bytes, gaining_days, losing_days = materialize_measuring(
+        _changes(held, offered, store.dataset),
         key_bytes,
         F.collect_set(DAY),
         F.flatten(F.collect_set("held_on")),
@@ -53,7 +52,6 @@ def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = No
         outcome = F.when(F.size("held_on") == 0, "inserted").otherwise("updated")
         changes.select(*key, outcome.alias("outcome")).write.mode("append").parquet(change_log_path)
 
-    days = {*gaining, *losing}
-    touched = table.read_flagged(days)
-    kept = lookup_join(touched, changes.select(*key), key, "left_anti", n_bytes)
-    table.replace_days(kept.unionByName(changes.drop("held_on"), allowMissingColumns=True), days)
+    days = {*gaining_days, *losing_days}
+    kept = lookup_join(table.read_flagged(days), changes.select(*key), key, "left_anti", n_bytes)
+    table.replace_days(kept.unionByName(changes.drop("held_on")), days)

@@ -30,6 +30,9 @@ _PLAIN = "aaaaaacceeeeeiiiinnoooooorsuuuuuyyz"
 
 _HELD_OUT_FOLDS = 5
 
+# A longer value is prose in the wrong column. It is still compared through all other blocks.
+_LONGEST_REAL_NAME = 200
+
 # A second account is typed in afresh, so it differs more than one account does from itself. These
 # are the shares of cases in which a similarity stays, halves through a slip or is lost altogether.
 _RETYPING = {
@@ -96,7 +99,8 @@ def _block_members(sightings: DataFrame) -> DataFrame:
 
     # Names that are one slip apart are equal once a letter, or none, is left out of each.
     gaps = F.explode(F.sequence(F.lit(1), F.length("name") + 1))
-    gapped = sightings.dropna(subset=["name", "subnet"]).withColumn("gap", gaps)
+    plausible = F.col("subnet").isNotNull() & (F.length("name") <= _LONGEST_REAL_NAME)
+    gapped = sightings.where(plausible).withColumn("gap", gaps)
     near_name = F.xxhash64(F.overlay("name", F.lit(""), "gap", 1), "subnet")
     return agreeing.unionByName(gapped.select(*member, near_name.alias("block")))
 

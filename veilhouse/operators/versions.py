@@ -12,21 +12,22 @@ from veilhouse.operators.normalize import has_key
 from veilhouse.operators.timeline import Running, with_running
 
 
-def newest_first(columns: Sequence[str], dataset: Dataset) -> list[Column]:
-    """The order of a record's versions: by time of writing, then of loading, then by content.
+def version_order(columns: Sequence[str], dataset: Dataset) -> list[Column]:
+    """What orders a record's versions: the time of writing, then of loading, then the content.
 
     An undated version competes with its load time. The content breaks every remaining tie, so
     the winner never depends on the order in which rows were read.
     """
     recency = F.coalesce(dataset.written_at, LOADED_AT)
     content = [name for name in columns if name not in (*dataset.key, LOADED_AT)]
-    return [recency.desc(), *[F.desc_nulls_last(name) for name in (LOADED_AT, *content)]]
+    return [recency, *map(F.col, (LOADED_AT, *content))]
 
 
 def keep_latest(rows: DataFrame, dataset: Dataset, per: Sequence[str] = ()) -> DataFrame:
     """The latest typed row of each key, within each group of ``per``. Null keys form one group."""
-    order = newest_first([name for name in rows.columns if name not in per], dataset)
-    return first_per_group(rows, [*dataset.key, *per], order, 1, "_rank").drop("_rank")
+    order = version_order([name for name in rows.columns if name not in per], dataset)
+    newest_first = [column.desc_nulls_last() for column in order]
+    return first_per_group(rows, [*dataset.key, *per], newest_first, 1, "_rank").drop("_rank")
 
 
 def current_records(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -39,8 +39,8 @@ class DayTable:
 
     It is ordinary partitioned Parquet, so there must be one writer at a time, and a reader that
     overlaps a write may see it half done; `SnapshotTable` serves such readers. Rows in a file are
-    sorted by ``cluster_by`` and have Bloom filters on ``look_up_by``. Both let a search for one
-    value skip nearly every row group.
+    sorted by ``cluster_by``, so a search skips most pages. Bloom filters on ``look_up_by`` let it
+    skip the row groups that lack a value altogether.
     """
 
     def __init__(

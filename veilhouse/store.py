@@ -45,7 +45,7 @@ class Store:
     def table(self) -> DayTable:
         """The typed, unmasked rows, laid out so that each filter can skip most of them."""
         schema, filters = self.dataset.stored_schema, self.dataset.filters
-        return DayTable(self.spark, self.path, schema, DAY, filters[:1], look_up_by=filters[1:])
+        return DayTable(self.spark, self.path, schema, DAY, filters[:1], look_up_by=filters)
 
     @cached_property
     def quarantine(self) -> DayTable:
