@@ -97,6 +97,12 @@ def test_broken_quoting_does_not_spill_into_other_deliveries(spark, tmp_path):
     assert raw.where("review_id = 'x'").count() == 60
 
 
+def test_a_header_check_is_not_silently_skipped_for_bundles(spark, tmp_path):
+    restore_deliveries(archive_frame(spark), str(tmp_path))
+    with pytest.raises(ValueError, match="no header"):
+        read_deliveries(spark, str(tmp_path), REVIEWS, check_header=True)
+
+
 def test_bundles_are_not_mixed_with_plain_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([]))
     with pytest.raises(FileExistsError):

@@ -8,6 +8,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With one open file per role, the tasks of an export need not sort their rows by role.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Noting the Python line of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,5 @@
 """Tuning settings. They are read from the Spark session, so ``--conf key=value`` sets them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -25,16 +23,3 @@ BROADCAST_BYTES = Setting("spark.veilhouse.broadcastBytes", 64 * 1024 * 1024)
 
 # The largest export that one task may write as a single file.
 SINGLE_FILE_ROWS = Setting("spark.veilhouse.singleFileRows", 5_000_000)
-
-
-@contextmanager
-def unless_configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``values`` that the session leaves unset."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -72,8 +72,9 @@ def read_deliveries(
     ``loaded_at`` defaults to now and is fixed here, so every output of a run agrees on it.
     Without ``multiline`` no field may hold a line break, and Spark can split a large file over
     many tasks. With ``check_header`` a file whose header is not the declared one fails the read.
-    None of the three applies to bundles.
     """
+    if (loaded_at or check_header) and _holds_bundles(spark, path):
+        raise ValueError(f"{path} holds bundles, which have their own times and no header")
     reader = spark.read.options(multiLine=multiline, enforceSchema=not check_header)
     return _scan(spark, reader, path, dataset, F.lit(loaded_at or datetime.now(UTC)))
 

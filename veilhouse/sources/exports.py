@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from veilhouse.settings import SINGLE_FILE_ROWS, unless_configured
+from veilhouse.settings import SINGLE_FILE_ROWS
 from veilhouse.sources import files
 
 log = logging.getLogger(__name__)
@@ -60,9 +60,7 @@ def write_csv_file(rows: DataFrame, path: str, n_rows: int | None = None) -> Non
 
 def write_role_folders(rows: DataFrame, path: str) -> None:
     """Export each role's rows to ``path/role_name=<role>``, replacing an earlier export."""
-    # One open file per role spares each task from sorting its rows by role.
-    with unless_configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "32"}):
-        _replacing(rows, path).partitionBy(_ROLE).csv(path)
+    _replacing(rows, path).partitionBy(_ROLE).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

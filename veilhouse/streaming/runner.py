@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from veilhouse.settings import unless_configured
 from veilhouse.sources import files
 from veilhouse.sources.scratch import scratch_scope
 
@@ -18,6 +18,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,16 @@ class StreamJob:
         self._start(self.writer.trigger(availableNow=True), checkpoint).awaitTermination()
 
     def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        with unless_configured(self.spark, _STATE_ON_DISK):
-            return writer.option("checkpointLocation", checkpoint).start()
+        # A stream copies the session's settings as it starts, so they are needed only until then.
+        with _starting:
+            unset = [key for key in _STATE_ON_DISK if self.spark.conf.get(key, None) is None]
+            try:
+                for key in unset:
+                    self.spark.conf.set(key, _STATE_ON_DISK[key])
+                return writer.option("checkpointLocation", checkpoint).start()
+            finally:
+                for key in unset:
+                    self.spark.conf.unset(key)
 
 
 def for_each_batch(
