@@ -193,17 +193,17 @@ def _drifting_cells(reviews: str) -> str:
 DISTRIBUTION_DRIFT = f"""
 WITH new AS {_drifting_cells(sql.typed("raw_reviews"))},
 days AS (SELECT ingestion_date, col_name, count(*) AS n_rows FROM new GROUP BY ALL),
-old AS (
-    SELECT col_name, text, count(*) / (SELECT count(*) FROM stored_reviews) AS share
-    FROM {_drifting_cells("stored_reviews")} GROUP BY col_name, text),
-shares AS (
-    SELECT ingestion_date, col_name, n_rows, text, count(*) / n_rows AS share
-    FROM new JOIN days USING (ingestion_date, col_name) GROUP BY 1, 2, 3, 4
+old AS (SELECT col_name, text, count(*) AS n FROM {_drifting_cells("stored_reviews")} GROUP BY ALL),
+n_stored AS (SELECT count(*) FROM stored_reviews),
+scaled_shares AS (
+    SELECT ingestion_date, col_name, n_rows, text, (FROM n_stored) AS share
+    FROM new JOIN days USING (ingestion_date, col_name)
     UNION ALL
-    SELECT ingestion_date, col_name, n_rows, text, -share FROM old JOIN days USING (col_name))
+    SELECT ingestion_date, col_name, n_rows, text, -n * n_rows FROM old JOIN days USING (col_name)),
+gaps AS (SELECT * EXCLUDE (share), sum(share) AS gap FROM scaled_shares GROUP BY ALL)
 SELECT ingestion_date, col_name, n_rows,
-       CASE WHEN EXISTS (FROM stored_reviews) THEN sum(abs(gap)) / 2 END AS distance
-FROM (SELECT ingestion_date, col_name, n_rows, text, sum(share) AS gap FROM shares GROUP BY ALL)
+       sum(abs(gap)) / nullif(2 * n_rows * (FROM n_stored), 0) AS distance
+FROM gaps
 GROUP BY 1, 2, 3
 """
 

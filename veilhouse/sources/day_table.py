@@ -57,7 +57,7 @@ class DayTable:
         self.schema = schema
         self.day = day
         self.cluster_by = cluster_by
-        self._write_options = parquet.bloom_filter_options(look_up_by)
+        self._write_options = parquet.lookup_options(look_up_by)
         self._files_checked = False
 
     def exists(self) -> bool:

@@ -21,10 +21,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def bloom_filter_options(columns: Sequence[str]) -> dict[str, str]:
-    """Writer options for Bloom filters on ``columns``, each sized to fit its row group."""
-    enabled = {f"parquet.bloom.filter.enabled#{name}": "true" for name in columns}
-    return {"parquet.bloom.filter.adaptive.enabled": "true", **enabled}
+def lookup_options(columns: Sequence[str]) -> dict[str, str]:
+    """Writer options that let a search on one of ``columns`` skip most of the data."""
+    if not columns:
+        return {}
+    return {
+        **{f"parquet.bloom.filter.enabled#{name}": "true" for name in columns},
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        # A page is the least that a search of a sorted file has to read.
+        "parquet.page.row.count.limit": "2000",
+    }
 
 
 def append_once(
