@@ -1,3 +1,5 @@
+"""Renaming, typing and conforming rows."""
+
 from datetime import date
 
 from tests.support import at, frame, raw_frame, raw_review, records, review, stored_frame, tuples

@@ -1,3 +1,5 @@
+"""Roles, masks and scrubbing. The personal data is made up for the tests."""
+
 import hashlib
 
 import pytest

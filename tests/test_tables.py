@@ -65,6 +65,12 @@ def test_a_table_of_another_schema_is_not_written_to(spark, store):
         store.table.replace_days(rows)
 
 
+def test_a_day_folder_that_a_crash_left_empty_does_not_block_writes(spark, store):
+    Path(store.table.folder(date(2025, 3, 9))).mkdir(parents=True)
+    store.table.replace_days(stored_frame(spark, *MONDAY))
+    assert bag(store.rows()) == bag(MONDAY)
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     day = F.date_add(F.lit(date(2025, 3, 10)), (F.col("id") < 10).cast("int"))

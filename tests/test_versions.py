@@ -1,3 +1,5 @@
+"""Which version of a review wins, and how versions make a history."""
+
 import pytest
 
 from tests.support import AS_IF_LARGE, at, bag, records, review, session_with, stored_frame, tuples

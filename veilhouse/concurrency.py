@@ -39,6 +39,7 @@ def is_lopsided(scan: DataFrame, n_rows: Column | None = None) -> bool:
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out evenly, to one task per core."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 

@@ -22,7 +22,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many rows each stage of a load saw, and which days of the table it replaced."""
+    """How many rows each stage of a load saw, and which days of the table it replaced.
+
+    Rows that Spark reads again after losing an executor may count twice as read and as typed.
+    """
 
     rows_read: int
     rows_typed: int

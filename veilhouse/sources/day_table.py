@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -98,11 +99,19 @@ class DayTable:
         """Refuse rows of ``schema`` unless it agrees with the declaration and with the files."""
         self._require_same(schema, "the batch", ignore=[MASKED_AT_REST])
         if not self._files_checked:
-            for day in self.days()[:1]:
-                on_disk = self.spark.read.parquet(self.folder(day)).schema
-                self._require_same(on_disk, "the stored files", ignore=[MASKED_AT_REST, self.day])
+            self._require_same(self._schema_on_disk(), "the files", [MASKED_AT_REST, self.day])
             self._files_checked = True
 
+    def _schema_on_disk(self) -> StructType:
+        """The schema of the newest day that has a file. A crash may leave a folder without one."""
+        for day in reversed(self.days()):
+            try:
+                return self.spark.read.parquet(self.folder(day)).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return self.schema
+
     def _require_same(self, schema: StructType, origin: str, ignore: Sequence[str]) -> None:
         declared, found = _types(self.schema, ignore), _types(schema, ignore)
         differing = sorted({name for name, _ in declared.items() ^ found.items()})
