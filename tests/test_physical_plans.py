@@ -77,6 +77,11 @@ def test_growing_tables_are_joined_by_key_and_without_a_broadcast(spark, data_di
     assert not [step for step in found if step.startswith(("Broadcast", "Cartesian"))]
 
 
+def test_rows_are_not_shuffled_to_flag_a_few_repeats(spark, data_dir):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert "Exchange" not in steps(quality.lineitem_rule_check(session, data_dir))
+
+
 def test_only_a_small_and_lopsided_scan_is_evened_out(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
 

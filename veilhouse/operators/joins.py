@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from veilhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from veilhouse.sources.scratch import materialize_measuring
 
 # A key beyond the heaviest thousand holds under 0.1% of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 1000
@@ -145,6 +146,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     n_bytes: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Join a large frame to a list that is usually short, keeping the large frame's column order.
 
@@ -154,5 +156,18 @@ def lookup_join(
     if may_broadcast(rows.sparkSession, measure_bytes(other) if n_bytes is None else n_bytes):
         joined = rows.join(F.broadcast(other), list(on), how)
     else:
-        joined = spread_join(rows, other, on, how)
+        joined = spread_join(rows, other, on, how, n_rows)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` of their own groups, which may leave out the small ones.
+
+    Its column ``size`` counts each group's rows. The summary is stored and measured first, so a
+    short one saves shuffling ``rows`` and one without a large group saves looking for hot keys.
+    """
+    measures = F.sum(row_bytes(summary.schema)), F.max(size)
+    stored, n_bytes, n_rows = materialize_measuring(summary, *measures)
+    return lookup_join(rows, stored, on, how, n_bytes or 0, n_rows or 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.functions.times import micros, time_slot
-from veilhouse.operators.joins import HotKeys, find_hot_keys, spread_join
+from veilhouse.operators.joins import HotKeys, find_hot_keys, join_summary, spread_join
 from veilhouse.sources.scratch import materialize_measuring
 
 _SLOT = "_slot"
@@ -103,7 +103,7 @@ def with_runs(
     """
     slotted = rows.withColumn(_SLOT, time_slot(start, gap))
     slots = slotted.groupBy(*keys, _SLOT).agg(
-        F.min(start).alias("first"), F.max(end).alias("last"), F.count("*").alias("n_rows")
+        F.min(start).alias("first"), F.max(end).alias("last"), F.count("*").alias("_size")
     )
     reached = Running(F.max, F.col("last"), inclusive=False).over(keys, _SLOT)
     continues = F.unix_micros("first") - F.unix_micros(reached) <= micros(gap)
@@ -112,8 +112,8 @@ def with_runs(
         slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("run_start", Running(F.max, F.col("opening")).over(keys, _SLOT))
         .withColumn("run_end", F.max("last").over(whole_run))
-        .withColumn("run_rows", F.sum("n_rows").over(whole_run))
+        .withColumn("run_rows", F.sum("_size").over(whole_run))
         .where(F.col("run_rows") >= min_rows)
-        .select(*keys, _SLOT, "run_start", "run_end")
+        .select(*keys, _SLOT, "_size", "run_start", "run_end")
     )
-    return spread_join(slotted, runs, [*keys, _SLOT]).drop(_SLOT)
+    return join_summary(slotted, runs, [*keys, _SLOT], "_size").drop(_SLOT, "_size")

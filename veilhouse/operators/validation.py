@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veilhouse.dataset import LOADED_AT
 from veilhouse.functions.times import utc_day
-from veilhouse.operators.joins import spread_join
+from veilhouse.operators.joins import join_summary
 from veilhouse.operators.rules import RuleSet
 
 FAILED_RULES = "failed_rules"
@@ -31,11 +31,11 @@ def flag_failures(
         if rule.forbids_repeats:
             # Counting and joining back, unlike a window, lets a much-repeated value be split.
             keys = [*rule.columns, *unique_within]
-            repeated = rows.groupBy(*keys).agg((F.count("*") > 1).alias("_repeated"))
+            counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
             flagged = (
-                spread_join(flagged, repeated.where("_repeated"), keys, "left")
-                .withColumn(flag, F.col(flag) | F.col("_repeated").isNotNull())
-                .drop("_repeated")
+                join_summary(flagged, counts.where(F.col("_copies") > 1), keys, "_copies", "left")
+                .withColumn(flag, F.col(flag) | F.col("_copies").isNotNull())
+                .drop("_copies")
             )
     return flagged, list(flags)
 
