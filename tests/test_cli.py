@@ -2,7 +2,17 @@ import json
 
 import pytest
 
-from tests.support import csv_text, erasure, erasure_frame, exported, raw_review, values
+from tests.support import (
+    archive_frame,
+    at,
+    csv_text,
+    delivery,
+    erasure,
+    erasure_frame,
+    exported,
+    raw_review,
+    values,
+)
 from veilhouse.cli import main
 from veilhouse.plans.catalog import all_plans
 from veilhouse.presets import preset_text
@@ -57,6 +67,15 @@ def test_own_rules_and_policy_replace_the_bundled_ones(tmp_path, run):
     assert (row["reviewer_name"], row["business_name"]) == ("Ada Quill", "[REDACTED]")
 
 
+def test_an_archive_is_loaded_under_its_own_days(spark, store, tmp_path, run):
+    loads = [at("2025-03-10"), at("2025-03-12")]
+    files = [delivery(n, csv_text([raw_review()]), load) for n, load in enumerate(loads)]
+    archive_frame(spark, *files).write.parquet(f"{tmp_path}/archive")
+    main(["restore", "--archive", f"{tmp_path}/archive", "--output", f"{tmp_path}/bundles"])
+    run("backfill --input ./bundles")
+    assert values(store.rows(), "last_updated") == loads
+
+
 def test_a_refusal_is_a_message(run):
     with pytest.raises(SystemExit, match="unknown role 'analyst'"):
         run("extract --role analyst --output ./answer")

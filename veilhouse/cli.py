@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilhouse.jobs.backfill import backfill
 from veilhouse.jobs.compaction import compact
 from veilhouse.jobs.erasure import erase
 from veilhouse.jobs.extract import account_details, extract, refresh_and_extract
@@ -20,7 +21,7 @@ from veilhouse.plans.catalog import all_plans
 from veilhouse.presets import REVIEWS
 from veilhouse.session import build_session
 from veilhouse.sources.day_table import SchemaMismatch
-from veilhouse.sources.deliveries import read_deliveries, watch_deliveries
+from veilhouse.sources.deliveries import read_deliveries, restore_deliveries, watch_deliveries
 from veilhouse.store import Store
 from veilhouse.streaming.reviews import append_valid
 
@@ -80,6 +81,17 @@ def _watch(args: Namespace) -> None:
         job.start(args.checkpoint).awaitTermination()
 
 
+def _restore(args: Namespace) -> None:
+    """Write archived deliveries as CSV bundles, which load under their original arrival times."""
+    restore_deliveries(_spark().read.parquet(args.archive), args.output)
+
+
+def _backfill(args: Namespace) -> None:
+    """Load many days of bundles in steps. Run it again after a stop to load the remaining days."""
+    store = _store(args)
+    backfill(store, read_deliveries(store.spark, args.input, store.dataset), args.days_per_step)
+
+
 def _replay(args: Namespace) -> None:
     """Repair the formatting of quarantined rows, and add those that then pass to the table."""
     replay_quarantine(_store(args))
@@ -178,6 +190,14 @@ def _parser() -> ArgumentParser:
     options.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     options.add_argument("--once", action="store_true", help="stop when no file is waiting")
 
+    options = command("restore", _restore)
+    options.add_argument("--archive", required=True, help="Parquet with arrived_at and csv_text")
+    options.add_argument("--output", required=True, help="the folder of bundles")
+
+    options = command("backfill", _backfill, _table_options)
+    options.add_argument("--input", required=True, help="the folder of bundles")
+    options.add_argument("--days-per-step", type=int, default=30, metavar="DAYS")
+
     command("replay", _replay, _table_options)
 
     options = command("erase", _erase, _table_options)

@@ -1,7 +1,7 @@
 """Loading a long history in steps that can be stopped and taken up again."""
 
 from datetime import UTC, date, datetime, time
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,12 @@ def backfill(
     complete days alone and overwrites whatever an interrupted step left behind.
     """
     days = pending_days(store, raw)[:max_days]
-    remaining = iter(days)
-    while step := list(islice(remaining, days_per_step)):
+    for step in batched(days, days_per_step):
         # The plain range reaches the scan, so a step skips the files of other days.
         in_range = F.col(LOADED_AT).between(
             datetime.combine(step[0], time.min, UTC), datetime.combine(step[-1], time.max, UTC)
         )
-        load_batch(store, raw.where(in_range & utc_day(LOADED_AT).isin(step)))
+        load_batch(store, raw.where(in_range & utc_day(LOADED_AT).isin(*step)))
         store.table.mark(_COMPLETE, step)
     return days
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from veilhouse.dataset import DAY
 from veilhouse.operators.subjects import ErasureList, erasure_terms, rows_per_erasure, rows_per_term
 from veilhouse.sources import files, parquet
-from veilhouse.sources.day_table import days_of
+from veilhouse.sources.day_table import DayTable, days_of
 from veilhouse.sources.scratch import materialize_measuring, scratch_scope
 from veilhouse.store import Store
 
@@ -36,15 +36,19 @@ def erase(store: Store, erasures: DataFrame, receipts_path: str) -> list[date]:
     drafts_path = f"{receipts_path}/_pending/receipts"
     terms, listed = erasure_terms(erasures, hashes_too=True), ErasureList(erasures, hashes_too=True)
 
-    matches = rows_per_term(table.read_flagged(), terms)
-    found, days = materialize_measuring(matches, F.sort_array(F.collect_set(DAY)))
+    def rewrite(target: DayTable, rows: DataFrame, affected: list[date]) -> None:
+        if affected:
+            remaining = listed.remove_from(rows.where(F.col(DAY).isin(affected)))
+            target.replace_days(remaining, affected, regroup=not listed.is_short)
+
+    stored = table.read_flagged()
+    found, days = materialize_measuring(rows_per_term(stored, terms), F.collect_set(DAY))
     receipts = rows_per_erasure(erasures, terms, found)
     _without_receipt(receipts, receipts_path, drafts_path).write.mode("append").parquet(drafts_path)
 
-    tainted = days_of(rows_per_term(quarantine.read(), terms)) if quarantine.exists() else []
-    for target, affected in ((table, days), (quarantine, tainted)):
-        if affected:
-            remaining = listed.remove_from(target.read_flagged(affected))
-            target.replace_days(remaining, affected, regroup=not listed.is_short)
+    rewrite(table, stored, days)
+    if quarantine.exists():
+        rejected = quarantine.read()
+        rewrite(quarantine, rejected, days_of(rows_per_term(rejected, terms)))
     parquet.publish(spark, drafts_path, receipts_path)
-    return days
+    return sorted(days)

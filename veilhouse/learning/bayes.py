@@ -1,35 +1,42 @@
-"""Naive Bayes over hashed tokens: it trains in one pass, and its size is fixed."""
+"""Naive Bayes over hashed traits, written as aggregations.
 
-from dataclasses import dataclass
+Whatever is to be classified is given as one row per trait, with the trait's ``bucket``. Training
+is a grouped count and scoring a join to the model, so both stay in Spark's generated code.
+"""
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The model has at most one row per bucket, however much it learns from, so it can be broadcast.
+_N_BUCKETS = 2**17
+# No trait speaks for a label more strongly than this many to one, so stray ones are outvoted.
+_MAX_ODDS = 100
+# Log-odds are kept in whole thousandths, so that their sums do not depend on the order of rows.
+_SCALE = 1000
 
-@dataclass(frozen=True)
-class TokenClassifier:
-    """Tells ``labels`` apart by the array column ``tokens``."""
-
-    labels: list
-    hashing: HashingTF
-    model: NaiveBayesModel
-
-    @classmethod
-    def fit(cls, examples: DataFrame, labels: list, n_features: int) -> "TokenClassifier":
-        """Learn from ``tokens`` and ``label``. Each of ``labels``, and no other, must occur."""
-        hashing = HashingTF(numFeatures=n_features, binary=True, inputCol="tokens", outputCol="x")
-        index = F.array_position(F.lit(labels), F.col("label")) - 1
-        training = hashing.transform(examples).select("x", index.cast("double").alias("label"))
-        # Every task hands in a vector per label, so there should be no more tasks than cores.
-        training = training.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
-        model = NaiveBayes(featuresCol="x", smoothing=0.1).fit(training)
-        return cls(labels, hashing, model.setPredictionCol("").setRawPredictionCol(""))
-
-    def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``probabilities``, an array in the order of ``labels``."""
-        scored = self.model.transform(self.hashing.transform(rows))
-        probabilities = vector_to_array(F.col("probability"))
-        return scored.withColumn("probabilities", probabilities).drop("tokens", "x", "probability")
+
+def bucket_of(kind: str, *parts: Column | str) -> Column:
+    """The bucket, never negative, of a trait of the given kind."""
+    return F.pmod(F.hash(F.lit(kind), *parts), _N_BUCKETS)
+
+
+def _train(examples: DataFrame, n_labels: int) -> DataFrame:
+    counts = examples.groupBy("label", "bucket").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("label"))
+
+    def weight(label: int) -> Column:
+        posterior = F.sum(F.when(F.col("label") == label, F.col("share"))) / F.sum("share")
+        return F.ceil(_SCALE * F.log1p(_MAX_ODDS * posterior)).alias(f"weight_{label}")
+
+    return counts.withColumn("share", share).groupBy("bucket").agg(*map(weight, range(n_labels)))
+
+
+def weigh(traits: DataFrame, examples: DataFrame, n_labels: int) -> tuple[DataFrame, list[Column]]:
+    """Learn from the ``bucket`` and ``label``, counted from 0, of ``examples``; weigh ``traits``.
+
+    Returns the weighed traits and, per label, an aggregate that scores a group of them: its
+    log-likelihood up to a common constant, or null if the label had none of those traits. All
+    labels start out equally likely.
+    """
+    weighed = traits.join(F.broadcast(_train(examples, n_labels)), "bucket", "left")
+    return weighed, [F.sum(f"weight_{label}") / _SCALE for label in range(n_labels)]

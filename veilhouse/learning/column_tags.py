@@ -1,24 +1,17 @@
-"""Recognising from its values what a delivered column holds, whatever its header or position.
+"""Recognising from its values what a delivered column holds, whatever its header or position."""
 
-This is naive Bayes over a few hashed traits of each value, written as aggregations. Training is a
-grouped count and prediction a join to the model, whose size does not grow with the data.
-"""
+from collections.abc import Mapping
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.concurrency import evened_out
 from veilhouse.dataset import Dataset
 from veilhouse.functions.logic import one_row_each
 from veilhouse.functions.text import is_given
+from veilhouse.learning.bayes import bucket_of, weigh
 from veilhouse.sources.csv_text import values_by_position
 
-# Traits are hashed into this many buckets, and the model has at most one row for each.
-_N_BUCKETS = 2**16
-# No trait speaks for a tag more strongly than this many to one, so stray values are outvoted.
-_MAX_ODDS = 100
 # The bucket of a trait that all values have. It gives every learned tag, and no other, a score.
 _ANY_VALUE = -1
 
@@ -38,32 +31,14 @@ def _traits(cells: DataFrame, *carried: str) -> DataFrame:
         }
     )
     starts = [_kind_of_start(F.col(word)) for word in ("first_word", "last_word")]
-    traits = [
-        [*starts, F.regexp_replace("value", r"[^\p{Punct}\s]++", "")],
-        [*starts, F.floor(2 * F.log2(F.octet_length("value")))],
-        ["first_word"],
-        ["last_word"],
-    ]
-    buckets = [F.pmod(F.hash(F.lit(n), *trait), _N_BUCKETS) for n, trait in enumerate(traits)]
-    return words.select(*carried, F.explode(F.array(F.lit(_ANY_VALUE), *buckets)).alias("bucket"))
-
-
-def _train(raw: DataFrame, tag_numbers: Mapping[str, int], weights: Sequence[str]) -> DataFrame:
-    """Per ``bucket``, its weight for each tag. All tags count alike, however many values they have.
-
-    Weights are whole numbers, so their sums do not depend on the order of rows.
-    """
-    labelled = one_row_each({"tag": n, "value": F.col(name)} for name, n in tag_numbers.items())
-    examples = evened_out(raw).select(labelled).where(is_given(F.col("value")))
-    counts = _traits(examples, "tag").groupBy("tag", "bucket").count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("tag"))
-
-    def weight(tag: int) -> Column:
-        posterior = F.sum(F.when(F.col("tag") == tag, F.col("share"))) / F.sum("share")
-        return F.ceil(1000 * F.log1p(_MAX_ODDS * posterior))
-
-    per_bucket = counts.withColumn("share", share).groupBy("bucket")
-    return per_bucket.agg(*[weight(tag).alias(name) for tag, name in enumerate(weights)])
+    buckets = F.array(
+        F.lit(_ANY_VALUE),
+        bucket_of("punctuation", *starts, F.regexp_replace("value", r"[^\p{Punct}\s]++", "")),
+        bucket_of("length", *starts, F.floor(2 * F.log2(F.octet_length("value")))),
+        bucket_of("first", "first_word"),
+        bucket_of("last", "last_word"),
+    )
+    return words.select(*carried, F.explode(buckets).alias("bucket"))
 
 
 def predict_tags(
@@ -83,14 +58,16 @@ def predict_tags(
     traits = _traits(values_by_position(archive), "file_id", "field_no")
     winner = F.lit(None).cast("string")
     if candidates:
-        weights = [f"weight_{number}" for number in range(len(candidates))]
-        model = _train(raw, {name: candidates.index(tags[name]) for name in tagged}, weights)
-        traits = traits.join(F.broadcast(model), "bucket", "left")
-        scores = [
-            F.when(F.count(weight) > 0, F.struct(F.sum(weight), F.lit(tag).alias("tag")))
-            for weight, tag in zip(weights, candidates)
+        labelled = one_row_each(
+            {"label": candidates.index(tags[name]), "value": F.col(name)} for name in tagged
+        )
+        examples = evened_out(raw).select(labelled).where(is_given(F.col("value")))
+        traits, scores = weigh(traits, _traits(examples, "label"), len(candidates))
+        contest = [
+            F.when(score.isNotNull(), F.struct(score, F.lit(tag).alias("tag")))
+            for score, tag in zip(scores, candidates)
         ]
-        winner = F.array_max(F.array(*scores))["tag"]
+        winner = F.array_max(F.array(*contest))["tag"]
     fields = traits.groupBy("file_id", "field_no").agg(
         F.count_if(F.col("bucket") == _ANY_VALUE).alias("n_values"), winner.alias("predicted_tag")
     )

@@ -1,21 +1,21 @@
 """Estimating missing ratings from the public text of reviews."""
 
 import logging
+from collections.abc import Mapping
+from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.learning.bayes import TokenClassifier
+from veilhouse.concurrency import evened_out
+from veilhouse.learning.bayes import bucket_of, weigh
 from veilhouse.presets import RATING_SCALE
 from veilhouse.reports.ratings import valid_rating
 from veilhouse.sources.scratch import materialize_measuring
 
 log = logging.getLogger(__name__)
 
-_N_FEATURES = 2**17
-
 
 class Imputation(NamedTuple):
     """The predictions, and the mean absolute errors on the held-out reviews, if there are any."""
@@ -25,13 +25,30 @@ class Imputation(NamedTuple):
     baseline_error: float | None
 
 
-def _with_tokens(reviews: DataFrame) -> DataFrame:
-    """Words and pairs of words; the pairs tell "no trouble" from "trouble"."""
+def _traits(reviews: DataFrame, *carried: str) -> DataFrame:
+    """A ``bucket`` for each word and pair of words. The pairs tell "no trouble" from "trouble"."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}']+|\p{So}"), 0)
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
-        reviews.withColumn("words", words)
+    per_word = reviews.withColumn("words", words).select(
+        *carried, "words", F.posexplode_outer("words").alias("position", "word")
+    )
+    following = F.get("words", F.col("position") + 1)
+    buckets = F.array(bucket_of("word", "word"), bucket_of("pair", "word", following))
+    return per_word.select(*carried, F.explode(buckets).alias("bucket"))
+
+
+def _predict(targets: DataFrame, taught: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """The mean of all ratings, each weighted by its count and by how well it explains the text."""
+    label = F.array_position(F.lit(list(counts)), F.col("known_rating")) - 1
+    examples = _traits(evened_out(taught).withColumn("label", label), "label")
+    traits, scores = weigh(_traits(targets, "review_id", "known_rating"), examples, len(counts))
+    names = [f"score_{stars}" for stars in counts]
+    scored = traits.groupBy("review_id", "known_rating").agg(
+        *[F.coalesce(score, F.lit(0.0)).alias(name) for score, name in zip(scores, names)]
     )
-    return paired.withColumn("tokens", F.concat("words", "pairs")).drop("text", "words", "pairs")
+    best = F.array_max(F.array(*names))
+    odds = {stars: counts[stars] * F.exp(F.col(name) - best) for stars, name in zip(counts, names)}
+    expected = sum(stars * odd for stars, odd in odds.items()) / sum(odds.values())
+    return scored.withColumn("predicted_rating", F.round(expected, 6))
 
 
 def impute(current: DataFrame) -> Imputation:
@@ -49,21 +66,20 @@ def impute(current: DataFrame) -> Imputation:
         valid_rating().alias("known_rating"),
         F.concat_ws(" ", "review_title", "review_content").alias("text"),
     )
-    taught = F.when(teaches, known)
-    reviews, labels, mean = materialize_measuring(texts, F.collect_set(taught), F.avg(taught))
+    scale = range(lowest, highest + 1)
+    reviews, *tallies = materialize_measuring(
+        texts, *[F.count_if(teaches & (known == stars)) for stars in scale]
+    )
     targets = reviews.where(~teaches)
-
-    baseline = mean if labels else (lowest + highest) / 2
-    expected = F.lit(baseline)
-    if labels:
-        examples = _with_tokens(reviews.where(teaches)).withColumn("label", known)
-        classifier = TokenClassifier.fit(examples, sorted(labels), _N_FEATURES)
-        targets = classifier.with_probabilities(_with_tokens(targets))
-        weighted = (F.col("probabilities")[i] * stars for i, stars in enumerate(classifier.labels))
-        expected = F.least(F.greatest(sum(weighted), F.lit(lowest)), F.lit(highest))
+    if counts := {stars: n for stars, n in zip(scale, tallies) if n}:
+        baseline = fmean(scale, weights=tallies)
+        predicted = _predict(targets, reviews.where(teaches), counts)
+    else:
+        baseline = fmean(scale)
+        predicted = targets.withColumn("predicted_rating", F.lit(baseline))
 
     predictions, model_error, baseline_error = materialize_measuring(
-        targets.select("review_id", known, expected.alias("predicted_rating")),
+        predicted.select("review_id", known, "predicted_rating"),
         F.avg(F.abs(known - F.col("predicted_rating"))),
         F.avg(F.abs(known - baseline)),
     )
