@@ -83,3 +83,16 @@ def test_a_long_chain_is_measured_in_few_steps(spark, steps):
     chain = shuffled_chain(1000)
     check_nearest_source(spark, chain, {chain[0][0]: 1})
     assert 0 < len(steps) < 25
+
+
+def test_side_branches_and_double_links_do_not_slow_a_long_chain(spark, steps):
+    spine = [(n, n + 1) for n in range(500)]
+    branches = [edge for n in range(500) for edge in ((n, 1000 + n), (1000 + n, 2000 + n))]
+    detours = [edge for n in range(0, 500, 2) for edge in ((n, 3000 + n), (3000 + n, n + 1))]
+    check_nearest_source(spark, spine + branches + detours, {2000: 2, 2300: 1, 9000: 3})
+    assert 0 < len(steps) < 35
+
+
+def test_a_mesh_is_searched_to_its_end(spark):
+    ladder = [(n, n + step) for n in range(16) for step in (1, 2)]
+    check_nearest_source(spark, ladder, {0: 1})

@@ -175,7 +175,7 @@ def _fit_probability(examples: DataFrame) -> Column:
     assembled = assembler.transform(_as_if_retyped(same).unionByName(different))
     model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=20).fit(assembled)
     terms = (float(weight) * value for weight, value in zip(model.coefficients, features.values()))
-    return 1 / (1 + F.exp(-(model.intercept + sum(terms))))
+    return F.round(1 / (1 + F.exp(-(model.intercept + sum(terms)))), 4)
 
 
 def match_accounts(stored: DataFrame, min_probability: float = 0.5) -> Matching:

@@ -5,6 +5,7 @@ number of steps grows with the logarithm of a chain's length, not with the lengt
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from veilhouse.functions.logic import one_row_each
 from veilhouse.operators.joins import spread_join
 from veilhouse.sources.scratch import materialize, materialize_counting, materialize_measuring
 
+# A search that has not ended after this many steps moves to the graph's core, if that keeps no
+# more than this share of the arcs. Neither number changes the result.
+_PLAIN_STEPS = 4
+_USEFUL_CORE_SHARE = 0.75
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     src, dst = F.col("src"), F.col("dst")
@@ -60,28 +66,58 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``vertex``, ``distance`` and ``label`` for each vertex that a source reaches.
 
     ``sources`` has one ``label`` per ``vertex``. Of equally near sources the least label wins.
-    Chains are first replaced by shortcuts, so the search takes a step per junction, not per edge.
+    Chains and trees of any length take few steps; only a mesh takes one for each layer.
     """
-    best, n_improved = materialize_counting(
-        sources.select("vertex", F.lit(0).alias("distance"), "label", F.lit(True).alias("improved"))
+    starts = materialize(sources.select("vertex", F.lit(0).alias("distance"), "label"))
+    arcs, n_arcs = materialize_counting(_both_ways(edges).withColumn("length", F.lit(1)))
+    return _search(arcs, n_arcs, starts)
+
+
+def _search(arcs: DataFrame, n_arcs: int, starts: DataFrame) -> DataFrame:
+    """Pass distances on from junction to junction until none improves."""
+    stops = starts.select("vertex")
+    shortcuts = _shortcuts(arcs, n_arcs, stops)
+    best = starts.withColumn("improved", F.lit(True))
+    for step in count(1):
+        best, n_improved = _relax(best, shortcuts, n_arcs)
+        if not n_improved:
+            return best.drop("improved")
+        if step == _PLAIN_STEPS:
+            # Without their dead ends, many junctions become parts of chains in their turn.
+            core, n_core = materialize_counting(_core(shortcuts, n_arcs, stops))
+            if n_core <= _USEFUL_CORE_SHARE * n_arcs:
+                best = _search(core, n_core, starts).withColumn("improved", F.lit(True))
+
+
+def _relax(best: DataFrame, shortcuts: DataFrame, n_arcs: int) -> tuple[DataFrame, int]:
+    """Offer each ``improved`` distance to the neighbours, and count those that it improves."""
+    frontier = best.where("improved").withColumnRenamed("vertex", "dst")
+    offers = spread_join(shortcuts, frontier, ["dst"], n_rows=n_arcs).select(
+        F.col("src").alias("vertex"),
+        (F.col("distance") + F.col("length")).alias("distance"),
+        "label",
+        "improved",
     )
-    arcs, n_arcs = materialize_counting(_both_ways(edges))
-    shortcuts = _shortcuts(arcs, n_arcs, best.select("vertex"))
-    while n_improved:
-        frontier = best.where("improved").withColumnRenamed("vertex", "dst")
-        offers = spread_join(shortcuts, frontier, ["dst"], n_rows=n_arcs).select(
-            F.col("src").alias("vertex"),
-            (F.col("distance") + F.col("length")).alias("distance"),
-            "label",
-            "improved",
-        )
-        known = best.withColumn("improved", F.lit(False))
-        winner = F.min(F.struct("distance", "label", "improved")).alias("winner")
-        contest = known.unionByName(offers).groupBy("vertex").agg(winner)
-        best, n_improved = materialize_measuring(
-            contest.select("vertex", "winner.*"), F.count_if("improved")
-        )
-    return best.drop("improved")
+    known = best.withColumn("improved", F.lit(False))
+    winner = F.min(F.struct("distance", "label", "improved")).alias("winner")
+    contest = known.unionByName(offers).groupBy("vertex").agg(winner)
+    return materialize_measuring(contest.select("vertex", "winner.*"), F.count_if("improved"))
+
+
+def _of_degree(arcs: DataFrame, degree: int, stops: DataFrame) -> DataFrame:
+    """``vertex`` and ``count`` of the vertices outside ``stops`` with ``degree`` neighbours."""
+    degrees = arcs.groupBy(F.col("src").alias("vertex")).count()
+    return degrees.where(F.col("count") == degree).join(stops, "vertex", "left_anti")
+
+
+def _core(shortcuts: DataFrame, n_arcs: int, stops: DataFrame) -> DataFrame:
+    """The shortest arcs between junctions and stops, which keep all their distances."""
+    between_ends = shortcuts.where(~F.col("src_inner") & (F.col("src") != F.col("dst")))
+    core = materialize(between_ends.groupBy("src", "dst").agg(F.min("length").alias("length")))
+    dead_ends = _of_degree(core, 1, stops)
+    for end in ("src", "dst"):
+        core = spread_join(core, dead_ends.toDF(end, "degree"), [end], "left_anti", n_arcs)
+    return core
 
 
 def _shortcuts(arcs: DataFrame, n_arcs: int, stops: DataFrame) -> DataFrame:
@@ -90,12 +126,11 @@ def _shortcuts(arcs: DataFrame, n_arcs: int, stops: DataFrame) -> DataFrame:
     A chain runs through inner vertices: those that have two neighbours and are not in ``stops``.
     There are always as many shortcuts as arcs.
     """
-    degrees = arcs.groupBy(F.col("src").alias("vertex")).count()
-    inner = degrees.where(F.col("count") == 2).join(stops, "vertex", "left_anti")
+    inner = _of_degree(arcs, 2, stops)
     for end in ("src", "dst"):
         marked = spread_join(arcs, inner.toDF(end, "degree"), [end], "left", n_arcs)
         arcs = marked.withColumn(f"{end}_inner", F.col("degree").isNotNull()).drop("degree")
-    single_hops = {"second": F.col("dst"), "penultimate": F.col("src"), "length": F.lit(1)}
+    single_hops = {"second": F.col("dst"), "penultimate": F.col("src")}
     paths, n_open = materialize_measuring(arcs.withColumns(single_hops), F.count_if("dst_inner"))
 
     while n_open:
@@ -115,4 +150,4 @@ def _shortcuts(arcs: DataFrame, n_arcs: int, stops: DataFrame) -> DataFrame:
         if n_open == n_before:
             # Only rings of inner vertices are left, and nothing leads into those.
             break
-    return paths.where("NOT dst_inner").select("src", "dst", "length")
+    return paths.where("NOT dst_inner").select("src", "src_inner", "dst", "length")

@@ -21,13 +21,19 @@ def account_records(stored: DataFrame) -> DataFrame:
 
     by_account = stored.where(F.col("reviewer_id").isNotNull()).groupBy("reviewer_id")
     details = [name for name in ACCOUNT_COLUMNS if name != "reviewer_id"]
-    return by_account.agg(
-        *map(last_known, details),
+    # In one aggregation, the distinct counts would triple the rows that the details have to sort.
+    activity = by_account.agg(
         F.count_distinct("review_id").alias("n_reviews"),
         F.count_distinct("business_id").alias("n_businesses"),
+    )
+    latest = by_account.agg(
+        *map(last_known, details),
         F.min(LOADED_AT).alias("first_loaded_at"),
         F.max(LOADED_AT).alias("last_loaded_at"),
     )
+    return latest.join(activity, "reviewer_id").select(
+        *ACCOUNT_COLUMNS, "n_reviews", "n_businesses", "first_loaded_at", "last_loaded_at"
+    )
 
 
 def shared_addresses(stored: DataFrame) -> DataFrame:
