@@ -1,8 +1,14 @@
 """Governed data on Spark: load, validate and store records, and hand them out masked by role."""
 
 from veilhouse.dataset import Dataset, Field
+from veilhouse.jobs.backfill import backfill
+from veilhouse.jobs.compaction import compact
+from veilhouse.jobs.erasure import erase
 from veilhouse.jobs.extract import account_details, extract, refresh_and_extract
 from veilhouse.jobs.ingest import ingest
+from veilhouse.jobs.quality import replay_quarantine
+from veilhouse.jobs.retention import sweep
+from veilhouse.jobs.upsert import merge_latest
 from veilhouse.operators.policy import Policy, UnknownRole
 from veilhouse.operators.rules import Rule, RuleError, RuleSet
 from veilhouse.store import Store
@@ -17,7 +23,13 @@ __all__ = [
     "Store",
     "UnknownRole",
     "account_details",
+    "backfill",
+    "compact",
+    "erase",
     "extract",
     "ingest",
+    "merge_latest",
     "refresh_and_extract",
+    "replay_quarantine",
+    "sweep",
 ]

@@ -1,11 +1,13 @@
 """Where personal data still shows after masking."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from veilhouse.dataset import DAY
-from veilhouse.functions.logic import any_of, with_computed_once
+from veilhouse.functions.logic import any_of, one_row_each
 from veilhouse.functions.masks import (
     apply_mask,
     hashed,
@@ -86,6 +88,17 @@ def ip_mask_comparison(stored: DataFrame) -> DataFrame:
     return stored.select("review_id", DAY, strict, standard.alias("standard_mask"))
 
 
+def _with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly columns that the rows are filtered on next.
+
+    Spark would copy their expressions into the filter, where no common part is shared. It does
+    not move a filter through a generator, so the columns are passed through one.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    unchanged = one_row_each([{name: F.col(name) for name in columns}])
+    return rows.withColumns(dict(columns)).select(*others, unchanged)
+
+
 def leaks_in_text(stored: DataFrame) -> DataFrame:
     """The rows whose public title or content spells out their own name, email or IP address."""
     # Upper-casing is fast and misses no leak, so only the rows it finds are folded exactly.
@@ -95,7 +108,7 @@ def leaks_in_text(stored: DataFrame) -> DataFrame:
             f"leaks_{kind}": any_of(spells_out(F.col(text), column, fold) for text in PUBLIC_TEXTS)
             for kind, column in OWN_VALUES.items()
         }
-        rows = with_computed_once(rows, flags).where(any_of(map(F.col, flags)))
+        rows = _with_computed_once(rows, flags).where(any_of(map(F.col, flags)))
     return rows.select("review_id", "reviewer_id", DAY, *flags)
 
 
