@@ -90,10 +90,12 @@ def replay_quarantine(
     """Move the quarantined rows that are valid after ``repair`` into ``recovered``, typed.
 
     ``recovered`` defaults to the store's own table. Rows that still fail stay in the quarantine as
-    they were delivered, and so do rows that are only there because their day was held.
+    they were delivered, and so do rows that are only there because their day was held. A rerun
+    after a crash loses no row. It adds copies, which `compact` removes, only if the quarantine
+    has changed in part meanwhile.
     """
     quarantined = store.quarantine.read()
-    # The same quarantine files give the same token, so a rerun after a crash adds no row twice.
+    # The same quarantine files give the same token, so their rows are added only once.
     token = hashlib.sha256("\n".join(sorted(quarantined.inputFiles())).encode()).hexdigest()
     retried = label_for_load(
         store,

@@ -33,7 +33,8 @@ def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = No
 
     An older version never displaces a newer one, so batches may come in any order and any number
     of times. Rows without a key are ignored, and only days that gain or lose a row are rewritten.
-    With ``change_log_path``, each changed key is appended there as inserted or updated.
+    With ``change_log_path``, each changed key is appended there as inserted or updated. The log is
+    written first, so a merge that is repeated after a crash may note a change twice.
     """
     table, key = store.table, store.dataset.key
     table.check(rows.schema)
