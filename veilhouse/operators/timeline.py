@@ -1,6 +1,7 @@
 """Computations along the time axis of each key that never put a whole hot key in one task."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from veilhouse.operators.joins import HotKeys, find_hot_keys, join_summary, spre
 from veilhouse.sources.scratch import materialize_measuring
 
 _SLOT = "_slot"
-_HOT_KEY_SLOT_WIDTH = timedelta(minutes=10)
+_SLOT_SECONDS = 600
 
 
 def _sum_of_two(left: Column, right: Column) -> Column:
@@ -39,18 +40,57 @@ class Running(NamedTuple):
         return self.aggregate(self.value).over(frame)
 
 
-def with_running(rows: DataFrame, hot: HotKeys, at: str, **totals: Running) -> DataFrame:
-    """Add running totals to rows that are unique by the non-null ``hot.keys`` and instant ``at``.
+def _slot_start(at: str) -> Column:
+    return F.unix_seconds(at) - F.pmod(F.unix_seconds(at), _SLOT_SECONDS)
 
-    The time axis of a hot key is cut into short slots that are totalled separately. One summary
-    row per slot then carries the total of all earlier slots into each of them.
+
+@dataclass(frozen=True)
+class TimeAxis:
+    """The instants ``at`` of each value of ``keys``, and where they are too many for one task.
+
+    The axis of a ``hot`` key is cut into slots of ten minutes. A slot that is itself ``crowded``
+    is cut into seconds, which have a million instants at most.
+    """
+
+    keys: Sequence[str]
+    at: str
+    hot: HotKeys | None = None
+    crowded: HotKeys | None = None
+
+    @classmethod
+    def of(
+        cls, scan: DataFrame, keys: Sequence[str], at: str, n_rows: int | None = None
+    ) -> "TimeAxis":
+        """The axis of ``scan``, which is read as by `find_hot_keys`."""
+        hot = find_hot_keys(scan, keys, n_rows)
+        if not hot:
+            return cls(keys, at)
+        slotted = scan.where(hot.contain_row()).withColumn(_SLOT, _slot_start(at))
+        return cls(keys, at, hot, find_hot_keys(slotted, [*keys, _SLOT]))
+
+    def is_hot(self) -> Column:
+        return self.hot.contain_row() if self.hot else F.lit(False)
+
+    def with_slot(self, rows: DataFrame) -> DataFrame:
+        """Add the second at which a row's slot starts, or null if its key is not hot."""
+        slotted = rows.withColumn(_SLOT, F.when(self.is_hot(), _slot_start(self.at)))
+        if not self.crowded:
+            return slotted
+        second = F.when(self.is_hot() & self.crowded.contain_row(), F.unix_seconds(self.at))
+        return slotted.withColumn(_SLOT, second.otherwise(F.col(_SLOT)))
+
+
+def with_running(rows: DataFrame, axis: TimeAxis, **totals: Running) -> DataFrame:
+    """Add running totals to rows that are unique by the non-null keys and instant of ``axis``.
+
+    The slots of a hot key are totalled separately. One summary row per slot then carries the
+    total of all earlier slots into each of them.
     """
-    keys = list(hot.keys)
-    if not hot:
+    keys, at = axis.keys, axis.at
+    if not axis.hot:
         return rows.withColumns({name: total.over(keys, at) for name, total in totals.items()})
 
-    slots = [*keys, _SLOT]
-    slotted = rows.withColumn(_SLOT, F.when(hot.contain_row(), time_slot(at, _HOT_KEY_SLOT_WIDTH)))
+    slots, slotted = [*keys, _SLOT], axis.with_slot(rows)
     summaries, within, carried, merged = [], {}, {}, {}
     for name, total in totals.items():
         carry = f"_carried_{name}"
@@ -58,7 +98,7 @@ def with_running(rows: DataFrame, hot: HotKeys, at: str, **totals: Running) -> D
         within[name] = total.over(slots, at)
         carried[carry] = total._replace(value=F.col(carry), inclusive=False).over(keys, _SLOT)
         merged[name] = _OF_TWO[total.aggregate](F.col(name), F.col(carry))
-    carries = slotted.where(hot.contain_row()).groupBy(*slots).agg(*summaries).withColumns(carried)
+    carries = slotted.where(axis.is_hot()).groupBy(*slots).agg(*summaries).withColumns(carried)
     joined = slotted.withColumns(within).join(carries, slots, "left")
     return joined.withColumns(merged).drop(_SLOT, *carried)
 
@@ -82,7 +122,7 @@ def totals_as_of(
     )
     timeline, n_moments, n_points = materialize_measuring(merged, F.count("*"), F.max("_points"))
     running = {name: total._replace(value=F.col(name)) for name, total in totals.items()}
-    totalled = with_running(timeline, find_hot_keys(timeline, keys, n_moments), at, **running)
+    totalled = with_running(timeline, TimeAxis.of(timeline, keys, at, n_moments), **running)
     answers = totalled.where(F.col("_points") > 0).drop("_points")
     return spread_join(points, answers, moments, "left", n_points)
 

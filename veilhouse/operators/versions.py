@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from veilhouse.dataset import DAY, LOADED_AT, Dataset
 from veilhouse.operators.groups import first_per_group
-from veilhouse.operators.joins import HotKeys, find_hot_keys
 from veilhouse.operators.normalize import has_key
-from veilhouse.operators.timeline import Running, with_running
+from veilhouse.operators.timeline import Running, TimeAxis, with_running
 
 
 def version_order(columns: Sequence[str], dataset: Dataset) -> list[Column]:
@@ -47,16 +46,16 @@ def version_history(rows: DataFrame, dataset: Dataset, shown: Sequence[str]) ->
     the row of the load before, so going back to earlier values is a new version too.
     """
     keyed = rows.where(has_key(dataset)).select(*dataset.columns, LOADED_AT)
-    hot = find_hot_keys(keyed, dataset.key)
+    axis = TimeAxis.of(keyed, dataset.key, LOADED_AT)
     # All rows of an ordinary key fit one task, so a single shuffle serves every step.
-    ordinary = keyed.where(~hot.contain_row()).repartition(*dataset.key)
-    history = _history(ordinary, HotKeys(dataset.key, {}), dataset, shown)
-    if hot:
-        history = history.unionByName(_history(keyed.where(hot.contain_row()), hot, dataset, shown))
+    ordinary = keyed.where(~axis.is_hot()).repartition(*dataset.key)
+    history = _history(ordinary, TimeAxis(dataset.key, LOADED_AT), dataset, shown)
+    if axis.hot:
+        history = history.unionByName(_history(keyed.where(axis.is_hot()), axis, dataset, shown))
     return history
 
 
-def _history(keyed: DataFrame, hot: HotKeys, dataset: Dataset, shown: Sequence[str]) -> DataFrame:
+def _history(keyed: DataFrame, axis: TimeAxis, dataset: Dataset, shown: Sequence[str]) -> DataFrame:
     loads = keep_latest(keyed, dataset, per=[LOADED_AT])
     # The greatest of the earlier (load time, content) pairs is the row just before.
     before = Running(F.max, F.struct(LOADED_AT, *dataset.attributes), inclusive=False)
@@ -65,14 +64,13 @@ def _history(keyed: DataFrame, hot: HotKeys, dataset: Dataset, shown: Sequence[s
     ]
     changed = F.when(F.col("before").isNotNull(), F.concat_ws(",", *differences))
     versions = (
-        with_running(loads, hot, LOADED_AT, before=before)
+        with_running(loads, axis, before=before)
         .select(*dataset.key, *shown, LOADED_AT, changed.alias("changed_columns"))
         .where(~F.col("changed_columns").eqNullSafe(""))
     )
     numbered = with_running(
         versions,
-        hot,
-        LOADED_AT,
+        axis,
         version_no=Running(F.sum, F.lit(1)),
         valid_to=Running(F.min, F.col(LOADED_AT), backwards=True, inclusive=False),
     )
