@@ -7,6 +7,7 @@ from veilhouse.llm.vectors import unit_rows
 
 _BISECTION_STEPS = 4
 _REFINEMENT_STEPS = 4
+_APPLICATIONS = 6
 _DEGREE = 24
 # How many numbers a step of the search may hold at once.
 _CELLS_AT_ONCE = 2**21
@@ -16,7 +17,7 @@ def balanced_centroids(points: np.ndarray, n_clusters: int, seed: int) -> np.nda
     """Up to ``n_clusters`` distinct centroids of unit vectors.
 
     The points are halved again and again, each time across the direction that parts them best.
-    A few steps of k-means then round the clusters off, which changes their sizes only a little.
+    A few steps of k-means, with equally many seats in every cluster, then round the clusters off.
     """
     random, centroids = np.random.default_rng(seed), []
     waiting = [(points, min(n_clusters, len(points)))]
@@ -33,11 +34,29 @@ def balanced_centroids(points: np.ndarray, n_clusters: int, seed: int) -> np.nda
 
     centroids = unit_rows(np.array(centroids))
     for _ in range(_REFINEMENT_STEPS):
-        parts = blocks(len(points), _CELLS_AT_ONCE // len(centroids))
-        nearest = np.concatenate([(points[part] @ centroids.T).argmax(axis=1) for part in parts])
-        sums = np.stack([np.bincount(nearest, column) for column in points.T], axis=1)
-        centroids = unit_rows(sums[np.unique(nearest)])
-    return centroids
+        clusters = _seated(points, centroids)
+        seated, clusters = points[clusters >= 0], clusters[clusters >= 0]
+        sums = np.stack([np.bincount(clusters, column) for column in seated.T], axis=1)
+        centroids = unit_rows(sums[np.unique(clusters)])
+    return np.unique(centroids, axis=0)
+
+
+def _seated(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Each point's nearest cluster that has a seat left for it, or -1 after a few refusals."""
+    clusters = np.full(len(points), -1)
+    seats = np.full(len(centroids), -(-len(points) // len(centroids)))
+    for _ in range(_APPLICATIONS):
+        waiting, vacant = np.flatnonzero(clusters < 0), np.flatnonzero(seats)
+        choices, nearness = np.empty(len(waiting), np.int64), np.empty(len(waiting))
+        for part in blocks(len(waiting), _CELLS_AT_ONCE // len(centroids)):
+            likeness = points[waiting[part]] @ centroids[vacant].T
+            choices[part], nearness[part] = vacant[likeness.argmax(axis=1)], likeness.max(axis=1)
+        order = np.lexsort([-nearness, choices])
+        waiting, choices = waiting[order], choices[order]
+        admitted = np.arange(len(choices)) - choices.searchsorted(choices) < seats[choices]
+        clusters[waiting[admitted]] = choices[admitted]
+        seats -= np.bincount(choices[admitted], minlength=len(seats))
+    return clusters
 
 
 class CentroidGraph:
