@@ -15,7 +15,8 @@ from veilhouse.llm.bpe import ByteBpe
 
 TRICKY = [
     *"' 's 't 're 've 'm 'll 'd 'S s re l the aaaa 1 22 ! ?! é 王 <|endoftext|> <|endof".split(),
-    *(" ", "  ", "\n", "\t", "\r\n", "\0", "\x1c", "\x85", "\xa0", "\N{IDEOGRAPHIC SPACE}", "text|>"),
+    *(" ", "  ", "\n", "\t", "\r\n", "\0", "\x1c", "\x85", "\xa0", "\N{IDEOGRAPHIC SPACE}"),
+    "text|>",
 ]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map("".join)
 

@@ -29,7 +29,7 @@ def shingles(text: str | None) -> set[tuple]:
 
 
 def similar(a: set, b: set, threshold: Fraction = Fraction(4, 5)) -> bool:
-    return bool(a) and len(a & b) >= threshold * len(a | b)
+    return bool(a) and len(a & b) >= threshold * (len(a) + len(b) - len(a & b))
 
 
 def corpus() -> list[tuple]:
@@ -64,14 +64,13 @@ def test_the_tree_prunes_unrelated_sets():
 
 
 @pytest.mark.parametrize(
-    ("odd_rows", "session"), [([], {}), (ODD_DOCS, AS_IF_LARGE | {"spark.veilhouse.blockLoad": "40"})]
+    ("odd_rows", "session"),
+    [([], {}), (ODD_DOCS, AS_IF_LARGE | {"spark.veilhouse.blockLoad": "40"})],
 )
 def test_classes_and_link_counts_equal_brute_force(spark, odd_rows, session):
     docs = corpus() + odd_rows
     ids, sets = [doc_id for doc_id, _ in docs], [shingles(text) for _, text in docs]
-    expected = classes_by_all_pairs(
-        ids, lambda a, b: len(sets[a]) < 2 * len(sets[b]) < 4 * len(sets[a]) and similar(sets[a], sets[b])
-    )
+    expected = classes_by_all_pairs(ids, lambda a, b: similar(sets[a], sets[b]))
     found = records(near_duplicates(with_clashes(session_with(spark, session), docs)))
     assert bag(found, "doc_id", "n_links", "component_id") == expected
     assert set(bag(found, "doc_id", "n_shingles")) == set(zip(ids, map(len, sets)))
@@ -81,7 +80,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = [*ODD_DOCS]
     kept.remove((904, "word "))
     kept.remove((905, "a row that comes twice"))
-    assert bag(drop_near_duplicates(with_clashes(spark, ODD_DOCS))) == bag(with_clashes(spark, kept))
+    assert bag(
+        drop_near_duplicates(with_clashes(spark, ODD_DOCS))
+    ) == bag(with_clashes(spark, kept))
 
 
 def test_an_empty_table_has_no_classes(spark):

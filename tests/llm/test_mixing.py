@@ -27,7 +27,9 @@ def test_excess_is_shared_anew_until_no_target_is_above_its_ceiling(spark, setti
 
 
 def test_copies_follow_the_rate_and_reruns_agree(spark):
-    docs = frame(spark, [(n, "a b c", "rare" if n % 5 == 0 else "hot") for n in range(9000)], SCHEMA)
+    docs = frame(
+        spark, [(n, "a b c", "rare" if n % 5 == 0 else "hot") for n in range(9000)], SCHEMA
+    )
     weights = {"rare": 1, "hot": 1}
     plan = records(plan_mix(docs, weights))
     assert set(bag(plan, "source", "copies")) == {("rare", 2), ("rare", 3), ("hot", 0), ("hot", 1)}
@@ -40,7 +42,9 @@ def test_copies_follow_the_rate_and_reruns_agree(spark):
 def test_odd_rows_and_sources(spark):
     docs = [(1, None, "a"), (None, "w " * 10**6, "a"), (2, "", "a"), (2, "", "a")]
     others = [(3, " ", "wordless"), (4, "w " * 10**6, "unnamed")]
-    mixed = mix_sources(with_clashes(spark, docs + others, SCHEMA), {"a": 1, "wordless": 5, None: 1})
+    mixed = mix_sources(
+        with_clashes(spark, docs + others, SCHEMA), {"a": 1, "wordless": 5, None: 1}
+    )
     assert bag(mixed) == bag(with_clashes(spark, docs * 2, SCHEMA))
 
 

@@ -20,7 +20,9 @@ def plain_spans(text: str) -> list[Span]:
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda hit, digits: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda hit, digits: max(map(int, hit.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda hit, digits: 14 <= len(digits) <= 19 and luhn(digits)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda hit, digits: 14 <= len(digits) <= 19 and luhn(digits)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda hit, digits: 10 <= len(digits) <= 15),
     }
     spans = [
@@ -32,7 +34,9 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
-PIECES = [" ", *"@ . - + ( a b.c x@y.z é 0 1 0255 256 1.2 4111 1111 4111111111111111 +1 5550100".split()]
+PIECES = [
+    " ", *"@ . - + ( a b.c x@y.z é 0 1 0255 256 1.2 4111 1111 4111111111111111 +1 5550100".split()
+]
 
 
 @settings(max_examples=1000, deadline=None)

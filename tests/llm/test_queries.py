@@ -41,7 +41,7 @@ def folder(data_root) -> Path:
 
 @pytest.fixture(scope="module")
 def result(spark, data_root, folder):
-    """Run the queries side by side. The classifier gets the larger sample, to have enough labels."""
+    """Run the queries side by side. The classifier needs the labels of the larger sample."""
 
     def run(query) -> list[dict]:
         data_dir = data_root / "sf0.1" if query is queries.toxicity_scores else folder
@@ -53,7 +53,9 @@ def result(spark, data_root, folder):
 
 
 def column(folder: Path, table: str, key: str, name: str) -> dict:
-    return dict(zip(*pq.read_table(folder / f"{table}.parquet", columns=[key, name]).to_pydict().values()))
+    return dict(
+        zip(*pq.read_table(folder / f"{table}.parquet", columns=[key, name]).to_pydict().values())
+    )
 
 
 def sha256(data: bytes) -> str:

@@ -52,7 +52,9 @@ def test_classes_and_link_counts_equal_brute_force(spark, session):
     linked = np.pad(units @ units.T >= 0.9, (0, len(ODD_VECTORS)))
     rows = [*zip(ids, matrix.tolist()), *ODD_VECTORS]
     expected = classes_by_all_pairs([row[0] for row in rows], lambda a, b: linked[a, b])
-    found = records(near_duplicate_vectors(with_clashes(session_with(spark, session), rows, VECTORS)))
+    found = records(
+        near_duplicate_vectors(with_clashes(session_with(spark, session), rows, VECTORS))
+    )
     assert bag(found, "vec_id", "n_links", "component_id") == expected
     assert sum(row["is_first"] for row in found) == len({row[2] for row in expected})
     assert {row["key"] for row in found} == {"x"}

@@ -41,7 +41,9 @@ def test_every_page_makes_the_round_trip(archive):
     responses = {2: LONG, 6: SHORT, 7: SHORT, 8: "", 9: "", 10: NESTED, 11: HUGE}
     expected = [(page, "response", None, html.encode()) for page, html in responses.items()]
     expected += [(page, "revisit", 2, LONG.encode()) for page in (2, 5, None)]
-    assert bag(found, "page_id", "record_type", "refers_to", "payload") == dict.fromkeys(expected, 1)
+    assert bag(
+        found, "page_id", "record_type", "refers_to", "payload"
+    ) == dict.fromkeys(expected, 1)
 
 
 def test_the_index_points_at_records_that_any_gzip_reader_can_open(archive):

@@ -1,4 +1,4 @@
-"""Small NumPy helpers for ragged arrays: flat values, and offsets that mark where each row starts."""
+"""NumPy helpers for ragged arrays: flat values, and offsets that mark where each row starts."""
 
 from collections.abc import Iterator
 

@@ -151,7 +151,9 @@ class ByteBpe:
             ranks = ranks[others[:, :-1]].reshape(len(rows), length - 2)
             for pair in (best - 1, best):
                 row = rows[(pair >= 0) & (pair < length - 2)]
-                ranks[row, pair[row]] = self._ranks(table[row, pair[row]], table[row, pair[row] + 1])
+                ranks[row, pair[row]] = self._ranks(
+                    table[row, pair[row]], table[row, pair[row] + 1]
+                )
         return [*done, (numbers, table)]
 
     def _merge_long(self, symbols: np.ndarray) -> list[int]:

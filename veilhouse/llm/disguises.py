@@ -110,7 +110,9 @@ def _transducer(cue: str, pattern: str, output: Callable[[re.Match], str]) -> Tr
 
 
 # Soft hyphens, combining accents, zero-width and direction marks, keycaps and variation selectors.
-_INVISIBLE = r"[\u00ad\u0300-\u036f\u200b-\u200f\u202a-\u202e\u2060-\u2064\u20e3\ufe00-\ufe0f\ufeff]"
+_INVISIBLE = (
+    r"[\u00ad\u0300-\u036f\u200b-\u200f\u202a-\u202e\u2060-\u2064\u20e3\ufe00-\ufe0f\ufeff]"
+)
 _LIGATURE = r"[\ufb00-\ufb06]"
 _DIGIT = "|".join(_DIGIT_WORDS)
 _NEXT_DIGIT = rf"(?:(?:double|triple) )?(?:{_DIGIT})\b"
@@ -141,7 +143,7 @@ _CHAIN = (
 
 
 def normalise(text: str) -> Normalised:
-    """Fold case, accents and homoglyphs; drop invisible marks; write out spelled digits and signs."""
+    """Fold case, accents and homoglyphs; drop invisible marks; undo spelled digits and signs."""
     text, stages = text.translate(_PLAIN_CHARACTERS), []
     for transducer in _CHAIN:
         text, edits = transducer.apply(text)

@@ -75,9 +75,10 @@ def repeated_fingerprints(texts: DataFrame, method: Fingerprinting, n_expected:
     n_buckets = max(4 * n_tasks, n_expected // _BUCKET_SIZE)
     frequent = _frequent(texts, method, n_expected)
     packs = ", ".join(f"{name} binary" for name in ("mark", "key", *method.details))
+    deal = partial(_deal, method, frequent, n_buckets)
     details = "".join(f"{name} int, " for name in method.details)
     return (
-        texts.mapInArrow(partial(_deal, method, frequent, n_buckets), f"bucket long, n long, {packs}")
+        texts.mapInArrow(deal, f"bucket long, n long, {packs}")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_match, method, frequent), f"key long, {details}count long, home long")
@@ -88,7 +89,8 @@ def _frequent(texts: DataFrame, method: Fingerprinting, n_expected: int) -> pa.T
     """``mark``, ``count`` and ``home`` of the fingerprints that a sample shows to be hot keys."""
     threshold = HOT_KEY_ROWS.of(texts.sparkSession)
     if n_expected < 8 * threshold:
-        return pa.schema({"mark": pa.int32(), "count": pa.int64(), "home": pa.int64()}).empty_table()
+        columns = {"mark": pa.int32(), "count": pa.int64(), "home": pa.int64()}
+        return pa.schema(columns).empty_table()
 
     def sightings(batches: Batches) -> Iterator[pa.RecordBatch]:
         for found in method.occurrences(batches):
@@ -138,7 +140,9 @@ def _deal(
         yield packed(held)
 
 
-def _match(method: Fingerprinting, frequent: pa.Table, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _match(
+    method: Fingerprinting, frequent: pa.Table, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     types = {"key": np.int64, **dict.fromkeys(method.details, np.int32)}
     for bucket, _ in whole_groups(batches, ["bucket"], "n", budget=0):
         marks, order = _order_by(bytes_of(bucket["mark"])[0].view(np.int32))

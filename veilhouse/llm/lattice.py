@@ -56,7 +56,13 @@ class LatticeHash:
     """
 
     def __init__(
-        self, dimension: int, n_vectors: int, threshold: float, recall: float, probes: int, seed: int
+        self,
+        dimension: int,
+        n_vectors: int,
+        threshold: float,
+        recall: float,
+        probes: int,
+        seed: int,
     ):
         random = np.random.default_rng(seed)
         n_cells = max(n_vectors, _CELLS_PER_BLOCK) * probes**2 / _STRANGERS_PER_TABLE

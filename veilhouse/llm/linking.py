@@ -49,8 +49,10 @@ class Likeness(NamedTuple):
 
 
 def exact_copies(digests: DataFrame) -> DataFrame:
-    """Add to rows with a ``key`` and a ``digest`` their first copy, ``node``, and its ``weight``."""
-    classes = digests.groupBy("digest").agg(F.min("key").alias("node"), F.count("*").alias("weight"))
+    """Add to rows of ``key`` and ``digest`` their first copy, ``node``, and its ``weight``."""
+    classes = digests.groupBy("digest").agg(
+        F.min("key").alias("node"), F.count("*").alias("weight")
+    )
     copies = join_summary(digests, classes.where("weight > 1"), ["digest"], "weight", "left")
     alone = {"node": F.coalesce("node", "key"), "weight": F.coalesce("weight", F.lit(1))}
     return copies.withColumns(alone).drop("digest")
@@ -99,7 +101,7 @@ def link_classes(
 
 
 def class_columns() -> dict[str, Column]:
-    """The results of `link_classes`, once attached to all rows; a row without links stands alone."""
+    """The results of `link_classes`, once attached to all rows. An unlinked row stands alone."""
     return {
         "n_links": F.coalesce("n_links", F.lit(0)),
         "component_id": F.coalesce("component_id", "id"),

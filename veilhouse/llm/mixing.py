@@ -38,7 +38,8 @@ def plan_mix(
     the fraction. That draw is a hash of ``seed``, id and text, so reruns and repeated rows agree.
     A source without words has the rate 0.
     """
-    rows = _with_copies(docs, weights, budget, max_rate, seed, id_column, text_column, source_column)
+    names = id_column, text_column, source_column
+    rows = _with_copies(docs, weights, budget, max_rate, seed, *names)
     results = "size", "source_size", "target", "rate", "copies"
     return unpacked(rows, **{name: F.col(name) for name in results})
 
@@ -54,7 +55,8 @@ def mix_sources(
     source_column: str = "source",
 ) -> DataFrame:
     """Each row, unchanged, as many times as `plan_mix` gives it copies."""
-    rows = _with_copies(docs, weights, budget, max_rate, seed, id_column, text_column, source_column)
+    names = id_column, text_column, source_column
+    rows = _with_copies(docs, weights, budget, max_rate, seed, *names)
     return unpacked(rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
@@ -76,7 +78,9 @@ def _with_copies(
     rows = packed(docs, source=source, size=word_count(F.col(text_column)), draw=draw)
 
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _weighted(sizes, weights).withColumn("ceiling", F.col("source_size") * float(max_rate))
+    sources = _weighted(sizes, weights).withColumn(
+        "ceiling", F.col("source_size") * float(max_rate)
+    )
     share = F.col("weight") * _words_per_weight(sources, budget)
     rates = sources.select(
         "source",

@@ -86,7 +86,9 @@ class PostingIndex:
         dimension, n_vectors, longest = survey(vectors, F.col(vector_column))
         rows = _usable(vectors, id_column, vector_column, dimension)
         n_lists = min(settings.max_lists, math.ceil(2 * math.sqrt(n_vectors)))
-        n_sampled = min(n_lists * settings.sample_per_list, settings.max_sample_numbers // dimension)
+        n_sampled = min(
+            n_lists * settings.sample_per_list, settings.max_sample_numbers // dimension
+        )
         sample = _sample(rows, n_sampled, settings.seed, n_vectors)
         points = _lifted(sample["vector"], longest) if len(sample) else np.eye(1, dimension + 1)
         graph = CentroidGraph(balanced_centroids(points, max(1, n_lists), settings.seed))
@@ -96,15 +98,18 @@ class PostingIndex:
         postings = materialize(rows.withColumn("lists", lists), "postings")
         sizes = np.zeros((2, len(graph.centroids)), np.int64)
         entries = postings.select(F.posexplode("lists").alias("choice", "list")).groupBy("list")
-        for number, *counts in entries.agg(F.count("*"), F.count_if(F.col("choice") == 0)).collect():
+        is_nearest = F.col("choice") == 0
+        for number, *counts in entries.agg(F.count("*"), F.count_if(is_nearest)).collect():
             sizes[:, number] = counts
         return cls(postings, graph, *sizes, settings, id_column, vector_column)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.97, n_sampled: int = 256
     ) -> Reach:
-        """The least reach at which ``n_sampled`` of the queries find this share of their true ``k``."""
-        sample = _sample(self._queries(queries).dropDuplicates(["id"]), n_sampled, self.settings.seed)
+        """The least reach at which ``n_sampled`` queries find this share of their true ``k``."""
+        sample = _sample(
+            self._queries(queries).dropDuplicates(["id"]), n_sampled, self.settings.seed
+        )
         if not len(sample):
             return Reach(k + 1, 1.0)
         scan = partial(_scan_all, sample, k, self.settings.block_size)
@@ -232,7 +237,9 @@ def _best(asking: pa.Table, held: pa.Table, k: int, block_size: int) -> pa.Table
             scores = queries[part] @ vectors.T
             scores[query_ids[part, None] == ids] = -np.inf
             kth = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-            rows, columns = np.nonzero((scores >= (kth - errors[part])[:, None]) & (scores > -np.inf))
+            rows, columns = np.nonzero(
+                (scores >= (kth - errors[part])[:, None]) & (scores > -np.inf)
+            )
             # A matrix product rounds by position; these sums are the same wherever a pair meets.
             exact = np.empty(len(rows))
             for pairs in blocks(len(rows), block_size):

@@ -93,7 +93,7 @@ def _grams(length: int) -> list[int]:
 
 
 def _shared_passages(rows: DataFrame, length: int) -> DataFrame:
-    """``key``, ``home`` and window starts ``[start, stop)`` of all that may be a repeat or repeated."""
+    """``key``, ``home`` and window starts ``[start, stop)`` of all that may occur twice."""
     gram = _grams(length)[0]
     n_bytes = rows.agg(F.sum(F.length("value"))).collect()[0][0] or 0
     method = Fingerprinting(partial(stretches, window=length, gram=gram), _home, ("start", "stop"))

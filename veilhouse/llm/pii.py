@@ -25,7 +25,9 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+_SPAN_FIELDS = {
+    "kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()
+}
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 
 

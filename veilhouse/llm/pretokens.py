@@ -53,7 +53,7 @@ class PatternSplitter:
 
 
 def _kinds_of(points: range | list[int]) -> list[int]:
-    """Ask the library what each character runs on from, as its Unicode version is the one to match."""
+    """Ask the library what each character runs on from, so as to match its Unicode version."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
     samples = {_LETTER: "a", _NUMBER: "1", _SIGN: "!"}
     return [

@@ -46,7 +46,7 @@ class Gru:
         return [weights[name] for name in self.shapes]
 
     def initialise(self, weights: Weights, random: np.random.Generator, memory: float) -> None:
-        """Draw the layer's weights. The larger ``memory``, the longer its slowest units remember."""
+        """Draw the weights. The larger ``memory``, the longer the slowest units remember."""
         from_input, from_state, bias = self._parts(weights)
         for matrix in (from_input, from_state):
             matrix[...] = random.normal(0, 0.5 / math.sqrt(matrix.shape[1]), matrix.shape)

@@ -45,7 +45,7 @@ class Level(NamedTuple):
 
 
 def reaches(overlap, sizes, threshold: Fraction):
-    """Whether two sets with this ``overlap`` and sum of ``sizes`` are similar enough, in integers."""
+    """Whether two sets with this ``overlap`` and sum of ``sizes`` are similar enough."""
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
 

@@ -33,7 +33,7 @@ class _Visit(NamedTuple):
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The positions of ``data``, string by string, in the order of the suffixes that start there."""
+    """The positions of ``data``, string by string, in the order of their suffixes."""
     n_strings = len(offsets) - 1
     # Each string is closed by a symbol below all bytes.
     symbols = np.insert(data.astype(np.int64) + 1, offsets[1:], 0)
@@ -49,7 +49,9 @@ def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.delete(order - strings, bounds[:-1])
 
 
-def _lyndon_groups(symbols: np.ndarray, strings: np.ndarray, bounds: np.ndarray) -> Iterator[_Visit]:
+def _lyndon_groups(
+    symbols: np.ndarray, strings: np.ndarray, bounds: np.ndarray
+) -> Iterator[_Visit]:
     """Visit the groups of all strings in descending order. A group is named by its first slot."""
     n = len(symbols)
     by_symbol = (strings * 257 + symbols) * n + np.arange(n)

@@ -50,7 +50,9 @@ def near_duplicate_vectors(
 
     lattice = LatticeHash(dimension, n_vectors, threshold, recall, probes, seed)
     cells = computed(vector, partial(_cell_lists, lattice), "array<long>")
-    memberships = copies.where("key = node").select("key", "weight", F.explode(cells).alias("group"))
+    memberships = copies.where("key = node").select(
+        "key", "weight", F.explode(cells).alias("group")
+    )
     half_angle = math.acos(threshold) / 2
     likeness = Likeness(
         features=lambda value: value,

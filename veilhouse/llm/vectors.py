@@ -19,7 +19,7 @@ def is_usable(vector: Column, dimension: int | None = None) -> Column:
 
 
 def survey(rows: DataFrame, vector: Column) -> tuple[int, int, float]:
-    """The commonest dimension of the usable vectors, and the number and greatest length of those."""
+    """The commonest dimension of usable vectors, and the number and greatest length of those."""
     found = (
         rows.where(is_usable(vector))
         .groupBy(F.size(vector).alias("dimension"))

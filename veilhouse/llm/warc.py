@@ -85,7 +85,9 @@ class WebArchive:
         rows = keyed(needed, "id", payload).select("key", "id", "row.url", "value")
 
         sized = rows.where(F.length("value") >= min_revisit_bytes)
-        digests = materialize(sized.select("key", "url", F.unhex(F.sha2("value", 256)).alias("sum")))
+        digests = materialize(
+            sized.select("key", "url", F.unhex(F.sha2("value", 256)).alias("sum"))
+        )
         originals = digests.groupBy("sum").agg(
             F.min("key").alias("original_key"),
             F.min_by("url", "key").alias("original_url"),
@@ -114,7 +116,9 @@ class WebArchive:
         Ranges up to ``max_gap`` bytes apart are fetched together. Every column comes from the
         record itself, and a revisit's ``payload`` is null. A damaged record is an error.
         """
-        ranges = (self.index() if entries is None else entries).select("archive", "offset", "length")
+        ranges = (
+            self.index() if entries is None else entries
+        ).select("archive", "offset", "length")
         # A stated number keeps Spark from merging partitions that only look small.
         n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (

@@ -65,7 +65,7 @@ class WordNetwork:
         return np.array([scores[cell].sum(dtype=np.float64) for cell in cells])
 
     def learn(self, symbols: np.ndarray, window: int, optimiser: Adam, rate: float) -> None:
-        """Pass once over ``symbols``, carrying the state on but cutting gradients at each window."""
+        """Pass once over ``symbols``, carrying the state on but cutting gradients per window."""
         n_lanes = int(np.clip(len(symbols) // (window * _MIN_UPDATES), 1, _MAX_LANES))
         grid = np.resize(symbols, (n_lanes, -(-len(symbols) // n_lanes))).T.copy()
         # Fewer lanes give noisier gradients, which call for shorter steps.
@@ -123,7 +123,7 @@ class WordNetwork:
 def _softmax(
     matrix: np.ndarray, features: np.ndarray, wanted: np.ndarray, with_errors: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each ``wanted`` row, and the gradient of its negation by the logits."""
+    """The log-probability of each ``wanted`` row, and the loss's gradient by the logits."""
     logits, cells = matrix @ features.T, (wanted, np.arange(len(wanted)))
     logits -= logits.max(axis=0)
     chosen = logits[cells]
