@@ -18,13 +18,14 @@ HARD_TEXTS = ['"', 'a "b", c', "\\", '\\"', "a\n\nb\n", "a\r\nb", "a\rb", " ", "
 HARD_TEXTS += ["\0", "\ufeff", "\u2028", '""', "\\N"]
 
 
-def test_values_survive_an_export(spark, tmp_path):
+@pytest.mark.parametrize(("export", "n_files"), [(write_csv_parts, 3), (write_csv_file, 1)])
+def test_values_survive_an_export(spark, tmp_path, export, n_files):
     session = session_with(spark, UNUSUAL_SESSION)
     rows = [review(text, review_content=text + "\U0001f600" + text) for text in HARD_TEXTS]
     rows += [review(None, review_rating=None, review_date=at("1500-03-01 01:02:03.000456"))]
-    write_csv_parts(stored_frame(session, *rows).repartition(3), str(tmp_path))
+    export(stored_frame(session, *rows).repartition(3), str(tmp_path))
 
-    assert len(data_files(tmp_path, "csv")) == 3
+    assert len(data_files(tmp_path, "csv")) == n_files
     assert bag(read_export(session, str(tmp_path), REVIEWS.stored_schema)) == bag(rows)
     assert bag(exported(tmp_path), "review_content") == bag(rows, "review_content")
 
@@ -42,11 +43,13 @@ def test_no_rows_give_the_header_alone(spark, tmp_path):
     assert part.read_text() == ",".join(REVIEWS.stored_schema.names) + "\n"
 
 
-def test_an_export_too_large_for_one_task_is_written_whole_in_parts(spark, tmp_path):
-    session = session_with(spark, {"spark.veilhouse.singleFileRows": "10"})
-    write_csv_file(session.range(11, numPartitions=2), str(tmp_path))
-    assert len(data_files(tmp_path, "csv")) == 2
-    assert len(exported(tmp_path)) == 11
+def test_one_file_stays_one_file_whatever_the_session_would_split(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxRecordsPerFile": "10"})
+    write_csv_file(session.range(5_000_001, numPartitions=4), str(tmp_path))
+    (part,) = data_files(tmp_path, "*")
+    lines = part.read_bytes()
+    assert part.suffix == ".csv" and lines.startswith(b"id\n")
+    assert (lines.count(b"id"), lines.count(b"\n")) == (1, 5_000_002)
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])

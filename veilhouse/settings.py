@@ -20,6 +20,3 @@ HOT_KEY_ROWS = Setting("spark.veilhouse.hotKeyRows", 100_000)
 
 # The largest measured size at which the smaller side of a lookup is broadcast.
 BROADCAST_BYTES = Setting("spark.veilhouse.broadcastBytes", 64 * 1024 * 1024)
-
-# The largest export that one task may write as a single file.
-SINGLE_FILE_ROWS = Setting("spark.veilhouse.singleFileRows", 5_000_000)

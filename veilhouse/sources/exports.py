@@ -1,15 +1,13 @@
 """CSV exports. An export is a folder of part files, each with a header."""
 
-import logging
 import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilhouse.settings import SINGLE_FILE_ROWS
 from veilhouse.sources import files
-
-log = logging.getLogger(__name__)
+from veilhouse.sources.parquet import no_rows
 
 # RFC 4180 with nothing trimmed or rounded, so that values read back as they were written.
 _DIALECT = {
@@ -23,7 +21,9 @@ _DIALECT = {
 }
 
 _ROLE = "role_name"
-_EXPORT_ENTRY = re.compile(rf"part-.*\.csv|{_ROLE}=.*|_SUCCESS|_temporary|\..*\.crc")
+_EXPORT_ENTRY = re.compile(
+    rf"part-.*\.csv|part-00000-.*-c000\.txt|{_ROLE}=.*|_SUCCESS|_temporary|\..*\.crc"
+)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -43,19 +43,22 @@ def write_csv_parts(rows: DataFrame, path: str) -> None:
     _replacing(rows, path).csv(path)
 
 
-def write_csv_file(rows: DataFrame, path: str, n_rows: int | None = None) -> None:
-    """Export ``rows`` as one file, which is the header alone if there are none.
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Export ``rows``, however many, as one file; it is the header alone if there are none.
 
-    Only the last step runs in one task; scanning and masking stay parallel. An export of more
-    than ``spark.veilhouse.singleFileRows`` rows is written in parts instead. Pass ``n_rows`` if
-    it is known, to save counting.
+    Scanning, masking and formatting run in parallel. The last task only copies finished lines.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    if n_rows <= SINGLE_FILE_ROWS.of(rows.sparkSession):
-        rows = rows.repartition(1)
+    spark, options = rows.sparkSession, {**_DIALECT, "header": "false"}
+    header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
+    lines = rows.select(F.to_csv(F.struct("*"), options).alias("line")).repartition(1)
+    text = F.concat_ws("\n", F.when(F.monotonically_increasing_id() == 0, header), "line")
+    _replacing(lines.select(text), path).option("maxRecordsPerFile", 0).text(path)
+
+    (part,) = (name for name in files.names_in(spark, path) if name.startswith("part-"))
+    if files.size(spark, f"{path}/{part}"):
+        files.move(spark, f"{path}/{part}", f"{path}/{part.removesuffix('.txt')}.csv")
     else:
-        log.warning("%d rows are too many for one file; writing %s in parts", n_rows, path)
-    write_csv_parts(rows, path)
+        write_csv_parts(no_rows(spark, rows.schema), path)
 
 
 def write_role_folders(rows: DataFrame, path: str) -> None:

@@ -1,8 +1,14 @@
 """File operations on whatever file system Spark resolves a path to (local, HDFS, object store)."""
 
+import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_CONCURRENT_RENAMES = 16
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it is missing."""
     system, location = locate(spark, folder)
@@ -28,6 +39,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def folders_holding(spark: SparkSession, parent: str, name: str) -> set[str]:
+    """The names of the folders in ``parent`` that have an entry called ``name``."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
+    system, pattern = locate(spark, f"{literal}/*/{name}")
+    return {entry.getPath().getParent().getName() for entry in system.globStatus(pattern) or ()}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.mkdirs(location)
@@ -55,12 +73,23 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Nothing at ``target`` is ever replaced."""
-    system, location = locate(spark, source)
-    destination = _hadoop_path(spark, target)
-    if system.exists(destination):
-        raise FileExistsError(target)
-    if not system.rename(location, destination):
-        raise OSError(f"could not move {source} to {target}")
+    move_all(spark, {source: target})
+
+
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """`move` each source to its target, many at a time. All lie on one file system."""
+    if targets:
+        system, _ = locate(spark, next(iter(targets)))
+        paths = [[_hadoop_path(spark, path) for path in pair] for pair in targets.items()]
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(lambda pair: _rename(system, *pair), paths))
+
+
+def _rename(system, source, target) -> None:
+    if system.exists(target):
+        raise FileExistsError(target.toString())
+    if not system.rename(source, target):
+        raise OSError(f"could not move {source.toString()} to {target.toString()}")
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:

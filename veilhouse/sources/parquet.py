@@ -57,11 +57,14 @@ def append_once(
 
 def publish(spark: SparkSession, staging: str, path: str) -> None:
     """Move the data files and partition folders of ``staging`` into ``path``."""
-    present = set(files.names_in(spark, path))
+    files.move_all(spark, _moves(spark, staging, path))
+
+
+def _moves(spark: SparkSession, staging: str, path: str) -> dict[str, str]:
+    present, targets = set(files.names_in(spark, path)), {}
     for name in files.names_in(spark, staging):
-        if name.startswith(("_", ".")):
-            continue
         if "=" in name and name in present:
-            publish(spark, f"{staging}/{name}", f"{path}/{name}")
-        else:
-            files.move(spark, f"{staging}/{name}", f"{path}/{name}")
+            targets |= _moves(spark, f"{staging}/{name}", f"{path}/{name}")
+        elif not name.startswith(("_", ".")):
+            targets[f"{staging}/{name}"] = f"{path}/{name}"
+    return targets
