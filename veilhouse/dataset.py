@@ -6,7 +6,7 @@ staged     raw with its fields typed
 stored     staged plus the UTC day of the load, which partitions the table
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -24,14 +24,23 @@ DAY = "ingestion_date"
 # row, it cannot disagree with it. Only jobs that mask or rewrite rows read it.
 MASKED_AT_REST = "masked_at_rest"
 
+# What such rows keep, just as hidden, of their clear values: a hash of the canonical email address,
+# by which erasure finds them, and one of all delivered values, which tells versions from copies.
+ADDRESS_HASH = "address_hash"
+VERSION_HASH = "version_hash"
+
 
 @dataclass(frozen=True)
 class Field:
-    """One delivered field: its name in CSV headers, its column name and its stored type."""
+    """One delivered field: its name in CSV headers, its column name and its stored type.
+
+    A ``lenient`` timestamp may also lack its seconds or have a fraction of one.
+    """
 
     header: str
     name: str
     type: DataType = StringType()
+    lenient: bool = False
 
 
 @dataclass(frozen=True)
@@ -47,6 +56,11 @@ class Dataset:
     written_at: str
     filters: tuple[str, ...] = ()
 
+    def with_lenient_times(self) -> "Dataset":
+        """The same dataset with every timestamp field ``lenient``."""
+        fields = (replace(f, lenient=isinstance(f.type, TimestampType)) for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
     @property
     def headers(self) -> list[str]:
         return [field.header for field in self.fields]

@@ -12,6 +12,10 @@ _INSTANT = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})?)?"
 )
+_LENIENT_INSTANT = (
+    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?)?"
+)
 
 
 def parse_integer(text: Column) -> Column:
@@ -36,7 +40,20 @@ def parse_instant(text: Column) -> Column:
     return F.when(matches(trimmed, _INSTANT), zoned.try_cast(TimestampType()))
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
+def parse_lenient_instant(text: Column) -> Column:
+    """Like `parse_instant`, but seconds may be missing or have a fraction, cut to six digits."""
+    trimmed = F.trim(text)
+    completion = (
+        F.when(F.octet_length(trimmed) == len("yyyy-MM-dd"), "T00:00:00Z")
+        .when(F.octet_length(trimmed) == len("yyyy-MM-dd HH:mm"), ":00Z")
+        .when(trimmed.rlike(r"\A.{19}[.0-9]*+\z"), "Z")
+        .otherwise("")
+    )
+    zoned = F.concat(trimmed, completion)
+    return F.when(matches(trimmed, _LENIENT_INSTANT), zoned.try_cast(TimestampType()))
+
+
+def parse_as(text: Column, data_type: DataType, lenient: bool = False) -> Column:
     """Type ``text`` the way a stored column of ``data_type`` is typed."""
     match data_type:
         case StringType():
@@ -44,6 +61,6 @@ def parse_as(text: Column, data_type: DataType) -> Column:
         case IntegerType():
             return parse_whole_part(text)
         case TimestampType():
-            return parse_instant(text)
+            return parse_lenient_instant(text) if lenient else parse_instant(text)
         case _:
             return text.try_cast(data_type)

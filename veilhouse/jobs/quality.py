@@ -27,7 +27,7 @@ def validate_batch(store: Store, raw: DataFrame, passed_path: str) -> DataFrame:
     quarantine. Returns all rows with their ``failed_rules``.
     """
     store.require_outside(passed_path)
-    checked = label_failures(with_day(raw), store.rules)
+    checked = label_failures(with_day(raw), store.rules.following(store.dataset))
     labelled, days = materialize_measuring(checked, F.collect_set(DAY))
     valid, rejected = split_valid(labelled)
     passed = DayTable(store.spark, passed_path, valid.schema)

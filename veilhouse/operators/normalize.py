@@ -18,9 +18,8 @@ def rename_headers(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def apply_types(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Give fields that are still text their declared types. No row is lost; junk becomes null."""
     text = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
-    return rows.withColumns(
-        {f.name: parse_as(F.col(f.name), f.type) for f in dataset.fields if f.name in text}
-    )
+    fields = [field for field in dataset.fields if field.name in text]
+    return rows.withColumns({f.name: parse_as(F.col(f.name), f.type, f.lenient) for f in fields})
 
 
 def normalize(rows: DataFrame, dataset: Dataset) -> DataFrame:

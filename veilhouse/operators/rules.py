@@ -9,7 +9,6 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,9 +21,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from veilhouse.dataset import Dataset
 from veilhouse.functions.logic import any_of
-from veilhouse.functions.parsing import parse_instant, parse_integer
-from veilhouse.functions.text import anchored, matches
+from veilhouse.functions.parsing import parse_as, parse_integer
+from veilhouse.functions.patterns import match_test
 from veilhouse.functions.times import utc_day
 from veilhouse.sources import files
 
@@ -43,18 +43,23 @@ class Rule:
     type            the value is an ``"integer"`` or a ``"date"``
     allowed_values  the value is in a list of texts or, if it is an integer, of integers
     max_date        the value, if it is a date, is not after ``"today"``
-    regex           the whole value matches a Java pattern
+    regex           the whole value matches a pattern; see `match_test`
     min_length      the value has at least this many code points
+
+    The two rules on dates read them as a `Field` does that is, or is not, ``lenient``.
     """
 
     name: str
     kind: str
     columns: tuple[str, ...]
     argument: object = None
+    lenient: bool = False
 
     @classmethod
     def from_text(cls, name: str, kind: str, column: str, argument: str | None) -> "Rule":
         """A rule as a table holds it, with a count or a list of integers written as text."""
+        if kind == "primary_key":
+            raise RuleError(f"rule {name}: a key belongs to a rule set and is no rule of a column")
         number = r" *[+-]?[0-9]{1,18} *"
         if kind == "min_length" and re.fullmatch(number, argument or ""):
             return cls(name, kind, (column,), int(argument))
@@ -92,8 +97,9 @@ class Rule:
                 return self._integer(value, data_type).isin(values)
             case "max_date", "today":
                 return self._day(value, data_type) <= today
-            case "regex", str(pattern) if _compiles(pattern) and _compiles(anchored(pattern)):
-                return matches(value.cast("string"), pattern)
+            case "regex", str(pattern):
+                if (test := match_test(value.cast("string"), pattern)) is not None:
+                    return test
             case "min_length", int(length) if length >= 0:
                 return F.length(value.cast("string")) >= length
         raise RuleError(f"rule {self.name}: there is no check {self.kind}({self.argument!r})")
@@ -109,7 +115,7 @@ class Rule:
     def _day(self, value: Column, data_type: DataType) -> Column:
         match data_type:
             case StringType():
-                return utc_day(parse_instant(value))
+                return utc_day(parse_as(value, TimestampType(), self.lenient))
             case TimestampType():
                 return utc_day(value)
             case DateType() | TimestampNTZType():
@@ -117,15 +123,6 @@ class Rule:
         raise RuleError(f"rule {self.name}: a {data_type.simpleString()} is not a date")
 
 
-def _compiles(pattern: str) -> bool:
-    """Whether Java, whose patterns differ from Python's, accepts ``pattern``."""
-    try:
-        getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile(pattern)
-    except IllegalArgumentException:
-        return False
-    return True
-
-
 @dataclass(frozen=True)
 class RuleSet:
     """Rules in the order in which failures are reported. Without rules, every row is valid."""
@@ -160,6 +157,12 @@ class RuleSet:
         """Read a rule set from a JSON file on any file system that Spark can reach."""
         return cls.from_document(json.loads(files.read_text(spark, path)))
 
+    def following(self, dataset: Dataset) -> "RuleSet":
+        """The same rules, accepting dates in the spellings that ``dataset`` can type."""
+        lenient = {(field.name,) for field in dataset.fields if field.lenient}
+        rules = (replace(rule, lenient=rule.columns in lenient) for rule in self.rules)
+        return replace(self, rules=tuple(rules))
+
     def allowing_versions(self) -> "RuleSet":
         """The rules for a load, in which a repeated key is another version and not a fault."""
         return replace(

@@ -6,8 +6,8 @@ MAX_CONFIG_ROWS = 10_000
 
 
 def config_rows(table: DataFrame) -> list[Row]:
-    """All rows of a configuration table. One that is too large to be configuration is refused."""
-    rows = table.take(MAX_CONFIG_ROWS + 1)
+    """The distinct rows of a table. One that has too many to be configuration is refused."""
+    rows = table.coalesce(1).distinct().take(MAX_CONFIG_ROWS + 1)
     if len(rows) > MAX_CONFIG_ROWS:
         raise ValueError(f"a table of {table.columns} may have at most {MAX_CONFIG_ROWS} rows")
     return rows
