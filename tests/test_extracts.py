@@ -176,3 +176,10 @@ def test_no_answer_mixes_the_table_before_and_after_a_refresh(spark, tmp_path):
         (1, "old", "[REDACTED]"): 2,
         (3, "new", "Ada Quill"): 2,
     }
+
+
+def test_an_extract_leaves_no_copy_of_its_answer_in_scratch_space(spark, filled, tmp_path):
+    scratch = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(scratch.iterdir())
+    extract(filled, "legal", str(tmp_path), reviewer_id="u1")
+    assert set(scratch.iterdir()) == before

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampType
 
 from tests.support import (
@@ -130,3 +131,38 @@ def test_a_backfill_resumes_where_it_crashed(spark, store):
     assert bag(store.rows()) == bag(expected)
     assert data_files(store.table.folder(days[0])) == complete_files
     assert backfill(store, raw) == []
+
+
+def test_a_load_reads_its_input_once(spark, store):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda value: reads.add(1) or value).asNondeterministic()
+    load_batch(store, raw_frame(spark, *BATCH).withColumn("review_id", counting("review_id")))
+    assert reads.value == len(BATCH)
+
+
+@pytest.mark.parametrize(("single_file", "n_files"), [(True, 1), (False, 3)])
+def test_only_the_caller_chooses_between_one_file_and_parts(
+    spark, store, tmp_path, single_file, n_files
+):
+    raw = raw_frame(spark, *[raw_review(last_updated=at(f"2025-03-{day}")) for day in (10, 11, 12)])
+    ingest(store, raw, str(tmp_path / "out"), single_file=single_file)
+    assert len(data_files(tmp_path / "out", "csv")) == n_files
+    assert len(exported(tmp_path / "out")) == 3
+
+
+def test_typing_and_date_rules_accept_more_spellings_only_on_request(spark, store):
+    read = {
+        "2024-03-05T10:00:00.123Z": at("2024-03-05 10:00:00.123"),
+        "2024-03-05 10:00:00.999999999+0130": at("2024-03-05 08:30:00.999999"),
+        " 2024-03-05 10:00 ": at("2024-03-05 10:00"),
+    }
+    refused = dict.fromkeys(
+        ["2024-03-05 10:00Z", "2024-03-05 25:00", "2024-03-05 10:00:00."], "date_type"
+    )
+    refused["2025-03-11 00:00"] = "date_max"
+    raw = raw_frame(spark, *[raw_review(text, review_date=text) for text in read | refused])
+    assert load_batch(store, raw).rows_stored == 0
+
+    load_batch(replace(store, dataset=store.dataset.with_lenient_times()), raw)
+    assert dict(tuples(store.rows(), "review_id", "review_date")) == read
+    assert dict(tuples(store.quarantine.read(), "review_id", "failed_rules")) == refused

@@ -8,6 +8,7 @@ from pyspark import SparkContext
 from tests.support import AS_IF_LARGE, plan_of, session_with
 from veilhouse import extract
 from veilhouse.concurrency import evened_out
+from veilhouse.operators import versions
 from veilhouse.plans import insights, loading, privacy, quality, upkeep
 from veilhouse.plans.tables import source_store
 
@@ -28,7 +29,7 @@ def test_an_extract_filters_in_the_scan_and_reads_no_redacted_column(spark, data
     (pushed,) = re.findall("PushedFilters: (.*)", plan)
     (read,) = re.findall("ReadSchema: (.*)", plan)
     assert "EqualTo(business_id,b1)" in pushed
-    assert "EqualTo(email_address,a@x)" in pushed
+    assert re.search(r"In\(email_address, \[[^]]*a@x", pushed)
     assert "_name" not in read
     assert "Exchange" not in steps(answer)
 
@@ -92,3 +93,17 @@ def test_only_a_small_and_lopsided_scan_is_evened_out(spark, monkeypatch):
     assert not is_shuffled(100, 1)
     assert not is_shuffled(1_000_000, 8)
     assert not is_shuffled(10**12, 9)
+
+
+@pytest.mark.parametrize("plan", [insights.business_rating_summary, insights.business_rating_trend])
+def test_rating_reports_shuffle_no_review_text(spark, data_dir, monkeypatch, plan):
+    stored_plans, store = [], versions.materialize_measuring
+
+    def noting(rows, *measures):
+        stored_plans.append(plan_of(rows))
+        return store(rows, *measures)
+
+    monkeypatch.setattr(versions, "materialize_measuring", noting)
+    plan(spark, data_dir)
+    (main_shuffle,) = stored_plans
+    assert "Exchange" in main_shuffle and "review_content" not in main_shuffle

@@ -94,7 +94,7 @@ def test_files_can_rule_out_a_person_without_being_read(spark, store):
 def test_an_interrupted_append_is_finished_and_never_doubled(spark, store):
     store.table.replace_days(stored_frame(spark, *MONDAY, *TUESDAY))
     batch = stored_frame(spark, *NEW_TUESDAY, *WEDNESDAY)
-    with crash_in(files, "move", after_calls=1):
+    with crash_in(files, "_rename", after_calls=1):
         store.table.append_once(batch, "batch-1")
     for _ in range(2):
         store.table.append_once(batch, "batch-1")
@@ -143,3 +143,7 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
 def test_a_table_too_large_to_be_configuration_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         config_rows(spark.range(MAX_CONFIG_ROWS + 1))
+
+
+def test_repeated_rows_do_not_count_towards_the_size_of_a_configuration(spark):
+    assert len(config_rows(spark.range(MAX_CONFIG_ROWS + 1).select(F.col("id") % 17))) == 17

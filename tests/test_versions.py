@@ -3,7 +3,13 @@
 import pytest
 
 from tests.support import AS_IF_LARGE, at, bag, records, review, session_with, stored_frame, tuples
-from veilhouse.operators.versions import current_records, drop_copies, keep_latest, version_history
+from veilhouse.operators.versions import (
+    current_columns,
+    current_records,
+    drop_copies,
+    keep_latest,
+    version_history,
+)
 from veilhouse.presets import REVIEWS
 
 LATER = at("2025-03-12")
@@ -54,3 +60,19 @@ def test_history_has_a_version_per_change(spark, settings):
         ("r1", 2, 1, days[2], days[3], "review_title,review_rating"),
         ("r1", 3, 4, days[3], None, "review_title,review_rating"),
     ]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["few ties", "many ties"])
+def test_narrow_ranking_has_the_winners_of_the_full_one(spark, settings):
+    rows = [
+        review("by content", review_content="z", review_rating=1),
+        review("by content", review_title="Awful", review_rating=5),
+        review("by null", reviewer_name=None, review_rating=5),
+        review("by null", review_rating=None),
+        review("by time", review_rating=2, last_updated=LATER),
+        *[review(key) for key in ("by time", "copies", "copies", None)],
+    ]
+    stored = stored_frame(session_with(spark, settings), *rows)
+    narrow = tuples(current_columns(stored, REVIEWS, ["review_rating"]))
+    assert narrow == [("by content", 1), ("by null", None), ("by time", 2), ("copies", 4)]
+    assert narrow == tuples(current_records(stored, REVIEWS), "review_id", "review_rating")

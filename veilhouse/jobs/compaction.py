@@ -8,8 +8,8 @@ from veilhouse.store import Store
 def compact(store: Store) -> Written:
     """Rewrite the table with only the first load of each record. Every real version survives.
 
-    The rewrite also merges the small files that appends leave. Days left without rows are cleared.
+    The rewrite also merges the small files that appends leave. Days left without rows are removed.
     """
     store.require_table()
     table = store.table
-    return table.replace_days(drop_copies(table.read_flagged(), store.dataset), table.days())
+    return table.replace_days(drop_copies(table.read_whole(), store.dataset), table.days())

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.concurrency import in_parallel
 from veilhouse.dataset import DAY
 from veilhouse.operators.subjects import ErasureList, erasure_terms, rows_per_erasure, rows_per_term
 from veilhouse.sources import files, parquet
 from veilhouse.sources.day_table import DayTable, days_of
-from veilhouse.sources.scratch import materialize_measuring, scratch_scope
+from veilhouse.sources.scratch import materialize, materialize_measuring, scratch_scope
 from veilhouse.store import Store
 
 
@@ -34,14 +35,17 @@ def erase(store: Store, erasures: DataFrame, receipts_path: str) -> list[date]:
     store.require_outside(receipts_path)
     spark, table, quarantine = store.spark, store.table, store.quarantine
     drafts_path = f"{receipts_path}/_pending/receipts"
-    terms, listed = erasure_terms(erasures, hashes_too=True), ErasureList(erasures, hashes_too=True)
+    terms = erasure_terms(erasures, hashes_too=True)
+    terms, listed = in_parallel(
+        spark, lambda: materialize(terms), lambda: ErasureList(erasures, hashes_too=True)
+    )
 
     def rewrite(target: DayTable, rows: DataFrame, affected: list[date]) -> None:
         if affected:
             remaining = listed.remove_from(rows.where(F.col(DAY).isin(affected)))
             target.replace_days(remaining, affected, regroup=not listed.is_short)
 
-    stored = table.read_flagged()
+    stored = table.read_whole()
     found, days = materialize_measuring(rows_per_term(stored, terms), F.collect_set(DAY))
     receipts = rows_per_erasure(erasures, terms, found)
     _without_receipt(receipts, receipts_path, drafts_path).write.mode("append").parquet(drafts_path)

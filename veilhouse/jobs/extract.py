@@ -14,7 +14,6 @@ from veilhouse.operators.lookups import where_filters
 from veilhouse.operators.policy import mask_for_role
 from veilhouse.operators.requests import account_columns
 from veilhouse.sources.exports import write_csv_file, write_csv_parts
-from veilhouse.sources.scratch import materialize_counting
 from veilhouse.store import Store
 
 
@@ -27,22 +26,17 @@ def _check_request(store: Store, role: str, filters: Mapping[str, str | None]) -
 
 def _matching_rows(store: Store, role: str, filters: Mapping[str, str | None]) -> DataFrame:
     _check_request(store, role, filters)
-    return where_filters(store.rows_to_mask(), filters)
+    return where_filters(store.rows_to_mask(), filters, store.policy.hashed_columns)
 
 
 def _hand_out(
     store: Store, rows: DataFrame, role: str, export_path: str | None, single_file: bool = True
 ) -> DataFrame:
     answer = mask_for_role(rows, store.policy, role)
-    if not export_path:
-        return answer
-    store.require_outside(export_path)
-    if single_file:
-        # One search of the table serves the count, the file and the caller.
-        answer, n_rows = materialize_counting(answer)
-        write_csv_file(answer, export_path, n_rows)
-    else:
-        write_csv_parts(answer, export_path)
+    if export_path:
+        store.require_outside(export_path)
+        export = write_csv_file if single_file else write_csv_parts
+        export(answer, export_path)
     return answer
 
 
@@ -84,13 +78,15 @@ def refresh_and_extract(
     role: str,
     export_dir: str,
     refresh: bool = False,
+    single_file: bool = True,
     **filters: str | None,
 ) -> DataFrame:
     """`ingest` ``source`` if asked to or if there is no table yet, and then `extract`.
 
     The answer is exported to ``extract.csv`` in ``export_dir``, beside the export of the batch.
+    Without ``single_file`` both are written in parallel.
     """
     _check_request(store, role, filters)
     if refresh or not store.table.exists():
-        ingest(store, source, export_dir, role)
-    return extract(store, role, f"{export_dir}/extract.csv", **filters)
+        ingest(store, source, export_dir, role, single_file=single_file)
+    return extract(store, role, f"{export_dir}/extract.csv", single_file, **filters)

@@ -1,6 +1,7 @@
 """The daily load: validate, type, keep the latest versions, store by day, export for a role."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -14,7 +15,8 @@ from veilhouse.operators.policy import mask_for_role
 from veilhouse.operators.validation import FAILED_RULES, is_valid, label_failures
 from veilhouse.operators.versions import keep_latest
 from veilhouse.sources.deliveries import is_one_load, read_deliveries
-from veilhouse.sources.exports import require_replaceable, write_csv_file
+from veilhouse.sources.exports import require_replaceable, write_csv_file, write_csv_parts
+from veilhouse.sources.scratch import cached
 from veilhouse.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,25 +38,34 @@ class LoadReport:
 
 def label_for_load(store: Store, raw: DataFrame) -> DataFrame:
     """Raw rows with their day and their failed rules. Repeated keys are not failures here."""
-    return label_failures(with_day(raw), store.rules.allowing_versions(), unique_within=[DAY])
+    rules = store.rules.following(store.dataset).allowing_versions()
+    return label_failures(with_day(raw), rules, unique_within=[DAY])
 
 
 def load_batch(store: Store, raw: DataFrame, deduplicate: bool = True) -> LoadReport:
     """Replace the days on which ``raw`` has valid rows, and quarantine its other rows.
 
     With ``deduplicate``, a day keeps only the latest version of each key. Loading the same batch
-    again changes nothing. The counts are taken while writing and cost no pass of their own.
+    again changes nothing. The input is parsed and checked once, and counted while it is written.
     """
+    # Within a single day, the shuffle by key has already made tasks of a good size.
+    regroup = not (deduplicate and is_one_load(raw))
+    # Without rules there is nothing to quarantine, and so only one reader.
+    shared = cached if store.rules.rules else nullcontext
+    with shared(label_for_load(store, raw)) as labelled:
+        return _store_labelled(store, labelled, deduplicate, regroup)
+
+
+def _store_labelled(
+    store: Store, labelled: DataFrame, deduplicate: bool, regroup: bool
+) -> LoadReport:
     dataset = replace(store.dataset, key=store.rules.primary_key or store.dataset.key)
-    labelled = label_for_load(store, raw)
     after_reading, after_typing = Observation(), Observation()
     count = F.count("*").alias("rows")
     typed = apply_types(labelled.observe(after_reading, count), dataset)
     batch = typed.observe(after_typing, count).where(is_valid()).drop(FAILED_RULES)
     if deduplicate:
         batch = keep_latest(batch, dataset, per=[DAY])
-    # Within a single day, the shuffle by key has already made tasks of a good size.
-    regroup = not (deduplicate and is_one_load(raw))
 
     store.table.check(batch.schema)
     store.quarantine.check(labelled.schema)
@@ -86,11 +97,13 @@ def ingest(
     export_dir: str,
     role: str = "analytics",
     deduplicate: bool = True,
+    single_file: bool = True,
 ) -> LoadReport:
     """Load ``source``, a location of CSV files or a frame of raw rows, and export the batch.
 
-    The export holds the rows that this load stored, masked for ``role``. An unknown role, rule or
-    column and an unsafe export location are all refused before anything is written.
+    The export holds the rows that this load stored, masked for ``role``: in one file, or written
+    in parallel without ``single_file``. An unknown role, rule or column and an unsafe export
+    location are all refused before anything is written.
     """
     store.policy.require(role)
     export_path = batch_export_path(export_dir, role)
@@ -101,5 +114,6 @@ def ingest(
 
     report = load_batch(store, source, deduplicate)
     batch = store.table.read(report.days).drop(DAY)
-    write_csv_file(mask_for_role(batch, store.policy, role), export_path, report.rows_stored)
+    export = write_csv_file if single_file else write_csv_parts
+    export(mask_for_role(batch, store.policy, role), export_path)
     return report

@@ -5,16 +5,17 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY, MASKED_AT_REST
+from veilhouse.dataset import ADDRESS_HASH, DAY, MASKED_AT_REST, VERSION_HASH
 from veilhouse.operators.policy import masked_values
-from veilhouse.sources.day_table import days_of
+from veilhouse.operators.subjects import address_hash
+from veilhouse.operators.versions import version_hash
 from veilhouse.store import Store
 
 _MASKED = "masked"
 
 
 class SweepReport(NamedTuple):
-    """The days that one sweep emptied and masked."""
+    """The days that one sweep removed and masked."""
 
     expired: list[date]
     masked: list[date]
@@ -26,10 +27,11 @@ def masked_days(store: Store) -> list[date]:
 
 
 def sweep(store: Store, today: date, mask_after: int = 30, drop_after: int = 60) -> SweepReport:
-    """Empty days older than ``drop_after`` days, and mask those older than ``mask_after``.
+    """Remove days older than ``drop_after`` days, and mask those older than ``mask_after``.
 
     Masked rows are flagged in the same write that masks them. So no rerun or restart hashes a
     hash, and clear rows that are loaded into an old day later are caught by the next sweep.
+    They keep two hidden hashes, so that erasure and compaction treat them as before the sweep.
     Quarantined rows may have personal data in any column, so they go after ``mask_after`` days.
     """
     if not 0 <= mask_after <= drop_after:
@@ -49,13 +51,16 @@ def sweep(store: Store, today: date, mask_after: int = 30, drop_after: int = 60)
 
     table.clear_days(expired)
     if due:
-        rows = table.read_flagged(due)
+        rows = table.read_whole(due)
+        hashes = {VERSION_HASH: version_hash(rows, store.dataset)}
+        if "email_address" in rows.columns:
+            hashes[ADDRESS_HASH] = address_hash(F.col("email_address"))
         masked_once = {
             name: F.when(is_masked, F.col(name)).otherwise(mask)
-            for name, mask in masked_values(rows, store.policy).items()
+            for name, mask in (masked_values(rows, store.policy) | hashes).items()
         }
         masked = rows.withColumns({**masked_once, MASKED_AT_REST: F.lit(True)})
         table.replace_days(masked, regroup=False)
     table.mark(_MASKED, aged)
-    quarantine.clear_days(days_of(quarantine.read(older_than(mask_after, quarantine.days()))))
+    quarantine.clear_days(older_than(mask_after, quarantine.days()))
     return SweepReport(expired, due)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY, MASKED_AT_REST, Dataset
+from veilhouse.dataset import DAY, Dataset
 from veilhouse.operators.joins import lookup_join, row_bytes
 from veilhouse.operators.normalize import has_key
 from veilhouse.operators.versions import version_order
+from veilhouse.sources.day_table import days_of
 from veilhouse.sources.scratch import materialize_measuring, scratch_scope
 from veilhouse.store import Store
 
@@ -17,7 +18,8 @@ def _changes(held: DataFrame, offered: DataFrame, dataset: Dataset) -> DataFrame
         offered.withColumn("is_held", F.lit(False)), allowMissingColumns=True
     )
     # Between equal rows, the one that is already held wins.
-    order = [*version_order(dataset.stored_schema.names, dataset), "is_held", MASKED_AT_REST]
+    names = dataset.stored_schema.names
+    order = [*version_order(names, dataset), "is_held", *held.drop(*names).columns]
     judged = contenders.groupBy(*dataset.key).agg(
         F.max(F.struct(*order)).alias("winner"),
         F.count_if("is_held").alias("n_held"),
@@ -36,23 +38,41 @@ def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = No
     With ``change_log_path``, each changed key is appended there as inserted or updated. The log is
     written first, so a merge that is repeated after a crash may note a change twice.
     """
-    table, key = store.table, store.dataset.key
-    table.check(rows.schema)
+    store.table.check(rows.schema)
     offered = rows.where(has_key(store.dataset))
-    key_bytes = F.coalesce(F.sum(row_bytes(offered.select(*key).schema)), F.lit(0))
-
-    keys, n_bytes = materialize_measuring(offered.select(*key).distinct(), key_bytes)
-    held = lookup_join(table.read_flagged(), keys, key, "left_semi", n_bytes)
-    changes, n_bytes, gaining_days, losing_days = materialize_measuring(
-        _changes(held, offered, store.dataset),
-        key_bytes,
-        F.collect_set(DAY),
-        F.flatten(F.collect_set("held_on")),
+    _settle(store, offered.select(*store.dataset.key).distinct(), offered, change_log_path)
+
+
+@scratch_scope()
+def drop_superseded(store: Store) -> None:
+    """Leave only the latest row of each key, rewriting just the days that hold a repeated key."""
+    rows = store.table.read()
+    repeated = rows.groupBy(*store.dataset.key).count().where("count > 1").drop("count")
+    _settle(store, repeated, rows.limit(0))
+
+
+def _settle(
+    store: Store, keys: DataFrame, offered: DataFrame, change_log_path: str | None = None
+) -> None:
+    """Leave each of ``keys`` with the latest of its held and ``offered`` rows."""
+    table, key = store.table, store.dataset.key
+    key_bytes = F.coalesce(F.sum(row_bytes(keys.schema)), F.lit(0))
+    keys, n_bytes = materialize_measuring(keys, key_bytes)
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, keys, key, "left_semi", n_bytes)
+
+    # The key column alone tells which days have to be read at full width.
+    held = with_keys(table.read_whole(days_of(with_keys(table.read().select(*key, DAY)))))
+    changes, n_changed_bytes = materialize_measuring(
+        _changes(held, offered, store.dataset), key_bytes
     )
     if change_log_path:
         outcome = F.when(F.size("held_on") == 0, "inserted").otherwise("updated")
         changes.select(*key, outcome.alias("outcome")).write.mode("append").parquet(change_log_path)
 
-    days = {*gaining_days, *losing_days}
-    kept = lookup_join(table.read_flagged(days), changes.select(*key), key, "left_anti", n_bytes)
+    days = days_of(changes.select(F.explode(F.array_append("held_on", F.col(DAY))).alias(DAY)))
+    kept = lookup_join(
+        table.read_whole(days), changes.select(*key), key, "left_anti", n_changed_bytes
+    )
     table.replace_days(kept.unionByName(changes.drop("held_on")), days)

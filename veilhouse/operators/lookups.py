@@ -9,7 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.dataset import MASKED_AT_REST
 from veilhouse.functions.logic import all_of, one_row_each
+from veilhouse.functions.masks import hashed
 from veilhouse.functions.text import null_if_empty
 from veilhouse.operators.joins import may_broadcast, row_bytes, spread_both_join
 from veilhouse.sources.scratch import materialize
@@ -17,9 +19,22 @@ from veilhouse.sources.scratch import materialize
 _NOT_GIVEN = ""
 
 
-def where_filters(rows: DataFrame, filters: Mapping[str, str | None]) -> DataFrame:
-    """The rows that match one request. Apply this before masking, so that it reaches the scan."""
-    return rows.where(all_of(F.col(name) == value for name, value in filters.items() if value))
+def where_filters(
+    rows: DataFrame, filters: Mapping[str, str | None], hashed_at_rest: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that match one request. Apply this before masking, so that it reaches the scan.
+
+    In the columns ``hashed_at_rest``, rows that are `MASKED_AT_REST` match by the value's hash.
+    """
+
+    def agrees(name: str, value: str) -> Column:
+        equal = F.col(name) == value
+        if name not in hashed_at_rest:
+            return equal
+        # Files without the flag can use only a test that does not name it.
+        return F.col(name).isin(value, hashed(F.lit(value))) & (equal | F.col(MASKED_AT_REST))
+
+    return rows.where(all_of(agrees(name, value) for name, value in filters.items() if value))
 
 
 def wanted(name: str) -> str:

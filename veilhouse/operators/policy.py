@@ -63,6 +63,11 @@ class Policy:
         """The roles that see every value in the clear."""
         return [role for role in self.roles if not self.masked_columns(role)]
 
+    @property
+    def hashed_columns(self) -> list[str]:
+        """The columns whose mask is a hash, by which a value can still be found."""
+        return [column for column in self.tags if MASKS.get(self.mask_of(column)) is hashed]
+
     def require(self, role: str) -> None:
         if role not in self.grants:
             raise UnknownRole(f"unknown role {role!r}; the policy has {self.roles}")

@@ -2,13 +2,13 @@
 
 A row is theirs if it has exactly the requested account id, or the requested email address up to
 padding and the case of ASCII letters. Null and empty identifiers match nothing. Where rows carry
-the `MASKED_AT_REST` flag, the masked ones are recognised by the hash of the address.
+the hidden columns of a table, the masked ones are recognised by their `ADDRESS_HASH`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY, MASKED_AT_REST
+from veilhouse.dataset import ADDRESS_HASH, DAY, MASKED_AT_REST
 from veilhouse.functions.logic import one_row_each
 from veilhouse.functions.masks import hashed
 from veilhouse.functions.text import canonical_email, is_given, null_if_empty
@@ -20,6 +20,11 @@ _IDENTIFIERS = ("reviewer_id", "address")
 TERM = tuple(wanted(name) for name in _IDENTIFIERS)
 
 
+def address_hash(email: Column) -> Column:
+    """The hash that all spellings of an address share."""
+    return hashed(canonical_email(email))
+
+
 def _as_hash(digest: Column) -> Column:
     # Canonical addresses have no capitals, so none can be mistaken for a hash.
     return F.concat(F.lit("SHA:"), digest)
@@ -28,8 +33,10 @@ def _as_hash(digest: Column) -> Column:
 def _with_address(rows: DataFrame) -> DataFrame:
     email = F.col("email_address")
     address = canonical_email(email)
-    if MASKED_AT_REST in rows.columns:
-        address = F.when(F.col(MASKED_AT_REST), _as_hash(email)).otherwise(address)
+    if ADDRESS_HASH in rows.columns:
+        # Rows that were masked before this column existed have only the hash of their spelling.
+        digest = F.coalesce(ADDRESS_HASH, email)
+        address = F.when(F.col(MASKED_AT_REST), _as_hash(digest)).otherwise(address)
     return rows.withColumn("address", address)
 
 
@@ -39,7 +46,7 @@ def _with_addresses(erasures: DataFrame, hashes_too: bool) -> DataFrame:
     canonical = canonical_email(email)
     forms = [canonical]
     if hashes_too:
-        forms += [_as_hash(hashed(canonical)), _as_hash(hashed(email))]
+        forms += [_as_hash(address_hash(email)), _as_hash(hashed(email))]
     addresses = F.when(canonical != "", F.array_distinct(F.array(*forms)))
     return erasures.select("*", F.posexplode_outer(addresses).alias("form", "address"))
 

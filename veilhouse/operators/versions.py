@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY, LOADED_AT, Dataset
+from veilhouse.dataset import DAY, LOADED_AT, VERSION_HASH, Dataset
+from veilhouse.functions.text import row_digest
 from veilhouse.operators.groups import first_per_group
+from veilhouse.operators.joins import lookup_join, row_bytes
 from veilhouse.operators.normalize import has_key
 from veilhouse.operators.timeline import Running, TimeAxis, with_running
+from veilhouse.sources.scratch import materialize_measuring
 
 
 def version_order(columns: Sequence[str], dataset: Dataset) -> list[Column]:
@@ -34,9 +37,46 @@ def current_records(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return keep_latest(rows.where(has_key(dataset)), dataset)
 
 
+def latest_by_times(rows: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+    """Per key, ``columns`` of a version that is latest by its two times, reading nothing else.
+
+    ``is_tied`` tells that another version with the same times differs in one of these columns.
+    """
+    times = [F.unix_micros(time) for time in version_order([], dataset)]
+    values = F.struct(*columns).alias("values")
+    ends = rows.groupBy(*dataset.key).agg(
+        F.max(F.struct(*times, values))["values"].alias("greatest"),
+        F.min(F.struct(*[-time for time in times], values))["values"].alias("least"),
+    )
+    is_tied = (F.col("greatest") != F.col("least")).alias("is_tied")
+    return ends.select(*dataset.key, "greatest.*", is_tied)
+
+
+def current_columns(rows: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+    """The key and other ``columns`` of the `current_records`, without shuffling whole rows.
+
+    Only the few keys whose times leave the outcome open have their contents compared.
+    """
+    keyed, key = rows.where(has_key(dataset)), list(dataset.key)
+    tied_bytes = F.sum(F.when(F.col("is_tied"), row_bytes(keyed.select(key).schema)))
+    latest, n_bytes = materialize_measuring(latest_by_times(keyed, dataset, columns), tied_bytes)
+    settled = latest.where(~F.col("is_tied")).drop("is_tied")
+    if not n_bytes:
+        return settled
+    tied = lookup_join(keyed, latest.where("is_tied").select(key), key, "left_semi", n_bytes)
+    return settled.unionByName(keep_latest(tied, dataset).select(settled.columns))
+
+
+def version_hash(rows: DataFrame, dataset: Dataset) -> Column:
+    """A digest of a row's delivered values as they were before any masking at rest."""
+    digest = row_digest(rows.schema, dataset.columns)
+    return F.coalesce(VERSION_HASH, digest) if VERSION_HASH in rows.columns else digest
+
+
 def drop_copies(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Of stored rows that agree in every delivered column, keep the one that was loaded first."""
-    return first_per_group(rows, dataset.columns, [LOADED_AT, DAY], 1, "_rank").drop("_rank")
+    """Of stored rows that were delivered with the same values, keep the one loaded first."""
+    hashed = rows.withColumn("_version", version_hash(rows, dataset))
+    return first_per_group(hashed, ["_version"], [LOADED_AT, DAY], 1, "_rank").select(rows.columns)
 
 
 def version_history(rows: DataFrame, dataset: Dataset, shown: Sequence[str]) -> DataFrame:

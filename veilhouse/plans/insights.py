@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilhouse.dataset import DAY
 from veilhouse.operators.policy import mask_for_role
-from veilhouse.operators.versions import current_records
+from veilhouse.operators.versions import current_columns, current_records
 from veilhouse.plans.tables import read_table
 from veilhouse.presets import REVIEW_POLICY, REVIEWS
 from veilhouse.reports import accounts, estimates, ratings
@@ -12,25 +13,26 @@ from veilhouse.sources.scratch import materialize
 IDENTIFIERS = ("review_id", "business_id", "reviewer_id", "email_address", "review_ip_address")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_records(read_table(spark, data_dir, "stored_reviews"), REVIEWS)
+def _current_ratings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    stored = read_table(spark, data_dir, "stored_reviews")
+    return current_columns(stored, REVIEWS, ["business_id", "review_rating", *columns])
 
 
 def business_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's ratings, from its current reviews as analytics sees them."""
-    masked = mask_for_role(_current(spark, data_dir), REVIEW_POLICY, "analytics")
-    return ratings.rating_summary(masked)
+    current = _current_ratings(spark, data_dir, "email_address")
+    return ratings.rating_summary(mask_for_role(current, REVIEW_POLICY, "analytics"))
 
 
 def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's mean rating by the month in which its current reviews were written."""
-    return ratings.rating_trend(_current(spark, data_dir))
+    return ratings.rating_trend(_current_ratings(spark, data_dir, "review_date", DAY))
 
 
 def recent_reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three newest current reviews of every business, masked for marketing."""
-    newest = ratings.newest_per_business(_current(spark, data_dir))
-    return mask_for_role(newest, REVIEW_POLICY, "marketing")
+    current = current_records(read_table(spark, data_dir, "stored_reviews"), REVIEWS)
+    return mask_for_role(ratings.newest_per_business(current), REVIEW_POLICY, "marketing")
 
 
 def subnet_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,18 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
 from veilhouse.concurrency import in_parallel
-from veilhouse.dataset import DAY, MASKED_AT_REST
+from veilhouse.dataset import ADDRESS_HASH, DAY, MASKED_AT_REST, VERSION_HASH
 from veilhouse.sources import files, parquet
 
+_FLAG = StructField(MASKED_AT_REST, BooleanType())
+_HIDDEN = StructType([_FLAG]).add(ADDRESS_HASH, StringType()).add(VERSION_HASH, BinaryType())
+
+# Marks the folder of a day that has lost all its rows.
+_CLEARED = "_CLEARED"
+
 
 class SchemaMismatch(ValueError):
     """The columns or types of a batch differ from those of the table."""
@@ -68,19 +74,29 @@ class DayTable:
         return f"{self.path}/{self.day}={day.isoformat()}"
 
     def days(self) -> list[date]:
-        """The days that have a folder, in order. A day that was cleared keeps its folder."""
-        prefix = f"{self.day}="
-        names = files.names_in(self.spark, self.path)
-        return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+        """The days of the table, in order. A cleared day is gone until it gets rows again."""
+        prefix, cleared = f"{self.day}=", files.folders_holding(self.spark, self.path, _CLEARED)
+        return [
+            date.fromisoformat(name.removeprefix(prefix))
+            for name in files.names_in(self.spark, self.path)
+            if name.startswith(prefix) and (name not in cleared or self._has_data(name))
+        ]
+
+    def _has_data(self, folder_name: str) -> bool:
+        names = files.names_in(self.spark, f"{self.path}/{folder_name}")
+        return not all(name.startswith(("_", ".")) for name in names)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``days``, or all rows. A table that does not exist yet is empty."""
         return self._read(self.schema, days)
 
     def read_flagged(self, days: Iterable[date] | None = None) -> DataFrame:
-        """Like `read`, with `MASKED_AT_REST`, which masks heed and rewrites have to preserve."""
-        flag = StructField(MASKED_AT_REST, BooleanType())
-        return self._read(StructType([*self.schema, flag]), days)
+        """Like `read`, with `MASKED_AT_REST`, which masks heed."""
+        return self._read(StructType([*self.schema, _FLAG]), days)
+
+    def read_whole(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Like `read`, with all hidden columns. A job that rewrites rows has to preserve them."""
+        return self._read(StructType([*self.schema, *_HIDDEN]), days)
 
     def _read(self, schema: StructType, days: Iterable[date] | None) -> DataFrame:
         if days is None:
@@ -97,9 +113,9 @@ class DayTable:
 
     def check(self, schema: StructType) -> None:
         """Refuse rows of ``schema`` unless it agrees with the declaration and with the files."""
-        self._require_same(schema, "the batch", ignore=[MASKED_AT_REST])
+        self._require_same(schema, "the batch", ignore=_HIDDEN.names)
         if not self._files_checked:
-            self._require_same(self._schema_on_disk(), "the files", [MASKED_AT_REST, self.day])
+            self._require_same(self._schema_on_disk(), "the files", [*_HIDDEN.names, self.day])
             self._files_checked = True
 
     def _schema_on_disk(self) -> StructType:
@@ -139,11 +155,15 @@ class DayTable:
         return written
 
     def clear_days(self, days: Iterable[date]) -> None:
-        """Overwrite ``days`` with no rows."""
-        if folders := self._existing_folders(days):
-            nothing = parquet.no_rows(self.spark, self.schema).drop(self.day)
-            overwrites = [partial(nothing.write.mode("overwrite").parquet, f) for f in folders]
-            in_parallel(self.spark, *overwrites)
+        """Overwrite ``days`` with no rows. No data file is left, and they are listed no more."""
+
+        def clear(folder: str) -> None:
+            # Unlike a plain write of no rows, a partitioned one makes no file.
+            nothing = parquet.no_rows(self.spark, self.schema).write.partitionBy(self.day)
+            nothing.options(partitionOverwriteMode="static").mode("overwrite").parquet(folder)
+            files.write_text(self.spark, f"{folder}/{_CLEARED}")
+
+        in_parallel(self.spark, *[partial(clear, f) for f in self._existing_folders(days)])
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows`` to their days, unless a batch with this token was added before."""
