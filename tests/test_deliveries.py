@@ -2,11 +2,12 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -19,12 +20,22 @@ from tests.support import (
     evaluate,
     raw_review,
     records,
+    session_with,
     tuples,
 )
 from veilhouse.jobs.delivery_audit import audit_deliveries, misplaced_personal_data
+from veilhouse.jobs.ingest import ingest
+from veilhouse.operators.rules import RuleSet
 from veilhouse.presets import REVIEW_POLICY, REVIEWS
 from veilhouse.sources.csv_text import field_value, records_by_header, split_fields, split_records
-from veilhouse.sources.deliveries import is_one_load, read_deliveries, restore_deliveries
+from veilhouse.sources.deliveries import (
+    is_one_load,
+    read_deliveries,
+    restore_deliveries,
+    watch_deliveries,
+)
+from veilhouse.store import Store
+from veilhouse.streaming.reviews import append_valid
 
 LOADED_AT = raw_review()["last_updated"]
 HARD_TEXTS = ['a "b", c', "two\n\nlines", "back\\", '\\"', " padded ", "\U0001f600", "null", "#"]
@@ -53,6 +64,57 @@ def test_values_arrive_as_they_were_written(read, line_end):
     assert bag(read(text)) == bag(HARD_ROWS)
 
 
+def unruly_file(n_records: int) -> str:
+    """All three line ends, also in quotes; stray quotes, empty lines and a very wide record."""
+    draw = random.Random(0)
+    fields = ["", "plain", '27" screen', '"a,b"', '"\n"', '"a\r\n\nb\r"', '"""\n"""', '",\n,"']
+    fields.append('"' + "line\n" * 90 + '"')
+    lines = [f"r{n}," + ",".join(draw.choices(fields, k=4)) for n in range(n_records)]
+    lines = ["header", *lines, "wide" + "," * 21_000, "last" + "," * 11 + "2025-03-01"]
+    return "\n" + "".join(line + draw.choice(["\n", "\r\n", "\r", "\n\r\n"]) for line in lines)
+
+
+def as_python_reads(text: str) -> list[dict]:
+    _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+    return [dict(zip(REVIEWS.columns, [v or None for v in row] + [None] * 12)) for row in rows]
+
+
+def test_mixed_line_ends_and_very_wide_records_lose_nothing(read):
+    text = unruly_file(60)
+    assert bag(read(text).drop("last_updated")) == bag(as_python_reads(text))
+
+
+@pytest.mark.parametrize("piece_bytes", [199, 1024])
+def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, piece_bytes):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(piece_bytes)})
+    texts = {"a.csv": "\n" * 300 + unruly_file(80), "b.csv": csv_text(HARD_ROWS)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    found = read_deliveries(session, str(tmp_path), REVIEWS).drop("last_updated")
+    assert bag(found) == bag(row for text in texts.values() for row in as_python_reads(text))
+
+
+@pytest.mark.parametrize("layout", ["plain", "bundled"])
+@pytest.mark.parametrize("job", ["ingest", "watch"])
+def test_both_loads_store_every_record_of_an_unruly_file(spark, tmp_path, job, layout):
+    text, inbox = unruly_file(20), tmp_path / "inbox"
+    inbox.mkdir()
+    if layout == "plain":
+        (inbox / "a.csv").write_bytes(text.encode())
+    else:
+        restore_deliveries(archive_frame(spark, delivery(1, text)), str(inbox))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1500"})
+    store = Store(session, str(tmp_path / "table"), rules=RuleSet())
+    if job == "ingest":
+        ingest(store, str(inbox), str(tmp_path / "exports"))
+    else:
+        arrivals = watch_deliveries(session, str(inbox), REVIEWS)
+        append_valid(arrivals, store).catch_up(str(tmp_path / "checkpoint"))
+    shown = "review_id", "reviewer_name", "review_title", "review_content"
+    assert bag(store.rows(), *shown) == bag(as_python_reads(text), *shown)
+    assert tuples(store.rows().where("review_id = 'last'"), "review_date") == [(at("2025-03-01"),)]
+
+
 def test_fields_are_bound_by_position(read):
     text = "any,header\n" + 'r1,"",\n\n' + "r2,Ada" + "," * 15 + "extra\n"
     assert tuples(read(text), "review_id", "reviewer_name", "review_date") == [
@@ -75,7 +137,7 @@ def test_the_time_of_a_load_is_fixed_when_it_starts(spark, tmp_path):
 
 def test_a_reordered_header_can_be_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([raw_review()], REVIEWS.columns[::-1]))
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(SparkRuntimeException, match="header does not conform"):
         read_deliveries(spark, str(tmp_path), REVIEWS, check_header=True).collect()
 
 

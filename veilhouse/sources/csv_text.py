@@ -16,18 +16,53 @@ _USUAL_RECORD_BYTES = 300
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-_QUOTED_FIELD = rf'"(?<![^,\n]"){_QUOTED_CONTENT}"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|\r(?!\n)|")++'
+_QUOTED_FIELD = rf'"(?<![^,\r\n]"){_QUOTED_CONTENT}"'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_FIELD}|")++'
+_OPEN_LINE = rf'(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,\r]*+[,\r])*+"{_QUOTED_CONTENT}'
 _FIELD = rf',"?+((?<="){_QUOTED_CONTENT}|[^,]*+)'
 _SOUND_FIELD = rf'(?:"{_QUOTED_CONTENT}"|(?!")[^,]*+)'
 _SOUND_RECORD = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+"
 
 
+def leading_mark(text: Column) -> Column:
+    """A file's byte order mark, or empty text if it has none."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def records_in(lines: Column) -> Column:
+    """The records in some lines, each of which may end in LF, CRLF or CR. Empty lines are none."""
+    return F.regexp_extract_all(lines, F.lit(_RECORD), 0)
+
+
 def split_records(text: Column) -> Column:
     """The records of a file, header first, without line ends, empty lines or byte order mark."""
-    marked = text.startswith(_BYTE_ORDER_MARK)
-    body = F.when(marked, F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    return records_in(_unmarked(text))
+
+
+def split_verbatim(text: Column) -> Column:
+    """All of a file after its `leading_mark`: each record with its line end, and empty lines."""
+    return F.regexp_extract_all(_unmarked(text), F.lit(rf"{_RECORD}\r?+\n?+|[\r\n]++"), 0)
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & matches(line, _OPEN_LINE)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every field that opens with a quote is closed by one."""
+    return ~record.contains('"') | matches(record, _SOUND_RECORD)
+
+
+def first_fields(record: Column, n_fields: int) -> Column:
+    """A well-quoted record without the fields after the first ``n_fields``."""
+    leading = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{0,{n_fields - 1}}}+"
+    may_be_wider = F.octet_length(record) >= n_fields
+    return F.when(may_be_wider, F.regexp_extract(record, leading, 0)).otherwise(record)
 
 
 def split_fields(record: Column) -> Column:
@@ -48,8 +83,7 @@ def self_contained(record: Column) -> Column:
     quote = F.lit('"')
     escaped = F.replace(record, quote, F.lit('""'))
     requoted = F.concat(quote, F.replace(escaped, F.lit(","), F.lit('","')), quote)
-    is_sound = ~record.contains(quote) | matches(record, _SOUND_RECORD)
-    return F.when(is_sound, record).otherwise(requoted)
+    return F.when(is_well_quoted(record), record).otherwise(requoted)
 
 
 def _with_records(archive: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folders of delivered CSV files.
 
 Fields are bound to the declared schema by position: extra ones are dropped, and empty or missing
-ones are null. Each file must end its lines in one way, either CRLF or LF.
+ones are null. Lines may end in CRLF, LF or CR, and quoted fields may hold line breaks.
 
 Deliveries are small, and millions of them would cost more to list and open than to read. So an
 archive of deliveries is restored as *bundles*: large CSV files without a header, in which every
@@ -9,9 +9,12 @@ record is led by the time of its arrival. A marker in the folder tells the reade
 two layouts it holds, because mistaking one for the other would shift personal data by a column.
 """
 
+import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
@@ -19,7 +22,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 from veilhouse.dataset import LOADED_AT, Dataset
 from veilhouse.operators.normalize import rename_headers
 from veilhouse.sources import files
-from veilhouse.sources.csv_text import data_records, self_contained
+from veilhouse.sources.csv_files import read_lines, records_of_lines
+from veilhouse.sources.csv_text import (
+    data_records,
+    field_value,
+    first_fields,
+    self_contained,
+    split_fields,
+)
+from veilhouse.sources.scratch import materialize_counting
+
+log = logging.getLogger(__name__)
 
 _DIALECT = {"escape": '"', "recursiveFileLookup": "true"}
 
@@ -30,30 +43,45 @@ _BUNDLE_MARKER = "_BUNDLES"
 _ARRIVAL = StructField("arrived_us", LongType())
 # Records may span lines, so a bundle is read by one task. This many make a task of usual size.
 _RECORDS_PER_BUNDLE = 100_000
+# Spark's CSV reader fails on wider records. Fields beyond those of the dataset are dropped anyway.
+_FIELDS_PER_RECORD = 20_000
 
 
 def _holds_bundles(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{_BUNDLE_MARKER}")
 
 
-def _scan(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    dataset: Dataset,
-    clock: Column,
+class Arrivals(NamedTuple):
+    """A stream of what arrives, and what turns each of its batches into raw rows."""
+
+    stream: DataFrame
+    to_raw: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
+def _bundled_rows(
+    reader: DataFrameReader | DataStreamReader, path: str, dataset: Dataset
 ) -> DataFrame:
-    reader = reader.options(**_DIALECT)
-    if _holds_bundles(spark, path):
-        schema = StructType([_ARRIVAL, *dataset.delivered_schema])
-        delivered = reader.csv(path, schema, multiLine=True, lineSep="\n")
-        loaded_at = F.timestamp_micros(_ARRIVAL.name).alias(LOADED_AT)
-    else:
-        delivered = reader.csv(path, dataset.delivered_schema, header=True)
-        loaded_at = clock.alias(LOADED_AT, metadata={_ONE_LOAD: True})
+    schema = StructType([_ARRIVAL, *dataset.delivered_schema])
+    delivered = reader.options(**_DIALECT).csv(path, schema, multiLine=True, lineSep="\n")
+    loaded_at = F.timestamp_micros(_ARRIVAL.name).alias(LOADED_AT)
     return rename_headers(delivered, dataset).select(*dataset.columns, loaded_at)
 
 
+def _plain_rows(
+    lines: DataFrame, dataset: Dataset, loaded_at: datetime, check_header: bool = False
+) -> DataFrame:
+    records = records_of_lines(lines).withColumn("fields", split_fields(F.col("record")))
+    is_data = ~F.col("is_header")
+    if check_header:
+        is_unusual = F.col("is_header") & (F.col("fields") != F.lit(dataset.headers))
+        refusal = F.concat(F.lit("the header does not conform to the dataset in "), "file")
+        is_data = F.when(is_unusual, F.raise_error(refusal)).otherwise(is_data)
+    return records.where(is_data).select(
+        *[field_value(F.get("fields", n)).alias(name) for n, name in enumerate(dataset.columns)],
+        F.lit(loaded_at).alias(LOADED_AT, metadata={_ONE_LOAD: True}),
+    )
+
+
 def is_one_load(raw: DataFrame) -> bool:
     """Whether all rows are known, without being read, to share their load time."""
     return raw.schema[LOADED_AT].metadata.get(_ONE_LOAD, False)
@@ -64,28 +92,38 @@ def read_deliveries(
     path: str,
     dataset: Dataset,
     loaded_at: datetime | None = None,
-    multiline: bool = True,
     check_header: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or all files below a folder, as raw rows.
+    """Read a CSV file, or all files below a folder, as raw rows. Many tasks share a large file.
 
     ``loaded_at`` defaults to now and is fixed here, so every output of a run agrees on it.
-    Without ``multiline`` no field may hold a line break, and Spark can split a large file over
-    many tasks. With ``check_header`` a file whose header is not the declared one fails the read.
+    With ``check_header`` a file whose header is not the declared one fails the read.
     """
-    if (loaded_at or check_header) and _holds_bundles(spark, path):
+    if not _holds_bundles(spark, path):
+        lines = read_lines(spark.read, path)
+        return _plain_rows(lines, dataset, loaded_at or datetime.now(UTC), check_header)
+    if loaded_at or check_header:
         raise ValueError(f"{path} holds bundles, which have their own times and no header")
-    reader = spark.read.options(multiLine=multiline, enforceSchema=not check_header)
-    return _scan(spark, reader, path, dataset, F.lit(loaded_at or datetime.now(UTC)))
+    return _bundled_rows(spark.read, path, dataset)
+
+
+def read_counted(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """`read_deliveries` at once into scratch space, for repeated use, and log the rows read."""
+    raw, n_rows = materialize_counting(read_deliveries(spark, path, dataset))
+    log.info("read %d rows", n_rows)
+    return raw
 
 
 def watch_deliveries(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int = 100_000
-) -> DataFrame:
-    """Read the CSV files that appear below a folder as a stream of raw rows."""
-    reader = files.stream_reader(spark, files_per_batch).option("multiLine", True)
-    # In a stream this is the time of the batch, which stays the same when the batch is repeated.
-    return _scan(spark, reader, path, dataset, F.current_timestamp())
+) -> Arrivals:
+    """The CSV files that appear below a folder, read just as `read_deliveries` reads them."""
+    reader = files.stream_reader(spark, files_per_batch)
+    if _holds_bundles(spark, path):
+        return Arrivals(_bundled_rows(reader, path, dataset))
+    return Arrivals(
+        read_lines(reader, path), lambda lines: _plain_rows(lines, dataset, datetime.now(UTC))
+    )
 
 
 def reserve_for_bundles(spark: SparkSession, path: str) -> None:
@@ -103,6 +141,9 @@ def restore_deliveries(archive: DataFrame, path: str) -> None:
     Small deliveries share a bundle and a large one fills several.
     """
     reserve_for_bundles(archive.sparkSession, path)
-    line = F.concat_ws(",", F.unix_micros("arrived_at"), self_contained(F.col("record")))
-    lines = data_records(archive, "arrived_at").select(line)
+    record = F.col("record")
+    records = data_records(archive, "arrived_at").withColumn("record", self_contained(record))
+    lines = records.select(
+        F.concat_ws(",", F.unix_micros("arrived_at"), first_fields(record, _FIELDS_PER_RECORD))
+    )
     lines.write.option("maxRecordsPerFile", _RECORDS_PER_BUNDLE).mode("append").text(path)
