@@ -187,6 +187,18 @@ def exported(folder: Path | str) -> list[dict]:
     return rows
 
 
+@contextmanager
+def unreadable(*paths: Path) -> Iterator[None]:
+    """Spoil data files on purpose, to prove that the block neither reads nor replaces them."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
 class Crash(Exception):
     """Stands for the sudden end of a job."""
 

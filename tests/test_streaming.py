@@ -13,14 +13,18 @@ from tests.support import (
     at,
     bag,
     csv_text,
+    data_files,
     erasure,
     erasure_frame,
     frame,
+    plan_of,
     raw_review,
     request,
+    request_frame,
     review,
     stored_frame,
     tuples,
+    unreadable,
     values,
 )
 from veilhouse.plans.tables import SCHEMAS
@@ -28,6 +32,7 @@ from veilhouse.presets import REVIEW_POLICY, REVIEW_RULES, REVIEWS
 from veilhouse.sources.deliveries import watch_deliveries
 from veilhouse.streaming import requests as request_streams
 from veilhouse.streaming import reviews as review_streams
+from veilhouse.streaming.account_index import AccountIndex
 from veilhouse.streaming.runner import StreamJob, watch_parquet
 
 
@@ -178,3 +183,58 @@ def test_a_followup_is_found_once_whichever_side_comes_first(calls, reviews, tmp
     )
     pairs = tuples(run_twice(job), "request_id", "review_id")
     assert pairs == [(1, "first"), (1, "last"), (3, "first"), (3, "last")]
+
+
+def test_an_upsert_batch_leaves_the_table_alone_until_it_is_time_to_settle(
+    spark, store, reviews, run_twice
+):
+    others = [review(f"r{day}", last_updated=at(f"2025-03-{day}")) for day in (11, 12)]
+    store.table.replace_days(stored_frame(spark, review("a"), *others))
+    first_day, *other_days = data_files(store.path)
+    job = review_streams.keep_current(reviews.stream(), store, settle_every=2)
+    edit = {"review_title": "Edited", "last_updated": at("2025-03-20")}
+
+    reviews.deliver(raw_review("a", **edit))
+    with unreadable(first_day, *other_days):
+        run_twice(job)
+    assert bag(job.output()) == bag([review("a", **edit), *others])
+
+    reviews.deliver(raw_review("a", **edit))
+    assert bag(run_twice(job)) == bag(store.rows()) == bag([review("a", **edit), *others])
+    assert data_files(store.path)[:2] == other_days
+
+
+def test_account_requests_read_the_table_only_when_it_has_changed(
+    spark, store, calls, tmp_path, run_twice
+):
+    store.table.replace_days(stored_frame(spark, review()))
+    job = request_streams.answer_account_requests(
+        calls.stream(), store, str(tmp_path / "answers"), str(tmp_path / "refused")
+    )
+    calls.deliver(request(1, reviewer_id="u1"))
+    run_twice(job)
+    calls.deliver(request(2, email_address="ada@post.example"))
+    with unreadable(*data_files(store.path)):
+        run_twice(job)
+    store.table.replace_days(stored_frame(spark, review(reviewer_name="Ada Marsh")))
+    calls.deliver(request(3, reviewer_id="u1"))
+    answers = tuples(run_twice(job), "request_id", "reviewer_name")
+    assert answers == [(1, "Ada Quill"), (2, "Ada Quill"), (3, "Ada Marsh")]
+
+
+def test_the_identifiers_of_a_batch_reach_the_scan_of_the_account_index(spark, store):
+    store.table.replace_days(stored_frame(spark, review(), review(reviewer_id="u2")))
+    asked = request_frame(spark, request(1, reviewer_id="u2"), request(2, reviewer_id="u3"))
+    candidates = AccountIndex(store).candidates(asked)
+    assert "In(lookup, [" in plan_of(candidates)
+    assert values(candidates, "reviewer_id") == ["u2"]
+
+
+def test_a_late_request_neither_reads_nor_rewrites_earlier_visits(calls, tmp_path):
+    job = request_streams.track_visits(calls.stream(), str(tmp_path / "visits"))
+    calls.deliver(*[request(day, requested_at=at(f"2025-03-{day}")) for day in (11, 12, 13)])
+    job.catch_up(str(tmp_path / "checkpoint"))
+    calls.deliver(request(1, requested_at=at("2025-03-10 23:30")))
+    with unreadable(*data_files(tmp_path / "visits")):
+        job.catch_up(str(tmp_path / "checkpoint"))
+    assert values(job.output(), "n_requests") == [1, 1, 2]

@@ -10,27 +10,30 @@ from veilhouse.concurrency import in_parallel
 from veilhouse.dataset import LOADED_AT, Dataset
 from veilhouse.functions.text import row_digest
 from veilhouse.jobs.ingest import label_for_load
-from veilhouse.jobs.upsert import merge_latest
+from veilhouse.jobs.upsert import drop_superseded
 from veilhouse.operators.groups import first_per_group
 from veilhouse.operators.normalize import apply_types, to_stored
 from veilhouse.operators.policy import Policy, mask_for_role
 from veilhouse.operators.rules import RuleSet
 from veilhouse.operators.subjects import ErasureList
 from veilhouse.operators.validation import is_valid, label_failures, split_valid
+from veilhouse.operators.versions import current_records
+from veilhouse.sources.deliveries import Arrivals
 from veilhouse.sources.parquet import append_once, read_or_empty
 from veilhouse.sources.scratch import cached
 from veilhouse.store import Store
-from veilhouse.streaming.runner import StreamJob, for_each_batch
+from veilhouse.streaming.runner import StreamJob, batch_number, for_each_batch
 
 
-def append_valid(raw: DataFrame, store: Store) -> StreamJob:
+def append_valid(raw: DataFrame | Arrivals, store: Store) -> StreamJob:
     """Add valid rows, typed, to their days of the table, and the others to the quarantine.
 
     The table stays plain Parquet, so lookups, erasure and retention work on it as usual.
     """
+    arrivals = raw if isinstance(raw, Arrivals) else Arrivals(raw)
 
     def load(batch: DataFrame, token: str) -> None:
-        with cached(label_for_load(store, batch)) as labelled:
+        with cached(label_for_load(store, arrivals.to_raw(batch))) as labelled:
             valid, rejected = split_valid(labelled)
             in_parallel(
                 store.spark,
@@ -38,13 +41,26 @@ def append_valid(raw: DataFrame, store: Store) -> StreamJob:
                 lambda: store.quarantine.append_once(rejected, token),
             )
 
-    return for_each_batch(raw, load, store.table.read)
+    return for_each_batch(arrivals.stream, load, store.table.read)
 
 
-def keep_current(raw: DataFrame, store: Store) -> StreamJob:
-    """Keep the table at the latest version of each key. Merging a batch twice does no harm."""
-    typed = to_stored(raw, store.dataset)
-    return for_each_batch(typed, lambda batch, _: merge_latest(store, batch), store.table.read)
+def keep_current(raw: DataFrame, store: Store, settle_every: int = 1440) -> StreamJob:
+    """Upsert arriving rows by key. The job's output is the latest version of each.
+
+    Edits are scattered over all days, so rewriting for each batch would rewrite the table. A batch
+    only appends its own latest rows, and reading picks the winner. Once in ``settle_every``
+    batches, a day's worth at the default pace, the losers are removed from the files.
+    """
+
+    def upsert(batch: DataFrame, token: str) -> None:
+        store.table.append_once(current_records(batch, store.dataset), token)
+        if (batch_number(token) + 1) % settle_every == 0:
+            drop_superseded(store)
+
+    def current() -> DataFrame:
+        return current_records(store.table.read(), store.dataset)
+
+    return for_each_batch(to_stored(raw, store.dataset), upsert, current)
 
 
 def _without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:

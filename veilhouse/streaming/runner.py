@@ -74,6 +74,11 @@ def for_each_batch(
     return StreamJob(stream.sparkSession, writer, output)
 
 
+def batch_number(token: str) -> int:
+    """Which batch of its stream, counted from 0, a token of `for_each_batch` names."""
+    return int(token.rpartition("-")[2])
+
+
 def watch_parquet(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
