@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, bag, frame, plan_of, session_with, tuples
 from veilhouse.operators.groups import small_groups
-from veilhouse.operators.joins import find_hot_keys, lookup_join, spread_both_join, spread_join
+from veilhouse.operators.joins import (
+    find_hot_keys,
+    grid_join,
+    lookup_join,
+    spread_both_join,
+    spread_join,
+)
 from veilhouse.operators.lookups import match_requests, with_wanted
 
 
@@ -93,3 +99,11 @@ def test_requests_match_as_if_compared_with_every_row(spark, settings):
         ["a", "b"],
     )
     assert bag(matched, "request_id", "row_id") == expected
+
+
+def test_a_grid_join_meets_every_pair_once_and_shares_out_a_large_key(large):
+    rows = large.range(100).withColumn("key", F.greatest("id", F.lit(90)))
+    left, right = rows.toDF("a", "key"), rows.toDF("b", "key").where("b < 95")
+    paired = grid_join(left, right, "key", block_rows=10)
+    assert bag(paired) == bag(left.join(right, "key"))
+    assert max(bag(paired.select(F.spark_partition_id())).values()) < 91 * 91 / 3

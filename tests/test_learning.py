@@ -10,6 +10,7 @@ from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     archive_frame,
@@ -27,9 +28,15 @@ from tests.support import (
     values,
 )
 from veilhouse.learning.access_anomalies import score_caller_days
-from veilhouse.learning.account_matching import match_accounts
+from veilhouse.learning.account_matching import (
+    block_members,
+    features_of,
+    match_accounts,
+    sightings_of,
+)
 from veilhouse.learning.column_tags import predict_tags
 from veilhouse.learning.ratings import impute
+from veilhouse.operators.graph import connected_components
 from veilhouse.operators.versions import current_records
 from veilhouse.plans import models
 from veilhouse.plans.tables import read_table
@@ -143,6 +150,13 @@ def test_second_accounts_are_found_and_strangers_are_not(spark):
             rows += account(f"c{n}", f"{given} {family}", mailbox, 100 + n, "Elsewhere")
         relative = word()
         rows += account(f"d{n}", f"{relative} {family}", f"{relative}.{family}", subnet, country)
+    # A true pair with a very long name, hidden among strangers who share all its blocks.
+    name = " ".join(sorted(word() for _ in range(40)))
+    rows += account("p", name, "true.pair", 99, "Land 0")
+    rows += account("q", f"{name[:150]}x{name[150:]}", "true.pair7", 99, "Land 0")
+    planted.add(("p", "q"))
+    for n in range(60):
+        rows += account(f"e{n}", f"{name[:150]}{word()}{name[150:]}", word(), 99, f"Isle {n}")
     blanks = dict.fromkeys(["reviewer_name", "email_address", "review_ip_address"])
     rows += [review(reviewer_id=key, **blanks) for key in ("x", "y", None)]
 
@@ -151,6 +165,19 @@ def test_second_accounts_are_found_and_strangers_are_not(spark):
     assert matching.recall >= 0.95
 
 
+def test_every_pair_of_a_block_that_the_model_accepts_is_connected(spark, data_root):
+    stored = read_table(spark, str(data_root / "sf0.1"), "stored_reviews")
+    matching = match_accounts(stored)
+    members = block_members(sightings_of(stored).drop("draw").distinct())
+    pairs = members.toDF("a", "left", "block").join(members.toDF("b", "right", "block"), "block")
+    probability = matching.model.probability(features_of(F.col("left"), F.col("right")))
+    accepted = set(tuples(pairs.where((F.col("a") < F.col("b")) & (probability >= 0.5)), "a", "b"))
+
+    proposed = matching.pairs.select("reviewer_id", "other_reviewer_id").toDF("src", "dst")
+    person = dict(tuples(connected_components(proposed), "vertex", "component"))
+    assert accepted and all(person.get(a, a) == person.get(b, b) for a, b in accepted)
+
+
 def test_a_shared_address_is_proposed_even_when_nothing_can_be_learned(spark):
     rows = stored_frame(spark, review(), review(reviewer_id="u2", reviewer_name="Bo Marsh"))
     pairs = match_accounts(rows).pairs.select("reviewer_id", "other_reviewer_id", "shares_address")

@@ -3,22 +3,33 @@
 Nobody has labelled such pairs, but the table shows how one person's details vary: between the
 reviews of a single account. Those pairs teach the model what "same person" looks like, and the
 look-alike pairs of different accounts, most of which are strangers, teach it the opposite.
+
+Accounts are compared through their *profiles*, the distinct ways in which anyone has appeared.
+Profiles that agree in a few details share a *block*. The model learns from one pair per member of
+a block. Its weights then tell in which further details a pair has to agree to stand a chance, and
+every pair of a block that does so is scored. So no pair of a block that it would accept is missed.
 """
 
 import logging
+import math
+from collections.abc import Sequence
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.concurrency import in_parallel
 from veilhouse.functions.logic import all_of, one_row_each
 from veilhouse.functions.masks import subnet_of
 from veilhouse.functions.text import is_ascii, null_if_empty, strip
-from veilhouse.operators.joins import lookup_join, spread_join
+from veilhouse.operators.joins import grid_join, join_summary, spread_join
 from veilhouse.reports.accounts import address_links
-from veilhouse.sources.scratch import materialize, materialize_counting, materialize_measuring
+from veilhouse.sources.scratch import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +41,21 @@ _PLAIN = "aaaaaacceeeeeiiiinnoooooorsuuuuuyyz"
 
 _HELD_OUT_FOLDS = 5
 
-# A longer value is prose in the wrong column. It is still compared through all other blocks.
-_LONGEST_REAL_NAME = 200
+# Longer names are blocked by their halves, which is coarser but takes two keys at any length.
+_LONGEST_GAPPED_NAME = 64
+
+# The detail behind each feature, and the cases that a pair is in when the feature exceeds its value
+# for _ANY. A missing value is vague. So is a short name; longer ones that are one edit apart have
+# the same beginning or the same end.
+_ANY, _A_VAGUE, _B_VAGUE, _BEGIN, _END, _EQUAL = "any", "a", "b", "begin", "end", "equal"
+_EXACT_CASES = {_ANY: 0.0, _A_VAGUE: 0.5, _B_VAGUE: 0.5, _EQUAL: 1.0}
+_BEST_CASES = {
+    "name": _EXACT_CASES | {_ANY: 0.25, _BEGIN: 0.5, _END: 0.5},
+    "mailbox": {_ANY: 0.5, _EQUAL: 1.0},
+    "subnet": _EXACT_CASES,
+    "country": _EXACT_CASES,
+}
+_END_LETTERS = 4
 
 # A second account is typed in afresh, so it differs more than one account does from itself. These
 # are the shares of cases in which a similarity stays, halves through a slip or is lost altogether.
@@ -51,6 +75,37 @@ class Matching(NamedTuple):
     pairs: DataFrame
     recall: float | None
     pass_rate: float | None
+    model: "MatchModel | None"
+
+
+class MatchModel(NamedTuple):
+    """A logistic model of "same person". No weight is negative, so agreeing never hurts."""
+
+    intercept: float
+    weights: tuple[float, ...]
+
+    def probability(self, features: Sequence[Column | str]) -> Column:
+        terms = (weight * _or_halfway(value) for weight, value in zip(self.weights, features))
+        return F.round(1 / (1 + F.exp(-(self.intercept + sum(terms)))), 4)
+
+    def requirements(self, min_probability: float) -> list[tuple[str, ...]]:
+        """The loosest cases, one per detail, of which every probable pair meets at least one."""
+
+        def may_pass(cases: tuple[str, ...]) -> bool:
+            best = (values[case] for values, case in zip(_BEST_CASES.values(), cases))
+            logit = self.intercept + math.sumprod(self.weights, best)
+            return 1 / (1 + math.exp(-logit)) >= min_probability - 1e-4
+
+        def loosened(cases: tuple[str, ...]) -> set:
+            return {(*cases[:n], _ANY, *cases[n + 1 :]) for n in range(len(cases))} - {cases}
+
+        hopeful = filter(may_pass, product(*_BEST_CASES.values()))
+        return [cases for cases in hopeful if not any(map(may_pass, loosened(cases)))]
+
+
+def _or_halfway(feature: Column | str) -> Column:
+    """A detail that one side lacks counts as halfway between agreeing and differing."""
+    return F.coalesce(feature, F.lit(0.5))
 
 
 def _sorted_words(text: Column) -> Column:
@@ -62,24 +117,23 @@ def _sorted_words(text: Column) -> Column:
     return null_if_empty(F.array_join(F.sort_array(words), " "))
 
 
-def _sightings(stored: DataFrame) -> DataFrame:
-    """Each distinct way in which an account has presented itself, in comparable form."""
+def sightings_of(stored: DataFrame) -> DataFrame:
+    """Each way in which an ``account`` has appeared: its ``profile``, and a random ``draw``."""
     details = ["reviewer_name", "email_address", "review_ip_address", "reviewer_country"]
     seen = stored.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", *details).distinct()
     mailbox = F.regexp_extract("email_address", r"\A([^@+]*+)[^@]*+@", 1)
-    return seen.select(
-        F.xxhash64("*").alias("sighting"),
-        F.col("reviewer_id").alias("account"),
+    profile = F.struct(
         _sorted_words(F.col("reviewer_name")).alias("name"),
         _sorted_words(mailbox).alias("mailbox"),
         F.regexp_extract(mailbox, "[0-9]+", 0).alias("mailbox_number"),
         subnet_of(strip(F.col("review_ip_address"))).alias("subnet"),
         null_if_empty(F.lower(strip(F.col("reviewer_country")))).alias("country"),
     )
+    return seen.select("reviewer_id", profile, F.xxhash64("*")).toDF("account", "profile", "draw")
 
 
-def _block_members(sightings: DataFrame) -> DataFrame:
-    """A ``block`` for each combination of details that makes two sightings worth comparing."""
+def block_members(profiles: DataFrame) -> DataFrame:
+    """Each row once per ``block``: a combination of details that makes profiles worth comparing."""
     first, last = F.substring_index("name", " ", 1), F.substring_index("name", " ", -1)
     combinations = [
         ["name", "country"],
@@ -94,31 +148,22 @@ def _block_members(sightings: DataFrame) -> DataFrame:
         F.when(all_of(map(F.isnotnull, parts)), F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(combinations)
     ]
-    member = ["sighting", F.hash("account").alias("account_hash")]
-    agreeing = sightings.select(*member, F.explode(F.array(*keys)).alias("block")).dropna()
-
-    # Names that are one slip apart are equal once a letter, or none, is left out of each.
-    gaps = F.explode(F.sequence(F.lit(1), F.length("name") + 1))
-    plausible = F.col("subnet").isNotNull() & (F.length("name") <= _LONGEST_REAL_NAME)
-    gapped = sightings.where(plausible).withColumn("gap", gaps)
-    near_name = F.xxhash64(F.overlay("name", F.lit(""), "gap", 1), "subnet")
-    return agreeing.unionByName(gapped.select(*member, near_name.alias("block")))
 
-
-def _candidate_pairs(sightings: DataFrame, n_sightings: int) -> DataFrame:
-    """Pair each ``sighting`` with one ``hub`` in each of its blocks, and with one of its account.
-
-    Such a star connects all members of a block, and the work stays linear however large it is.
-    """
-    hub = F.min("sighting").alias("hub")
-    members = _block_members(sightings)
-    is_mixed = (F.min("account_hash") < F.max("account_hash")).alias("is_mixed")
-    block_hubs = materialize(members.groupBy("block").agg(hub, is_mixed).where("is_mixed"))
-    across = lookup_join(members, block_hubs, ["block"])
-    account_hubs = sightings.groupBy("account").agg(hub)
-    within = spread_join(sightings, account_hubs, ["account"], n_rows=n_sightings)
-    pairs = across.select("hub", "sighting").union(within.select("hub", "sighting"))
-    return pairs.where(F.col("hub") != F.col("sighting")).distinct()
+    # Names that are one slip apart are equal once a letter, or none, is left out of each. They
+    # also agree in their beginning or in their end.
+    length, half = F.length("name"), _LONGEST_GAPPED_NAME // 2
+    gapped = F.transform(
+        F.sequence(F.lit(1), length + 1), lambda n: F.overlay("name", F.lit(""), n, 1)
+    )
+    ends = F.array(F.left("name", F.lit(half)), F.right("name", F.lit(half)))
+    near_names = F.concat(
+        F.when(length <= _LONGEST_GAPPED_NAME, gapped).otherwise(F.array()),
+        F.when(length >= _LONGEST_GAPPED_NAME, ends).otherwise(F.array()),
+    )
+    near = F.transform(near_names, lambda name: F.xxhash64(name, "subnet"))
+    blocks = F.array_union(F.array(*keys), F.when(F.isnotnull("subnet"), near).otherwise(F.array()))
+    members = profiles.select("*", "profile.*").withColumn("block", F.explode_outer(blocks))
+    return members.where("block IS NOT NULL").select(*profiles.columns, "block")
 
 
 def _similarity(a: Column, b: Column) -> Column:
@@ -127,22 +172,72 @@ def _similarity(a: Column, b: Column) -> Column:
     return F.when(edits < 0, 0.0).otherwise(F.pow(0.5, edits))
 
 
-def _compared_pairs(stored: DataFrame) -> DataFrame:
-    """The accounts, ``src`` and ``dst`` in order, and the `FEATURES` of each candidate pair."""
-    sightings, n_sightings = materialize_counting(_sightings(stored))
-    details = sightings.select("sighting", F.struct("*"))
-    pairs, n_pairs = materialize_counting(_candidate_pairs(sightings, n_sightings))
-    pairs = spread_join(pairs, details.toDF("hub", "a"), ["hub"], n_rows=n_pairs)
-    pairs = pairs.join(details.toDF("sighting", "b"), "sighting")
-    a, b = F.col("a"), F.col("b")
+def features_of(a: Column, b: Column) -> list[Column]:
+    """The `FEATURES` of two profiles."""
+    alike = [_similarity(a[detail], b[detail]) for detail in ("name", "mailbox")]
+    equal = [(a[detail] == b[detail]).cast("double") for detail in ("subnet", "country")]
+    return [feature.alias(name) for feature, name in zip(alike + equal, FEATURES)]
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The accounts, ``src`` and ``dst`` in order, and the features of sightings ``a`` and ``b``."""
+    accounts = "a.account", "b.account"
     return pairs.select(
-        F.least(a["account"], b["account"]),
-        F.greatest(a["account"], b["account"]),
-        _similarity(a["name"], b["name"]),
-        _similarity(a["mailbox"], b["mailbox"]),
-        (a["subnet"] == b["subnet"]).cast("double"),
-        (a["country"] == b["country"]).cast("double"),
-    ).toDF("src", "dst", *FEATURES)
+        F.least(*accounts).alias("src"),
+        F.greatest(*accounts).alias("dst"),
+        *features_of(F.col("a.profile"), F.col("b.profile")),
+    )
+
+
+def _stars(sightings: DataFrame, group: str) -> DataFrame:
+    """Compare one sighting of each ``group`` with all its others."""
+    members = sightings.select(
+        F.col(group).alias("group"), F.struct("account", "profile").alias("b"), "draw"
+    )
+    hubs = members.groupBy("group").agg(F.min(F.struct("draw", "b")).alias("hub"), F.count("*"))
+    hubs, n_rows = materialize_measuring(hubs.toDF("group", "hub", "n").where("n > 1"), F.max("n"))
+    spokes = spread_join(members, hubs, ["group"], n_rows=n_rows or 0).where("draw != hub.draw")
+    return _compared(spokes.withColumn("a", F.col("hub.b")))
+
+
+def _look_alikes(sightings: DataFrame) -> DataFrame:
+    """The members of blocks with several accounts: each profile under its least account."""
+    profiles = sightings.groupBy("profile").agg(*[F.min(c).alias(c) for c in ("account", "draw")])
+    members, account = block_members(materialize(profiles)), F.xxhash64("account")
+    blocks = members.groupBy("block").agg(F.count("*").alias("n"), F.min(account) < F.max(account))
+    mixed = blocks.toDF("block", "n", "is_mixed").where("is_mixed")
+    return materialize(join_summary(members, mixed, ["block"], "n", "left_semi"))
+
+
+def _key_part(detail: str, case: str, side: str) -> Column:
+    """What both sides of a pair in this case agree in; null if ``side`` cannot be in the case."""
+    value, n_letters = F.col("profile")[detail], F.lit(_END_LETTERS)
+    is_vague = value.isNull()
+    if _BEGIN in _BEST_CASES[detail]:
+        is_vague |= F.length(value) <= 2 * n_letters
+    parts = {_EQUAL: value, _BEGIN: F.left(value, n_letters), _END: F.right(value, n_letters)}
+    return F.when(is_vague, "") if case == side else parts.get(case, F.lit(""))
+
+
+def _hopeful_pairs(members: DataFrame, requirements: list[tuple[str, ...]]) -> DataFrame:
+    """Compare the members of different accounts that share a block and meet a requirement."""
+
+    def side(rows: DataFrame, own: str) -> DataFrame:
+        keys = []
+        for number, cases in enumerate(requirements):
+            parts = [_key_part(detail, case, own) for detail, case in zip(_BEST_CASES, cases)]
+            fits = all_of(map(F.isnotnull, parts))
+            keys.append(F.when(fits, F.xxhash64("block", F.lit(number), *parts)))
+        key = F.explode(F.array(*keys).cast("array<long>")).alias("key")
+        return rows.select(F.struct("account", "profile").alias(own), key).dropna()
+
+    # Every pair has a member outside its block's busiest account, which so need not meet itself.
+    per_account = members.groupBy("block", F.xxhash64("account").alias("busiest")).count()
+    tops = per_account.groupBy("block").agg(F.max_by("busiest", "count"), F.sum("count"))
+    marked = join_summary(members, tops.toDF("block", "busiest", "n"), ["block"], "n")
+    others = marked.where(F.xxhash64("account") != F.col("busiest"))
+    pairs = grid_join(side(others, "a"), side(members, "b"), "key")
+    return _compared(pairs.where("a.account != b.account"))
 
 
 def _as_if_retyped(patterns: DataFrame) -> DataFrame:
@@ -156,10 +251,9 @@ def _as_if_retyped(patterns: DataFrame) -> DataFrame:
     return patterns
 
 
-def _fit_probability(examples: DataFrame) -> Column:
-    """The fitted probability of "same person" as an expression; null if nothing can be learned."""
-    # A detail that one side lacks counts as halfway between agreeing and differing.
-    features = {name: F.coalesce(name, F.lit(0.5)) for name in FEATURES}
+def _fit(examples: DataFrame) -> MatchModel | None:
+    """The model of labelled pairs; None if they do not have both labels."""
+    features = {name: _or_halfway(name) for name in FEATURES}
     # The features take few values, so any number of examples makes only a few hundred patterns.
     label, count = F.col("label"), F.col("count")
     patterns, n_same, n_different = materialize_measuring(
@@ -168,34 +262,52 @@ def _fit_probability(examples: DataFrame) -> Column:
         F.sum((1 - label) * count),
     )
     if not (n_same and n_different):
-        return F.lit(None).cast("double")
+        return None
     same = patterns.where(label == 1).withColumn("weight", count / n_same)
     different = patterns.where(label == 0).withColumn("weight", count / n_different)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     assembled = assembler.transform(_as_if_retyped(same).unionByName(different))
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=20).fit(assembled)
-    terms = (float(weight) * value for weight, value in zip(model.coefficients, features.values()))
-    return F.round(1 / (1 + F.exp(-(model.intercept + sum(terms)))), 4)
+    at_least_zero = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=0.001,
+        maxIter=30,
+        tol=1e-4,
+        lowerBoundsOnCoefficients=at_least_zero,
+    ).fit(assembled.coalesce(1))
+    return MatchModel(model.intercept, tuple(map(float, model.coefficients)))
 
 
 def match_accounts(stored: DataFrame, min_probability: float = 0.5) -> Matching:
     """Propose pairs of accounts for a person to review before a legal request is widened.
 
     A pair is proposed if the model finds it probable or if the accounts share a private email
-    address. It comes with the evidence of its best-matching sightings. Pairs form stars, so take
-    their `connected_components` to get all accounts of one person. ``match_probability`` starts
-    from even odds, so use it to rank pairs and not as a promise.
+    address. It comes with the evidence of its best-matching profiles. Accounts with the very same
+    profile are paired with one of them, so take the `connected_components` to get all accounts of
+    a person. ``match_probability`` starts from even odds; use it to rank and not as a promise.
     """
+    sightings = materialize(sightings_of(stored))
+    members = _look_alikes(sightings)
+    groups = (sightings, "account"), (sightings, "profile"), (members, "block")
+    stars = [partial(_stars, *group) for group in groups]
+    own, identical, alike = in_parallel(stored.sparkSession, *stars)
     same_account = F.col("src") == F.col("dst")
-    compared = materialize(_compared_pairs(stored)).withColumn("label", same_account.cast("int"))
+    compared = materialize(own.union(identical.union(alike).where(~same_account).distinct()))
+    labelled = compared.withColumn("label", same_account.cast("int"))
     held_out = F.pmod(F.xxhash64("dst"), _HELD_OUT_FOLDS) == 0
-    scored = compared.withColumn("match_probability", _fit_probability(compared.where(~held_out)))
-    probable = F.col("match_probability") >= min_probability
-    rates = dict(scored.where(held_out).groupBy("label").agg(F.avg(probable.cast("int"))).collect())
+
+    probability, rates = F.lit(None).cast("double"), {}
+    if model := _fit(labelled.where(~held_out)):
+        probability = model.probability(FEATURES)
+        is_probable = probability >= min_probability
+        tested = labelled.where(held_out).groupBy("label").agg(F.avg(is_probable.cast("int")))
+        rates = dict(tested.collect())
+        hopeful = _hopeful_pairs(members, model.requirements(min_probability))
+        compared = compared.union(hopeful.where(is_probable))
     log.info("held-out recall %s, look-alikes let through %s", rates.get(1), rates.get(0))
 
-    best = F.max(F.struct("match_probability", *FEATURES)).alias("best")
-    resembling = scored.where(~same_account).groupBy("src", "dst").agg(best)
+    best = F.max(F.struct(probability.alias("match_probability"), *FEATURES)).alias("best")
+    resembling = compared.where(~same_account).groupBy("src", "dst").agg(best)
     sharing = address_links(stored).distinct().withColumn("shares_address", F.lit(True))
     pairs = resembling.join(sharing, ["src", "dst"], "full").select(
         F.col("src").alias("reviewer_id"),
@@ -203,4 +315,7 @@ def match_accounts(stored: DataFrame, min_probability: float = 0.5) -> Matching:
         F.col("shares_address").isNotNull().alias("shares_address"),
         "best.*",
     )
-    return Matching(pairs.where(probable | F.col("shares_address")), rates.get(1), rates.get(0))
+    proposed = pairs.where(
+        (F.col("match_probability") >= min_probability) | F.col("shares_address")
+    )
+    return Matching(proposed, rates.get(1), rates.get(0), model)

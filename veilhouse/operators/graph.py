@@ -41,9 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(len(levels)), end).alias("rank"), F.col(end).alias("id"))
             for end in ("src", "dst")
         ]
-        leaders = arcs.groupBy(F.col("src").alias("vertex")).agg(
-            F.min(F.least(*ranked))["id"].alias("leader")
-        )
+        leader = F.min(F.least(*ranked))["id"].alias("leader")
+        leaders = materialize(arcs.groupBy(F.col("src").alias("vertex")).agg(leader))
         levels.append(leaders)
         merged = arcs.where(F.col("src") < F.col("dst"))
         for end in ("src", "dst"):

@@ -111,6 +111,33 @@ def spread_both_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
     return left.join(right, [*on, *salts]).drop(*salts)
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 1000) -> DataFrame:
+    """An inner join for comparing rows, where the work is the product of the two sides' sizes.
+
+    Each key's rows are cut into blocks of about ``block_rows``, and every pair of blocks can go to
+    another task. Filter the result at once: Spark then tests each pair without emitting it. Both
+    frames are read twice, and share no column but ``on``.
+    """
+
+    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(on).agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    sizes = n_blocks(left, "_lefts").join(n_blocks(right, "_rights"), on)
+    measures = F.sum(row_bytes(sizes.schema)), F.max(F.greatest("_lefts", "_rights")) * block_rows
+    sizes, n_bytes, n_rows = materialize_measuring(sizes, *measures)
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(rows, sizes, [on], "inner", n_bytes or 0, n_rows or 0)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    cell = [on, "_lefts", "_rights"]
+    paired = in_cells(left, "_lefts", "_rights").join(in_cells(right, "_rights", "_lefts"), cell)
+    return paired.drop("_lefts", "_rights")
+
+
 def _require_same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     # Equal values of different types hash differently, so the sides would disagree on the slices.
     for key in on:
