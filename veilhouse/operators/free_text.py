@@ -1,12 +1,13 @@
 """Personal data inside the public text of reviews, which masks on whole columns cannot reach."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.functions.masks import REDACTED
-from veilhouse.functions.text import EMAIL_SHAPE, IPV4_SHAPE, strip
+from veilhouse.functions.text import IPV4_SHAPE, strip
 
 PUBLIC_TEXTS = ("review_title", "review_content")
 
@@ -16,8 +17,19 @@ OWN_VALUES = {"name": "reviewer_name", "email": "email_address", "ip": "review_i
 # A shorter value, such as an initial, turns up in prose by chance.
 _MIN_LEAK_LENGTH = 5
 
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_MAILBOX = rf"[{_LETTERS}_.%+-]"
 # Starting only where a word starts keeps the search linear, however long the word is.
-_EMAIL_IN_TEXT = rf"(?:\G|(?<![\w.%+-])){EMAIL_SHAPE}"
+_EMAIL_IN_TEXT = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[{_LETTERS}_.-]+\.[\p{{L}}\p{{M}}]{{2,}}"
+
+# All eight groups, or some on at least one side of a double colon. Times of day have neither.
+_GROUP = "[0-9A-Fa-f]{1,4}"
+_GROUPS = rf"{_GROUP}(?::{_GROUP}){{0,6}}"
+_IPV6_IN_TEXT = rf"\b{_GROUP}(?::{_GROUP}){{7}}\b|\b{_GROUPS}::(?:{_GROUPS}\b|\B)|\B::{_GROUPS}\b"
+
+# A name is parted at its comma or, if it has none, before its last word.
+_TWO_NAMES = r"\A([^,]*[^,\s])(?:\s*+,\s*+|\s++)([^,]+)\z"
+_UNSPACED_SCRIPT = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}]"
 
 
 def spells_out(text: Column, column: str, fold: Callable[[Column], Column]) -> Column:
@@ -32,25 +44,59 @@ def addresses_in(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_EMAIL_IN_TEXT), 0)
 
 
-def _without_own(text: Column, column: str) -> Column:
-    literal = F.regexp_replace(strip(F.col(column)), r"\p{Punct}", r"\\$0")
-    replaced = F.regexp_replace(text, F.concat(F.lit("(?iu)"), literal), F.lit(REDACTED))
-    # The pattern differs from row to row, so it is compiled only where it will find something.
-    return F.when(spells_out(text, column, F.upper), replaced).otherwise(text)
+def _literal(value: Column) -> Column:
+    return F.regexp_replace(value, r"\p{Punct}", r"\\$0")
+
+
+def _without(text: Column, clue: Column, *pattern: Column | str) -> Column:
+    """Redact a pattern that differs from row to row, compiling it only where ``clue`` occurs."""
+    parts = [F.lit(part) if isinstance(part, str) else part for part in ("(?iu)", *pattern)]
+    replaced = F.regexp_replace(text, F.concat(*parts), F.lit(REDACTED))
+    return F.when(F.upper(text).contains(F.upper(clue)), replaced).otherwise(text)
+
+
+def _without_own_address(text: Column, column: str, before: str = "", after: str = "") -> Column:
+    value = strip(F.col(column))
+    clue = F.when(F.length(value) >= _MIN_LEAK_LENGTH, value)
+    return _without(text, clue, before, _literal(value), after)
+
+
+def _without_own_name(text: Column) -> Column:
+    name = strip(F.col(OWN_VALUES["name"]))
+    first, last = (F.regexp_extract(name, _TWO_NAMES, group) for group in (1, 2))
+    either_order = F.format_string(
+        r"%1$s[\s,]+%2$s|%2$s[\s,]+%1$s", _literal(first), _literal(last)
+    )
+    pattern = F.when(last != "", either_order).otherwise(_literal(name))
+    # A short name counts only as a word of its own, unless its script does not set words apart.
+    needs_edges = (F.length(name) < _MIN_LEAK_LENGTH) & ~name.rlike(_UNSPACED_SCRIPT)
+    edged = F.format_string(rf"(?<![{_LETTERS}])(?:%s)(?![{_LETTERS}])", pattern)
+    clue = F.when(last != "", last).when(F.length(name) > 1, name)
+    return _without(text, clue, F.when(needs_edges, edged).otherwise(pattern))
 
 
-def _without_addresses(text: Column) -> Column:
-    no_emails = F.when(text.contains("@"), F.regexp_replace(text, _EMAIL_IN_TEXT, REDACTED))
-    return F.regexp_replace(no_emails.otherwise(text), IPV4_SHAPE, REDACTED)
+def _without_shape(text: Column, sign: str, shape: str) -> Column:
+    return F.when(text.contains(sign), F.regexp_replace(text, shape, REDACTED)).otherwise(text)
 
 
 def scrub_texts(rows: DataFrame) -> DataFrame:
     """Redact personal data in the public texts. Apply this before masking, which hides the values.
 
-    First goes everything shaped like an email or IPv4 address, whoever's it is, and then the
-    row's own name, email and IP address in any shape and case. Other people's names stay.
+    First goes the row's own email address, however odd, where it is not part of a longer one. Then
+    goes everything shaped like an email, IPv4 or IPv6 address, whoever's it is, and last whatever
+    is left of the row's own addresses and name, in any case and either order. Other names stay.
     """
-    scrubbed = rows.withColumns({text: _without_addresses(F.col(text)) for text in PUBLIC_TEXTS})
-    for column in OWN_VALUES.values():
-        scrubbed = scrubbed.withColumns({t: _without_own(F.col(t), column) for t in PUBLIC_TEXTS})
-    return scrubbed
+    email, ip = OWN_VALUES["email"], OWN_VALUES["ip"]
+    alone = {"before": f"(?<!{_MAILBOX})", "after": rf"(?![.-]?[{_LETTERS}])"}
+    steps = (
+        partial(_without_own_address, column=email, **alone),
+        partial(_without_shape, sign="@", shape=_EMAIL_IN_TEXT),
+        partial(_without_shape, sign=".", shape=IPV4_SHAPE),
+        partial(_without_shape, sign=":", shape=_IPV6_IN_TEXT),
+        partial(_without_own_address, column=email),
+        partial(_without_own_address, column=ip),
+        _without_own_name,
+    )
+    for step in steps:
+        rows = rows.withColumns({text: step(F.col(text)) for text in PUBLIC_TEXTS})
+    return rows

@@ -76,14 +76,33 @@ WITH withheld AS (SELECT col_name FROM column_tags t WHERE NOT {sql.holds_tag("'
 SELECT {_UNLESS_WITHHELD} FROM stored_reviews
 """
 
+_IPV6 = r"'\bH(:H){7}\b|\bH(:H){0,6}::(H(:H){0,6}\b|\B)|\B::H(:H){0,6}\b'".replace(
+    "H", "[0-9A-Fa-f]{1,4}"
+)
+
 
 def _scrubbed(text: str) -> str:
-    for shape in (sql.EMAIL, sql.IPV4):
+    def without(text: str, when: str, pattern: str, before: str = "", after: str = "") -> str:
+        pattern = f"if({when}, '({before})(?:' || {pattern} || ')({after})', '()()$never')"
+        return rf"regexp_replace({text}, {pattern}, '\1[REDACTED]\2', 'gi')"
+
+    name, email, ip = map(sql.stripped, ("reviewer_name", "email_address", "review_ip_address"))
+    alone = r"^|[^\pL\pM\pN_.%+-]", r"[.-]?$|[.-][^\pL\pM\pN]|[^\pL\pM\pN.-]"
+    text = without(text, f"length({email}) >= 5", f"regexp_escape({email})", *alone)
+    for shape in (sql.EMAIL_IN_ANY_SCRIPT, sql.IPV4, _IPV6):
         text = f"regexp_replace({text}, {shape}, '[REDACTED]', 'g')"
-    for own in map(sql.stripped, ("reviewer_name", "email_address", "review_ip_address")):
-        pattern = f"if(length({own}) >= 5, regexp_escape({own}), '$never')"
-        text = f"regexp_replace({text}, {pattern}, '[REDACTED]', 'gi')"
-    return text
+    for own in (email, ip):
+        text = without(text, f"length({own}) >= 5", f"regexp_escape({own})")
+
+    two_names = r"'^([^,]*[^,\s])(?:\s*,\s*|\s+)([^,]+)$'"
+    first, last = (f"regexp_escape(regexp_extract({name}, {two_names}, {n}))" for n in (1, 2))
+    orders = rf"{first} || '[\s,]+' || {last} || '|' || {last} || '[\s,]+' || {first}"
+    pattern = f"if({last} <> '', {orders}, regexp_escape({name}))"
+    unspaced = r"'[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}\p{Thai}]'"
+    anywhere = f"length({name}) >= if(regexp_matches({name}, {unspaced}), 2, 5)"
+    text = without(text, anywhere, pattern)
+    edges = r"^|[^\pL\pM\pN]", r"$|[^\pL\pM\pN]"
+    return without(text, f"length({name}) > 1 AND NOT {anywhere}", pattern, *edges)
 
 
 _SCRUBBED_REVIEWS = f"""(

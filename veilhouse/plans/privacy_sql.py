@@ -44,16 +44,18 @@ FROM stored_reviews
 WHERE leaks_name OR leaks_email OR leaks_ip
 """
 
-_FOLDED_TEXT = sql.folded("concat_ws(' ', review_title, review_content)")
-
 REVERSIBLE_EMAIL_HASHES = f"""
-WITH mentions AS (
+WITH written AS (
+    SELECT regexp_extract_all(concat_ws(' ', review_title, review_content),
+                              {sql.EMAIL_IN_ANY_SCRIPT}) AS found
+    FROM stored_reviews),
+mentions AS (
     SELECT address, count(*) AS n_mentions
-    FROM (SELECT unnest(list_distinct(regexp_extract_all({_FOLDED_TEXT}, {sql.EMAIL}))) AS address
-          FROM stored_reviews)
+    FROM (SELECT unnest(list_distinct(found || [{sql.folded("a")} FOR a IN found])) AS address
+          FROM written)
     GROUP BY address)
 SELECT sha256(email_address) AS email_hash, n_mentions, count(*) AS n_rows
-FROM stored_reviews JOIN mentions ON address = {sql.canonical("email_address")}
+FROM stored_reviews JOIN mentions ON address = email_address
 GROUP BY ALL
 """
 

@@ -24,6 +24,7 @@ ATTRIBUTES = ", ".join(ATTRIBUTE_NAMES)
 FIELDS = ", ".join(FIELD_NAMES)
 
 EMAIL = r"'[\w.%+-]+@[\w.-]+\.[A-Za-z]{2,}'"
+EMAIL_IN_ANY_SCRIPT = r"'[\pL\pM\pN_.%+-]+@[\pL\pM\pN_.-]+\.[\pL\pM]{2,}'"
 IPV4 = r"'[0-9]{1,3}(\.[0-9]{1,3}){3}'"
 
 

@@ -15,7 +15,7 @@ from veilhouse.functions.masks import (
     subnet_of,
     subnet_or_redacted,
 )
-from veilhouse.functions.text import ascii_lower, canonical_email
+from veilhouse.functions.text import ascii_lower
 from veilhouse.functions.times import utc_month
 from veilhouse.operators.free_text import OWN_VALUES, PUBLIC_TEXTS, addresses_in, spells_out
 from veilhouse.operators.joins import lookup_join
@@ -116,21 +116,16 @@ def addresses_given_away(stored: DataFrame) -> DataFrame:
     """The email hashes that a masked role can reverse, since some public text has the address.
 
     Hashes are unsalted, so whoever hashes the addresses in the texts learns whose rows they are.
-    ``n_mentions`` counts the rows that name an address, and ``n_rows`` those that carry its hash.
+    A hash counts if it is that of a mention as written or in lower case. ``n_mentions`` counts the
+    rows with such a mention, and ``n_rows`` those that carry the hash.
     """
-    texts = F.concat_ws(" ", *PUBLIC_TEXTS)
-    named = F.explode(F.array_distinct(F.transform(addresses_in(texts), ascii_lower)))
-    mentions = (
-        stored.where(texts.contains("@"))
-        .select(named.alias("address"))
-        .groupBy("address")
-        .agg(F.count("*").alias("n_mentions"))
-    )
-    email = F.col("email_address")
-    uses = stored.select(email, canonical_email(email).alias("address"))
-    exposed = lookup_join(uses, materialize(mentions), ["address"])
-    per_spelling = exposed.groupBy(email, "n_mentions").agg(F.count("*").alias("n_rows"))
-    return per_spelling.select(hashed(email).alias("email_hash"), "n_mentions", "n_rows")
+    texts, email = F.concat_ws(" ", *PUBLIC_TEXTS), "email_address"
+    written = stored.where(texts.contains("@")).select(addresses_in(texts).alias("found"))
+    tried = F.explode(F.array_union("found", F.transform("found", ascii_lower))).alias(email)
+    mentions = written.select(tried).groupBy(email).agg(F.count("*").alias("n_mentions"))
+    exposed = lookup_join(stored.select(email), materialize(mentions), [email])
+    per_address = exposed.groupBy(email, "n_mentions").agg(F.count("*").alias("n_rows"))
+    return per_address.select(hashed(F.col(email)).alias("email_hash"), "n_mentions", "n_rows")
 
 
 def crowd_sizes(stored: DataFrame) -> DataFrame:
