@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,31 @@ from veilhouse.jobs.compaction import compact
 from veilhouse.jobs.erasure import erase
 from veilhouse.jobs.extract import account_details, extract, refresh_and_extract
 from veilhouse.jobs.ingest import ingest
+from veilhouse.jobs.purge import archive_table, purge_deliveries
 from veilhouse.jobs.quality import replay_quarantine
 from veilhouse.jobs.retention import sweep
+from veilhouse.jobs.vault import Vault
 from veilhouse.operators.policy import UnknownRole
 from veilhouse.operators.rules import RuleError
 from veilhouse.operators.subjects import ErasureList
 from veilhouse.plans.catalog import all_plans
 from veilhouse.presets import REVIEWS
 from veilhouse.session import build_session
+from veilhouse.sources import files
 from veilhouse.sources.day_table import SchemaMismatch
 from veilhouse.sources.deliveries import read_deliveries, restore_deliveries, watch_deliveries
+from veilhouse.sources.exports import write_csv_parts
 from veilhouse.store import Store
 from veilhouse.streaming.reviews import append_valid
 
-_REFUSALS = (UnknownRole, RuleError, SchemaMismatch, FileExistsError, FileNotFoundError)
+_REFUSALS = (
+    UnknownRole,
+    RuleError,
+    SchemaMismatch,
+    FileExistsError,
+    FileNotFoundError,
+    PermissionError,
+)
 
 
 def _spark() -> SparkSession:
@@ -33,7 +45,8 @@ def _spark() -> SparkSession:
 
 
 def _store(args: Namespace) -> Store:
-    return Store(_spark(), args.table, args.quarantine).configured(args.rules, args.policy)
+    dataset = REVIEWS.with_lenient_times() if args.lenient_times else REVIEWS
+    return Store(_spark(), args.table, args.quarantine, dataset).configured(args.rules, args.policy)
 
 
 def _filters(args: Namespace) -> dict[str, str | None]:
@@ -41,8 +54,7 @@ def _filters(args: Namespace) -> dict[str, str | None]:
 
 
 def _deliveries(store: Store, args: Namespace) -> DataFrame:
-    options = {"multiline": not args.single_line, "check_header": args.check_header}
-    raw = read_deliveries(store.spark, args.input, store.dataset, args.loaded_at, **options)
+    raw = read_deliveries(store.spark, args.input, store.dataset, args.loaded_at, args.check_header)
     if args.erasures:
         raw = ErasureList(store.spark.read.parquet(args.erasures)).remove_from(raw)
     return raw
@@ -51,7 +63,8 @@ def _deliveries(store: Store, args: Namespace) -> DataFrame:
 def _ingest(args: Namespace) -> None:
     """Check and type CSV deliveries, replace their day of the table and export them for a role."""
     store = _store(args)
-    ingest(store, _deliveries(store, args), args.exports, args.role, not args.keep_versions)
+    raw = _deliveries(store, args)
+    ingest(store, raw, args.exports, args.role, not args.keep_versions, not args.parts)
 
 
 def _extract(args: Namespace) -> None:
@@ -63,7 +76,8 @@ def _refresh(args: Namespace) -> None:
     """Run ingest, and then extract from the refreshed table to extract.csv among the exports."""
     store = _store(args)
     raw = _deliveries(store, args)
-    refresh_and_extract(store, raw, args.role, args.exports, not args.if_missing, **_filters(args))
+    options = {"refresh": not args.if_missing, "single_file": not args.parts}
+    refresh_and_extract(store, raw, args.role, args.exports, **options, **_filters(args))
 
 
 def _account(args: Namespace) -> None:
@@ -103,8 +117,30 @@ def _erase(args: Namespace) -> None:
     erase(store, store.spark.read.parquet(args.erasures), args.receipts)
 
 
+def _purge(args: Namespace) -> None:
+    """Cut the records of the people who asked for erasure out of an archive of deliveries."""
+    spark = _spark()
+    purge_deliveries(
+        archive_table(spark, args.archive), spark.read.parquet(args.erasures), args.report
+    )
+
+
+def _tokenise(args: Namespace) -> None:
+    """Copy the table with keyed tokens for its personal values, and put those in a vault."""
+    store = _store(args)
+    key = files.read_text(store.spark, args.key_file).strip()
+    Vault(replace(store, path=args.output), args.vault).deposit(store.rows(), key)
+
+
+def _detokenise(args: Namespace) -> None:
+    """Export a tokenised table as CSV with its clear values, for a role that may see them all."""
+    store = _store(args)
+    store.require_outside(args.vault, args.output)
+    write_csv_parts(Vault(store, args.vault).restore(args.role), args.output)
+
+
 def _sweep(args: Namespace) -> None:
-    """Mask the personal data of old days for good, and empty the days that are older still."""
+    """Mask the personal data of old days for good, and remove the days that are older still."""
     sweep(_store(args), args.today, args.mask_after, args.drop_after)
 
 
@@ -134,6 +170,11 @@ def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--quarantine", help="where rejected rows go (default: TABLE_quarantine)")
     parser.add_argument("--rules", help="a JSON rule set to use instead of the bundled one")
     parser.add_argument("--policy", help="a JSON policy to use instead of the bundled one")
+    parser.add_argument(
+        "--lenient-times",
+        action="store_true",
+        help="accept delivered times without seconds or with a fraction of one",
+    )
 
 
 def _load_options(parser: ArgumentParser) -> None:
@@ -142,11 +183,7 @@ def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--role", default="analytics", help="whom the exports are masked for")
     parser.add_argument("--loaded-at", type=_instant, help="the load's time in UTC (default: now)")
     parser.add_argument("--check-header", action="store_true", help="refuse unusual headers")
-    parser.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no field holds a line break, so a large file can be split over many tasks",
-    )
+    parser.add_argument("--parts", action="store_true", help="export many files in parallel")
     parser.add_argument("--erasures", help="Parquet erasure requests, whose people are left out")
 
 
@@ -204,6 +241,19 @@ def _parser() -> ArgumentParser:
     options.add_argument("--erasures", required=True, help="the erasure requests, as Parquet")
     options.add_argument("--receipts", required=True, help="the Parquet folder of receipts")
 
+    options = command("purge", _purge)
+    options.add_argument("--archive", required=True, help="deliveries, partitioned by arrived_on")
+    options.add_argument("--erasures", required=True, help="the erasure requests, as Parquet")
+    options.add_argument("--report", required=True, help="a new folder for the counts per file")
+
+    options = command("tokenise", _tokenise, _table_options)
+    options.add_argument("--output", required=True, help="the tokenised table")
+    options.add_argument("--vault", required=True, help="where the clear values go")
+    options.add_argument("--key-file", required=True, help="a text file with the secret key")
+
+    options = command("detokenise", _detokenise, _table_options, _answer_options)
+    options.add_argument("--vault", required=True, help="where the clear values are")
+
     options = command("sweep", _sweep, _table_options)
     options.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
     options.add_argument("--mask-after", type=int, default=30, metavar="DAYS")

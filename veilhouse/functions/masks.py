@@ -1,5 +1,6 @@
 """Masks that stand in for personal values."""
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -23,6 +24,14 @@ def hashed(value: Column) -> Column:
     return F.sha2(value, 256)
 
 
+def keyed_hash(value: Column, key: bytes) -> Column:
+    """The hex HMAC-SHA-256 (RFC 2104) of the value, which nobody can compute without the key."""
+    block = hashlib.sha256().block_size
+    padded = (hashlib.sha256(key).digest() if len(key) > block else key).ljust(block, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in padded)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))), 256)
+
+
 def is_hash(value: Column) -> Column:
     """Whether ``value`` has the form that `hashed` gives."""
     return matches(value, "[0-9a-f]{64}")

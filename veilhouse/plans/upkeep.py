@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilhouse.concurrency import in_parallel
 from veilhouse.dataset import DAY
 from veilhouse.functions.text import is_given
 from veilhouse.jobs.compaction import compact
 from veilhouse.jobs.day_index import days_to_search, write_day_index
 from veilhouse.jobs.erasure import erase
+from veilhouse.jobs.purge import archive_table, keep_deliveries, purge_deliveries
 from veilhouse.jobs.retention import sweep
 from veilhouse.jobs.upsert import merge_latest
+from veilhouse.jobs.vault import Vault
 from veilhouse.operators.joins import lookup_join
 from veilhouse.operators.normalize import to_stored
 from veilhouse.operators.validation import keep_valid
@@ -23,6 +26,9 @@ from veilhouse.sources.scratch import materialize, scratch_folder
 # The day as of which retention is enforced.
 SWEEP_DAY = date(2025, 4, 1)
 
+# No secret: the key of the rehearsal's own vault.
+REHEARSAL_KEY = "demo-vault-key"
+
 
 def latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each review across all ingestion days."""
@@ -60,6 +66,38 @@ def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.rows()
 
 
+def erase_after_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sweep the table, then erase people from clear and masked days; return what is left."""
+    store, work = scratch_store(spark, read_table(spark, data_dir, "stored_reviews"))
+    sweep(store, SWEEP_DAY)
+    erase(store, read_table(spark, data_dir, "erasure_requests"), f"{work}/receipts")
+    return store.rows()
+
+
+def purge_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut erased people's records out of the kept deliveries; return each with its counts."""
+    work = scratch_folder(spark, "archive")
+    archive = archive_table(spark, f"{work}/deliveries")
+    keep_deliveries(archive, read_table(spark, data_dir, "review_files"))
+    erasures = read_table(spark, data_dir, "erasure_requests")
+    report = purge_deliveries(archive, erasures, f"{work}/report")
+    purged = lookup_join(archive.read(), report, ["file_id"], n_rows=1)
+    return purged.select("file_id", "n_erased", "n_kept", "csv_text")
+
+
+def personal_data_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move personal values to a vault and try restoring them; return the table of tokens."""
+    store, work = scratch_store(spark)
+    vault = Vault(store, f"{work}/vault")
+    vault.deposit(read_table(spark, data_dir, "stored_reviews"), REHEARSAL_KEY)
+
+    def restore_and_discard() -> None:
+        vault.restore("legal").write.format("noop").mode("append").save()
+
+    in_parallel(spark, restore_and_discard, vault.count_unrestorable)
+    return store.rows()
+
+
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table without reviews that were delivered again unchanged; return it."""
     store, _ = scratch_store(spark, read_table(spark, data_dir, "stored_reviews"))

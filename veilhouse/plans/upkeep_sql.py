@@ -42,6 +42,46 @@ RETENTION_SWEEP = f"""
 SELECT * FROM {sql.masked("stored_reviews", f"{_AGE} > 30")} WHERE {_AGE} <= 60
 """
 
+ERASE_AFTER_RETENTION = f"""
+SELECT * FROM {sql.masked(sql.not_erased("stored_reviews"), f"{_AGE} > 30")} WHERE {_AGE} <= 60
+"""
+
+PURGE_DELIVERED_FILES = rf"""
+WITH erased AS (
+    SELECT DISTINCT file_id, record_no, true AS is_erased
+    FROM (SELECT file_id, record_no, unnest(fields) AS field FROM {sql.CSV_RECORDS})
+    WHERE record_no > 0 AND (
+        nullif(field, '') IN (SELECT reviewer_id FROM erasure_requests)
+        OR nullif({sql.canonical("field")}, '')
+           IN (SELECT {sql.canonical("email_address")} FROM erasure_requests))),
+parts AS (
+    SELECT file_id, unnest(parts) AS part, generate_subscripts(parts, 1) AS part_no
+    FROM (SELECT file_id, regexp_extract_all(
+              csv_text, '^\x{{FEFF}}|(?:"[^"]*"|[^"\r\n])+(?:\r?\n)?|[\r\n]') AS parts
+          FROM review_files)),
+numbered AS (
+    SELECT *, NOT regexp_full_match(part, '[\x{{FEFF}}\r\n]') AS is_record,
+           if(is_record, count_if(is_record) OVER (PARTITION BY file_id ORDER BY part_no) - 1, NULL)
+               AS record_no
+    FROM parts)
+SELECT file_id, count(is_erased) AS n_erased,
+       count(*) FILTER (record_no > 0 AND is_erased IS NULL) AS n_kept,
+       coalesce(string_agg(part, '' ORDER BY part_no) FILTER (is_erased IS NULL), '') AS csv_text
+FROM review_files LEFT JOIN numbered USING (file_id) LEFT JOIN erased USING (file_id, record_no)
+GROUP BY file_id
+"""
+
+
+def _token(name: str) -> str:
+    key = b"demo-vault-key".ljust(64, b"\0")
+    inner, outer = (f"unhex('{bytes(byte ^ pad for byte in key).hex()}')" for pad in (0x36, 0x5C))
+    return f"sha256({outer} || unhex(sha256({inner} || encode('{name}:' || {name})))) AS {name}"
+
+
+_PERSONAL = ("reviewer_name", "review_ip_address", "business_name", "email_address")
+
+PERSONAL_DATA_VAULT = f"SELECT * REPLACE ({', '.join(map(_token, _PERSONAL))}) FROM stored_reviews"
+
 COMPACT_STORE = f"""
 SELECT * FROM stored_reviews
 QUALIFY 1 = row_number() OVER (PARTITION BY {sql.FIELDS} ORDER BY last_updated, ingestion_date)
