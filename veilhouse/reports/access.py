@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from veilhouse.dataset import LOADED_AT
 from veilhouse.functions.text import is_given
 from veilhouse.functions.times import utc_day
-from veilhouse.operators.joins import spread_join
+from veilhouse.operators.joins import join_summary, lookup_join, spread_join
 from veilhouse.operators.lookups import gives, match_requests, with_wanted
 from veilhouse.operators.policy import ROLE, Policy
 from veilhouse.operators.requests import FILTERS, WANTED, accepted, is_about_person
@@ -106,15 +106,16 @@ def email_probes(
     probes = requests.where(
         F.col(ROLE).isin(blind) & F.col("client_ip").isNotNull() & is_given(F.col(email))
     ).select("client_ip", utc_day("requested_at").alias("request_day"), email)
-    present = stored.select(email).distinct().withColumn("is_present", F.lit(True))
-    per_address = (
-        spread_join(probes, present, [email], "left")
-        .groupBy("client_ip", "request_day", email, "is_present")
-        .count()
+    caller = ["client_ip", "request_day"]
+    tried = probes.groupBy(*caller, email).count()
+    totals = tried.groupBy(*caller).agg(
+        F.sum("count").alias("n_requests"), F.count("*").alias("n_addresses")
     )
-    per_caller = per_address.groupBy("client_ip", "request_day").agg(
-        F.sum("count").alias("n_requests"),
-        F.count("*").alias("n_addresses"),
-        F.count("is_present").alias("n_present"),
+    # Few callers reach the threshold, so only their addresses are looked up in the table.
+    suspects = totals.where(F.col("n_addresses") >= min_addresses)
+    probed = materialize(join_summary(tried, suspects, caller, "n_addresses"))
+    found = lookup_join(stored.select(email), probed.select(email).distinct(), [email], "left_semi")
+    marked = spread_join(
+        probed, found.distinct().withColumn("is_present", F.lit(1)), [email], "left"
     )
-    return per_caller.where(F.col("n_addresses") >= min_addresses)
+    return marked.groupBy(*totals.columns).agg(F.count("is_present").alias("n_present"))
