@@ -35,6 +35,7 @@ _BUCKET_SIZE = 2**19
 _SENT_AT_ONCE = 2**20
 # How often the sample is expected to show a fingerprint that is just frequent.
 _SIGHTINGS = 50
+_FREQUENT_FROM = 1000
 # This bounds the list that tasks hold to 20 MB. Any other fingerprint is under a millionth of all.
 _MAX_FREQUENT = 2**20
 
@@ -72,25 +73,22 @@ def repeated_fingerprints(texts: DataFrame, method: Fingerprinting, n_expected:
     """
     texts = texts.select("key", "value")
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(4 * n_tasks, n_expected // _BUCKET_SIZE)
-    frequent = _frequent(texts, method, n_expected)
+    n_buckets = n_tasks * (1 + n_expected // (n_tasks * _BUCKET_SIZE))
+    noticeable = max(_FREQUENT_FROM, n_expected // n_buckets // 4)
+    frequent = _frequent(texts, method, min(noticeable, HOT_KEY_ROWS.of(texts.sparkSession)))
     packs = ", ".join(f"{name} binary" for name in ("mark", "key", *method.details))
     deal = partial(_deal, method, frequent, n_buckets)
     details = "".join(f"{name} int, " for name in method.details)
     return (
         texts.mapInArrow(deal, f"bucket long, n long, {packs}")
-        .repartition("bucket")
+        .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_match, method, frequent), f"key long, {details}count long, home long")
     )
 
 
-def _frequent(texts: DataFrame, method: Fingerprinting, n_expected: int) -> pa.Table:
-    """``mark``, ``count`` and ``home`` of the fingerprints that a sample shows to be hot keys."""
-    threshold = HOT_KEY_ROWS.of(texts.sparkSession)
-    if n_expected < 8 * threshold:
-        columns = {"mark": pa.int32(), "count": pa.int64(), "home": pa.int64()}
-        return pa.schema(columns).empty_table()
+def _frequent(texts: DataFrame, method: Fingerprinting, threshold: int) -> pa.Table:
+    """``mark``, ``count`` and ``home`` of the fingerprints that seem to reach ``threshold``."""
 
     def sightings(batches: Batches) -> Iterator[pa.RecordBatch]:
         for found in method.occurrences(batches):
