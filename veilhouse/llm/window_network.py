@@ -26,6 +26,7 @@ _GRAM_BYTES = np.array([4, 5, 6, 8])
 _GRAM_MASKS = np.array([256**n - 1 for n in _GRAM_BYTES.tolist()], np.uint64)
 _WINDOWS_AT_ONCE = 1024
 _WORDS_AT_ONCE = 8192
+_SPELLED_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class WindowNetwork:
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: NetworkSettings):
         self.settings = settings
         words = _bare_words(texts)
-        spellings = [words.distinct[part] for part in slices_of(words.distinct)]
+        spellings = [words.distinct[part] for part in slices_of(words.distinct, _SPELLED_AT_ONCE)]
         grams = pa.chunked_array([pc.unique(_grams(part)[0]) for part in spellings], pa.uint64())
         self._words, self._grams = words.distinct, pc.unique(grams)
         by_word, by_gram = (
@@ -152,7 +153,7 @@ class WindowNetwork:
 
     def _read(self, words: Words) -> Reading:
         gram_rows, n_grams = [np.empty(0, np.int32)], np.zeros(len(words.distinct), np.int64)
-        for part in slices_of(words.distinct):
+        for part in slices_of(words.distinct, _SPELLED_AT_ONCE):
             grams, holders = _grams(words.distinct[part])
             rows = positions_in(grams, self._grams)
             gram_rows.append(rows[rows >= 0])
