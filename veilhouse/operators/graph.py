@@ -4,14 +4,13 @@ Every step is written to shared scratch space, so a lost executor costs at most
 number of steps grows with the logarithm of a chain's length, not with the length.
 """
 
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.functions.logic import one_row_each
-from veilhouse.operators.joins import spread_join
+from veilhouse.operators.joins import lookup_join, row_bytes, spread_join
 from veilhouse.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 # A search that has not ended after this many steps moves to the graph's core, if that keeps no
@@ -34,31 +33,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph by a constant factor, until no edge is left.
     """
     arcs, n_arcs = materialize_counting(_both_ways(edges))
-    join = partial(spread_join, n_rows=n_arcs)
-    levels = []
+    n_rows, levels = n_arcs, []
     while n_arcs or not levels:
         ranked = [
             F.struct(F.xxhash64(F.lit(len(levels)), end).alias("rank"), F.col(end).alias("id"))
             for end in ("src", "dst")
         ]
         leader = F.min(F.least(*ranked))["id"].alias("leader")
-        leaders = materialize(arcs.groupBy(F.col("src").alias("vertex")).agg(leader))
-        levels.append(leaders)
+        leaders = arcs.groupBy(F.col("src").alias("vertex")).agg(leader)
+        size = F.coalesce(F.sum(row_bytes(leaders.schema)), F.lit(0))
+        leaders, n_bytes = materialize_measuring(leaders, size)
+        levels.append((leaders, n_bytes))
         merged = arcs.where(F.col("src") < F.col("dst"))
         for end in ("src", "dst"):
-            merged = join(merged, leaders.toDF(end, f"{end}_leader"), [end])
+            named = leaders.toDF(end, f"{end}_leader")
+            merged = lookup_join(merged, named, [end], "inner", n_bytes, n_arcs)
         contracted = merged.select("src_leader", "dst_leader").toDF("src", "dst")
         arcs, n_arcs = materialize_counting(_both_ways(contracted))
 
-    roots = levels.pop()
-    for leaders in reversed(levels):
-        followed = join(leaders, roots.toDF("leader", "root"), ["leader"], "left")
+    roots, n_bytes = levels.pop()
+    for leaders, n_level_bytes in reversed(levels):
+        named = roots.toDF("leader", "root")
+        followed = lookup_join(leaders, named, ["leader"], "left", n_bytes, n_rows)
         roots = followed.select("vertex", F.coalesce("root", "leader").alias("leader"))
+        n_bytes = n_level_bytes
     roots = materialize(roots)
     components = roots.groupBy("leader").agg(
         F.min("vertex").alias("component"), F.count("*").alias("size")
     )
-    return join(roots, components, ["leader"]).drop("leader")
+    # There are at most half as many components as vertices, so these take no more room.
+    return lookup_join(roots, components, ["leader"], "inner", n_bytes, n_rows).drop("leader")
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
