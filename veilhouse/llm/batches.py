@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veilhouse.llm.arrays import packs, run_offsets
+from veilhouse.llm.arrays import offsets_of, packs, run_offsets
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -17,12 +17,15 @@ _ROW_BYTES = 32
 
 
 def slices_of(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Slices of texts or lists that hold about ``slice_bytes``. No value is ever cut."""
+    """Even slices of texts or lists that hold about ``slice_bytes``. No value is ever cut."""
     if isinstance(values, pa.ListArray):
         sizes = pc.list_value_length(values).fill_null(0).to_numpy() * np.int64(8)
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    return packs(sizes + _ROW_BYTES, slice_bytes)
+    offsets = offsets_of(sizes + _ROW_BYTES)
+    marks = np.linspace(0, offsets[-1], 1 + max(1, round(offsets[-1] / slice_bytes)))
+    bounds = np.unique(offsets.searchsorted(marks)).tolist()
+    return map(slice, bounds, bounds[1:])
 
 
 def computed(

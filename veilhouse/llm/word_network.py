@@ -18,6 +18,8 @@ END = 0
 _MAX_LANES = 384
 # Little text is trained on in few lanes, so that it still yields this many updates.
 _MIN_UPDATES = 48
+# Far beyond any trained logit. Clipping keeps sums finite at less cost than finding each maximum.
+_MAX_LOGIT = np.float32(70)
 
 
 class WordNetwork:
@@ -125,8 +127,7 @@ def _softmax(
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log-probability of each ``wanted`` row, and the loss's gradient by the logits."""
     logits, cells = matrix @ features.T, (wanted, np.arange(len(wanted)))
-    logits -= logits.max(axis=0)
-    chosen = logits[cells]
+    chosen = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)[cells]
     totals = np.exp(logits, out=logits).sum(axis=0)
     if with_errors:
         logits /= totals

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from veilhouse.llm.arrays import offsets_of, owners_of, ranges, run_offsets, scramble
+from veilhouse.llm.batches import binaries_of, bytes_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,11 +30,17 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """The words of each text, with A to Z in lower case. Null has none."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    is_word = pc.not_equal(pieces.values, "")
-    encoded = pieces.values.filter(is_word).dictionary_encode()
-    offsets = offsets_of(is_word.to_numpy(zero_copy_only=False))[pieces.offsets.to_numpy()]
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+    data, offsets = bytes_of(pc.ascii_lower(texts))
+    # Bytes wrap around, so this leaves out 9 to 13 and 32.
+    in_word = (data - np.uint8(9) > 4) & (data != 32)
+    cuts = np.zeros(len(data) + 1, bool)
+    np.not_equal(in_word[1:], in_word[:-1], out=cuts[1:-1])
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    words = np.flatnonzero(in_word[bounds[:-1]])
+    encoded = binaries_of(data, bounds).take(words).dictionary_encode()
+    firsts = words.searchsorted(bounds.searchsorted(offsets))
+    return Words(encoded.dictionary.view(pa.string()), encoded.indices.to_numpy(), firsts)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
