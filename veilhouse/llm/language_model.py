@@ -5,7 +5,7 @@ A text's tokens are its words, with A to Z in lower case, and one end mark. The
 alike. A shared symbol's probability is divided among its words by their counts plus a half, with
 another half set aside for unseen words. So the model is a distribution over all texts.
 
-Counts are exact and stay in a table. Tasks hold those of a fixed number of frequent words, which
+Counts are exact and stay in a table. Tasks hold those of a bounded number of frequent words, which
 are also the hot keys; the counts of all other words are joined.
 """
 
@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -199,17 +200,18 @@ def _lexicon_of(counts: DataFrame, settings: ModelSettings) -> tuple[_Lexicon, i
     n_shared = settings.shared_symbols
     if settings.own_symbols + n_shared > 2**15:
         raise ValueError("a model can have 32,768 symbols at most")
-    end_mark = counts.sparkSession.range(1).select(F.lit(_END_MARK), F.lit(0))
-    ends = counts.where(F.length("word") == 0).union(end_mark).groupBy("word").sum("count")
-    frequent = counts.where(F.length("word").between(1, _MAX_HELD_BYTES))
-    held = pa.concat_tables(
-        part.toArrow().cast(pa.schema({"word": pa.binary(), "count": pa.int64()}))
-        for part in (
-            ends.toDF("word", "count"),
-            frequent.orderBy(F.desc("count"), "word").limit(settings.held_words),
-        )
-    )
-    words, held_counts = held["word"].combine_chunks(), held["count"].to_numpy()
+    # Sorting for the most frequent words would send every task's best to one. Their least count
+    # follows from how many words have each count, of which there are few.
+    short, count = counts.where(F.length("word") <= _MAX_HELD_BYTES), F.col("count")
+    spectrum = sorted(short.groupBy(count).agg(F.count("*")).collect(), reverse=True)
+    n_as_frequent = accumulate(n_words for _, n_words in spectrum)
+    too_rare = (n for (n, _), rank in zip(spectrum, n_as_frequent) if rank > settings.held_words)
+    is_end = F.length("word") == 0
+    held = short.where((count > next(too_rare, 0)) | is_end).withColumn("is_end", is_end).toArrow()
+    held = held.sort_by([(name, "descending") for name in ("is_end", "count", "word")])
+    if not len(held):
+        held = pa.table({"word": [_END_MARK], "count": [0]})
+    words, held_counts = held["word"].combine_chunks().cast(pa.binary()), held["count"].to_numpy()
     n_own = min(settings.own_symbols, len(words))
 
     beginning = F.crc32(F.substring("word", 1, _BEGINNING_BYTES)) % n_shared
