@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.llm.arrays import offsets_of
@@ -69,15 +69,20 @@ class ByteBpe:
 
         Nothing is added, padded or truncated. A special token that a text spells out gets its id.
         """
-        ids = computed(F.make_valid_utf8(text_column), self.encode_texts, "array<int>")
-        return docs.withColumn("token_ids", ids)
+        return docs.withColumn("token_ids", self.ids_of(F.col(text_column)))
 
     def decode(self, rows: DataFrame, ids_column: str = "token_ids") -> DataFrame:
         """Add ``decoded``, the text that each row's ids spell, special tokens included.
 
         Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
         """
-        return rows.withColumn("decoded", computed(F.col(ids_column), self.decode_ids, "string"))
+        return rows.withColumn("decoded", self.text_of(F.col(ids_column)))
+
+    def ids_of(self, text: Column) -> Column:
+        return computed(F.make_valid_utf8(text), self.encode_texts, "array<int>")
+
+    def text_of(self, ids: Column) -> Column:
+        return computed(ids, self.decode_ids, "string")
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(texts)

@@ -71,11 +71,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and report digests of the ids and of that text."""
     tokenizer = ByteBpe.from_file()
-    return tokenizer.decode(tokenizer.encode(_texts(spark, data_dir))).select(
+    return tokenizer.encode(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         computed(F.col("token_ids"), _ids_digests, "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(tokenizer.text_of(F.col("token_ids")), 256).alias("decoded_sha256"),
     )
 
 
