@@ -1,6 +1,4 @@
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,6 +11,8 @@ from tests.support import frame, records
 from veilhouse.llm.batches import bytes_of
 from veilhouse.llm.bpe import ByteBpe
 
+pytestmark = pytest.mark.usefixtures("library")
+
 TRICKY = [
     *"' 's 't 're 've 'm 'll 'd 'S s re l the aaaa 1 22 ! ?! é 王 <|endoftext|> <|endof".split(),
     *(" ", "  ", "\n", "\t", "\r\n", "\0", "\x1c", "\x85", "\xa0", "\N{IDEOGRAPHIC SPACE}"),
@@ -26,11 +26,6 @@ def ours() -> ByteBpe:
     return ByteBpe.from_file()
 
 
-@pytest.fixture(scope="module")
-def library() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-
-
 def ids_of(library: Tokenizer, texts) -> list[list[int]]:
     return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 

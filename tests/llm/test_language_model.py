@@ -11,7 +11,7 @@ from veilhouse.llm.language_model import LanguageModel, ModelSettings
 from veilhouse.llm.word_network import END, WordNetwork
 
 # So few words are held that most counts have to be joined.
-SMALL = ModelSettings(own_symbols=24, shared_symbols=8, held_words=40, classes=5, rounds=2)
+SMALL = ModelSettings(own_symbols=24, shared_symbols=8, held_words=40, classes=5, shares=2)
 
 
 @pytest.fixture

@@ -11,6 +11,8 @@ from tests.llm.corpus import CLASHING, ODD_DOCS, edited, prose, words_of, write_
 from tests.support import records
 from veilhouse.llm.bpe import ByteBpe
 
+pytestmark = pytest.mark.usefixtures("library")
+
 EXTRAS = [name for name in CLASHING if name != "token_ids"]
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(
     f"`{name}` string" for name in EXTRAS

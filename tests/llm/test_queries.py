@@ -1,7 +1,6 @@
 """Every query on the sample tables, against its SQL, brute force or held-out labels."""
 
 import hashlib
-import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,7 +9,6 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
 
 from tests.llm.corpus import classes_by_all_pairs
 from tests.llm.test_passages import without_repeats
@@ -88,8 +86,7 @@ def test_toxicity_is_predicted_for_held_out_labels(result, data_root):
     assert cases[1, 1] / (cases[1, 1] + cases[0, 1]) >= 0.85
 
 
-def test_tokens_equal_those_of_the_library(result, folder):
-    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+def test_tokens_equal_those_of_the_library(result, folder, library):
     expected = Counter()
     for doc_id, text in column(folder, "documents", "doc_id", "text").items():
         ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4")

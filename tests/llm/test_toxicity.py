@@ -34,7 +34,7 @@ def classifier(spark) -> ToxicityClassifier:
 
 def test_the_gradient_agrees_with_finite_differences():
     texts, labels = pa.array(["abba cd abba ef gh", "cd ef abba"]), np.array([True, False])
-    settings = NetworkSettings(window=4, stride=2, embedding_size=2, hidden_size=3, rounds=0)
+    settings = NetworkSettings(window=4, stride=2, embedding_size=2, hidden_size=3, passes=0)
     network = WindowNetwork(texts, labels, settings)
     values = np.random.default_rng(0).normal(0, 0.5, len(network.weights.values))
     network.weights.values = values

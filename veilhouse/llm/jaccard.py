@@ -53,7 +53,7 @@ def near_duplicates(
     Rows with a repeated or null id are rows like any other; null counts as the largest id.
     """
     rows = keyed(docs.select(id_column, text_column), id_column, F.col(text_column))
-    sets, classes = _classify(rows, threshold, width)
+    sets, classes = _classify(rows, threshold, width, count_links=True)
     results = [column.alias(name) for name, column in class_columns().items()]
     identity = F.col("id").alias(id_column)
     return sets.join(classes, "key", "left").select(identity, "n_shingles", *results)
@@ -68,12 +68,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, that `near_duplicates` finds to be the first of their components."""
     rows = keyed(docs, id_column, F.col(text_column))
-    _, classes = _classify(rows, threshold, width)
+    _, classes = _classify(rows, threshold, width, count_links=False)
     return unpacked(attach(rows, classes.where(~F.col("is_first")).select("key"), "left_anti"))
 
 
-def _classify(rows: DataFrame, threshold: float, width: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``n_shingles``, and the `link_classes`."""
+def _classify(
+    rows: DataFrame, threshold: float, width: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``n_shingles``, and the `link_classes`.
+
+    Unless links are to be counted, all texts that are linked with one leader pass for a clique:
+    they are connected already, so comparing them with each other could change no class.
+    """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word at least")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -98,7 +104,7 @@ def _classify(rows: DataFrame, threshold: float, width: int) -> tuple[DataFrame,
     likeness = Likeness(
         features=lambda text: computed(text, partial(_shingle_lists, width), "array<long>"),
         find_links=lambda lists: similar_pairs(*values_of(lists), least),
-        within_half=partial(_is_similar, (1 + least) / 2),
+        joins_clique=partial(_is_similar, (1 + least) / 2 if count_links else least),
         clique_from=_CLIQUE_FROM,
     )
     return sets, link_classes(rows, copies, memberships, likeness)

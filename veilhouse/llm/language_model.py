@@ -53,7 +53,7 @@ class ModelSettings:
     hidden_size: int = 24
     classes: int = 40
     window: int = 24
-    rounds: int = 4
+    shares: int = 4
     learning_rate: float = 0.05
     seed: int = 0
 
@@ -108,9 +108,9 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Count, and train once on, every token of ``docs``. A repeated row counts each time.
 
-        The documents are dealt to ``settings.rounds`` shares. For each share, every task trains a
-        copy of the network on its part, and the copies are averaged by the tokens they saw
-        (McDonald, Hall and Mann, 2010). The weights therefore depend slightly on the partitioning.
+        The documents are dealt to ``settings.shares``. For each share, every task trains a copy of
+        the network on its part, and the copies are averaged by the tokens they saw (McDonald, Hall
+        and Mann, 2010). The weights therefore depend slightly on the partitioning.
         Without documents the model finds all symbols equally likely.
         """
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -120,9 +120,9 @@ class LanguageModel:
 
         sizes = settings.embedding_size, settings.hidden_size, settings.classes
         network = WordNetwork(lexicon.masses, *sizes, settings.seed)
-        share = F.pmod(F.xxhash64(F.lit(settings.seed), "id", "text"), F.lit(settings.rounds))
-        for turn in range(settings.rounds):
-            rate = settings.learning_rate * (1 - turn / (settings.rounds + 1))
+        share = F.pmod(F.xxhash64(F.lit(settings.seed), "id", "text"), F.lit(settings.shares))
+        for turn in range(settings.shares):
+            rate = settings.learning_rate * (1 - turn / (settings.shares + 1))
             train = partial(_train_copy, lexicon, network, settings.window, rate)
             copies = texts.where(share == turn).select("text").mapInArrow(train, _BLOCKS)
             totals = copies.repartition("block").mapInArrow(_add_blocks, _BLOCKS).collect()

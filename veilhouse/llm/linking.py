@@ -38,13 +38,13 @@ class Likeness(NamedTuple):
     """How two rows are compared.
 
     ``features`` turns a row's value into a list. ``find_links`` takes such lists and returns the
-    index pairs of all that are linked, each once. ``within_half`` tells whether two lists are
-    within half the distance limit. Cliques are sought in groups of ``clique_from`` nodes or more.
+    index pairs of all that are linked, each once. ``joins_clique`` tells whether a list is
+    near enough to a leader's. Cliques are sought in groups of ``clique_from`` nodes or more.
     """
 
     features: Callable[[Column], Column]
     find_links: Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]
-    within_half: Callable[[Column, Column], Column]
+    joins_clique: Callable[[Column, Column], Column]
     clique_from: int
 
 
@@ -130,7 +130,7 @@ def _cliques(nodes: DataFrame, n_nodes: int, likeness: Likeness) -> DataFrame:
     followers = nodes.where("leader != key").select("key", "leader", "features")
     leaders = nodes.select(F.col("key").alias("leader"), F.col("features").alias("centre"))
     close = spread_join(followers, leaders, ["leader"], n_rows=n_nodes).where(
-        likeness.within_half(F.col("features"), F.col("centre"))
+        likeness.joins_clique(F.col("features"), F.col("centre"))
     )
     return (
         nodes.drop("features", "leader")

@@ -32,7 +32,7 @@ def plan_mix(
     Sizes count words; a null text has none. The sources share ``budget`` times all words by
     weight. A target stops at ``max_rate`` times its source's size, and the excess is shared anew.
     ``weights`` either names sources, and all others weigh nothing; or it is a sequence that is
-    dealt round and round to the sources in code point order. Null is a source too, the last.
+    dealt out, again and again, to the sources in code point order. Null is the last source.
 
     A row gets as many copies as the whole part of its rate, and one more with the probability of
     the fraction. That draw is a hash of ``seed``, id and text, so reruns and repeated rows agree.

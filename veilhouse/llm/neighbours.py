@@ -10,7 +10,6 @@ queries and against brute force, which ratio reaches the wanted recall.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,13 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.llm.arrays import blocks, offsets_of, ranges, run_offsets
 from veilhouse.llm.batches import Batches, computed, lists_of
 from veilhouse.llm.centroids import CentroidGraph, balanced_centroids
-from veilhouse.llm.vectors import is_usable, matrix_of, survey, unit_rows
+from veilhouse.llm.vectors import census, is_usable, matrix_of, unit_rows
 from veilhouse.sources.scratch import materialize
 
 _HITS = "query_id long, id long, score double"
@@ -83,7 +82,7 @@ class PostingIndex:
         Rows take no part, here or as queries, if their id is null or their vector is null, zero,
         holds a null or non-finite component, or does not have the commonest dimension.
         """
-        dimension, n_vectors, longest = survey(vectors, F.col(vector_column))
+        dimension, n_vectors, longest = census(vectors, F.col(vector_column))
         rows = _usable(vectors, id_column, vector_column, dimension)
         n_lists = min(settings.max_lists, math.ceil(2 * math.sqrt(n_vectors)))
         n_sampled = min(
@@ -107,17 +106,14 @@ class PostingIndex:
         self, queries: DataFrame, k: int, recall: float = 0.97, n_sampled: int = 256
     ) -> Reach:
         """The least reach at which ``n_sampled`` queries find this share of their true ``k``."""
-        sample = _sample(
-            self._queries(queries).dropDuplicates(["id"]), n_sampled, self.settings.seed
-        )
+        asking = self._queries(queries).dropDuplicates(["id"])
+        sample = _sample(asking, n_sampled, self.settings.seed, asking.count())
         if not len(sample):
             return Reach(k + 1, 1.0)
         scan = partial(_scan_all, sample, k, self.settings.block_size)
         truth = _first_k(self.postings.drop("lists").mapInArrow(scan, _HITS), k)
-        homes = self.postings.join(F.broadcast(truth), "id").select("query_id", "rank", "lists")
-        wanted = defaultdict(set)
-        for query, rank, lists in homes.distinct().collect():
-            wanted[query, rank].update(lists)
+        homes = self.postings.join(F.broadcast(truth), "id").withColumn("list", F.explode("lists"))
+        wanted = homes.groupBy("query_id", "rank").agg(F.collect_set("list")).collect()
         if not wanted:
             return Reach(k + 1, 1.0)
 
@@ -126,8 +122,8 @@ class PostingIndex:
         while True:
             lists, ratios = _ranked_lists(self.graph, self.own_sizes, k, width, sample["vector"])
             needed = [
-                ratios[row_of[query]][np.isin(lists[row_of[query]], [*held])].min(initial=np.inf)
-                for (query, _), held in wanted.items()
+                ratios[row_of[query]][np.isin(lists[row_of[query]], held)].min(initial=np.inf)
+                for query, _, held in wanted
             ]
             ratio = float(np.quantile(needed, recall, method="higher"))
             if math.isfinite(ratio):
@@ -182,9 +178,9 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str, dimension: i
     return rows.where(is_usable(F.col("vector"), dimension))
 
 
-def _sample(rows: DataFrame, n: int, seed: int, n_rows: int = 0) -> pa.Table:
-    """About the ``n`` rows with the least hash. Knowing ``n_rows`` lets tasks drop most at once."""
-    draw: Column = F.pmod(F.xxhash64(F.lit(seed), "id", "vector"), F.lit(2**53)) / 2**53
+def _sample(rows: DataFrame, n: int, seed: int, n_rows: int) -> pa.Table:
+    """The ``n`` rows with the least hash. Knowing ``n_rows`` lets tasks drop most at once."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "vector"), F.lit(2**53)) / 2**53
     likely = rows.where(draw * n_rows <= 2 * n + 64)
     return likely.orderBy(draw).limit(n).toArrow()
 

@@ -24,7 +24,7 @@ from veilhouse.llm.vector_dedup import near_duplicate_vectors
 from veilhouse.llm.warc import WebArchive, resolve_revisits
 from veilhouse.sources.scratch import scratch_folder
 
-# Dealt round and round to the sources, in the order of their names.
+# Dealt out, again and again, to the sources, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 
 _TOXICITY_TEST_FOLD = 0

@@ -12,7 +12,7 @@ from veilhouse.llm.batches import computed, lists_of
 from veilhouse.llm.lattice import LatticeHash
 from veilhouse.llm.linking import Likeness, class_columns, exact_copies, link_classes
 from veilhouse.llm.rows import attach, keyed, unpacked
-from veilhouse.llm.vectors import is_usable, matrix_of, squared_norm, survey, unit_rows
+from veilhouse.llm.vectors import census, is_usable, matrix_of, squared_norm, unit_rows
 
 # Far more than the rounding error of a cosine.
 _MARGIN = 1e-9
@@ -43,7 +43,7 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1 and probes >= 1):
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and a probe at least")
     rows, vector = keyed(vectors, id_column, F.col(vector_column)), F.col("value")
-    dimension, n_vectors, _ = survey(rows, vector)
+    dimension, n_vectors, _ = census(rows, vector)
     usable = rows.where(is_usable(vector, dimension)).select("key", "value")
     digest = F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
     copies = exact_copies(usable.withColumn("digest", digest))
@@ -57,7 +57,7 @@ def near_duplicate_vectors(
     likeness = Likeness(
         features=lambda value: value,
         find_links=partial(_close_pairs, threshold),
-        within_half=lambda left, right: _cosine(left, right) >= math.cos(half_angle) + _MARGIN,
+        joins_clique=lambda left, right: _cosine(left, right) >= math.cos(half_angle) + _MARGIN,
         clique_from=2,
     )
     classes = link_classes(rows, copies, memberships, likeness)

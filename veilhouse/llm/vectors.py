@@ -18,7 +18,7 @@ def is_usable(vector: Column, dimension: int | None = None) -> Column:
     return sound if dimension is None else (F.size(vector) == dimension) & sound
 
 
-def survey(rows: DataFrame, vector: Column) -> tuple[int, int, float]:
+def census(rows: DataFrame, vector: Column) -> tuple[int, int, float]:
     """The commonest dimension of usable vectors, and the number and greatest length of those."""
     found = (
         rows.where(is_usable(vector))

@@ -42,8 +42,8 @@ class NetworkSettings:
     features: int = 4096
     embedding_size: int = 8
     hidden_size: int = 12
-    rounds: int = 3
-    steps_per_round: int = 80
+    passes: int = 3
+    steps_per_pass: int = 80
     texts_per_step: int = 48
     learning_rate: float = 0.02
     embedding_decay: float = 0.1
@@ -240,15 +240,15 @@ class WindowNetwork:
         # Clean texts are drawn twice as often as toxic ones, whatever their numbers.
         odds = has_words * (2 - labels) / np.bincount(labels)[labels.astype(int)]
         optimiser = Adam(self.weights, floor=1e-3)
-        for turn in range(settings.rounds):
+        for turn in range(settings.passes):
             worst, offsets = self._worst(reading, self._rate_all(reading, by_head_start=turn == 0))
-            for _ in range(settings.steps_per_round):
+            for _ in range(settings.steps_per_pass):
                 texts = random.choice(len(labels), settings.texts_per_step, p=odds / odds.sum())
                 lengths = offsets[texts + 1] - offsets[texts]
                 windows = worst[ranges(offsets[texts], lengths)]
                 owners = owners_of(offsets_of(lengths))
                 _, gradient = self.loss(reading, windows, owners, labels[texts])
-                optimiser.step(gradient, settings.learning_rate * (1 - turn / settings.rounds))
+                optimiser.step(gradient, settings.learning_rate * (1 - turn / settings.passes))
                 self.weights.values *= 1 - decay
 
 
