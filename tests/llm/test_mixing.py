@@ -39,6 +39,14 @@ def test_copies_follow_the_rate_and_reruns_agree(spark):
     assert bag(mix_sources(docs, weights, seed=1), "doc_id") != bag(mixed, "doc_id")
 
 
+def test_even_small_sources_come_near_their_targets(spark):
+    docs = frame(spark, [(n, "w " * (1 + n % 37), f"s{n % 30}") for n in range(1200)], SCHEMA)
+    plan, taken = records(plan_mix(docs, (1, 2, 3))), Counter()
+    for row in plan:
+        taken[row["source"]] += row["size"] * row["copies"]
+    assert dict(taken) == pytest.approx(by_source(plan, "target"), rel=0.1)
+
+
 def test_odd_rows_and_sources(spark):
     docs = [(1, None, "a"), (None, "w " * 10**6, "a"), (2, "", "a"), (2, "", "a")]
     others = [(3, " ", "wordless"), (4, "w " * 10**6, "unnamed")]

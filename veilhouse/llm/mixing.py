@@ -13,6 +13,10 @@ from veilhouse.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# How far a source may miss its target before it is drawn again, and how often it is drawn at most.
+_TOLERANCE = 0.05
+_ATTEMPTS = 16
+
 # The bits of ``monotonically_increasing_id`` that number the rows of one partition.
 _ROW_BITS = 33
 
@@ -36,7 +40,9 @@ def plan_mix(
 
     A row gets as many copies as the whole part of its rate, and one more with the probability of
     the fraction. That draw is a hash of ``seed``, id and text, so reruns and repeated rows agree.
-    A source without words has the rate 0.
+    Chance can leave a source of few documents more than 5% off its target. It is then drawn again
+    with further seeds, and the first near enough, or else the nearest, counts. A source without
+    words has the rate 0.
     """
     names = id_column, text_column, source_column
     rows = _with_copies(docs, weights, budget, max_rate, seed, *names)
@@ -73,25 +79,44 @@ def _with_copies(
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_rate) < 0:
         raise ValueError("a mix needs weights, and no weight, budget or rate may be negative")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 11) / 2.0**53
-    source = _source_key(F.col(source_column))
-    rows = packed(docs, source=source, size=word_count(F.col(text_column)), draw=draw)
-
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _weighted(sizes, weights).withColumn(
-        "ceiling", F.col("source_size") * float(max_rate)
+    rows = packed(
+        docs,
+        source=_source_key(F.col(source_column)),
+        size=word_count(F.col(text_column)),
+        identity=F.xxhash64(F.lit(seed), id_column, text_column),
     )
-    share = F.col("weight") * _words_per_weight(sources, budget)
-    rates = sources.select(
-        "source",
-        "source_size",
-        F.least("ceiling", share).alias("target"),
-        F.when(F.col("source_size") == 0, 0.0)
-        .otherwise(F.least(F.lit(float(max_rate)), share / F.col("source_size")))
-        .alias("rate"),
+    sized = materialize(rows.drop("row"), "sizes")
+    rates = _rates(sized, weights, budget, float(max_rate))
+
+    attempts = [F.sum(F.col("size") * _copies(F.lit(n))) for n in range(_ATTEMPTS)]
+    misses = [
+        F.greatest(F.abs(n - F.col("target")), _TOLERANCE * F.col("target")) for n in attempts
+    ]
+    first_best = (F.array_position("misses", F.array_min("misses")) - 1).cast("int")
+    sources = (
+        lookup_join(sized, rates, ["source"])
+        .groupBy(*rates.columns)
+        .agg(F.array(*misses).alias("misses"))
+        .select(*rates.columns, first_best.alias("attempt"))
     )
-    copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")
-    return lookup_join(rows, rates, ["source"]).withColumn("copies", copies.cast("int"))
+    planned = lookup_join(rows, materialize(sources), ["source"])
+    return planned.withColumn("copies", _copies(F.col("attempt")))
+
+
+def _copies(attempt: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("identity", attempt), 11) / 2.0**53
+    return (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int")
+
+
+def _rates(sized: DataFrame, weights: Weights, budget: float, max_rate: float) -> DataFrame:
+    """``source_size``, ``target`` and ``rate`` of each ``source``."""
+    size = F.col("source_size")
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = _weighted(sizes, weights).withColumn("ceiling", size * max_rate)
+    share = F.col("weight") * _words_per_weight(sources, budget)
+    rate = F.when(size == 0, 0.0).otherwise(F.least(F.lit(max_rate), share / size))
+    target = F.least("ceiling", share)
+    return sources.select("source", size, target.alias("target"), rate.alias("rate"))
 
 
 def _source_key(source: Column) -> Column:
