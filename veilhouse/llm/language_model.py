@@ -19,16 +19,17 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.llm.arrays import offsets_of
-from veilhouse.llm.batches import Batches, binaries_of, lists_of, positions_in, slices_of, values_of
+from veilhouse.llm.batches import Batches, binaries_of, lists_of, slices_of, values_of
 from veilhouse.llm.recurrent import Adam
 from veilhouse.llm.word_network import WordNetwork
-from veilhouse.llm.words import Words, split_words
+from veilhouse.llm.words import Words, split_words, word_hashes
 from veilhouse.operators.joins import spread_join
 from veilhouse.sources.scratch import materialize
 
@@ -61,7 +62,7 @@ class ModelSettings:
 class _Lexicon(NamedTuple):
     """The end mark and the most frequent words, of which the first ``n_own`` are symbols."""
 
-    words: pa.Array
+    hashes: pd.Index
     counts: np.ndarray
     n_own: int
     masses: np.ndarray
@@ -69,7 +70,7 @@ class _Lexicon(NamedTuple):
     def encode(self, texts: pa.Array) -> dict:
         """Per text: its symbols, its words that are not held, and sums over the rest."""
         distinct, codes, offsets = _tokens(texts)
-        ranks = positions_in(distinct, self.words)
+        ranks = self.hashes.get_indexer(word_hashes(distinct))
         shared = self.n_own + _beginnings(distinct, len(self.masses) - self.n_own)
         symbols = np.where((ranks >= 0) & (ranks < self.n_own), ranks, shared).astype(np.int16)
         counts, is_rare = self.counts[ranks] * (ranks >= 0), (ranks < 0)[codes]
@@ -222,7 +223,8 @@ def _lexicon_of(counts: DataFrame, settings: ModelSettings) -> tuple[_Lexicon, i
     counted = own_masses * (held_counts[:n_own] > 0)
     taken = np.bincount(_beginnings(words[:n_own], n_shared), counted, n_shared)
     masses = np.concatenate([own_masses, tokens + _SMOOTHING * (distinct + 1) - taken])
-    return _Lexicon(words, held_counts, n_own, masses), int(tokens.sum()), int(distinct.sum())
+    lexicon = _Lexicon(pd.Index(word_hashes(words)), held_counts, n_own, masses)
+    return lexicon, int(tokens.sum()), int(distinct.sum())
 
 
 def _encoded(lexicon: _Lexicon, batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -43,20 +43,24 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary.view(pa.string()), encoded.indices.to_numpy(), firsts)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words, with offsets.
 
     A text with fewer words has its whole sequence as its one shingle; without words it has none.
     """
     distinct, codes, word_offsets = split_words(texts)
-    spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(distinct))
 
     # Blanks after each text keep shingles from reaching into the next one.
     n_words = np.diff(word_offsets)
     starts = offsets_of(n_words + width)
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], n_words)] = word_hashes[codes]
+    padded[ranges(starts[:-1], n_words)] = word_hashes(distinct)[codes]
     rolling = padded[: starts[-1]]
     for shift in range(1, width):
         rolling = scramble(rolling) + padded[shift : starts[-1] + shift]
