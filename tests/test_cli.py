@@ -86,3 +86,19 @@ def test_plans_can_be_listed_and_run(spark, data_root, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())
     main(["run", "stage_counts", "--data", f"{data_root}/sf0.001", "--output", f"{tmp_path}/out"])
     assert "rows_rejected" in spark.read.parquet(f"{tmp_path}/out").columns
+
+
+def test_a_lenient_load_goes_into_a_vault_and_comes_back(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(csv_text([raw_review(review_date="2025-03-01 09:00")]))
+    (tmp_path / "key").write_text("a key that is made up for the test")
+    table, tokens, vault, out = (str(tmp_path / name) for name in ("t", "tokens", "vault", "out"))
+    source = ["--input", f"{tmp_path}/in.csv", "--exports", f"{tmp_path}/exports"]
+    main(["ingest", "--table", table, *source, "--lenient-times", "--parts"])
+    key = ["--key-file", f"{tmp_path}/key"]
+    main(["tokenise", "--table", table, "--output", tokens, "--vault", vault, *key])
+
+    restore = ["detokenise", "--table", tokens, "--vault", vault, "--output", out, "--role"]
+    with pytest.raises(SystemExit, match="may not see"):
+        main([*restore, "marketing"])
+    main([*restore, "legal"])
+    assert [row["email_address"] for row in exported(out)] == ["ada@post.example"]

@@ -53,9 +53,9 @@ def write_csv_file(rows: DataFrame, path: str) -> None:
     _replacing(lines.select(text), path).option("maxRecordsPerFile", 0).text(path)
 
     (part,) = (name for name in files.names_in(spark, path) if name.startswith("part-"))
-    if files.size(spark, f"{path}/{part}"):
-        files.move(spark, f"{path}/{part}", f"{path}/{part.removesuffix('.txt')}.csv")
-    else:
+    export = f"{path}/{part.removesuffix('.txt')}.csv"
+    files.move(spark, f"{path}/{part}", export)
+    if not files.size(spark, export):
         write_csv_parts(no_rows(spark, rows.schema), path)
 
 
