@@ -82,8 +82,12 @@ _IPV6 = r"'\bH(:H){7}\b|\bH(:H){0,6}::(H(:H){0,6}\b|\B)|\B::H(:H){0,6}\b'".repla
 
 
 def _scrubbed(text: str) -> str:
+    original = text
+
     def without(text: str, when: str, pattern: str, before: str = "", after: str = "") -> str:
-        pattern = f"if({when}, '({before})(?:' || {pattern} || ')({after})', '()()$never')"
+        # Edges in any script are slow to compile, so they are added only where they can matter.
+        occurs = f"{when} AND regexp_matches({original}, {pattern}, 'i')" if before else when
+        pattern = f"if({occurs}, '({before})(?:' || {pattern} || ')({after})', '()()$never')"
         return rf"regexp_replace({text}, {pattern}, '\1[REDACTED]\2', 'gi')"
 
     name, email, ip = map(sql.stripped, ("reviewer_name", "email_address", "review_ip_address"))
