@@ -48,6 +48,14 @@ def test_a_hot_key_is_split_over_tasks(large, hot_key):
     assert max(loads) <= sum(loads) / 2
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_split_too(large):
+    odd_columns = F.create_map("id", "id").alias("map"), F.lit("x").alias("odd.name")
+    rows = skewed(large).select("*", *odd_columns).coalesce(1)
+    joined = spread_join(rows, partners(large), ["key"])
+    loads = bag(joined.select(F.spark_partition_id())).values()
+    assert sum(loads) == 4001 and max(loads) <= 2000
+
+
 def test_both_sides_may_be_skewed(large):
     left, right = skewed(large, 1), skewed(large, 2).toDF("other_id", "key")
     assert bag(spread_both_join(left, right, ["key"])) == bag(left.join(right, "key"))

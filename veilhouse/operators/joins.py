@@ -7,7 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    DateType,
+    IntegralType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from veilhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from veilhouse.sources.scratch import materialize_measuring
@@ -19,6 +27,8 @@ _SIGHTINGS = 50
 # What a broadcast hash table spends on a row and on a field, besides the field's text.
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_OVERHEAD_BYTES = 8
+# Unlike a sum of floats or a collected list, such values come out the same when a task is retried.
+_REPEATABLE = IntegralType | StringType | BinaryType | DateType | TimestampType
 
 
 @dataclass(frozen=True)
@@ -71,9 +81,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = Non
 def _salted(
     split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    # The input partition tells even exact copies apart, and a retried task computes it again.
+    # The content tells the rows of one input partition apart, and the partition even exact copies.
+    content = [
+        F.col(f"`{field.name.replace('`', '``')}`")
+        for field in split.schema
+        if isinstance(field.dataType, _REPEATABLE)
+    ]
+    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), hot.slices())
     return (
-        split.withColumn(salt, F.pmod(F.spark_partition_id(), hot.slices())),
+        split.withColumn(salt, F.when(hot.contain_row(), own_slice.cast("int")).otherwise(0)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.slices() - 1))),
     )
 
