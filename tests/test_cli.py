@@ -102,3 +102,10 @@ def test_a_lenient_load_goes_into_a_vault_and_comes_back(spark, tmp_path):
         main([*restore, "marketing"])
     main([*restore, "legal"])
     assert [row["email_address"] for row in exported(out)] == ["ada@post.example"]
+
+    erasure_frame(spark, erasure(1, email="Ada@post.example")).write.parquet(f"{tmp_path}/asked")
+    asked = ["--erasures", f"{tmp_path}/asked", "--receipts", f"{tmp_path}/receipts"]
+    with pytest.raises(SystemExit, match="not the vault"):
+        main(["erase", "--table", table, "--vault", vault, *asked])
+    main(["erase", "--table", tokens, "--vault", vault, *asked])
+    assert spark.read.parquet(vault).dropna().isEmpty()

@@ -16,7 +16,7 @@ from veilhouse.jobs.ingest import ingest
 from veilhouse.jobs.purge import archive_table, purge_deliveries
 from veilhouse.jobs.quality import replay_quarantine
 from veilhouse.jobs.retention import sweep
-from veilhouse.jobs.vault import Vault
+from veilhouse.jobs.vault import Vault, WrongVault
 from veilhouse.operators.policy import UnknownRole
 from veilhouse.operators.rules import RuleError
 from veilhouse.operators.subjects import ErasureList
@@ -34,6 +34,7 @@ _REFUSALS = (
     UnknownRole,
     RuleError,
     SchemaMismatch,
+    WrongVault,
     FileExistsError,
     FileNotFoundError,
     PermissionError,
@@ -114,7 +115,11 @@ def _replay(args: Namespace) -> None:
 def _erase(args: Namespace) -> None:
     """Delete every row of the people who asked for it, and write a receipt for each request."""
     store = _store(args)
-    erase(store, store.spark.read.parquet(args.erasures), args.receipts)
+    erasures = store.spark.read.parquet(args.erasures)
+    if args.vault:
+        Vault(store, args.vault).erase(erasures, args.receipts)
+    else:
+        erase(store, erasures, args.receipts)
 
 
 def _purge(args: Namespace) -> None:
@@ -240,6 +245,7 @@ def _parser() -> ArgumentParser:
     options = command("erase", _erase, _table_options)
     options.add_argument("--erasures", required=True, help="the erasure requests, as Parquet")
     options.add_argument("--receipts", required=True, help="the Parquet folder of receipts")
+    options.add_argument("--vault", help="the table's vault, if it is tokenised")
 
     options = command("purge", _purge)
     options.add_argument("--archive", required=True, help="deliveries, partitioned by arrived_on")

@@ -30,12 +30,13 @@ def erase(store: Store, erasures: DataFrame, receipts_path: str) -> list[date]:
     Only days that hold such rows are rewritten; those of the table are returned. Each request
     gets one receipt, ever: its ``erasure_id`` and ``n_rows``, the table rows it matched. Receipts
     are counted before the rewrite and appear after it, so they stay true if the job is rerun.
+    A request may take several rows, with the same account, to name several addresses.
     """
     store.require_table()
     store.require_outside(receipts_path)
     spark, table, quarantine = store.spark, store.table, store.quarantine
     drafts_path = f"{receipts_path}/_pending/receipts"
-    terms = erasure_terms(erasures, hashes_too=True)
+    terms = erasure_terms(erasures, hashes_too=True).distinct()
     terms, listed = in_parallel(
         spark, lambda: materialize(terms), lambda: ErasureList(erasures, hashes_too=True)
     )

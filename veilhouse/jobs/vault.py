@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,21 @@ from pyspark.sql.types import StructType
 from veilhouse.concurrency import evened_out
 from veilhouse.functions.logic import one_row_each
 from veilhouse.functions.masks import keyed_hash
-from veilhouse.operators.joins import lookup_join, row_bytes
+from veilhouse.functions.text import canonical_email
+from veilhouse.jobs.erasure import erase
+from veilhouse.operators.joins import lookup_join, row_bytes, spread_join
 from veilhouse.sources.parquet import read_or_empty
+from veilhouse.sources.scratch import materialize, scratch_scope
 from veilhouse.store import Store
 
 log = logging.getLogger(__name__)
 
 _ENTRY = ["column_name", "token"]
+_ADDRESS = "email_address"
+
+
+class WrongVault(ValueError):
+    """A table holds tokens that the vault named with it cannot restore."""
 
 
 @dataclass(frozen=True)
@@ -26,6 +35,7 @@ class Vault:
     The personal columns are those that the store's policy masks. A token is a keyed hash of column
     name and value, so equal values of a column still join, and null stays null. The key is written
     to neither place, but Spark's plans and event logs give it away; protect those like the vault.
+    Give every table its own vault, since `erase` keeps only the values of this one.
     """
 
     store: Store
@@ -38,7 +48,7 @@ class Vault:
     def entries(self) -> DataFrame:
         """Each ``token``, its clear ``value`` and its ``column_name``, once."""
         schema = StructType.fromDDL("token string, value string, column_name string")
-        return read_or_empty(self.store.spark, self.path, schema)
+        return read_or_empty(self.store.spark, self.path, schema).dropna(subset="token")
 
     def deposit(self, rows: DataFrame, key: str) -> None:
         """Add the new personal values of ``rows`` to the vault, and replace their days with tokens.
@@ -79,6 +89,40 @@ class Vault:
         log.info("the vault cannot restore %d tokens", n_missing)
         return n_missing
 
+    @scratch_scope()
+    def erase(self, erasures: DataFrame, receipts_path: str) -> list[date]:
+        """Erase people from the table, and from the vault every value that no row uses any more.
+
+        Requests, receipts and the result are those of erasure from a clear table. No key is needed:
+        the vault knows the token of each spelling of an address. A value that someone else shares,
+        such as a common name, stays. The vault is rewritten last, so a rerun completes the job.
+        """
+        self.store.require_outside(self.path, receipts_path)
+        if self.count_unrestorable():
+            raise WrongVault(f"{self.path} is not the vault of the table {self.store.path}")
+        days = erase(self.store, materialize(self._with_tokens(erasures)), receipts_path)
+        self._drop_unused()
+        return days
+
+    def _with_tokens(self, erasures: DataFrame) -> DataFrame:
+        """The requests, and each once more for every token that stands for its address."""
+        spellings = self.entries().where(F.col("column_name") == _ADDRESS)
+        tokens = spellings.select(canonical_email(F.col("value")).alias(_ADDRESS), "token")
+        requests = erasures.select("erasure_id", "reviewer_id", _ADDRESS)
+        named = requests.withColumn(_ADDRESS, canonical_email(F.col(_ADDRESS)))
+        found = spread_join(named.where(F.col(_ADDRESS) != ""), tokens, [_ADDRESS])
+        return requests.union(found.select("erasure_id", "reviewer_id", "token"))
+
+    def _drop_unused(self) -> None:
+        in_use = self._per_column(self.store.rows(), "token")
+        # A blank entry makes Spark replace the folder of a column that has no value left, too.
+        blanks = self.store.spark.range(1).select(
+            F.explode(F.lit(self.columns)).alias("column_name")
+        )
+        kept = self.entries().join(in_use, _ENTRY, "left_semi")
+        writer = kept.unionByName(blanks, allowMissingColumns=True).write.partitionBy("column_name")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
     def _per_column(self, rows: DataFrame, name: str) -> DataFrame:
         cells = one_row_each(
             {"column_name": column, name: F.col(column)} for column in self.columns

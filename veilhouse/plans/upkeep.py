@@ -98,6 +98,15 @@ def personal_data_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.rows()
 
 
+def erase_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase people from a tokenised table and its vault; return the tokens it can still restore."""
+    store, work = scratch_store(spark)
+    vault = Vault(store, f"{work}/vault")
+    vault.deposit(read_table(spark, data_dir, "stored_reviews"), REHEARSAL_KEY)
+    vault.erase(read_table(spark, data_dir, "erasure_requests"), f"{work}/receipts")
+    return vault.entries().select("column_name", "token")
+
+
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table without reviews that were delivered again unchanged; return it."""
     store, _ = scratch_store(spark, read_table(spark, data_dir, "stored_reviews"))

@@ -82,6 +82,12 @@ _PERSONAL = ("reviewer_name", "review_ip_address", "business_name", "email_addre
 
 PERSONAL_DATA_VAULT = f"SELECT * REPLACE ({', '.join(map(_token, _PERSONAL))}) FROM stored_reviews"
 
+ERASE_FROM_VAULT = f"""
+SELECT DISTINCT column_name, token
+FROM (SELECT {", ".join(map(_token, _PERSONAL))} FROM ({ERASE_SUBJECTS}))
+UNPIVOT (token FOR column_name IN ({", ".join(_PERSONAL)}))
+"""
+
 COMPACT_STORE = f"""
 SELECT * FROM stored_reviews
 QUALIFY 1 = row_number() OVER (PARTITION BY {sql.FIELDS} ORDER BY last_updated, ingestion_date)
