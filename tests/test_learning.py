@@ -129,7 +129,7 @@ def test_second_accounts_are_found_and_strangers_are_not(spark):
     def word() -> str:
         return "".join(draw.choices(string.ascii_lowercase, k=7)).title()
 
-    def account(key: str, name: str, mailbox: str, subnet: int, country: str) -> list[dict]:
+    def account(key: str, name: str | None, mailbox: str, subnet: int, country: str) -> list[dict]:
         details = {"reviewer_id": key, "reviewer_name": name, "reviewer_country": country}
         address = f"{mailbox}@{key}.example"
         return [
@@ -148,6 +148,8 @@ def test_second_accounts_are_found_and_strangers_are_not(spark):
             planted.add((f"a{n}", f"b{n}"))
         if n % 2:
             rows += account(f"c{n}", f"{given} {family}", mailbox, 100 + n, "Elsewhere")
+        if n % 10 == 0:
+            rows += account(f"nameless{n}", None, mailbox, 200 + n // 10, country)
         relative = word()
         rows += account(f"d{n}", f"{relative} {family}", f"{relative}.{family}", subnet, country)
     # A true pair with a very long name, hidden among strangers who share all its blocks.

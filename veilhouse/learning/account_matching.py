@@ -45,12 +45,11 @@ _HELD_OUT_FOLDS = 5
 _LONGEST_GAPPED_NAME = 64
 
 # The detail behind each feature, and the cases that a pair is in when the feature exceeds its value
-# for _ANY. A missing value is vague. So is a short name; longer ones that are one edit apart have
-# the same beginning or the same end.
-_ANY, _A_VAGUE, _B_VAGUE, _BEGIN, _END, _EQUAL = "any", "a", "b", "begin", "end", "equal"
-_EXACT_CASES = {_ANY: 0.0, _A_VAGUE: 0.5, _B_VAGUE: 0.5, _EQUAL: 1.0}
+# for _ANY. Of two names that are one edit apart, one is short, or they begin or end alike.
+_ANY, _A_SHORT, _B_SHORT, _BEGIN, _END, _EQUAL = "any", "a", "b", "begin", "end", "equal"
+_EXACT_CASES = {_ANY: 0.0, _EQUAL: 1.0}
 _BEST_CASES = {
-    "name": _EXACT_CASES | {_ANY: 0.25, _BEGIN: 0.5, _END: 0.5},
+    "name": {_ANY: 0.25, _A_SHORT: 0.5, _B_SHORT: 0.5, _BEGIN: 0.5, _END: 0.5, _EQUAL: 1.0},
     "mailbox": {_ANY: 0.5, _EQUAL: 1.0},
     "subnet": _EXACT_CASES,
     "country": _EXACT_CASES,
@@ -85,7 +84,7 @@ class MatchModel(NamedTuple):
     weights: tuple[float, ...]
 
     def probability(self, features: Sequence[Column | str]) -> Column:
-        terms = (weight * _or_halfway(value) for weight, value in zip(self.weights, features))
+        terms = (weight * _evidence(value) for weight, value in zip(self.weights, features))
         return F.round(1 / (1 + F.exp(-(self.intercept + sum(terms)))), 4)
 
     def requirements(self, min_probability: float) -> list[tuple[str, ...]]:
@@ -103,9 +102,9 @@ class MatchModel(NamedTuple):
         return [cases for cases in hopeful if not any(map(may_pass, loosened(cases)))]
 
 
-def _or_halfway(feature: Column | str) -> Column:
-    """A detail that one side lacks counts as halfway between agreeing and differing."""
-    return F.coalesce(feature, F.lit(0.5))
+def _evidence(feature: Column | str) -> Column:
+    """A detail that one side lacks does not speak for a match."""
+    return F.coalesce(feature, F.lit(0.0))
 
 
 def _sorted_words(text: Column) -> Column:
@@ -212,11 +211,9 @@ def _look_alikes(sightings: DataFrame) -> DataFrame:
 def _key_part(detail: str, case: str, side: str) -> Column:
     """What both sides of a pair in this case agree in; null if ``side`` cannot be in the case."""
     value, n_letters = F.col("profile")[detail], F.lit(_END_LETTERS)
-    is_vague = value.isNull()
-    if _BEGIN in _BEST_CASES[detail]:
-        is_vague |= F.length(value) <= 2 * n_letters
+    is_short = F.length(value) <= 2 * n_letters
     parts = {_EQUAL: value, _BEGIN: F.left(value, n_letters), _END: F.right(value, n_letters)}
-    return F.when(is_vague, "") if case == side else parts.get(case, F.lit(""))
+    return F.when(is_short, "") if case == side else parts.get(case, F.lit(""))
 
 
 def _hopeful_pairs(members: DataFrame, requirements: list[tuple[str, ...]]) -> DataFrame:
@@ -253,7 +250,7 @@ def _as_if_retyped(patterns: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame) -> MatchModel | None:
     """The model of labelled pairs; None if they do not have both labels."""
-    features = {name: _or_halfway(name) for name in FEATURES}
+    features = {name: _evidence(name) for name in FEATURES}
     # The features take few values, so any number of examples makes only a few hundred patterns.
     label, count = F.col("label"), F.col("count")
     patterns, n_same, n_different = materialize_measuring(
