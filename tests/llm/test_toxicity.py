@@ -60,6 +60,15 @@ def test_held_out_texts_are_told_apart(spark, classifier):
     assert sum(right) >= 196
 
 
+def test_a_stem_with_many_endings_is_learned_from_two_examples():
+    rng = random.Random(3)
+    labels = np.arange(30) < 2
+    texts = pa.array([text(rng, 6 * int(label)) for label in labels])
+    network = WindowNetwork(texts, labels, NetworkSettings())
+    scores = network.score(pa.array([text(rng, 6 * (n % 2)) for n in range(100)]))
+    assert np.mean((scores >= 0.5) == np.arange(100) % 2) >= 0.9
+
+
 def test_the_last_words_of_a_very_long_text_count(spark, classifier):
     clean = text(random.Random(2), 0, 200_000)
     docs = frame(spark, [(0, clean), (1, f"{clean} GRZXunseen, grzxnew!")], DOCS)

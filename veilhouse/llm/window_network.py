@@ -27,6 +27,8 @@ _GRAM_MASKS = np.array([256**n - 1 for n in _GRAM_BYTES.tolist()], np.uint64)
 _WINDOWS_AT_ONCE = 1024
 _WORDS_AT_ONCE = 8192
 _SPELLED_AT_ONCE = 2**19
+# In choosing features, one text weighs no more than this, however many of its words hold an n-gram.
+_VOTES_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ class WindowNetwork:
         self._words, self._grams = words.distinct, pc.unique(grams)
         by_word, by_gram = (
             _most_telling(counts, labels, settings.features)
-            for counts in self._count_texts(words, labels)
+            for counts in self._count_votes(words, labels)
         )
         self._words, self._grams = self._words.take(by_word.kept), self._grams.take(by_gram.kept)
 
@@ -174,14 +176,19 @@ class WindowNetwork:
             offsets_of(n_windows),
         )
 
-    def _count_texts(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """In how many texts of either label each word and each n-gram occurs."""
+    def _count_votes(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The votes that texts of either label give to each word and each n-gram.
+
+        A word has one vote per text. An n-gram has one for each distinct word that holds it, so a
+        stem that comes with many endings stands out even among few examples.
+        """
         reading = self._read(words)
         word_counts = np.zeros((2, len(self._words)), np.int32)
         gram_counts = np.zeros((2, len(self._grams)), np.int32)
         for label, codes in zip(labels.astype(int), np.split(words.codes, words.offsets[1:-1])):
             word_counts[label][codes] += 1
-            gram_counts[label][reading.grams(np.unique(codes))[0]] += 1
+            grams, n_words = np.unique(reading.grams(np.unique(codes))[0], return_counts=True)
+            gram_counts[label][grams] += np.minimum(n_words, _VOTES_PER_TEXT)
         return word_counts, gram_counts
 
     def _grid(self, reading: Reading, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
