@@ -56,6 +56,13 @@ def test_a_hot_key_that_lies_in_one_partition_is_split_too(large):
     assert sum(loads) == 4001 and max(loads) <= 2000
 
 
+def test_thousands_of_hot_keys_are_all_split(spark):
+    session = session_with(spark, AS_IF_LARGE)
+    rows = session.range(30_000).withColumn("key", F.col("id") % 3000)
+    assert len(find_hot_keys(rows, ["key"]).slices_by_hash) == 3000
+    assert spread_join(rows, session.range(3000).toDF("key"), ["key"]).count() == 30_000
+
+
 def test_both_sides_may_be_skewed(large):
     left, right = skewed(large, 1), skewed(large, 2).toDF("other_id", "key")
     assert bag(spread_both_join(left, right, ["key"])) == bag(left.join(right, "key"))

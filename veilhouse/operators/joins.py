@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,8 @@ from pyspark.sql.types import (
 from veilhouse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from veilhouse.sources.scratch import materialize_measuring
 
-# A key beyond the heaviest thousand holds under 0.1% of the rows and is joined unsplit.
-_MAX_HOT_KEYS = 1000
+# This bounds a plan's size. Any further key has under 0.002% of the rows, and is joined unsplit.
+_MAX_HOT_KEYS = 50_000
 # How often the sample is expected to show a key that is just hot.
 _SIGHTINGS = 50
 # What a broadcast hash table spends on a row and on a field, besides the field's text.
@@ -42,15 +42,23 @@ class HotKeys:
         return bool(self.slices_by_hash)
 
     def contain_row(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.slices_by_hash)
+        return self._among(self.slices_by_hash) if self else F.lit(False)
 
     def slices(self) -> Column:
         """The number of slices for a row's key, which is 1 unless the key is hot."""
         hashes = defaultdict(list)
         for key_hash, n_slices in self.slices_by_hash.items():
             hashes[n_slices].append(key_hash)
-        tiers = [F.when(F.xxhash64(*self.keys).isin(*hashes[n]), n) for n in hashes]
-        return F.coalesce(*tiers, F.lit(1))
+        return F.coalesce(*[F.when(self._among(hashes[n]), n) for n in hashes], F.lit(1))
+
+    def _among(self, hashes: Iterable[int]) -> Column:
+        # As text, the list reaches the JVM in one call; ``isin`` would make several per value.
+        listed = ", ".join(f"{key_hash}L" for key_hash in hashes)
+        return F.expr(f"xxhash64({', '.join(map(_quoted, self.keys))}) IN ({listed})")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
@@ -82,11 +90,7 @@ def _salted(
     split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     # The content tells the rows of one input partition apart, and the partition even exact copies.
-    content = [
-        F.col(f"`{field.name.replace('`', '``')}`")
-        for field in split.schema
-        if isinstance(field.dataType, _REPEATABLE)
-    ]
+    content = [_quoted(f.name) for f in split.schema if isinstance(f.dataType, _REPEATABLE)]
     own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), hot.slices())
     return (
         split.withColumn(salt, F.when(hot.contain_row(), own_slice.cast("int")).otherwise(0)),
