@@ -104,3 +104,17 @@ def test_odd_rows_pass_through(spark):
     assert found == {1: [Span("email", 0, 21, True)._asdict(), Span("ip", 23, 32)._asdict()]}
     assert bag(redact_pii(docs)) == bag(with_clashes(spark, [*ODD_DOCS, (1, "[EMAIL], [IP]")]))
     assert find_pii(frame(spark, [], DOCS)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "written"),
+    [
+        ("EMAIL", "ada&#64;post&#46;example"),
+        ("EMAIL", "&#x41;da&commat;post&period;exampl&#101;"),
+        ("EMAIL", "ada%40post.example"),
+        ("PHONE", "&#43;1&nbsp;202&nbsp;555&nbsp;0100"),
+    ],
+)
+def test_escaped_identifiers_are_redacted_with_their_whole_escapes(kind, written):
+    around = "R&amp;D &#0;&#1;&#9999999; 5%40 more: {} &#64; noon"
+    assert redacted(around.format(written)) == around.format(f"[{kind}]")

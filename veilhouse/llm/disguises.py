@@ -4,6 +4,7 @@ A text passes through a chain of transducers. Each rewrites some spans and recor
 span of the final text can be mapped back, stage by stage, to the characters of the source.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -94,6 +95,10 @@ class _PlainCharacters(dict):
         return self[point]
 
 
+def _referenced(match: re.Match) -> str:
+    return html.unescape(match[0]).translate(_PLAIN_CHARACTERS)
+
+
 def _spelled_digit(match: re.Match) -> str:
     return str(_DIGIT_WORDS.index(match["digit"])) * _REPEAT_WORDS[match["repeat"]]
 
@@ -114,6 +119,8 @@ _INVISIBLE = (
     r"[\u00ad\u0300-\u036f\u200b-\u200f\u202a-\u202e\u2060-\u2064\u20e3\ufe00-\ufe0f\ufeff]"
 )
 _LIGATURE = r"[\ufb00-\ufb06]"
+# HTML character references, as which web pages often write an address to hide it from crawlers.
+_REFERENCE = r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|lowbar|nbsp|shy);"
 _DIGIT = "|".join(_DIGIT_WORDS)
 _NEXT_DIGIT = rf"(?:(?:double|triple) )?(?:{_DIGIT})\b"
 _OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
@@ -122,8 +129,10 @@ _DOMAIN = rf"(?:[a-z0-9-]{{1,63}}+{_ANY_DOT}){{1,8}}(?:{'|'.join(_DOMAIN_ENDS)})
 
 _PLAIN_CHARACTERS = _PlainCharacters()
 _CHAIN = (
+    _transducer("&", _REFERENCE, _referenced),
     _transducer(_INVISIBLE, f"{_INVISIBLE}+", lambda match: ""),
     _transducer(_LIGATURE, _LIGATURE, lambda match: unicodedata.normalize("NFKC", match[0])),
+    _transducer("%40", rf"%40(?={_DOMAIN})", lambda match: "@"),
     _transducer("", rf" (?:at|@) (?=(?P<domain>{_DOMAIN}))", _bare_at),
     _transducer(
         r"[\[({<]",
