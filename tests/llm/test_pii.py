@@ -58,6 +58,15 @@ def test_plain_spans_equal_those_of_the_plain_patterns(text):
         ("email", "\N{CYRILLIC SMALL LETTER A}da\N{FULLWIDTH COMMERCIAL AT}post.example"),
         ("email", "a\N{ZERO WIDTH SPACE}da@po\N{SOFT HYPHEN}st.example"),
         ("email", "\N{LATIN SMALL LIGATURE FI}ona@po\N{COMBINING DIAERESIS}st.example"),
+        ("email", "a d a @ p o s t . e x a m p l e"),
+        ("email", "ada arroba post punto example"),
+        ("ip", "l92.O.2.1O"),
+        ("ip", "eins neun zwei Punkt null Punkt zwo Punkt eins fünf"),
+        ("ip", "un neuf deux point zéro point deux point six"),
+        ("card", "4l11 1I11 llll 1111"),
+        ("phone", "plus one two oh two five five five oh one oh oh"),
+        ("phone", "más uno dos cero dos, cinco cinco cinco, cero uno cero cero"),
+        ("phone", "+1 2O2 555 O1OO"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "１９２．０．２．１７"),
@@ -80,6 +89,7 @@ def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, disguis
         "Look at the dot product of one or two vectors at noon.",
         "The licence is available at www.post.example, free of charge.",
         "We met at home. Example two: one plus one, someone, anyone.",
+        "Oh, un punto de vista: dos o tres arrobas, 10l oil, sept 2024, a b c @ 5 each.",
         "Version 1.2.3, order 4111 1111 1111 1112, host 300.1.2.3, call +1 555.",
     ],
 )
@@ -93,7 +103,9 @@ def test_a_plain_span_stays_beside_the_longer_disguised_one():
     assert redacted(text) == "[EMAIL]"
 
 
-@pytest.mark.parametrize("filler", ["a", "7", "1.", "1 ", "@", "+1", " at a dot", "one "])
+@pytest.mark.parametrize(
+    "filler", ["a", "7", "1.", "1 ", "@", "+1", " at a dot", "one ", "1l", "a @ ", "a b @ ", "uno "]
+)
 def test_very_long_runs_are_read_to_their_end(filler):
     assert redacted(filler * 100_000 + "; ada@post.example").endswith("; [EMAIL]")
 

@@ -19,6 +19,19 @@ _LOOKALIKES = {
     **dict.fromkeys("·․∙。・", "."),
 }
 _DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The digits in German, French and Spanish, without accents, and other names for digits and signs.
+_FOREIGN_DIGITS = (
+    "null eins zwei drei vier funf sechs sieben acht neun",
+    "zero un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+_FOREIGN_SIGNS = {"arobase": "at", "arroba": "at", "punkt": "dot", "punto": "dot"}
+_IN_ENGLISH = {
+    **{word: ours for words in _FOREIGN_DIGITS for word, ours in zip(words.split(), _DIGIT_WORDS)},
+    **{"oh": "zero", "zwo": "two", "fuenf": "five", "mas": "plus"},
+}
+# Letters that pass for digits within a number.
+_LETTER_DIGITS = str.maketrans("oil", "011")
 _REPEAT_WORDS = {None: 1, "double": 2, "triple": 3}
 _SIGN_WORDS = {"at": "@", "dot": ".", "point": ".", "dash": "-", "underscore": "_", "plus": "+"}
 # Common and reserved top-level domains that are not also everyday English words.
@@ -50,6 +63,8 @@ class Transducer(NamedTuple):
         pieces, edits, read, written = [], [], 0, 0
         for match in self.pattern.finditer(text):
             replacement = self.output(match)
+            if replacement == match[0]:
+                continue
             start = written + match.start() - read
             pieces += text[read : match.start()], replacement
             read, written = match.end(), start + len(replacement)
@@ -103,6 +118,10 @@ def _spelled_digit(match: re.Match) -> str:
     return str(_DIGIT_WORDS.index(match["digit"])) * _REPEAT_WORDS[match["repeat"]]
 
 
+def _translated(match: re.Match) -> str:
+    return re.sub("[a-z]+", lambda word: _IN_ENGLISH.get(word[0], word[0]), match[0])
+
+
 def _bare_at(match: re.Match) -> str:
     """The word is far too common to be an at sign, unless something else looks like an address."""
     mailbox = match.string[max(0, match.start() - 64) : match.start()].rpartition(" ")[2]
@@ -123,6 +142,15 @@ _LIGATURE = r"[\ufb00-\ufb06]"
 _REFERENCE = r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|lowbar|nbsp|shy);"
 _DIGIT = "|".join(_DIGIT_WORDS)
 _NEXT_DIGIT = rf"(?:(?:double|triple) )?(?:{_DIGIT})\b"
+# Many of these are everyday words too, so only four or more in a row count as a dictated number.
+_NUMBER_WORD = rf"(?:{'|'.join([*_IN_ENGLISH, *_DIGIT_WORDS])})\b"
+_DICTATED = rf"\b{_NUMBER_WORD}(?:(?: dot| point|,)?[ -]{_NUMBER_WORD}){{3,}}+"
+# Such letters share their group with a digit, or make up a whole group in the middle of a number.
+_LETTERED_NUMBER = (
+    r"(?<![a-z0-9])[oil]*+[0-9][0-9oil]*+(?![a-z])"
+    r"|(?<=[0-9][.-])[oil]++(?=[.-][0-9])|(?<=[0-9] )[oil]{4}(?= [0-9])"
+)
+_SPACED_OUT = r"(?<![a-z0-9])[a-z0-9] (?:[a-z0-9._+-] ){1,63}+@(?:(?: [.-])? [a-z0-9]\b){3,}+"
 _OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
 _ANY_DOT = rf"(?:\.| \. | dot |_dot_|{_OPEN}(?:dot|\.){_CLOSE})"
 _DOMAIN = rf"(?:[a-z0-9-]{{1,63}}+{_ANY_DOT}){{1,8}}(?:{'|'.join(_DOMAIN_ENDS)})\b"
@@ -132,6 +160,18 @@ _CHAIN = (
     _transducer("&", _REFERENCE, _referenced),
     _transducer(_INVISIBLE, f"{_INVISIBLE}+", lambda match: ""),
     _transducer(_LIGATURE, _LIGATURE, lambda match: unicodedata.normalize("NFKC", match[0])),
+    _transducer(" @ ", _SPACED_OUT, lambda match: match[0].replace(" ", "")),
+    _transducer(
+        "[0-9](?:[ .-]?[oil]|(?<=[oil].))",
+        _LETTERED_NUMBER,
+        lambda match: match[0].translate(_LETTER_DIGITS),
+    ),
+    _transducer(
+        "|".join(_FOREIGN_SIGNS),
+        rf"\b(?:{'|'.join(_FOREIGN_SIGNS)})\b",
+        lambda match: _FOREIGN_SIGNS[match[0]],
+    ),
+    _transducer("", _DICTATED, _translated),
     _transducer("%40", rf"%40(?={_DOMAIN})", lambda match: "@"),
     _transducer("", rf" (?:at|@) (?=(?P<domain>{_DOMAIN}))", _bare_at),
     _transducer(
