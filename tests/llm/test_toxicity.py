@@ -69,6 +69,17 @@ def test_a_stem_with_many_endings_is_learned_from_two_examples():
     assert np.mean((scores >= 0.5) == np.arange(100) % 2) >= 0.9
 
 
+def test_very_long_examples_do_not_crowd_out_the_others(spark):
+    rng = random.Random(4)
+    short = [text(rng, 2 * (n % 2)) for n in range(200)]
+    bulky = [f"{n} {'x' * 130_000}" for n in range(100)]
+    docs = frame(spark, list(enumerate(short + bulky)), DOCS)
+    labels = frame(spark, [(n, n % 2) for n in range(300)], LABELS)
+    network = ToxicityClassifier.fit(docs, labels, max_bytes_per_label=2**17).network
+    scores = network.score(pa.array([text(rng, 2 * (n % 2)) for n in range(100)]))
+    assert np.mean((scores >= 0.5) == np.arange(100) % 2) >= 0.97
+
+
 def test_the_last_words_of_a_very_long_text_count(spark, classifier):
     clean = text(random.Random(2), 0, 200_000)
     docs = frame(spark, [(0, clean), (1, f"{clean} GRZXunseen, grzxnew!")], DOCS)

@@ -4,12 +4,16 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veilhouse.llm.batches import computed
+from veilhouse.llm.batches import binaries_of, bytes_of, computed
+from veilhouse.llm.saved import load_model, save_model
 from veilhouse.llm.window_network import NetworkSettings, WindowNetwork
 
+# A text that would take more than this share of a label's bytes waits until all others are in.
+_BULKY_SHARE = 1 / 64
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -32,8 +36,9 @@ class ToxicityClassifier:
         """Train on whole texts of ``docs`` that ``labels`` marks with 0 or 1.
 
         The examples are chosen by hash, up to ``max_texts_per_label`` and ``max_bytes_per_label``;
-        only they leave the executors. Null ids, texts and labels teach nothing. Copies of a text
-        count once, as toxic if any is marked so. Without examples no text is found toxic.
+        only they leave the executors. Very long texts come last, so that they crowd out no others.
+        Null ids, texts and labels teach nothing. Copies of a text count once, as toxic if any is
+        marked so. Without examples no text is found toxic.
         """
         marks = labels.select(
             F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")
@@ -44,7 +49,8 @@ class ToxicityClassifier:
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         marked = texts.join(F.broadcast(chosen), "id")
         usable = marked.where(F.octet_length("text").between(1, max_bytes_per_label))
-        so_far = Window.partitionBy("label").orderBy(F.xxhash64("text"))
+        is_bulky = F.octet_length("text") > _BULKY_SHARE * max_bytes_per_label
+        so_far = Window.partitionBy("label").orderBy(is_bulky, F.xxhash64("text"))
         examples = (
             _draw(usable, "text", max_texts_per_label)
             .withColumn("n_bytes", F.sum(F.octet_length("text")).over(so_far))
