@@ -54,11 +54,20 @@ def test_models_learn_from_another_table(run, tmp_path):
     clean = run(f"detox ./new.parquet ./b {known} --labels ./labels.parquet")
     assert values(clean, "doc_id") == [1]
 
+    run("fit-language ./known.parquet ./language", "parameters")
+    scores = run("score ./new.parquet ./c --model ./language")
+    assert tuples(scores, "doc_id", "n_known") == [(1, 3), (2, 2)]
+    run("fit-toxicity ./known.parquet ./toxicity --labels ./labels.parquet", "parameters")
+    assert values(run("detox ./new.parquet ./d --model ./toxicity"), "doc_id") == [1]
+
 
 def test_vectors_are_searched_and_grouped(run, tmp_path):
     write_table(tmp_path, "v", [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0])], VECTORS)
     found = run("search ./v.parquet ./found --queries ./v.parquet --nearest 1")
     assert tuples(found, "query_id", "vec_id") == [(1, 2), (2, 1), (3, 2)]
+    run("index ./v.parquet ./index", "postings")
+    again = run("search ./index ./again --indexed --queries ./v.parquet --nearest 1")
+    assert tuples(again, "query_id", "vec_id") == [(1, 2), (2, 1), (3, 2)]
     assert values(run("group-vectors ./v.parquet ./groups"), "component_id") == [1, 1, 3]
 
 

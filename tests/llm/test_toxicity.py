@@ -35,7 +35,7 @@ def classifier(spark) -> ToxicityClassifier:
 def test_the_gradient_agrees_with_finite_differences():
     texts, labels = pa.array(["abba cd abba ef gh", "cd ef abba"]), np.array([True, False])
     settings = NetworkSettings(window=4, stride=2, embedding_size=2, hidden_size=3, passes=0)
-    network = WindowNetwork(texts, labels, settings)
+    network = WindowNetwork.fit(texts, labels, settings)
     values = np.random.default_rng(0).normal(0, 0.5, len(network.weights.values))
     network.weights.values = values
     case = network.read(texts), np.arange(3), np.array([0, 0, 1]), labels
@@ -64,7 +64,7 @@ def test_a_stem_with_many_endings_is_learned_from_two_examples():
     rng = random.Random(3)
     labels = np.arange(30) < 2
     texts = pa.array([text(rng, 6 * int(label)) for label in labels])
-    network = WindowNetwork(texts, labels, NetworkSettings())
+    network = WindowNetwork.fit(texts, labels, NetworkSettings())
     scores = network.score(pa.array([text(rng, 6 * (n % 2)) for n in range(100)]))
     assert np.mean((scores >= 0.5) == np.arange(100) % 2) >= 0.9
 

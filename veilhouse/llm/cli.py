@@ -27,16 +27,35 @@ def _read(path: str) -> DataFrame:
     return ready_for_tasks(_spark().read.parquet(path))
 
 
+def _fit_language(args: Namespace) -> None:
+    """Train a language model on all documents, and store it for score --model."""
+    LanguageModel.fit(_read(args.input)).save(args.output)
+
+
 def _score(args: Namespace) -> None:
-    """Train a language model, and write each document's log10 probability under it."""
-    model = LanguageModel.fit(_read(args.train or args.input))
+    """Write each document's log10 probability under a language model."""
+    if args.model:
+        model = LanguageModel.load(_spark(), args.model)
+    else:
+        model = LanguageModel.fit(_read(args.train or args.input))
     model.score(_read(args.input)).write.parquet(args.output)
 
 
+def _fitted_classifier(docs: str, labels: str) -> ToxicityClassifier:
+    return ToxicityClassifier.fit(_read(docs), _spark().read.parquet(labels))
+
+
+def _fit_toxicity(args: Namespace) -> None:
+    """Train a toxicity classifier on labelled documents, and store it for detox --model."""
+    _fitted_classifier(args.input, args.labels).save(_spark(), args.output)
+
+
 def _detox(args: Namespace) -> None:
-    """Train a toxicity classifier on labelled documents, and keep those that it accepts."""
-    labels = _spark().read.parquet(args.labels)
-    classifier = ToxicityClassifier.fit(_read(args.train or args.input), labels)
+    """Keep the documents that a toxicity classifier accepts."""
+    if args.model:
+        classifier = ToxicityClassifier.load(_spark(), args.model)
+    else:
+        classifier = _fitted_classifier(args.train or args.input, args.labels)
     classifier.drop_toxic(_read(args.input), args.threshold).write.parquet(args.output)
 
 
@@ -74,9 +93,17 @@ def _decode(args: Namespace) -> None:
     tokenizer.decode(_read(args.input)).write.parquet(args.output)
 
 
+def _index(args: Namespace) -> None:
+    """Index embeddings, and store the index for search --indexed."""
+    PostingIndex.build(_read(args.input)).save(args.output)
+
+
 def _search(args: Namespace) -> None:
-    """Index embeddings, and list those with the largest inner products for each query."""
-    index = PostingIndex.build(_read(args.input))
+    """List the embeddings with the largest inner products for each query."""
+    if args.indexed:
+        index = PostingIndex.load(_spark(), args.input)
+    else:
+        index = PostingIndex.build(_read(args.input))
     index.search(_read(args.queries), args.nearest).write.parquet(args.output)
 
 
@@ -109,11 +136,19 @@ def _parser() -> ArgumentParser:
         options.add_argument("output", help="a new folder")
         return options
 
-    options = command("score", _score)
-    options.add_argument("--train", help="the documents to learn from (default: the input)")
+    command("fit-language", _fit_language)
 
-    options = command("detox", _detox)
+    either = command("score", _score).add_mutually_exclusive_group()
+    either.add_argument("--model", help="what fit-language wrote")
+    either.add_argument("--train", help="the documents to learn from (default: the input)")
+
+    options = command("fit-toxicity", _fit_toxicity)
     options.add_argument("--labels", required=True, help="doc_id, and toxic as 0 or 1")
+
+    options = command("detox", _detox)
+    either = options.add_mutually_exclusive_group(required=True)
+    either.add_argument("--model", help="what fit-toxicity wrote")
+    either.add_argument("--labels", help="doc_id, and toxic as 0 or 1, to train on now")
     options.add_argument("--train", help="the documents that are labelled (default: the input)")
     options.add_argument("--threshold", type=float, default=0.5, help="the least score that goes")
 
@@ -137,7 +172,10 @@ def _parser() -> ArgumentParser:
         options.add_argument("--tokenizer", default="byte_bpe_50k.json", help="the file's name")
         options.add_argument("--tokenizer-dir", help="its folder (default: $TOKENIZER_DIR)")
 
+    command("index", _index, "vec_id and embedding")
+
     options = command("search", _search, "vec_id and embedding")
+    options.add_argument("--indexed", action="store_true", help="the input is what index wrote")
     options.add_argument("--queries", required=True, help="vec_id and embedding")
     options.add_argument("--nearest", type=int, default=20, help="the results for each query")
 

@@ -22,12 +22,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilhouse.llm.arrays import offsets_of
 from veilhouse.llm.batches import Batches, binaries_of, lists_of, slices_of, values_of
 from veilhouse.llm.recurrent import Adam
+from veilhouse.llm.saved import load_model, save_model
 from veilhouse.llm.word_network import WordNetwork
 from veilhouse.llm.words import Words, split_words, word_hashes
 from veilhouse.operators.joins import spread_join
@@ -90,7 +91,7 @@ class _Lexicon(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Word counts and a trained network. Make one with `fit`."""
+    """Word counts and a trained network. Make one with `fit` or `load`."""
 
     counts: DataFrame
     n_tokens: int
@@ -119,8 +120,7 @@ class LanguageModel:
         counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")), "counts")
         lexicon, n_tokens, n_distinct = _lexicon_of(counts, settings)
 
-        sizes = settings.embedding_size, settings.hidden_size, settings.classes
-        network = WordNetwork(lexicon.masses, *sizes, settings.seed)
+        network = _untrained(lexicon, settings)
         share = F.pmod(F.xxhash64(F.lit(settings.seed), "id", "text"), F.lit(settings.shares))
         for turn in range(settings.shares):
             rate = settings.learning_rate * (1 - turn / (settings.shares + 1))
@@ -132,6 +132,28 @@ class LanguageModel:
                 network.weights.values = np.concatenate(means)
         return cls(counts, n_tokens, n_distinct, lexicon, network, settings)
 
+    def save(self, folder: str) -> None:
+        """Write the model, with the counts of all words, to a new folder, for `load`."""
+        arrays = {
+            "sizes": [self.n_tokens, self.n_distinct, self.lexicon.n_own],
+            "hashes": self.lexicon.hashes.to_numpy(),
+            "counts": self.lexicon.counts,
+            "masses": self.lexicon.masses,
+            "weights": self.network.weights.values,
+        }
+        save_model(self.counts.sparkSession, folder, self.settings, arrays, counts=self.counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that `save` wrote; it gives the same scores, and reads its counts in place."""
+        settings, arrays = load_model(spark, folder, ModelSettings)
+        n_tokens, n_distinct, n_own = arrays["sizes"].tolist()
+        lexicon = _Lexicon(pd.Index(arrays["hashes"]), arrays["counts"], n_own, arrays["masses"])
+        network = _untrained(lexicon, settings)
+        network.weights.values = arrays["weights"]
+        counts = spark.read.parquet(f"{folder}/counts")
+        return cls(counts, n_tokens, n_distinct, lexicon, network, settings)
+
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
@@ -173,6 +195,11 @@ class LanguageModel:
         )
 
 
+def _untrained(lexicon: _Lexicon, settings: ModelSettings) -> WordNetwork:
+    sizes = settings.embedding_size, settings.hidden_size, settings.classes
+    return WordNetwork(lexicon.masses, *sizes, settings.seed)
+
+
 def _tokens(texts: pa.Array) -> Words:
     distinct, codes, offsets = split_words(texts)
     return Words(

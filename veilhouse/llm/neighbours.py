@@ -17,12 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilhouse.llm.arrays import blocks, offsets_of, ranges, run_offsets
 from veilhouse.llm.batches import Batches, computed, lists_of
 from veilhouse.llm.centroids import CentroidGraph, balanced_centroids
+from veilhouse.llm.saved import load_model, save_model
 from veilhouse.llm.vectors import census, is_usable, matrix_of, unit_rows
 from veilhouse.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ class Reach(NamedTuple):
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """Every usable vector with its ``lists``. Make one with `build`."""
+    """Every usable vector with its ``lists``. Make one with `build` or `load`."""
 
     postings: DataFrame
     graph: CentroidGraph
@@ -102,6 +103,24 @@ class PostingIndex:
             sizes[:, number] = counts
         return cls(postings, graph, *sizes, settings, id_column, vector_column)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for `load`."""
+        arrays = {
+            "centroids": self.graph.centroids,
+            "sizes": [self.list_sizes, self.own_sizes],
+            "columns": [self.id_column, self.vector_column],
+        }
+        spark = self.postings.sparkSession
+        save_model(spark, folder, self.settings, arrays, postings=self.postings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PostingIndex":
+        """The index that `save` wrote; it finds the same rows, and reads its postings in place."""
+        settings, arrays = load_model(spark, folder, IndexSettings)
+        postings = spark.read.parquet(f"{folder}/postings")
+        graph = CentroidGraph(arrays["centroids"])
+        return cls(postings, graph, *arrays["sizes"], settings, *arrays["columns"].tolist())
+
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.97, n_sampled: int = 256
     ) -> Reach:

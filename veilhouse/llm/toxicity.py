@@ -60,7 +60,27 @@ class ToxicityClassifier:
             .sort_by([("label", "ascending"), ("n_bytes", "ascending")])
         )
         is_toxic = examples["label"].to_numpy() == 1
-        return cls(WindowNetwork(examples["text"].combine_chunks(), is_toxic, settings))
+        return cls(WindowNetwork.fit(examples["text"].combine_chunks(), is_toxic, settings))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier to a new folder, for `load`."""
+        spellings, offsets = bytes_of(self.network.words)
+        arrays = {
+            "spellings": spellings,
+            "offsets": offsets,
+            "grams": self.network.grams.to_numpy(),
+            "weights": self.network.weights.values,
+        }
+        save_model(spark, folder, self.network.settings, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityClassifier":
+        """The classifier that `save` wrote; it gives the same scores."""
+        settings, arrays = load_model(spark, folder, NetworkSettings)
+        words = binaries_of(arrays["spellings"], arrays["offsets"]).cast(pa.string())
+        network = WindowNetwork(words, pa.array(arrays["grams"]), settings)
+        network.weights.values = arrays["weights"]
+        return cls(network)
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1: how likely the text is to be toxic.

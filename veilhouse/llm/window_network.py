@@ -74,26 +74,16 @@ class Reading(NamedTuple):
 
 
 class WindowNetwork:
-    """A classifier of texts, trained on ``texts`` and their boolean ``labels`` when it is made."""
-
-    def __init__(self, texts: pa.Array, labels: np.ndarray, settings: NetworkSettings):
-        self.settings = settings
-        words = _bare_words(texts)
-        spellings = [words.distinct[part] for part in slices_of(words.distinct, _SPELLED_AT_ONCE)]
-        grams = pa.chunked_array([pc.unique(_grams(part)[0]) for part in spellings], pa.uint64())
-        self._words, self._grams = words.distinct, pc.unique(grams)
-        by_word, by_gram = (
-            _most_telling(counts, labels, settings.features)
-            for counts in self._count_votes(words, labels)
-        )
-        self._words, self._grams = self._words.take(by_word.kept), self._grams.take(by_gram.kept)
+    """A classifier of texts with embeddings for some ``words`` and ``grams``. See `fit`."""
 
+    def __init__(self, words: pa.Array, grams: pa.Array, settings: NetworkSettings):
+        self.words, self.grams, self.settings = words, grams, settings
         size, hidden = settings.embedding_size, settings.hidden_size
         self._layers = Gru("onward", 2 * size, hidden), Gru("backward", 2 * size, hidden)
         self.weights = Weights(
             {
-                "words": (len(self._words) + 1, size),
-                "grams": (len(self._grams), size),
+                "words": (len(words) + 1, size),
+                "grams": (len(grams), size),
                 **self._layers[0].shapes,
                 **self._layers[1].shapes,
                 "heads": (2, hidden, 2),
@@ -101,19 +91,35 @@ class WindowNetwork:
                 "text_bias": (1,),
             }
         )
-        random = np.random.default_rng(settings.seed)
-        for layer in self._layers:
-            layer.initialise(self.weights, random, memory=0.5)
-        self.weights["heads"] = random.normal(0, 0.1, (2, hidden, 2))
-        self.weights["window_bias"], self.weights["text_bias"] = -1, -4
+
+    @classmethod
+    def fit(cls, texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> "WindowNetwork":
+        """Choose the words and n-grams that tell the boolean ``labels`` apart, and train."""
+        words = _bare_words(texts)
+        spellings = [words.distinct[part] for part in slices_of(words.distinct, _SPELLED_AT_ONCE)]
+        parts = [pc.unique(_grams(part)[0]) for part in spellings]
+        grams = pc.unique(pa.chunked_array(parts, pa.uint64()))
+        by_word, by_gram = (
+            _most_telling(counts, labels, settings.features)
+            for counts in _count_votes(words, grams, labels, settings)
+        )
+        network = cls(words.distinct.take(by_word.kept), grams.take(by_gram.kept), settings)
+
+        weights, random = network.weights, np.random.default_rng(settings.seed)
+        for layer in network._layers:
+            layer.initialise(weights, random, memory=0.5)
+        weights["heads"] = random.normal(0, 0.1, weights["heads"].shape)
+        weights["window_bias"], weights["text_bias"] = -1, -4
         # Without a head start, attention seldom finds the few telling words of a long text.
-        self.weights["words"][1:, 0], self.weights["grams"][:, 0] = by_word.weight, by_gram.weight
-        decay = self.weights.zeros_like()
+        weights["words"][1:, 0], weights["grams"][:, 0] = by_word.weight, by_gram.weight
+        decay = weights.zeros_like()
         decay["words"][1:], decay["grams"][:] = by_word.doubt[:, None], by_gram.doubt[:, None]
-        self._train(self._read(words), labels, settings.embedding_decay * decay.values, random)
+        reading = _read(words, network.words, network.grams, settings)
+        network._train(reading, labels, settings.embedding_decay * decay.values, random)
+        return network
 
     def read(self, texts: pa.Array) -> Reading:
-        return self._read(_bare_words(texts))
+        return _read(_bare_words(texts), self.words, self.grams, self.settings)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text; 0 for one without words."""
@@ -153,44 +159,6 @@ class WindowNetwork:
         add_to_rows(gradient["grams"], grams, d_spellings.repeat(lengths, axis=0))
         return np.logaddexp(0, np.where(labels, -logits, logits)).mean(), gradient
 
-    def _read(self, words: Words) -> Reading:
-        gram_rows, n_grams = [np.empty(0, np.int32)], np.zeros(len(words.distinct), np.int64)
-        for part in slices_of(words.distinct, _SPELLED_AT_ONCE):
-            grams, holders = _grams(words.distinct[part])
-            rows = positions_in(grams, self._grams)
-            gram_rows.append(rows[rows >= 0])
-            n_grams[part] = np.bincount(holders[rows >= 0], minlength=part.stop - part.start)
-
-        window, stride = self.settings.window, self.settings.stride
-        lengths = np.diff(words.offsets)
-        n_windows = (lengths > 0) + -(-np.maximum(lengths - window, 0) // stride)
-        owners = owners_of(offsets_of(n_windows))
-        starts = words.offsets[owners] + stride * ranges(np.zeros_like(n_windows), n_windows)
-        return Reading(
-            words.codes,
-            positions_in(words.distinct, self._words) + 1,
-            np.concatenate(gram_rows),
-            offsets_of(n_grams),
-            starts,
-            np.minimum(starts + window, words.offsets[owners + 1]),
-            offsets_of(n_windows),
-        )
-
-    def _count_votes(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The votes that texts of either label give to each word and each n-gram.
-
-        A word has one vote per text. An n-gram has one for each distinct word that holds it, so a
-        stem that comes with many endings stands out even among few examples.
-        """
-        reading = self._read(words)
-        word_counts = np.zeros((2, len(self._words)), np.int32)
-        gram_counts = np.zeros((2, len(self._grams)), np.int32)
-        for label, codes in zip(labels.astype(int), np.split(words.codes, words.offsets[1:-1])):
-            word_counts[label][codes] += 1
-            grams, n_words = np.unique(reading.grams(np.unique(codes))[0], return_counts=True)
-            gram_counts[label][grams] += np.minimum(n_words, _VOTES_PER_TEXT)
-        return word_counts, gram_counts
-
     def _grid(self, reading: Reading, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The words of some windows by step and window, and which of them are no padding."""
         steps = reading.window_starts[windows] + np.arange(self.settings.window)[:, None]
@@ -259,6 +227,50 @@ class WindowNetwork:
                 self.weights.values *= 1 - decay
 
 
+def _read(
+    words: Words, known_words: pa.Array, known_grams: pa.Array, settings: NetworkSettings
+) -> Reading:
+    gram_rows, n_grams = [np.empty(0, np.int32)], np.zeros(len(words.distinct), np.int64)
+    for part in slices_of(words.distinct, _SPELLED_AT_ONCE):
+        grams, holders = _grams(words.distinct[part])
+        rows = positions_in(grams, known_grams)
+        gram_rows.append(rows[rows >= 0])
+        n_grams[part] = np.bincount(holders[rows >= 0], minlength=part.stop - part.start)
+
+    window, stride = settings.window, settings.stride
+    lengths = np.diff(words.offsets)
+    n_windows = (lengths > 0) + -(-np.maximum(lengths - window, 0) // stride)
+    owners = owners_of(offsets_of(n_windows))
+    starts = words.offsets[owners] + stride * ranges(np.zeros_like(n_windows), n_windows)
+    return Reading(
+        words.codes,
+        positions_in(words.distinct, known_words) + 1,
+        np.concatenate(gram_rows),
+        offsets_of(n_grams),
+        starts,
+        np.minimum(starts + window, words.offsets[owners + 1]),
+        offsets_of(n_windows),
+    )
+
+
+def _count_votes(
+    words: Words, known_grams: pa.Array, labels: np.ndarray, settings: NetworkSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The votes that texts of either label give to each word and each n-gram.
+
+    A word has one vote per text. An n-gram has one for each distinct word that holds it, so a
+    stem that comes with many endings stands out even among few examples.
+    """
+    reading = _read(words, words.distinct, known_grams, settings)
+    word_counts = np.zeros((2, len(words.distinct)), np.int32)
+    gram_counts = np.zeros((2, len(known_grams)), np.int32)
+    for label, codes in zip(labels.astype(int), np.split(words.codes, words.offsets[1:-1])):
+        word_counts[label][codes] += 1
+        grams, n_words = np.unique(reading.grams(np.unique(codes))[0], return_counts=True)
+        gram_counts[label][grams] += np.minimum(n_words, _VOTES_PER_TEXT)
+    return word_counts, gram_counts
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
