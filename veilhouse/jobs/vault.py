@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilhouse.concurrency import evened_out
 from veilhouse.functions.logic import one_row_each
-from veilhouse.functions.masks import keyed_hash
+from veilhouse.functions.masks import is_hash, keyed_hash
 from veilhouse.functions.text import canonical_email
 from veilhouse.jobs.erasure import erase
-from veilhouse.operators.joins import lookup_join, row_bytes, spread_join
+from veilhouse.operators.joins import lookup_join, may_broadcast, measure_bytes, spread_join
+from veilhouse.operators.places import PLACE, with_places
 from veilhouse.sources.parquet import read_or_empty
 from veilhouse.sources.scratch import materialize, scratch_scope
 from veilhouse.store import Store
@@ -28,6 +28,13 @@ class WrongVault(ValueError):
     """A table holds tokens that the vault named with it cannot restore."""
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """Halve each ``token`` to its 32 bytes. Other text is made longer, lest it pass for one."""
+    token = F.col("token")
+    other = F.concat(F.lit(bytes(33)), token.cast("binary"))
+    return rows.withColumn("token", F.when(is_hash(token), F.unhex(token)).otherwise(other))
+
+
 @dataclass(frozen=True)
 class Vault:
     """The vault at ``path`` and the ``store`` whose table holds its tokens.
@@ -68,24 +75,40 @@ class Vault:
         new = entries.join(self.entries(), _ENTRY, "left_anti")
         new.write.partitionBy("column_name").mode("append").parquet(self.path)
         tokens = {name: token(F.lit(name), F.col(name)) for name in self.columns}
-        self.store.table.replace_days(evened_out(rows).withColumns(tokens))
+        # Tokens are longer than values and do not compress, so they are made after the shuffle.
+        table = self.store.table
+        table.replace_days(table.balanced(rows).withColumns(tokens), regroup=False)
 
     def restore(self, role: str) -> DataFrame:
         """The table with its clear values. A token that the vault lacks becomes null."""
         if self.store.policy.masked_columns(role):
             raise PermissionError(f"the role {role} may not see personal values")
         rows, entries = self.store.rows(), self.entries()
-        sizes = dict(entries.groupBy("column_name").agg(F.sum(row_bytes(entries.schema))).collect())
+        n_bytes = measure_bytes(entries)
+        if self.columns and not may_broadcast(self.store.spark, n_bytes):
+            return self._restore_by_place(with_places(rows)).select(rows.columns)
         for name in self.columns:
             own = entries.where(F.col("column_name") == name).select("token", "value")
-            joined = lookup_join(rows, own.toDF(name, "_clear"), [name], "left", sizes.get(name, 0))
+            joined = lookup_join(rows, own.toDF(name, "_clear"), [name], "left", n_bytes)
             rows = joined.withColumn(name, F.col("_clear")).drop("_clear")
         return rows
 
+    def _restore_by_place(self, placed: DataFrame) -> DataFrame:
+        """Look all tokens up in one join, so that the rest of a row is shuffled only once."""
+        tokens = _packed(placed.select(*PLACE, self._cells("token")).dropna(subset="token"))
+        found = spread_join(tokens, _packed(self.entries()), _ENTRY)
+        values = [
+            F.max(F.when(F.col("column_name") == name, F.col("value"))).alias(name)
+            for name in self.columns
+        ]
+        # A row's values lie in different tasks, so there is nothing to combine before the shuffle.
+        clear = found.repartition(*PLACE).groupBy(*PLACE).agg(*values)
+        return placed.drop(*self.columns).join(clear, PLACE, "left")
+
     def count_unrestorable(self) -> int:
         """How many distinct tokens of the table the vault has no value for."""
-        tokens = self._per_column(self.store.rows(), "token")
-        n_missing = tokens.join(self.entries(), _ENTRY, "left_anti").count()
+        tokens = _packed(self.store.rows().select(self._cells("token")).dropna()).distinct()
+        n_missing = tokens.join(_packed(self.entries()), _ENTRY, "left_anti").count()
         log.info("the vault cannot restore %d tokens", n_missing)
         return n_missing
 
@@ -123,8 +146,8 @@ class Vault:
         writer = kept.unionByName(blanks, allowMissingColumns=True).write.partitionBy("column_name")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
+    def _cells(self, name: str) -> Column:
+        return one_row_each({"column_name": column, name: F.col(column)} for column in self.columns)
+
     def _per_column(self, rows: DataFrame, name: str) -> DataFrame:
-        cells = one_row_each(
-            {"column_name": column, name: F.col(column)} for column in self.columns
-        )
-        return rows.select(cells).dropna().distinct()
+        return rows.select(self._cells(name)).dropna().distinct()
