@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -174,6 +174,20 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_written(file_format: str) -> Iterator[list[str]]:
+    """Note the plan of every frame that the block writes in ``file_format``."""
+    plans, write = [], getattr(DataFrameWriter, file_format)
+
+    def noting(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, file_format, noting)
+        yield plans
+
+
 def data_files(folder: Path | str, suffix: str = "parquet") -> list[Path]:
     return sorted(Path(folder).rglob(f"part-*.{suffix}"))
 

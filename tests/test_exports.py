@@ -6,11 +6,13 @@ from tests.support import (
     bag,
     data_files,
     exported,
+    plans_written,
     review,
     session_with,
     stored_frame,
 )
 from veilhouse.presets import REVIEWS
+from veilhouse.sources import exports
 from veilhouse.sources.exports import read_export, write_csv_file, write_csv_parts
 
 # Made-up values that careless CSV settings would change.
@@ -58,3 +60,20 @@ def test_only_an_export_is_ever_replaced(spark, tmp_path, target):
     with pytest.raises(FileExistsError):
         write_csv_file(spark.range(1), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted disk", "one writer"])
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_many_tasks_write_one_file_where_they_can(spark, tmp_path, monkeypatch, is_mounted, n_rows):
+    if not is_mounted:
+        monkeypatch.setattr(exports, "can_join", lambda *_: False)
+    session = session_with(spark, {"spark.veilhouse.fileBlockBytes": "4096"})
+    rows = session.range(-3000, n_rows, numPartitions=6).where("id >= 0")
+    with plans_written("text") as plans:
+        write_csv_file(rows, str(tmp_path))
+
+    assert any("Exchange" in plan for plan in plans) != is_mounted
+    (part,) = data_files(tmp_path, "csv")
+    header, *lines = part.read_text().splitlines()
+    assert (header, sorted(map(int, lines))) == ("id", list(range(n_rows)))
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {part.name, "_SUCCESS"}
