@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.dataset import DAY, Dataset
-from veilhouse.operators.joins import lookup_join, row_bytes
+from veilhouse.operators.joins import may_broadcast, row_bytes
 from veilhouse.operators.normalize import has_key
+from veilhouse.operators.places import scan_join
 from veilhouse.operators.versions import version_order
 from veilhouse.sources.day_table import days_of
 from veilhouse.sources.scratch import materialize_measuring, scratch_scope
@@ -59,11 +60,9 @@ def _settle(
     key_bytes = F.coalesce(F.sum(row_bytes(keys.schema)), F.lit(0))
     keys, n_bytes = materialize_measuring(keys, key_bytes)
 
-    def with_keys(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, keys, key, "left_semi", n_bytes)
-
     # The key column alone tells which days have to be read at full width.
-    held = with_keys(table.read_whole(days_of(with_keys(table.read().select(*key, DAY)))))
+    held = scan_join(table.read_whole(), keys, key, "left_semi", n_bytes)
+    held = held.where(F.col(DAY).isin(days_of(held)))
     changes, n_changed_bytes = materialize_measuring(
         _changes(held, offered, store.dataset), key_bytes
     )
@@ -72,7 +71,10 @@ def _settle(
         changes.select(*key, outcome.alias("outcome")).write.mode("append").parquet(change_log_path)
 
     days = days_of(changes.select(F.explode(F.array_append("held_on", F.col(DAY))).alias(DAY)))
-    kept = lookup_join(
+    kept = scan_join(
         table.read_whole(days), changes.select(*key), key, "left_anti", n_changed_bytes
     )
-    table.replace_days(kept.unionByName(changes.drop("held_on")), days)
+    # A few winners share files with the kept rows. Many fill their own, so only they are regrouped.
+    winners, are_few = changes.drop("held_on"), may_broadcast(store.spark, n_changed_bytes)
+    rows = kept.unionByName(winners if are_few else table.balanced(winners))
+    table.replace_days(rows, days, regroup=are_few)

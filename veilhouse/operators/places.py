@@ -4,11 +4,28 @@ A place is short, unique even among exact copies, and the same whenever the file
 columns can go through a shuffle on their own, and what they find is matched to their rows later.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.operators.joins import (
+    lookup_join,
+    may_broadcast,
+    measure_bytes,
+    row_bytes,
+    spread_join,
+)
+from veilhouse.sources.scratch import materialize_measuring
+
 PLACE = ["_file", "_row"]
 
+# Matches are noted as one bit per row, in a map of 64-bit words for each block of rows.
+_WORD_ROWS = 64
+_BLOCK_ROWS = 2048
+# The room that the map of a full block takes in a broadcast, rounded up.
+_MAP_BYTES = 448
+
 
 def with_places(scan: DataFrame) -> DataFrame:
     """Add `PLACE` to rows that come straight from Parquet files, or from a table that has none."""
@@ -16,3 +33,41 @@ def with_places(scan: DataFrame) -> DataFrame:
     if not scan.inputFiles():
         path, row = F.lit(""), F.raise_error("only stored rows have a place").cast("long")
     return scan.select("*", F.unhex(F.md5(path)).alias("_file"), row.alias("_row"))
+
+
+def scan_join(
+    scan: DataFrame, other: DataFrame, on: Sequence[str], how: str, n_bytes: int | None = None
+) -> DataFrame:
+    """A `lookup_join` that leaves the rows of a Parquet ``scan`` unshuffled for a long list too.
+
+    ``other`` has each key once, and few different values in any further columns. If it is too long
+    to broadcast, only the keys are joined to it, and the places that match are broadcast instead.
+    They take under two bits a row; should even that be too much, the rows are shuffled after all.
+    """
+    spark = scan.sparkSession
+    n_bytes = measure_bytes(other) if n_bytes is None else n_bytes
+    if may_broadcast(spark, n_bytes) or not scan.inputFiles():
+        return lookup_join(scan, other, on, how, n_bytes)
+
+    placed, labels = with_places(scan), other.drop(*on).columns
+    row = F.col("_row")
+    block, word = row - row % _BLOCK_ROWS, (row % _BLOCK_ROWS / _WORD_ROWS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (row % _WORD_ROWS).cast("int"))
+    group = ["_in_file", "_block", *labels]
+    marks = (
+        spread_join(placed.select(*on, *PLACE), other, on)
+        .withColumns({"_in_file": F.col("_file"), "_block": block})
+        .repartition("_in_file", "_block")
+        .groupBy(*group, word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"))
+        .groupBy(*group)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    )
+    room = F.sum(row_bytes(marks.select(group).schema) + _MAP_BYTES)
+    marks, n_mark_bytes = materialize_measuring(marks, room)
+    if may_broadcast(spark, n_mark_bytes or 0):
+        marks = F.broadcast(marks)
+
+    is_marked = F.try_element_at("_words", word).bitwiseAND(bit) != 0
+    matches = (F.col("_file") == F.col("_in_file")) & (block == F.col("_block")) & is_marked
+    return placed.join(marks, matches, how).drop(*PLACE, "_in_file", "_block", "_words")

@@ -17,6 +17,7 @@ from veilhouse.jobs.upsert import merge_latest
 from veilhouse.jobs.vault import Vault
 from veilhouse.operators.joins import lookup_join
 from veilhouse.operators.normalize import to_stored
+from veilhouse.operators.places import scan_join
 from veilhouse.operators.validation import keep_valid
 from veilhouse.operators.versions import current_records, keep_latest, version_history
 from veilhouse.plans.tables import read_table, scratch_store
@@ -49,7 +50,7 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = keep_valid(read_table(spark, data_dir, "raw_reviews"), REVIEW_RULES.allowing_versions())
     merge_latest(store, to_stored(valid, REVIEWS), change_log_path=f"{work}/changes")
     changes = spark.read.parquet(f"{work}/changes")
-    return lookup_join(store.rows(), changes, REVIEWS.key, "left").fillna({"outcome": "kept"})
+    return scan_join(store.rows(), changes, REVIEWS.key, "left").fillna({"outcome": "kept"})
 
 
 def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
