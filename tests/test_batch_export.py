@@ -21,3 +21,8 @@ def test_an_unchecked_batch_is_exported_whole_without_passing_one_task(store, tm
     unchecked = replace(store, rules=RuleSet())
     rows = exported_in_parallel(unchecked, tmp_path / "out", "legal", deduplicate=False)
     assert bag(rows, "review_id", "reviewer_name") == bag(ROWS, "review_id", "reviewer_name")
+
+
+def test_a_checked_batch_is_exported_masked_without_passing_one_task(store, tmp_path):
+    rows = exported_in_parallel(store, tmp_path / "out", "analytics")
+    assert bag(rows, "review_id", "reviewer_name") == {(key, "[REDACTED]"): 1 for key in "ab"}
