@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark import SparkContext
 
-from tests.support import AS_IF_LARGE, plan_of, session_with
+from tests.support import AS_IF_LARGE, at, plan_of, review, session_with, stored_frame, tuples
 from veilhouse import extract
 from veilhouse.concurrency import evened_out
 from veilhouse.operators import versions
 from veilhouse.plans import insights, loading, privacy, quality, upkeep
 from veilhouse.plans.tables import source_store
+from veilhouse.reports.compliance import inventory
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,20 @@ def test_rating_reports_shuffle_no_review_text(spark, data_dir, monkeypatch, pla
     plan(spark, data_dir)
     (main_shuffle,) = stored_plans
     assert "Exchange" in main_shuffle and "review_content" not in main_shuffle
+
+
+def test_the_inventory_keeps_no_entry_per_value_and_subtotal(spark):
+    rows = [
+        review(reviewer_country=country, last_updated=at(day), reviewer_id=country)
+        for country in ("Velkland", None)
+        for day in ("2025-02-10", "2025-03-10")
+    ]
+    counts = inventory(stored_frame(spark, *rows))
+    keys = re.findall(r"^Keys .*", plan_of(counts), re.MULTILINE)
+    assert keys and not [found for found in keys if "grain#" in found and "value#" in found]
+    assert tuples(counts, "grain", "n_rows", "n_reviewers", "n_emails") == [
+        ("all", 4, 1, 1),
+        *[("country", 2, n, 1) for n in (0, 1)],
+        *[("country_month", 1, n, 1) for n in (0, 0, 1, 1)],
+        *[("month", 2, 1, 1)] * 2,
+    ]

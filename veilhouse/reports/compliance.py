@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.dataset import DAY, LOADED_AT
@@ -22,7 +22,8 @@ def inventory(stored: DataFrame) -> DataFrame:
     """Rows, people, email and IP addresses held per country and load month, with subtotals.
 
     Distinct counts do not add up, and a cube would shuffle every value once per subtotal. Here
-    the cells of one value are brought together once, and its subtotals are formed in place.
+    the cells of one value are brought together once, and only the first in each group counts. So
+    no task holds an entry for each value and subtotal.
     """
     counted = {
         "n_reviewers": "reviewer_id",
@@ -37,20 +38,27 @@ def inventory(stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .repartition("kind", "value")
     )
-    grains = {"country_month": [country, month], "country": [country], "month": [month], "all": []}
+    grains = {"country_month": [country, month], "country": [country], "all": [], "month": [month]}
+
+    def is_first(used: list[str]) -> Column:
+        rest = [name for name in (country, month) if name not in used]
+        if not rest:
+            return F.lit(True)
+        return F.row_number().over(Window.partitionBy("kind", "value", *used).orderBy(*rest)) == 1
+
+    flagged = cells.withColumns({f"first_in_{g}": is_first(used) for g, used in grains.items()})
     groups = one_row_each(
-        {"grain": grain, **{c: F.when(F.lit(c in used), F.col(c)) for c in (country, month)}}
+        {
+            "grain": grain,
+            "is_first": F.col(f"first_in_{grain}") & F.col("value").isNotNull(),
+            **{c: F.when(F.lit(c in used), F.col(c)) for c in (country, month)},
+        }
         for grain, used in grains.items()
     )
-    per_value = (
-        cells.select("kind", "value", "n", groups)
-        .groupBy("kind", "value", "grain", country, month)
-        .agg(F.sum("n").alias("n"))
-    )
-    kind = F.col("kind")
-    return per_value.groupBy("grain", country, month).agg(
+    kind, per_grain = F.col("kind"), flagged.select("kind", "n", groups)
+    return per_grain.groupBy("grain", country, month).agg(
         F.sum(F.when(kind == "n_reviewers", F.col("n"))).alias("n_rows"),
-        *[F.count(F.when(kind == name, F.col("value"))).alias(name) for name in counted],
+        *[F.count_if((kind == name) & F.col("is_first")).alias(name) for name in counted],
     )
 
 
