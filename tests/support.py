@@ -2,6 +2,7 @@
 
 import csv
 import io
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -188,6 +189,13 @@ def plans_written(file_format: str) -> Iterator[list[str]]:
         yield plans
 
 
+def behind_mount_table(spark: SparkSession, folder: Path) -> tuple[SparkSession, str]:
+    """A session that reaches ``folder`` through a Hadoop mount table, and the path it has there."""
+    table = f"mounts{uuid.uuid4().hex}"
+    session = session_with(spark, {f"fs.viewfs.mounttable.{table}.link./data": folder.as_uri()})
+    return session, f"viewfs://{table}/data"
+
+
 def data_files(folder: Path | str, suffix: str = "parquet") -> list[Path]:
     return sorted(Path(folder).rglob(f"part-*.{suffix}"))
 

@@ -2,16 +2,24 @@
 
 from dataclasses import replace
 
-from tests.support import bag, data_files, exported, plans_written, raw_frame, raw_review
+from tests.support import (
+    bag,
+    behind_mount_table,
+    data_files,
+    exported,
+    plans_written,
+    raw_frame,
+    raw_review,
+)
 from veilhouse import Store, ingest
 from veilhouse.operators.rules import RuleSet
 
 ROWS = [raw_review("a"), raw_review("a"), raw_review("b"), raw_review("c", review_rating="five")]
 
 
-def exported_in_parallel(store: Store, folder, role: str, **options) -> list[dict]:
+def exported_in_parallel(store: Store, folder, role: str, via: str = "", **options) -> list[dict]:
     with plans_written("text") as plans:
-        ingest(store, raw_frame(store.spark, *ROWS), str(folder), role, **options)
+        ingest(store, raw_frame(store.spark, *ROWS), via or str(folder), role, **options)
     assert plans and not [plan for plan in plans if "SinglePartition" in plan]
     assert len(data_files(folder / f"{role}_final_output.csv", "*")) == 1
     return exported(folder)
@@ -26,3 +34,12 @@ def test_an_unchecked_batch_is_exported_whole_without_passing_one_task(store, tm
 def test_a_checked_batch_is_exported_masked_without_passing_one_task(store, tmp_path):
     rows = exported_in_parallel(store, tmp_path / "out", "analytics")
     assert bag(rows, "review_id", "reviewer_name") == {(key, "[REDACTED]"): 1 for key in "ab"}
+
+
+def test_many_tasks_export_an_unchecked_batch_behind_a_mount_table(store, tmp_path):
+    session, mounted = behind_mount_table(store.spark, tmp_path)
+    unchecked, folder = replace(store, spark=session, rules=RuleSet()), "new/a b%20c"
+    rows = exported_in_parallel(
+        unchecked, tmp_path / folder, "legal", via=f"{mounted}/{folder}", deduplicate=False
+    )
+    assert bag(rows, "review_id", "reviewer_name") == bag(ROWS, "review_id", "reviewer_name")
