@@ -43,3 +43,11 @@ def test_many_tasks_export_an_unchecked_batch_behind_a_mount_table(store, tmp_pa
         unchecked, tmp_path / folder, "legal", via=f"{mounted}/{folder}", deduplicate=False
     )
     assert bag(rows, "review_id", "reviewer_name") == bag(ROWS, "review_id", "reviewer_name")
+
+
+def test_many_tasks_replace_a_masked_export_behind_a_mount_table(spark, tmp_path):
+    session, mounted = behind_mount_table(spark, tmp_path)
+    store = Store(session, f"{mounted}/table")
+    for _ in range(2):
+        rows = exported_in_parallel(store, tmp_path / "out", "analytics", via=f"{mounted}/out")
+        assert bag(rows, "review_id", "reviewer_name") == {(key, "[REDACTED]"): 1 for key in "ab"}
