@@ -12,7 +12,9 @@ from tests.support import (
     raw_review,
 )
 from veilhouse import Store, ingest
+from veilhouse.operators.joins import measure_bytes
 from veilhouse.operators.rules import RuleSet
+from veilhouse.sources import exports
 
 ROWS = [raw_review("a"), raw_review("a"), raw_review("b"), raw_review("c", review_rating="five")]
 
@@ -51,3 +53,23 @@ def test_many_tasks_replace_a_masked_export_behind_a_mount_table(spark, tmp_path
     for _ in range(2):
         rows = exported_in_parallel(store, tmp_path / "out", "analytics", via=f"{mounted}/out")
         assert bag(rows, "review_id", "reviewer_name") == {(key, "[REDACTED]"): 1 for key in "ab"}
+
+
+def test_a_lone_writer_is_sent_far_less_than_the_batch_it_exports(store, tmp_path, monkeypatch):
+    # Made-up addresses that all differ, so that their hashes are hard to compress.
+    rows = [raw_review(f"r{n}", email_address=f"ada{n}@post.example") for n in range(3000)]
+    raw, sent = raw_frame(store.spark, *rows), []
+    repartition = type(raw).repartition
+
+    def measuring(shuffled, *args):
+        if args == (1,):
+            sent.append(measure_bytes(shuffled))
+        return repartition(shuffled, *args)
+
+    monkeypatch.setattr(type(raw), "repartition", measuring)
+    monkeypatch.setattr(exports, "can_join", lambda *_: False)
+    ingest(store, raw, str(tmp_path / "out"))
+
+    (part,) = data_files(tmp_path / "out", "csv")
+    assert bag(exported(tmp_path / "out"), "review_id") == bag(rows, "review_id")
+    assert 0 < sum(sent) < part.stat().st_size / 3

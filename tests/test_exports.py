@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     UNUSUAL_SESSION,
@@ -77,3 +78,22 @@ def test_many_tasks_write_one_file_where_they_can(spark, tmp_path, monkeypatch,
     header, *lines = part.read_text().splitlines()
     assert (header, sorted(map(int, lines))) == ("id", list(range(n_rows)))
     assert {path.name for path in tmp_path.glob("[!.]*")} == {part.name, "_SUCCESS"}
+
+
+@pytest.mark.parametrize("n_columns", [1, 2, len(REVIEWS.stored_schema)])
+def test_a_lone_writer_writes_the_same_bytes_as_many(spark, tmp_path, monkeypatch, n_columns):
+    small_blocks = {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    session = session_with(spark, UNUSUAL_SESSION | small_blocks)
+    rows = [review(text, reviewer_name=None, review_title=text) for text in [*HARD_TEXTS, ""]]
+    rows += [review(review_rating=None, review_date=at("1500-03-01 01:02"), ingestion_date=None)]
+    # Made-up corruption: text that is not UTF-8.
+    corrupted = F.unhex(F.lit("61ff")).cast("string")
+    stored = stored_frame(session, *rows).withColumn("review_content", corrupted)
+    chosen = stored.select(stored.columns[:n_columns]).coalesce(1)
+
+    write_csv_file(chosen, str(tmp_path / "many"))
+    monkeypatch.setattr(exports, "can_join", lambda *_: False)
+    write_csv_file(chosen, str(tmp_path / "one"))
+
+    by_many, by_one = data_files(tmp_path, "csv")
+    assert by_one.read_bytes() == by_many.read_bytes()
