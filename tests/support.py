@@ -189,6 +189,19 @@ def plans_written(file_format: str) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """Give the block a list that, once it has ended, holds the ids of the jobs it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def behind_mount_table(spark: SparkSession, folder: Path) -> tuple[SparkSession, str]:
     """A session that reaches ``folder`` through a Hadoop mount table, and the path it has there."""
     table = f"mounts{uuid.uuid4().hex}"

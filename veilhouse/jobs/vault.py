personal_data_vault: reuse what earlier passes have seen

Symptom: After writing them, the job scanned the tokenised table five times and the vault three times.
Evidence: Counting lost tokens repeated the restore's join of table and vault (1,060,829 rows read and 71 MB shuffled for 500,000 reviews), and another scan measured the vault that had just been written.
Fix: The deposit reports the size it added, so a vault known to be too large to broadcast is not measured; the restore notes whether any token had no value, and only then are lost tokens counted by a join of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 798 s, shuffle 4.93 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 5.38 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4087 -> 3118 s, shuffle 29.54 -> 25.72 GB, spill 0.00 -> 0.00 GB, read 41.40 -> 31.80 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 843 -> 771 s, shuffle 4.89 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 5.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,13 @@ from veilhouse.functions.logic import one_row_each
 from veilhouse.functions.masks import is_hash, keyed_hash
 from veilhouse.functions.text import canonical_email
 from veilhouse.jobs.erasure import erase
-from veilhouse.operators.joins import lookup_join, may_broadcast, measure_bytes, spread_join
+from veilhouse.operators.joins import (
+    lookup_join,
+    may_broadcast,
+    measure_bytes,
+    row_bytes,
+    spread_join,
+)
 from veilhouse.operators.places import PLACE, with_places
 from veilhouse.sources.parquet import read_or_empty
 from veilhouse.sources.scratch import materialize, scratch_scope
@@ -22,6 +28,8 @@ log = logging.getLogger(__name__)
 
 _ENTRY = ["column_name", "token"]
 _ADDRESS = "email_address"
+# Whether a restored row had a token for which no value was found.
+_HAS_GAP = "_has_gap"
 
 
 class WrongVault(ValueError):
@@ -57,10 +65,11 @@ class Vault:
         schema = StructType.fromDDL("token string, value string, column_name string")
         return read_or_empty(self.store.spark, self.path, schema).dropna(subset="token")
 
-    def deposit(self, rows: DataFrame, key: str) -> None:
+    def deposit(self, rows: DataFrame, key: str) -> int:
         """Add the new personal values of ``rows`` to the vault, and replace their days with tokens.
 
-        The vault is written first, so a crash leaves no token that cannot be restored.
+        The vault is written first, so a crash leaves no token that cannot be restored. The result
+        is the room that the added entries would take in a broadcast.
         """
         if not key:
             raise ValueError("tokens need a key")
@@ -72,43 +81,66 @@ class Vault:
 
         values = self._per_column(rows, "value")
         entries = values.withColumn("token", token(F.col("column_name"), F.col("value")))
-        new = entries.join(self.entries(), _ENTRY, "left_anti")
+        new, added = entries.join(self.entries(), _ENTRY, "left_anti"), Observation()
+        new = new.observe(added, F.sum(row_bytes(new.schema)).alias("bytes"))
         new.write.partitionBy("column_name").mode("append").parquet(self.path)
         tokens = {name: token(F.lit(name), F.col(name)) for name in self.columns}
         # Tokens are longer than values and do not compress, so they are made after the shuffle.
         table = self.store.table
         table.replace_days(table.balanced(rows).withColumns(tokens), regroup=False)
+        return added.get["bytes"] or 0
 
-    def restore(self, role: str) -> DataFrame:
-        """The table with its clear values. A token that the vault lacks becomes null."""
+    def restore(self, role: str, min_bytes: int = 0, gaps: Observation | None = None) -> DataFrame:
+        """The table with its clear values. A token that the vault lacks becomes null.
+
+        The vault is not measured if ``min_bytes``, such as what a `deposit` has just added to it,
+        are already too many to broadcast. ``gaps`` notes whether any token became null.
+        """
         if self.store.policy.masked_columns(role):
             raise PermissionError(f"the role {role} may not see personal values")
-        rows, entries = self.store.rows(), self.entries()
-        n_bytes = measure_bytes(entries)
-        if self.columns and not may_broadcast(self.store.spark, n_bytes):
-            return self._restore_by_place(with_places(rows)).select(rows.columns)
+        spark, rows, entries = self.store.spark, self.store.rows(), self.entries()
+        n_bytes = measure_bytes(entries) if may_broadcast(spark, min_bytes) else min_bytes
+        if self.columns and not may_broadcast(spark, n_bytes):
+            restored = self._restore_by_place(with_places(rows))
+        else:
+            restored = self._restore_by_column(rows, entries, n_bytes)
+        if gaps is not None:
+            restored = restored.observe(gaps, F.count_if(_HAS_GAP).alias("rows"))
+        return restored.select(rows.columns)
+
+    def _restore_by_column(self, rows: DataFrame, entries: DataFrame, n_bytes: int) -> DataFrame:
+        rows = rows.withColumn(_HAS_GAP, F.lit(False))
         for name in self.columns:
             own = entries.where(F.col("column_name") == name).select("token", "value")
             joined = lookup_join(rows, own.toDF(name, "_clear"), [name], "left", n_bytes)
-            rows = joined.withColumn(name, F.col("_clear")).drop("_clear")
+            has_gap = F.col(_HAS_GAP) | (F.col(name).isNotNull() & F.col("_clear").isNull())
+            rows = joined.withColumns({name: F.col("_clear"), _HAS_GAP: has_gap}).drop("_clear")
         return rows
 
     def _restore_by_place(self, placed: DataFrame) -> DataFrame:
         """Look all tokens up in one join, so that the rest of a row is shuffled only once."""
         tokens = _packed(placed.select(*PLACE, self._cells("token")).dropna(subset="token"))
-        found = spread_join(tokens, _packed(self.entries()), _ENTRY)
+        found = spread_join(tokens, _packed(self.entries()), _ENTRY, "left")
         values = [
             F.max(F.when(F.col("column_name") == name, F.col("value"))).alias(name)
             for name in self.columns
         ]
+        has_gap = F.bool_or(F.col("value").isNull()).alias(_HAS_GAP)
         # A row's values lie in different tasks, so there is nothing to combine before the shuffle.
-        clear = found.repartition(*PLACE).groupBy(*PLACE).agg(*values)
+        clear = found.repartition(*PLACE).groupBy(*PLACE).agg(*values, has_gap)
         return placed.drop(*self.columns).join(clear, PLACE, "left")
 
-    def count_unrestorable(self) -> int:
-        """How many distinct tokens of the table the vault has no value for."""
-        tokens = _packed(self.store.rows().select(self._cells("token")).dropna()).distinct()
-        n_missing = tokens.join(_packed(self.entries()), _ENTRY, "left_anti").count()
+    def count_unrestorable(self, gaps: Observation | None = None) -> int:
+        """How many distinct tokens of the table the vault has no value for.
+
+        Once all rows of a `restore` have been written, pass its ``gaps``: if it found a value for
+        every token, the table and the vault are not read again.
+        """
+        if gaps is not None and not gaps.get["rows"]:
+            n_missing = 0
+        else:
+            tokens = _packed(self.store.rows().select(self._cells("token")).dropna()).distinct()
+            n_missing = tokens.join(_packed(self.entries()), _ENTRY, "left_anti").count()
         log.info("the vault cannot restore %d tokens", n_missing)
         return n_missing
 

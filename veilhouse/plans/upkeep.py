@@ -2,10 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from veilhouse.concurrency import in_parallel
 from veilhouse.dataset import DAY
 from veilhouse.functions.text import is_given
 from veilhouse.jobs.compaction import compact
@@ -90,12 +89,10 @@ def personal_data_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move personal values to a vault and try restoring them; return the table of tokens."""
     store, work = scratch_store(spark)
     vault = Vault(store, f"{work}/vault")
-    vault.deposit(read_table(spark, data_dir, "stored_reviews"), REHEARSAL_KEY)
-
-    def restore_and_discard() -> None:
-        vault.restore("legal").write.format("noop").mode("append").save()
-
-    in_parallel(spark, restore_and_discard, vault.count_unrestorable)
+    n_bytes = vault.deposit(read_table(spark, data_dir, "stored_reviews"), REHEARSAL_KEY)
+    gaps = Observation()
+    vault.restore("legal", n_bytes, gaps).write.format("noop").mode("append").save()
+    vault.count_unrestorable(gaps)
     return store.rows()
 
 
