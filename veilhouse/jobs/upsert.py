@@ -1,9 +1,12 @@
 """Merging new versions into a table that holds one current row per key."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from veilhouse.dataset import DAY, Dataset
+from veilhouse.dataset import DAY, LOADED_AT, Dataset
 from veilhouse.operators.joins import may_broadcast, row_bytes
 from veilhouse.operators.normalize import has_key
 from veilhouse.operators.places import scan_join
@@ -13,8 +16,18 @@ from veilhouse.sources.scratch import materialize_measuring, scratch_scope
 from veilhouse.store import Store
 
 
-def _changes(held: DataFrame, offered: DataFrame, dataset: Dataset) -> DataFrame:
-    """The winning row of each key that has to change, with the days that hold the key now."""
+def _changes(
+    held: DataFrame, offered: DataFrame, dataset: Dataset, whole_days: Sequence[date]
+) -> DataFrame:
+    """The winning row of each key that has to change, with the days that hold the key now.
+
+    Outside ``whole_days`` a held row is *brief*: only its key and its times are read. Where the
+    rest of such a row may matter, ``_is_open`` tells that the winner is not to be trusted.
+    """
+    on_whole_day = F.col(DAY).isin(whole_days)
+    contents = set(held.columns) - {*dataset.key, dataset.written_at, LOADED_AT, DAY}
+    brief = held.where(~on_whole_day).drop(*contents)
+    held = held.where(on_whole_day).unionByName(brief, allowMissingColumns=True)
     contenders = held.withColumn("is_held", F.lit(True)).unionByName(
         offered.withColumn("is_held", F.lit(False)), allowMissingColumns=True
     )
@@ -25,23 +38,34 @@ def _changes(held: DataFrame, offered: DataFrame, dataset: Dataset) -> DataFrame
         F.max(F.struct(*order)).alias("winner"),
         F.count_if("is_held").alias("n_held"),
         F.collect_set(F.when(F.col("is_held"), F.col(DAY))).alias("held_on"),
+        F.max(F.when(F.col("is_held"), F.col(LOADED_AT))).alias("_held_since"),
+        F.bool_or(F.col("is_held") & ~on_whole_day).alias("_has_brief"),
     )
-    changed = judged.where(~F.col("winner.is_held") | (F.col("n_held") > 1))
-    return changed.select("*", "winner.*").select(*held.columns, "held_on")
+    is_repeated = F.col("n_held") > 1
+    # Null ranks lowest, so a row that wins without its contents would also win with them.
+    changed = judged.where(~F.col("winner.is_held") | is_repeated).select("*", "winner.*")
+    is_open = F.col("_has_brief") & (is_repeated | F.equal_null("_held_since", LOADED_AT))
+    return changed.select(*held.columns, "held_on", is_open.alias("_is_open"))
 
 
 @scratch_scope()
-def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = None) -> None:
+def merge_latest(store: Store, rows: DataFrame, change_log_path: str | None = None) -> int:
     """Merge ``rows``, in the stored schema, so that the table has one row, the latest, per key.
 
     An older version never displaces a newer one, so batches may come in any order and any number
     of times. Rows without a key are ignored, and only days that gain or lose a row are rewritten.
     With ``change_log_path``, each changed key is appended there as inserted or updated. The log is
-    written first, so a merge that is repeated after a crash may note a change twice.
+    written first, so a merge that is repeated after a crash may note a change twice. The result is
+    the room that this merge's entries of the log would take in a broadcast.
     """
     store.table.check(rows.schema)
-    offered = rows.where(has_key(store.dataset))
-    _settle(store, offered.select(*store.dataset.key).distinct(), offered, change_log_path)
+    offered, key, seen = rows.where(has_key(store.dataset)), store.dataset.key, Observation()
+    dated = offered.select(*key, DAY).observe(seen, F.collect_set(DAY).alias("days"))
+    held, has_keys = _held(store, dated.select(*key).distinct())
+    # Spark discards what it observed in a stage that yields nothing.
+    days = seen.get["days"] if has_keys else []
+    # Contents only decide between rows with the same load time, which as a rule share a day.
+    return _settle(store, held, offered, change_log_path, whole_days=days)
 
 
 @scratch_scope()
@@ -49,32 +73,58 @@ def drop_superseded(store: Store) -> None:
     """Leave only the latest row of each key, rewriting just the days that hold a repeated key."""
     rows = store.table.read()
     repeated = rows.groupBy(*store.dataset.key).count().where("count > 1").drop("count")
-    _settle(store, repeated, rows.limit(0))
+    held, _ = _held(store, repeated)
+    _settle(store, held, rows.limit(0))
+
+
+def _total(size: Column) -> Column:
+    return F.coalesce(F.sum(size), F.lit(0))
+
+
+def _held(store: Store, keys: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored rows that have one of ``keys``, and whether there were any keys to look for."""
+    keys, n_bytes = materialize_measuring(keys, _total(row_bytes(keys.schema)))
+    held = scan_join(store.table.read_whole(), keys, store.dataset.key, "left_semi", n_bytes)
+    return held, n_bytes > 0
 
 
 def _settle(
-    store: Store, keys: DataFrame, offered: DataFrame, change_log_path: str | None = None
-) -> None:
-    """Leave each of ``keys`` with the latest of its held and ``offered`` rows."""
+    store: Store,
+    held: DataFrame,
+    offered: DataFrame,
+    change_log_path: str | None = None,
+    whole_days: Sequence[date] | None = None,
+) -> int:
+    """Leave each key with the latest of its ``held`` and ``offered`` rows.
+
+    With ``whole_days``, held contents are read on just those days, unless that leaves a key open.
+    """
     table, key = store.table, store.dataset.key
-    key_bytes = F.coalesce(F.sum(row_bytes(keys.schema)), F.lit(0))
-    keys, n_bytes = materialize_measuring(keys, key_bytes)
-
-    # The key column alone tells which days have to be read at full width.
-    held = scan_join(table.read_whole(), keys, key, "left_semi", n_bytes)
-    held = held.where(F.col(DAY).isin(days_of(held)))
-    changes, n_changed_bytes = materialize_measuring(
-        _changes(held, offered, store.dataset), key_bytes
+    if whole_days is None:
+        # The key column alone tells which days have to be read at full width.
+        whole_days = days_of(held)
+        held = held.where(F.col(DAY).isin(whole_days))
+
+    was_held = F.size("held_on") > 0
+    outcome = F.when(was_held, "updated").otherwise("inserted")
+    changes = _changes(held, offered, store.dataset, whole_days).withColumn("_outcome", outcome)
+    changes, n_open, n_changed_bytes, n_log_bytes = materialize_measuring(
+        changes,
+        F.count_if("_is_open"),
+        _total(row_bytes(changes.select(*key).schema)),
+        _total(row_bytes(changes.select(*key, "_outcome").schema)),
     )
+    if n_open:
+        return _settle(store, held, offered, change_log_path)
     if change_log_path:
-        outcome = F.when(F.size("held_on") == 0, "inserted").otherwise("updated")
-        changes.select(*key, outcome.alias("outcome")).write.mode("append").parquet(change_log_path)
+        entries = changes.select(*key, F.col("_outcome").alias("outcome"))
+        entries.write.mode("append").parquet(change_log_path)
 
     days = days_of(changes.select(F.explode(F.array_append("held_on", F.col(DAY))).alias(DAY)))
-    kept = scan_join(
-        table.read_whole(days), changes.select(*key), key, "left_anti", n_changed_bytes
-    )
+    replaced = changes.where(was_held).select(*key)
+    kept = scan_join(table.read_whole(days), replaced, key, "left_anti", n_changed_bytes)
     # A few winners share files with the kept rows. Many fill their own, so only they are regrouped.
-    winners, are_few = changes.drop("held_on"), may_broadcast(store.spark, n_changed_bytes)
+    winners, are_few = changes.select(*held.columns), may_broadcast(store.spark, n_changed_bytes)
     rows = kept.unionByName(winners if are_few else table.balanced(winners))
     table.replace_days(rows, days, regroup=are_few)
+    return n_log_bytes

@@ -36,18 +36,24 @@ def with_places(scan: DataFrame) -> DataFrame:
 
 
 def scan_join(
-    scan: DataFrame, other: DataFrame, on: Sequence[str], how: str, n_bytes: int | None = None
+    scan: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    n_bytes: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """A `lookup_join` that leaves the rows of a Parquet ``scan`` unshuffled for a long list too.
 
     ``other`` has each key once, and few different values in any further columns. If it is too long
     to broadcast, only the keys are joined to it, and the places that match are broadcast instead.
     They take under two bits a row; should even that be too much, the rows are shuffled after all.
+    A low ``n_rows``, a bound on the rows of any key in ``scan``, saves looking for hot keys.
     """
     spark = scan.sparkSession
     n_bytes = measure_bytes(other) if n_bytes is None else n_bytes
     if may_broadcast(spark, n_bytes) or not scan.inputFiles():
-        return lookup_join(scan, other, on, how, n_bytes)
+        return lookup_join(scan, other, on, how, n_bytes, n_rows)
 
     placed, labels = with_places(scan), other.drop(*on).columns
     row = F.col("_row")
@@ -55,7 +61,7 @@ def scan_join(
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (row % _WORD_ROWS).cast("int"))
     group = ["_in_file", "_block", *labels]
     marks = (
-        spread_join(placed.select(*on, *PLACE), other, on)
+        spread_join(placed.select(*on, *PLACE), other, on, n_rows=n_rows)
         .withColumns({"_in_file": F.col("_file"), "_block": block})
         .repartition("_in_file", "_block")
         .groupBy(*group, word.alias("_word"))

@@ -47,9 +47,10 @@ def upsert_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_reviews")
     store, work = scratch_store(spark, current_records(stored, REVIEWS))
     valid = keep_valid(read_table(spark, data_dir, "raw_reviews"), REVIEW_RULES.allowing_versions())
-    merge_latest(store, to_stored(valid, REVIEWS), change_log_path=f"{work}/changes")
+    n_bytes = merge_latest(store, to_stored(valid, REVIEWS), change_log_path=f"{work}/changes")
     changes = spark.read.parquet(f"{work}/changes")
-    return scan_join(store.rows(), changes, REVIEWS.key, "left").fillna({"outcome": "kept"})
+    merged = scan_join(store.rows(), changes, REVIEWS.key, "left", n_bytes, n_rows=1)
+    return merged.fillna({"outcome": "kept"})
 
 
 def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
