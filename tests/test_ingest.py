@@ -140,6 +140,31 @@ def test_a_load_reads_its_input_once(spark, store):
     assert reads.value == len(BATCH)
 
 
+@pytest.mark.parametrize(
+    ("batch", "n_rejected", "n_stored"),
+    [(BATCH * 2, 4, 2), ([raw_review(review_content=None)], 0, 1), (BATCH[-1:], 1, 0), ([], 0, 0)],
+    ids=["repeated", "null text", "null key", "empty"],
+)
+def test_neither_writer_of_a_load_has_to_read_its_input(
+    spark, store, monkeypatch, batch, n_rejected, n_stored
+):
+    reads, read_by_then = spark.sparkContext.accumulator(0), []
+    counting = F.udf(lambda value: reads.add(1) or value).asNondeterministic()
+    replace_days = DayTable.replace_days
+
+    def noting(*args, **kwargs):
+        read_by_then.append(reads.value)
+        return replace_days(*args, **kwargs)
+
+    monkeypatch.setattr(DayTable, "replace_days", noting)
+    raw = raw_frame(spark, *batch).withColumn("review_id", counting("review_id"))
+    report = load_batch(store, raw)
+
+    assert read_by_then == [len(batch)] * 2
+    assert reads.value == report.rows_read == report.rows_typed == len(batch)
+    assert (report.rows_rejected, report.rows_stored) == (n_rejected, n_stored)
+
+
 @pytest.mark.parametrize(("single_file", "n_files"), [(True, 1), (False, 3)])
 def test_only_the_caller_chooses_between_one_file_and_parts(
     spark, store, tmp_path, single_file, n_files

@@ -69,6 +69,9 @@ def _store_labelled(
 
     store.table.check(batch.schema)
     store.quarantine.check(labelled.schema)
+    if labelled.is_cached:
+        # Fill the cache first. Finding it empty, both writers would read and check the input.
+        labelled.select().write.format("noop").mode("append").save()
     stored, rejected = in_parallel(
         store.spark,
         lambda: store.table.replace_days(batch, regroup=regroup),
